@@ -125,7 +125,8 @@ def _draw_cuts(value: np.ndarray, node: np.ndarray, n_nodes: int, rng: np.random
     low, high = np.full(n_nodes, np.inf), np.full(n_nodes, -np.inf)
     np.minimum.at(low, node, value)
     np.maximum.at(high, node, value)
-    cut = low + rng.random(n_nodes) * (high - low)
+    with np.errstate(over="ignore", invalid="ignore"):
+        cut = low + rng.random(n_nodes) * (high - low)
     return np.where(cut < high, cut, low)
 
 

@@ -17,7 +17,7 @@ from logrove.operators.scoring import MODEL_KEY, alert_rows, format_alerts
 from logrove.operators.training import fit_forests
 from logrove.schemas import FEATURES, GLOBAL, HISTORY, MODELS, VERDICTS
 from logrove.settings import DEFAULTS, DetectorSettings
-from logrove.sources.journal import BATCH, Journal
+from logrove.sources.journal import BATCH, EPOCH_LENGTH, Journal
 from logrove.sources.location import Location
 from logrove.sources.tables import ALERT_LAYOUT, Table
 
@@ -34,12 +34,18 @@ class Detector:
     folder carries on exactly where the last one stopped. Only one may write to a folder at a time.
     """
 
-    def __init__(self, state: Location, alerts: Table | None = None, settings: DetectorSettings = DEFAULTS) -> None:
+    def __init__(
+        self,
+        state: Location,
+        alerts: Table | None = None,
+        settings: DetectorSettings = DEFAULTS,
+        epoch_length: int = EPOCH_LENGTH,
+    ) -> None:
         self.state, self.settings = state, settings
         self.alerts = alerts or Table(state / "alerts", ALERT_LAYOUT)
-        self.history = Journal(state / "history", HISTORY, partial(cycles.trim_history, settings=settings))
-        self.models = Journal(state / "models", MODELS, _current_models)
-        self.verdicts = Journal(state / "verdicts", VERDICTS)
+        self.history = Journal(state / "history", HISTORY, partial(cycles.trim_history, settings=settings), epoch_length)
+        self.models = Journal(state / "models", MODELS, _current_models, epoch_length)
+        self.verdicts = Journal(state / "verdicts", VERDICTS, None, epoch_length)
         self._open_step = state / "open_step"
         self._may_repeat_alerts = True
 

@@ -20,13 +20,12 @@ def expire(table: Table, now: datetime | None = None, days: int = RETENTION_DAYS
         raise ValueError("the retention must be at least one day")
     table.recover()
     kept_from = (as_utc(now) - timedelta(days=days)).replace(microsecond=0) + timedelta(seconds=1)
-    stored = table.days()
-    leaving, staying = [folder for day, folder in stored.items() if day < kept_from.date()], None
-    if kept_from.date() in stored:
-        files = stored[kept_from.date()].children()
-        rows, is_kept = table.read_files(files), F.col(table.layout.time_column) >= instant(kept_from)
-        if not rows.where(~is_kept).isEmpty():
-            leaving, staying = leaving + files, rows.where(is_kept)
+    stored = table.days().items()
+    leaving, staying = [folder for folder, day in stored if day < kept_from.date()], None
+    boundary = [file for folder, day in stored if day == kept_from.date() for file in folder.children()]
+    rows, is_kept = table.read_files(boundary), F.col(table.layout.time_column) >= instant(kept_from)
+    if not rows.where(~is_kept).isEmpty():
+        leaving, staying = leaving + boundary, rows.where(is_kept)
     if leaving:
         table.replace(leaving, staying)
 
@@ -35,7 +34,7 @@ def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     """Merge and sort the small files of every day that has several. Large files are not rewritten."""
     table.recover()
     merging = []
-    for folder in table.days().values():
+    for folder in table.days():
         small = [file for file, size in folder.sizes().items() if size < small_file_bytes]
         if len(small) > 1:
             merging += small

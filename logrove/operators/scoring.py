@@ -25,7 +25,7 @@ _QUANTILE_STEPS = 1000
 _QUANTILE_ACCURACY = 10_000
 
 _NOTICE = (
-    "Anomaly found by the %s model | service: %s | confidence: %.1f%% | errors: %d/min | warnings: %d/min"
+    "Anomaly | model: %s | service: %s | confidence: %.1f%% | errors: %d/min | warnings: %d/min"
     " | logs: %d/min | error ratio: %.1f%% | hosts: %d | error burst: %d | message entropy: %.3f | raw score: %.4f"
 )
 

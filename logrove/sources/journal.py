@@ -20,6 +20,9 @@ from logrove.sources.location import Location
 
 BATCH = "batch"
 
+# Batches per epoch. It must stay the same for the life of a journal.
+EPOCH_LENGTH = 30
+
 _BASE = "base"
 
 # Small row groups, checked often, keep the reader's memory in bounds when a row holds a whole forest.
@@ -41,7 +44,7 @@ class Journal:
     location: Location
     schema: StructType
     fold: Callable[[DataFrame], DataFrame] | None = None
-    epoch_length: int = 30
+    epoch_length: int = EPOCH_LENGTH
 
     @classmethod
     def keyed(cls, location: Location, schema: StructType, key: Sequence[str], **options) -> "Journal":

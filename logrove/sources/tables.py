@@ -104,11 +104,11 @@ class Table:
         reader = spark.read.format(self.layout.format).schema(schema).option("basePath", self.location.path)
         return reader.load([part.path for part in parts])
 
-    def days(self) -> dict[date, Location]:
-        """The folder of each stored day. Days beyond Python's calendar count as its first or last."""
+    def days(self) -> dict[Location, date]:
+        """Each day folder with its date. Days beyond Python's calendar count as its first or last."""
         prefix = f"{DAY_COLUMN}="
         folders = [folder for folder in self.location.children() if folder.name.startswith(prefix)]
-        return {_parse_day(folder.name.removeprefix(prefix)): folder for folder in folders}
+        return {folder: _parse_day(folder.name.removeprefix(prefix)) for folder in folders}
 
     def append(self, rows: DataFrame, *, skip_stored: bool = False) -> None:
         """Add rows. ``skip_stored`` leaves out those whose key is stored, so a repeated or half-done load is harmless."""

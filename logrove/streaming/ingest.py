@@ -15,8 +15,8 @@ def start_collector(requests: DataFrame, collector: Collector, run: Run) -> Stre
 
 
 def start_processor(entries: DataFrame, processor: Processor, run: Run) -> StreamingQuery:
-    """Store a stream of queue entries in the log table, each exactly once."""
-    return run.start(entries, load_with(processor.load))
+    """Store a stream of queue entries in the log table, each exactly once. Heartbeats have no id and are skipped."""
+    return run.start(entries.where("entry_id IS NOT NULL"), load_with(processor.load))
 
 
 def follow_queue(queue: Table, max_files: int | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from logrove import build_session
 from logrove.sources.location import Location
 from logrove.sources.workspace import Workspace
+from tests.awkward_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -29,6 +30,16 @@ def small_data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     """An empty folder that the library did not make, like any path that a user passes."""

@@ -7,9 +7,17 @@ from logrove.plans.plain_sql import sql_for, stated_plans
 from tests.support import assert_same_rows, run_sql
 
 
+@pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])
 @pytest.mark.parametrize("name", stated_plans())
-def test_on_the_sample_tables(spark, data_dir, name):
-    expected = run_sql(data_dir, sql_for(name))
-    result = PLANS[name](spark, data_dir)
+def test_plan_matches_its_sql(spark, request, name, tables):
+    folder = request.getfixturevalue(tables)
+    expected = run_sql(folder, sql_for(name))
+    result = PLANS[name](spark, folder)
     assert result.columns == list(expected[0])
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_copes_with_empty_tables(spark, empty_dir, name):
+    expected = run_sql(empty_dir, sql_for(name)) if name in stated_plans() else []
+    assert_same_rows(PLANS[name](spark, empty_dir), expected)
