@@ -72,30 +72,37 @@ def grow(points: np.ndarray, copies: np.ndarray, n_trees: int, rng: np.random.Ge
     """Grow a forest on distinct ``points``, each of which stands for ``copies`` training vectors."""
     sample_size = min(MAX_SAMPLE_SIZE, int(copies.sum()))
     drawn = rng.multivariate_hypergeometric(copies, sample_size, size=n_trees, method="count")
-    node, point = np.nonzero(drawn)
+    node, point = np.divmod(np.flatnonzero(drawn > 0), len(points))
     weight = drawn[node, point].astype(float)
     ranks = _ranks(points)
 
     features, thresholds, leaf_sizes = [], [np.empty(0)], []
     for levels_left in range(math.ceil(math.log2(sample_size)), -1, -1):
-        splits = (np.bincount(node) > 1) & (levels_left > 0)
-        leaf_sizes.append(np.bincount(node, weight)[~splits])
-        features.append(np.full(len(splits), LEAF))
-        if not splits.any():
+        is_split = (np.bincount(node) > 1) & (levels_left > 0)
+        splits, leaves = np.flatnonzero(is_split), np.flatnonzero(~is_split)
+        leaf_sizes.append(np.bincount(node, weight)[leaves].astype(np.int32))
+        features.append(np.full(len(is_split), LEAF, np.int8))
+        if not len(splits):
             break
-        if not splits.all():
-            alive = np.flatnonzero(splits[node])
-            node, point, weight = (np.cumsum(splits) - 1)[node[alive]], point[alive], weight[alive]
-        n_splits = np.count_nonzero(splits)
-        feature = _draw_varying_features(ranks, node, point, n_splits, rng)
-        value = points.take(point * points.shape[1] + feature[node])
-        cut = _draw_cuts(value, node, n_splits, rng)
+        if len(leaves):
+            renumbered = np.empty(len(is_split), np.intp)
+            renumbered[splits] = np.arange(len(splits))
+            alive = np.flatnonzero(is_split[node])
+            node, point, weight = renumbered[node[alive]], point[alive], weight[alive]
+        feature = _draw_varying_features(ranks, node, point, len(splits), rng)
+        value = _gather(points, point * points.shape[1] + _gather(feature, node))
+        cut = _draw_cuts(value, node, len(splits), rng)
         features[-1][splits] = feature
         thresholds.append(cut)
-        node = 2 * node + (value > cut[node])
+        node = node + node + (value > _gather(cut, node))
     return Forest(n_trees, sample_size, *map(np.concatenate, (features, thresholds, leaf_sizes)))
 
 
+def _gather(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """Indexing for places known to be in range. NumPy's wrapping mode is by far its fastest."""
+    return values.take(places, axis, mode="wrap")
+
+
 def _ranks(points: np.ndarray) -> np.ndarray:
     """Each value's rank within its feature, padded to eight columns: cheaper to compare than doubles."""
     ranks = np.zeros((len(points), 8), np.min_scalar_type(len(points)))
@@ -110,7 +117,7 @@ def _draw_varying_features(
     """For each node, one of the features in which its points differ, drawn uniformly."""
     witness = np.empty(n_nodes, np.intp)
     witness[node] = point
-    differs = ranks.take(point, axis=0) != ranks.take(witness[node], axis=0)
+    differs = _gather(ranks, point, 0) != _gather(_gather(ranks, witness, 0), node, 0)
     # One 64-bit sum adds a point's eight flags at once. At most 255 points differ, so no byte overflows.
     tally = np.zeros(n_nodes, np.uint64)
     np.add.at(tally, node, differs.view(np.uint64).ravel())
@@ -142,8 +149,9 @@ def node_depths(forest: Forest) -> np.ndarray:
 
 def left_children(forest: Forest) -> np.ndarray:
     """The place of each node's left child. A leaf points at itself."""
-    is_split = forest.features != LEAF
-    return np.where(is_split, forest.n_trees + 2 * (np.cumsum(is_split) - 1), np.arange(len(is_split)))
+    left = np.arange(len(forest.features))
+    left[np.flatnonzero(forest.features != LEAF)] = np.arange(forest.n_trees, len(left), 2)
+    return left
 
 
 def score(forest: Forest, points: np.ndarray) -> np.ndarray:
@@ -160,9 +168,9 @@ def score(forest: Forest, points: np.ndarray) -> np.ndarray:
     step = max(1, _WALK_CELLS // forest.n_trees)
     for start in range(0, len(points), step):
         chunk = points[start : start + step]
-        row = np.arange(0, chunk.size, chunk.shape[1])[:, None]
+        row = np.arange(0, chunk.size, chunk.shape[1]).repeat(forest.n_trees).reshape(len(chunk), -1)
         node = np.arange(forest.n_trees)[None, :]
         for _ in range(depth[-1]):
-            node = left.take(node) + (chunk.take(row + feature.take(node)) > threshold.take(node))
-        mean_path[start : start + step] = relative_path.take(node).mean(axis=1)
+            node = _gather(left, node) + (_gather(chunk, row + _gather(feature, node)) > _gather(threshold, node))
+        mean_path[start : start + step] = _gather(relative_path, node).mean(axis=1)
     return -np.exp2(-mean_path)

@@ -68,6 +68,8 @@ def pack_trees(trees: pa.Array, sample_sizes: pa.Array) -> pa.Array:
 
 def _pack(trees: pa.ListArray, sample_size: int) -> Forest:
     feature, threshold, left, right, size = (column.to_numpy() for column in trees.flatten().flatten())
+    if not ((LEAF <= feature) & (feature < _WIDTH)).all():
+        raise ValueError("a saved model splits on an unknown feature")
     lengths = trees.value_lengths().to_numpy()
     roots = np.cumsum(lengths) - lengths
     children = np.column_stack([left, right]) + np.repeat(roots, lengths)[:, None]

@@ -1,30 +1,59 @@
-"""Strict, typed JSON parsing on Spark's variant type.
+"""Strict JSON parsing with Spark's built-in parsers.
 
-``from_json`` cannot serve as a validator: it reads ``1`` as the string "1" and cannot tell an
-absent key from a null one. A variant keeps both distinctions.
+Both of them stop after the first value and ignore what follows. So a text is parsed as the array
+``[text, its own hash]``, which has that hash in second place only if nothing trails the value.
+
+Each parse sits in a generator, because a filter on a plain projection would run it a second time.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
+
+def _once(value: Column) -> Column:
+    return F.explode(F.array(value))
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: the one JSON value in column ``text``, or null if it holds anything else.
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as
-    ``[text, its own hash]``, which has that hash in second place only if nothing trails the value.
-    The parse sits in a generator because a filter on a plain projection would run it a second time.
+def with_json_fields(rows: DataFrame, text: str, name: str, keys: Iterable[str]) -> DataFrame:
+    """Add the struct ``name`` with the given keys of the JSON object in ``text``, or null if it holds anything else.
+
+    Strings come verbatim and other values as compact JSON. This is about twice as fast as ``with_json``,
+    but cannot tell ``1`` from ``"1"`` or an absent key from a null one.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    intact = F.try_variant_get("_sealed", "$[1]", "long") == seal
+    fields = ", ".join(f"`{key}`: string" for key in (*keys, "_seal"))
+    sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')""")
+    parsed = F.from_json(sealed, f"pair array<struct<{fields}>>, corrupt string", _STRICT)
+    intact = f"_parsed.corrupt IS NULL AND get(_parsed.pair, 1)._seal = string(xxhash64({text}))"
     return (
-        rows.withColumn("_sealed", F.explode(F.array(sealed)))
-        .withColumn(name, F.explode(F.array(F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant")))))
-        .drop("_sealed")
+        rows.withColumn("_parsed", _once(parsed))
+        .withColumn(name, F.expr(f"if({intact}, get(_parsed.pair, 0), NULL)"))
+        .drop("_parsed")
     )
 
 
+def _sealed_variant(text: str) -> Column:
+    return F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+
+
+def _is_intact(sealed: Column | str, text: str) -> Column:
+    return F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text))
+
+
+def is_json(text: str) -> Column:
+    """Whether the column holds exactly one JSON value."""
+    return _is_intact(_sealed_variant(text), text)
+
+
+def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add the variant ``name``: the one JSON value in ``text`` with its types, or null if it holds anything else."""
+    value = F.when(_is_intact("_sealed", text), F.try_variant_get("_sealed", "$[0]", "variant"))
+    return rows.withColumn("_sealed", _once(_sealed_variant(text))).withColumn(name, _once(value)).drop("_sealed")
+
+
 def member(value: Column | str, key: str) -> Column:
     """An object's member as a variant. It is SQL null only if the key is absent."""
     return F.try_variant_get(value, f"$.{key}", "variant")
@@ -35,6 +64,11 @@ def member_text(value: Column | str, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "string")
 
 
+def member_type(value: Column | str, key: str) -> Column:
+    """The SQL type of an object's member: ``STRING``, ``VOID`` for JSON null, and so on. Null if absent."""
+    return F.schema_of_variant(member(value, key))
+
+
 def members(value: Column | str) -> Column:
     """An object as a map from key to variant, or null for any other value."""
     return F.try_variant_get(value, "$", "map<string, variant>")
@@ -43,8 +77,3 @@ def members(value: Column | str) -> Column:
 def is_object(value: Column | str) -> Column:
     """Whether the variant is a JSON object; false for SQL null."""
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
-
-
-def is_string(value: Column) -> Column:
-    """Whether the variant is a JSON string; null for SQL null."""
-    return F.schema_of_variant(value) == "STRING"

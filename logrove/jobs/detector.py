@@ -47,7 +47,6 @@ class Detector:
         self.models = Journal(state / "models", MODELS, _current_models, epoch_length)
         self.verdicts = Journal(state / "verdicts", VERDICTS, None, epoch_length)
         self._open_step = state / "open_step"
-        self._may_repeat_alerts = True
 
     def restore(self, saved_models: DataFrame | None = None, saved_histories: DataFrame | None = None) -> None:
         """Seed the state with what an earlier detector saved, reporting what is unreadable.
@@ -100,10 +99,11 @@ class Detector:
         """Run one cycle per unseen vector: remember it, refit if due, score it and alert. Returns the verdicts."""
         step = self._next_step()
         self._open_step.write_text(str(step))
-        with cached(vectors):
-            fresh = vectors.select("service", "window_end", *FEATURES)
-            self.history.write(cycles.number_cycles(fresh, self.history.changes(), self.models.changes(), self.settings), step)
-        return self._finish(step)
+        history = self.history.changes()
+        with cached(cycles.unseen(vectors.select("service", "window_end", *FEATURES), history)) as fresh:
+            self.history.write(cycles.number_cycles(fresh, history, self.models.changes(), self.settings), step)
+        # A new state may be pointed at an alert table that already covers its first vectors.
+        return self._finish(step, may_repeat=self.verdicts.last_batch() < 0)
 
     def overview(self, bootstrapped: DataFrame) -> DataFrame:
         """Per known service, where its global model comes from, given the models that ``bootstrap`` returned."""
@@ -126,11 +126,10 @@ class Detector:
 
     def _next_step(self) -> int:
         if self._open_step.exists():
-            self._may_repeat_alerts = True
-            self._finish(int(self._open_step.read_text()))
+            self._finish(int(self._open_step.read_text()), may_repeat=True)
         return max(self.history.last_batch(), self.models.last_batch()) + 1
 
-    def _finish(self, step: int) -> DataFrame:
+    def _finish(self, step: int, may_repeat: bool) -> DataFrame:
         """Everything here follows from the step's stored vectors, so an interrupted step just runs again."""
         numbered = self.history.batch(step)
         due = cycles.due_training_sets(numbered, self.history.changes(before=step), self.settings)
@@ -139,10 +138,9 @@ class Detector:
         verdicts = self.verdicts.batch(step)
         together(
             self.state.spark,
-            lambda: self.alerts.append(alert_rows(verdicts), skip_stored=self._may_repeat_alerts),
-            lambda: write_notices(format_alerts(verdicts), self.state / "notices", self._may_repeat_alerts),
+            lambda: self.alerts.append(alert_rows(verdicts), skip_stored=may_repeat),
+            lambda: write_notices(format_alerts(verdicts), self.state / "notices", may_repeat),
         )
-        self._may_repeat_alerts = False
         self._open_step.move_to((self.state / "finished_steps").make_folder() / str(step))
         return verdicts
 

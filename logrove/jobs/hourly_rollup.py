@@ -30,7 +30,7 @@ class HourlyRollup:
         """Add the logs of a load, rewriting only the days that change. Each new load needs a higher number."""
         self.table.recover()
         counts = hourly_counts(logs, "service", "level").withColumn("last_load", F.lit(load).cast("long"))
-        if not self.table.location.children():
+        if self.table.location.is_empty():
             self.table.append(counts)
             return
         included = self.table.read().where(F.col("last_load") >= load)

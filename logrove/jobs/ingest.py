@@ -32,7 +32,8 @@ class Collector:
 
     def load(self, requests: DataFrame, may_repeat: bool = True) -> None:
         """Take in requests. Unless they are known to be new, those already taken in are skipped."""
-        with cached(submissions.validate_events(requests)) as validated:
+        body_if_rejected = F.when(F.isnotnull("reject_reason"), F.col("body"))
+        with cached(submissions.validate_events(requests).withColumn("body", body_if_rejected)) as validated:
             accepted = submissions.accepted_events(validated)
             enriched = submissions.enrich_events(accepted, F.col("received_at"), self.host, self.environment)
             together(
@@ -62,7 +63,7 @@ class Processor:
         with cached(processing.decode_entries(entries)) as decoded:
             together(
                 entries.sparkSession,
-                lambda: self.logs.append(processing.normalize_logs(decoded), skip_stored=may_repeat),
+                lambda: self.logs.append(processing.decoded_logs(decoded), skip_stored=may_repeat),
                 lambda: self.quarantine.append(processing.undecodable_entries(decoded), skip_stored=may_repeat),
             )
 

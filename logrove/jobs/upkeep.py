@@ -1,14 +1,19 @@
 """Retention and compaction of day tables. Run one at a time per table; ingest can carry on meanwhile."""
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
 from logrove.functions.clock import as_utc, instant
 from logrove.settings import RETENTION_DAYS
+from logrove.sources.location import Location
 from logrove.sources.tables import Table
 
-SMALL_FILE_BYTES = 32 * 1024 * 1024
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# A table too small to fill its files still gets up to this many tasks, one per megabyte.
+_MIN_TASKS = 8
 
 
 def expire(table: Table, now: datetime | None = None, days: int = RETENTION_DAYS) -> None:
@@ -30,13 +35,20 @@ def expire(table: Table, now: datetime | None = None, days: int = RETENTION_DAYS
         table.replace(leaving, staying)
 
 
-def compact(table: Table, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Merge and sort the small files of every day that has several. Large files are not rewritten."""
+def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge and sort the small files of every day that got some from several writes. Large files stay."""
     table.recover()
     merging = []
     for folder in table.days():
-        small = [file for file, size in folder.sizes().items() if size < small_file_bytes]
-        if len(small) > 1:
+        small = [(file, size) for file, size in folder.sizes() if size < target_file_bytes / 2]
+        if len({_write_id(file) for file, _ in small}) > 1:
             merging += small
     if merging:
-        table.replace(merging, table.read_files(merging))
+        files, total = [file for file, _ in merging], sum(size for _, size in merging)
+        tasks = max(math.ceil(total / target_file_bytes), min(_MIN_TASKS, total >> 20))
+        table.replace(files, table.read_files(files), tasks)
+
+
+def _write_id(file: Location) -> str:
+    """Spark names a file ``part-TASK-WRITE.…``."""
+    return file.name.split("-", 2)[-1].partition(".")[0]

@@ -109,7 +109,7 @@ def _newest_per_call(calls: DataFrame, rows: DataFrame, columns: list[str], matc
     second one fetches and ranks just the rows of those hours.
     """
     time = columns[0]
-    grid = IntervalGrid.measure(calls, DAY, "called_micros", RETENTION_DAYS * DAY)
+    grid = IntervalGrid.measure(calls, HOUR, "called_micros", RETENTION_DAYS * DAY)
 
     def matching(intervals: DataFrame) -> DataFrame:
         return _join_calls(grid, rows, time, grid.spread(intervals)).where(matches)

@@ -30,26 +30,30 @@ _EARLIER_HOURS = f"OVER (PARTITION BY service {_EARLIER})"
 _SAME_HOUR_ON_EARLIER_DAYS = f"OVER (PARTITION BY service, hour_of_day {_EARLIER})"
 
 
-def _service_progress(history: DataFrame) -> DataFrame:
-    return history.groupBy("service").agg(
-        F.expr("max(position) AS last_position"), F.expr("max(cycle) AS last_cycle"), F.expr("max(window_end) AS last_end")
-    )
-
-
 def _with_progress(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add how far the histories of each row's service and hour of day have come."""
-    seasons = history.groupBy("service", "hour_of_day").agg(F.expr("max(season_position) AS last_season_position"))
-    return (
-        rows.join(seasons, ["service", "hour_of_day"], "left")
-        .join(_service_progress(history), "service", "left")
-        .fillna(0, ["last_position", "last_cycle", "last_season_position"])
+    progress = (
+        history.groupBy("service", "hour_of_day")
+        .agg(*(F.max(name).alias(name) for name in ("position", "season_position", "cycle")))
+        .groupBy("service")
+        .agg(
+            F.expr("max(position) AS last_position"),
+            F.expr("max(cycle) AS last_cycle"),
+            F.expr(f"map_from_entries(collect_list((coalesce(hour_of_day, {GLOBAL}), season_position))) AS seasons"),
+        )
+    )
+    return rows.join(progress, "service", "left").selectExpr(
+        *rows.columns,
+        "coalesce(last_position, 0) AS last_position",
+        "coalesce(last_cycle, 0) AS last_cycle",
+        "coalesce(try_element_at(seasons, hour_of_day), 0) AS last_season_position",
     )
 
 
 def unseen(vectors: DataFrame, history: DataFrame) -> DataFrame:
     """The vectors that are newer than everything in their service's history."""
-    joined = vectors.join(_service_progress(history), "service", "left")
-    return joined.where("last_end IS NULL OR window_end > last_end").select(vectors.columns)
+    seen = history.groupBy("service").agg(F.max("window_end").alias("last_end"))
+    return vectors.join(seen, "service", "left").where("last_end IS NULL OR window_end > last_end").drop("last_end")
 
 
 def trim_history(history: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
@@ -79,7 +83,7 @@ def number_unscored(vectors: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def number_cycles(vectors: DataFrame, history: DataFrame, models: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """History rows for unseen vectors, as the loop would number them after the given history and models.
+    """History rows for ``unseen`` vectors, as the loop would number them after the given history and models.
 
     A global model is fitted as soon as a service without one has ``min_points`` vectors, and again at
     every ``refit_every``-th cycle. Those cycles also refit the seasonal model of their own hour.
@@ -96,7 +100,7 @@ def number_cycles(vectors: DataFrame, history: DataFrame, models: DataFrame, set
         taken = f"({last_refit(cycle)} - cycles_before)"
         return f"if({taken} > 0 AND season_before + {taken} >= {enough}, {last_refit(cycle)}, NULL)"
 
-    fresh = with_hour_of_day(unseen(vectors, history)).withColumn("hour", period_number("window_end", HOUR))
+    fresh = with_hour_of_day(vectors).withColumn("hour", period_number("window_end", HOUR))
     modelled = models.where(f"hour_of_day = {GLOBAL}").selectExpr("service", "true AS has_model").distinct()
     hours = (
         _with_progress(fresh.groupBy("service", "hour", "hour_of_day").count(), history)
@@ -200,6 +204,9 @@ def judge_cycles(cycles: DataFrame, fitted: DataFrame, carried: DataFrame, setti
         .fillna(0, ["fit_cycle"])
         .withColumn("history_points", F.expr(f"int(least(position, {settings.history_size}))"))
     )
-    models = fitted.unionByName(carried.withColumn("fit_cycle", F.lit(0).cast("long")))
+    # At most 25 rows. A live batch lies in one hour, so this keeps most forests out of the shuffle.
+    hours = F.broadcast(requests.select("hour_of_day").distinct())
+    in_use = carried.join(hours, "hour_of_day", "left_semi")
+    models = fitted.unionByName(in_use.withColumn("fit_cycle", F.lit(0).cast("long")))
     keep = ("cycle", "history_points")
     return combine_scores(score_vectors(requests, models, ["service", "hour_of_day", "fit_cycle"], keep), settings, keep)

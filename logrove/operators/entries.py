@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from logrove.functions.clock import MINUTE
 from logrove.functions.iso_time import parse_iso_time
-from logrove.functions.strict_json import is_object, is_string, member, member_text, with_json
+from logrove.functions.strict_json import is_json, is_object, member_type, with_json, with_json_fields
+from logrove.schemas import UNDECODABLE_ENTRIES
 
 # What a log row gets for a field that is null or absent.
 FIELD_DEFAULTS = {
@@ -20,60 +21,72 @@ FIELD_DEFAULTS = {
 
 
 def decode_entries(entries: DataFrame) -> DataFrame:
-    """Add the parsed ``event`` and a ``status``: ``ok``, ``missing``, ``not_json`` or ``not_object``."""
-    status = (
-        F.when(is_object("event"), "ok")
-        .when(F.isnull("payload"), "missing")
-        .when(F.isnull("event"), "not_json")
-        .otherwise("not_object")
-    )
-    return with_json(entries, "payload", "event").withColumn("status", status)
-
-
-def undecodable_entries(decoded: DataFrame) -> DataFrame:
-    """The entries that hold no JSON object, as they came in, with their status."""
-    return decoded.where("status != 'ok'").drop("event")
-
+    """Add a ``status`` to each entry and, where it is ``ok``, the log columns and ``used_fallback``.
 
-def normalize_logs(decoded: DataFrame) -> DataFrame:
-    """One complete log row per decodable entry, plus ``entry_id``, ``enqueued_at`` and ``used_fallback``.
-
-    Nothing is rejected here. Values that are no strings become their JSON text, and an event without
+    Any JSON object is accepted. Values that are no strings become their JSON text, and an event without
     a usable time takes that of its arrival, which a replay can repeat while the wall clock cannot.
+    Only undecodable entries keep their payload.
     """
+    is_ok = F.isnotnull("event")
+    fields = (F.coalesce(f"event.{key}", F.lit(default)).alias(key) for key, default in FIELD_DEFAULTS.items())
     return (
-        decoded.where("status = 'ok'")
-        .withColumn("time_text", member_text("event", "timestamp"))
-        .withColumn("stated_at", parse_iso_time(F.col("time_text")))
+        with_json_fields(entries, "payload", "event", ["timestamp", *FIELD_DEFAULTS])
+        .withColumn("stated_at", parse_iso_time(F.col("event.timestamp")))
         .select(
-            F.coalesce("stated_at", "enqueued_at").alias("timestamp"),
-            *(F.coalesce(member_text("event", key), F.lit(default)).alias(key) for key, default in FIELD_DEFAULTS.items()),
             "entry_id",
             "enqueued_at",
+            F.when(~is_ok, F.col("payload")).alias("payload"),
+            _status(is_ok, is_json("payload")),
+            is_ok.alias("is_ok"),
+            F.coalesce("stated_at", "enqueued_at").alias("timestamp"),
+            *fields,
             F.isnull("stated_at").alias("used_fallback"),
         )
     )
 
 
+def _status(holds_object: Column, holds_json: Column) -> Column:
+    return (
+        F.when(holds_object, "ok")
+        .when(F.isnull("payload"), "missing")
+        .when(holds_json, "not_object")
+        .otherwise("not_json")
+        .alias("status")
+    )
+
+
+def decoded_logs(decoded: DataFrame) -> DataFrame:
+    """One complete log row per decodable entry."""
+    return decoded.where("is_ok").drop("payload", "status", "is_ok")
+
+
+def undecodable_entries(decoded: DataFrame) -> DataFrame:
+    """The other entries as they came in, with the status ``missing``, ``not_json`` or ``not_object``."""
+    return decoded.where("NOT is_ok").select(UNDECODABLE_ENTRIES.names)
+
+
 def entries_to_logs(entries: DataFrame) -> DataFrame:
-    """Decode and normalise in one step, skipping undecodable entries."""
-    return normalize_logs(decode_entries(entries))
+    """Decode entries and skip the undecodable ones."""
+    return decoded_logs(decode_entries(entries))
 
 
-def audit_entries(decoded: DataFrame) -> DataFrame:
+def audit_entries(entries: DataFrame) -> DataFrame:
     """Per entry, its status and the fields that need a default or a conversion to text."""
 
-    def listed(conditions: dict[str, Column]) -> Column:
-        names = F.concat_ws(",", *(F.when(condition, key) for key, condition in conditions.items()))
-        return F.when(F.col("status") == "ok", names)
-
-    return decoded.select(
-        "entry_id",
-        "status",
-        listed({key: F.isnull(member_text("event", key)) for key in FIELD_DEFAULTS}).alias("defaulted"),
-        listed(
-            {key: F.isnotnull(member_text("event", key)) & ~is_string(member("event", key)) for key in FIELD_DEFAULTS}
-        ).alias("converted"),
+    def fields_whose_type(test: str, name: str) -> str:
+        listed = ", ".join(f"if({key} {test}, '{key}', NULL)" for key in FIELD_DEFAULTS)
+        return f"if(status = 'ok', concat_ws(',', {listed}), NULL) AS {name}"
+
+    types = (F.coalesce(member_type("event", key), F.lit("VOID")).alias(key) for key in FIELD_DEFAULTS)
+    return (
+        with_json(entries, "payload", "event")
+        .select("entry_id", _status(is_object("event"), F.isnotnull("event")), *types)
+        .selectExpr(
+            "entry_id",
+            "status",
+            fields_whose_type("= 'VOID'", "defaulted"),
+            fields_whose_type("NOT IN ('VOID', 'STRING')", "converted"),
+        )
     )
 
 

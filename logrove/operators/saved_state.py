@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrove.functions.forest_udfs import pack_trees, unpack_trees
-from logrove.functions.strict_json import with_json
 from logrove.operators.ranking import first_per_group
 from logrove.schemas import FEATURES, HISTORY, SAVED_MODELS
 
-# Any character that cannot occur in JSON made of arrays and numbers alone.
-_NOT_NUMERIC = r"[^\[\],\d\s.eE+-]"
+# A saved history is strict JSON: a list of vectors of seven numbers each. Matching that is far cheaper
+# than parsing, and the possessive quantifiers keep it linear however long the text is.
+_GAP = r"[ \t\r\n]*+"
+_NUMBER = rf"{_GAP}-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+{_GAP}"
+_VECTOR = rf"{_GAP}\[{_NUMBER}(?:,{_NUMBER}){{{len(FEATURES) - 1}}}+\]{_GAP}"
+_HISTORY = rf"\A{_GAP}\[(?:{_VECTOR}(?:,{_VECTOR})*+|{_GAP})\]{_GAP}\z"
 
 
 def _model_defect() -> Column:
@@ -52,36 +55,31 @@ def export_models(models: DataFrame) -> DataFrame:
     return models.withColumns(exchange).select(SAVED_MODELS.names)
 
 
-def _parse_saves(saved: DataFrame) -> DataFrame:
-    """Add the ``vectors`` of each saved history, and a ``reason`` if they cannot be used."""
-    is_whole = F.expr(f"forall(vectors, vector -> array_size(vector) = {len(FEATURES)} AND forall(vector, x -> x IS NOT NULL))")
-    reason = (
-        F.when(F.isnull("parsed"), "not JSON")
-        .when(F.col("vectors_json").rlike(_NOT_NUMERIC), "holds more than numbers")
-        .when(~is_whole.eqNullSafe(True), "not a list of whole vectors")
-    )
-    return (
-        with_json(saved, "vectors_json", "parsed")
-        .withColumn("vectors", F.try_variant_get("parsed", "$", "array<array<double>>"))
-        .withColumn("reason", reason)
-    )
+def _history_defect() -> Column:
+    text = F.col("vectors_json")
+    return F.when(text.isNull(), "no text").when(~text.rlike(_HISTORY), "not a list of whole vectors")
 
 
 def unreadable_histories(saved: DataFrame) -> DataFrame:
     """The saved histories that cannot be restored, with the ``reason``."""
-    return _parse_saves(saved).where("reason IS NOT NULL").select("save_id", "service", "saved_at", "reason")
+    defects = saved.select("save_id", "service", "saved_at", _history_defect().alias("reason"))
+    return defects.where("reason IS NOT NULL")
 
 
 def current_saves(saved: DataFrame) -> DataFrame:
     """The newest readable history of each service, as an array of ``vectors`` that may be empty."""
-    readable = _parse_saves(saved).where("reason IS NULL").select("service", "save_id", "saved_at", "vectors")
-    return first_per_group(readable, ["service"], [F.desc("saved_at"), F.desc("save_id")])
+    readable = saved.where(_history_defect().isNull())
+    newest = first_per_group(readable, ["service"], [F.desc("saved_at"), F.desc("save_id")])
+    return newest.withColumn("vectors", F.from_json("vectors_json", "array<array<double>>")).drop("vectors_json")
 
 
 def restored_vectors(saves: DataFrame) -> DataFrame:
     """One row per vector of the current saves, with ``vector_no`` from 1 for the oldest."""
-    return saves.selectExpr("service", "save_id", "posexplode(vectors) AS (place, vector)").selectExpr(
-        "service", "place + 1 AS vector_no", "save_id", *(f"vector[{place}] AS {name}" for place, name in enumerate(FEATURES))
+    features = (f"vector[{place}] AS {name}" for place, name in enumerate(FEATURES))
+    return (
+        saves.selectExpr("service", "save_id", "posexplode_outer(vectors) AS (place, vector)")
+        .where("place IS NOT NULL")
+        .selectExpr("service", "place + 1 AS vector_no", "save_id", *features)
     )
 
 

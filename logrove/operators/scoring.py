@@ -34,11 +34,12 @@ def score_vectors(vectors: DataFrame, models: DataFrame, key: list[str], keep: S
     """Each vector whose ``key`` has a model, with that model's columns, its ``score`` and its ``raw_score``.
 
     Vectors are bundled by model and week before the join. A forest is thus copied once per bundle,
-    not once per vector, and no bundle grows with the length of the input.
+    not once per vector, and no bundle grows with the length of the input. Both sides grow with the
+    number of services, so neither is ever broadcast.
     """
     bundles = (
         vectors.withColumns({"week": period_number("window_end", _BUNDLE_SECONDS), "vector": feature_array()})
-        .repartition(compute_partitions(vectors.sparkSession), *key, "week")
+        .repartition(compute_partitions(vectors.sparkSession), *key)
         .groupBy(*key, "week")
         .agg(F.collect_list(F.struct("window_end", "vector", *keep)).alias("bundle"))
     )
@@ -48,7 +49,7 @@ def score_vectors(vectors: DataFrame, models: DataFrame, key: list[str], keep: S
         for place, (name, data_type) in enumerate(FEATURE_TYPES.items())
     )
     return (
-        bundles.join(models, key)
+        bundles.join(models.hint("merge"), key)
         .withColumn("scores", score_flat_vectors("forest", F.flatten("bundle.vector")))
         .selectExpr(*about_model, "inline(arrays_zip(bundle, scores)) AS (row, score)")
         .selectExpr(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrove.functions.iso_time import format_iso_time
-from logrove.functions.strict_json import is_object, is_string, member, member_text, members, with_json
+from logrove.functions.strict_json import is_object, member, member_text, member_type, members, with_json
 
 REQUIRED_TEXTS = ("level", "service", "message")
 OPTIONAL_TEXTS = ("trace_id", "user_id")
@@ -21,9 +21,9 @@ def validate_events(requests: DataFrame, body: str = "body") -> DataFrame:
     """
     reason = F.when(F.isnull("event"), "not_json").when(~is_object("event"), "not_object")
     for key in REQUIRED_TEXTS:
-        reason = reason.when(~is_string(member("event", key)).eqNullSafe(True), key)
+        reason = reason.when(~member_type("event", key).eqNullSafe("STRING"), key)
     for key in OPTIONAL_TEXTS:
-        reason = reason.when(~is_string(member("event", key)), key)
+        reason = reason.when(member_type("event", key) != "STRING", key)
     metadata = member("event", "metadata")
     reason = reason.when(metadata.isNotNull() & ~is_object(metadata), "metadata")
     return with_json(requests, body, "event").withColumn("reject_reason", reason)

@@ -33,7 +33,7 @@ def collect_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit the queue: which entries cannot be decoded, and which fields of the others need repair."""
-    return entries.audit_entries(entries.decode_entries(load(spark, data_dir, "stream_entries")))
+    return entries.audit_entries(load(spark, data_dir, "stream_entries"))
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # Results are wrong without these: all clocks are UTC, the last of a repeated JSON key counts,
 # and stored timestamps need the min/max statistics that Parquet's legacy type lacks.
 REQUIRED_SETTINGS = {
@@ -16,8 +18,22 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Trim 1,440-vector histories before they are shuffled.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
-    # Logs compress so well that a file of a few megabytes is worth several tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # Logs and vectors compress so well that a megabyte of them is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
+
+# One machine: listing and renaming files is cheap, but the default checkpoint client forks a process for it.
+LOCAL_TUNING = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+}
+
+# A cluster: streaming state outgrows the heap, and shuffles should aim for full-sized tasks and files.
+CLUSTER_TUNING = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 
 
@@ -28,6 +44,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # One detector step generates more classes than the default cache keeps for the next.
+            "spark.sql.codegen.cache.maxEntries": "2000",
             **(settings or {}),
         }
     )
@@ -38,9 +56,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare a session that was started elsewhere. Call it once before using any operator."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    tuning = dict(TUNING)
     if is_local(spark):
-        tuning["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        tuning = TUNING | LOCAL_TUNING | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    else:
+        tuning = TUNING | CLUSTER_TUNING
     for key, value in tuning.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,36 +1,38 @@
 """Paths on whatever file system the cluster uses, through the client that Spark itself uses."""
 
-from dataclasses import dataclass, field
-from functools import cached_property
+from collections.abc import Iterator
+from contextlib import closing
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
-@dataclass(frozen=True)
 class Location:
-    """A file or folder. It cannot delete: only a ``Workspace`` does, and only what it made."""
+    """A file or folder. Only a ``Workspace`` deletes, and only what it made."""
 
-    spark: SparkSession = field(compare=False, repr=False)
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark, self.path = spark, str(path)
+        self._to_hadoop = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+        child = copy(self)
+        child.path = f"{self.path.rstrip('/')}/{name}"
+        return child
+
+    def __repr__(self) -> str:
+        return f"Location({self.path!r})"
 
     @property
     def name(self) -> str:
         """The last part of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
-    @cached_property
+    @property
     def hadoop_path(self):
-        """The path as the JVM's file system client takes it."""
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-
-    @cached_property
-    def file_system(self):
-        """The JVM's client for the file system that holds the path."""
-        return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        """The path as the ``file_system`` client takes it."""
+        return self._to_hadoop(self.path)
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -40,18 +42,17 @@ class Location:
         """Whether a file is there."""
         return self.file_system.isFile(self.hadoop_path)
 
+    def is_empty(self) -> bool:
+        """Whether the folder has no ``children``."""
+        return next(self._entries(), None) is None
+
     def children(self) -> list["Location"]:
         """The folder's entries in name order, without those that Spark treats as hidden."""
-        return [self / name for name in sorted(self._statuses())]
-
-    def sizes(self) -> dict["Location", int]:
-        """The size in bytes of each of the folder's ``children``."""
-        return {self / name: status.getLen() for name, status in self._statuses().items()}
+        return [self / name for name in sorted(name for name, _ in self._entries())]
 
-    def _statuses(self) -> dict:
-        listed = self.file_system.listStatus(self.hadoop_path) if self.exists() else []
-        named = {status.getPath().getName(): status for status in listed}
-        return {name: status for name, status in named.items() if not name.startswith(("_", "."))}
+    def sizes(self) -> list[tuple["Location", int]]:
+        """Each of the folder's ``children`` with its size in bytes."""
+        return [(self / name, status.getLen()) for name, status in self._entries()]
 
     def make_folder(self) -> "Location":
         """Create the folder and its parents if they are missing."""
@@ -61,7 +62,8 @@ class Location:
 
     def move_to(self, target: "Location") -> None:
         """Rename to ``target``, which must not exist yet and whose parent must."""
-        if target.exists() or not self.file_system.rename(self.hadoop_path, target.hadoop_path):
+        destination = target.hadoop_path
+        if self.file_system.exists(destination) or not self.file_system.rename(self.hadoop_path, destination):
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def set_modified(self, epoch_millis: int) -> None:
@@ -71,17 +73,17 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = Location(self.spark, f"{self.path}.{uuid4().hex}.draft")
-        stream = self.file_system.create(draft.hadoop_path, False)
-        try:
+        with closing(self.file_system.create(draft.hadoop_path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         draft.move_to(self)
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self.file_system.open(self.hadoop_path)
-        try:
+        with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+
+    def _entries(self) -> Iterator[tuple]:
+        for status in self.file_system.listStatus(self.hadoop_path) if self.exists() else []:
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status

@@ -87,7 +87,7 @@ class Table:
 
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` to ``end``, both inclusive. Days outside the range are not opened."""
-        rows = self.read_files([self.location] if self.location.children() else [])
+        rows = self.read_files([] if self.location.is_empty() else [self.location])
         if start is not None:
             rows = rows.where(F.col(DAY_COLUMN) >= as_utc(start).date())
         if end is not None:
@@ -112,24 +112,25 @@ class Table:
 
     def append(self, rows: DataFrame, *, skip_stored: bool = False) -> None:
         """Add rows. ``skip_stored`` leaves out those whose key is stored, so a repeated or half-done load is harmless."""
-        if skip_stored and self.location.children():
+        if skip_stored and not self.location.is_empty():
             key = list(self.layout.key)
-            with cached(rows), cached(rows.join(self._stored_near(rows).select(key), key, "left_anti")) as new_rows:
-                self.append(new_rows)
+            with cached(rows):
+                self.append(rows.join(self._stored_near(rows).select(key), key, "left_anti"))
             return
         staging = self._stage(rows)
         self._move_in(staging.root)
         staging.discard()
 
-    def replace(self, old_parts: Iterable[Location], rows: DataFrame | None) -> None:
+    def replace(self, old_parts: Iterable[Location], rows: DataFrame | None, tasks: int | None = None) -> None:
         """Exchange some files or day folders for ``rows``. Files appended meanwhile are unaffected.
 
         The exchange is noted before anything moves, so ``recover`` can finish an interrupted one.
         New files arrive before old ones leave: a reader may briefly see a row twice but never miss one.
+        Without a number of ``tasks``, Spark sizes the write by itself.
         """
         prefix = (self.location / "").path
         names = [part.path.removeprefix(prefix) for part in old_parts]
-        staging = self._stage(rows)
+        staging = self._stage(rows, tasks)
         (staging / "pending").write_text(json.dumps(names))
         self._exchange(staging.root)
         staging.discard()
@@ -147,8 +148,8 @@ class Table:
         low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
         return self.read().where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
 
-    def _stage(self, rows: DataFrame | None) -> Workspace:
-        write = None if rows is None else _writer(_conform(rows, self.layout), self.layout)
+    def _stage(self, rows: DataFrame | None, tasks: int | None = None) -> Workspace:
+        write = None if rows is None else _writer(_conform(rows, self.layout), self.layout, tasks)
         staging = Workspace(self.location / "_staging", "write")
         if write:
             write((staging / "data").path)
@@ -203,15 +204,13 @@ def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def _writer(rows: DataFrame, layout: Layout) -> Callable[[str], None]:
+def _writer(rows: DataFrame, layout: Layout, tasks: int | None) -> Callable[[str], None]:
     if layout.time_column:
         # Ranges split a busy day or service over many tasks. The hash splits rows that tie on all else.
         order = [DAY_COLUMN, *layout.order]
-        rows = (
-            rows.withColumn(DAY_COLUMN, utc_day(layout.time_column))
-            .repartitionByRange(*order, F.xxhash64(*rows.columns))
-            .sortWithinPartitions(*order)
-        )
+        dated, ranges = rows.withColumn(DAY_COLUMN, utc_day(layout.time_column)), [*order, F.xxhash64(*rows.columns)]
+        spread = dated.repartitionByRange(tasks, *ranges) if tasks else dated.repartitionByRange(*ranges)
+        rows = spread.sortWithinPartitions(*order)
     options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.bloom_filters}
     writer = rows.write.format(layout.format).options(**options, **_WRITE_OPTIONS)
     return (writer.partitionBy(DAY_COLUMN) if layout.time_column else writer).save

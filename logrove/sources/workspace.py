@@ -19,7 +19,6 @@ class Workspace:
 
     def __init__(self, parent: Location, label: str) -> None:
         self.root = (parent / f"{label}-{uuid4().hex}").make_folder()
-        self._file_system = self.root.file_system
 
     def __truediv__(self, name: str) -> Location:
         return self.root / name
@@ -33,7 +32,7 @@ class Workspace:
         """Delete a file or folder of this workspace. Any other path is refused."""
         if not self.owns(location):
             raise PermissionError(f"{location.path} was not made by this run")
-        self._file_system.delete(location.hadoop_path, True)
+        self.root.file_system.delete(location.hadoop_path, True)
 
     def discard(self) -> None:
         """Delete the whole workspace."""

@@ -1,14 +1,13 @@
 """Anomaly detection on streams of closed feature vectors."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from logrove.execution import cached
 from logrove.jobs.alerting import raise_alerts
 from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Processor
 from logrove.sources.tables import Table
-from logrove.sources.workspace import checkpointed
+from logrove.sources.workspace import Workspace, checkpointed, shared_folder
 from logrove.streaming.features import live_vectors
 from logrove.streaming.ingest import start_processor
 from logrove.streaming.runner import BatchHandler, Run, load_with
@@ -18,7 +17,7 @@ def start_alerting(vectors: DataFrame, models: DataFrame, alerts: Table, run: Ru
     """Score vectors with fixed models, which are loaded once, and store each alert exactly once."""
     models = checkpointed(models)
     handler = load_with(lambda rows, may_repeat: raise_alerts(rows, models, alerts, may_repeat=may_repeat))
-    return run.start(vectors, _unless_empty(handler))
+    return run.start(vectors, _with_closed_windows(vectors.sparkSession, handler))
 
 
 def start_detection(vectors: DataFrame, detector: Detector, run: Run) -> StreamingQuery:
@@ -27,7 +26,7 @@ def start_detection(vectors: DataFrame, detector: Detector, run: Run) -> Streami
     Forests are too large to rewrite into a state store at every trigger, so the state stays in the
     detector's tables. It ignores vectors that it has seen, which makes a repeated batch harmless.
     """
-    return run.start(vectors, _unless_empty(lambda rows, _: detector.detect(rows)))
+    return run.start(vectors, _with_closed_windows(vectors.sparkSession, lambda rows, _: detector.detect(rows)))
 
 
 def start_monitor(entries: DataFrame, processor: Processor, detector: Detector, run: Run) -> list[StreamingQuery]:
@@ -38,12 +37,21 @@ def start_monitor(entries: DataFrame, processor: Processor, detector: Detector,
     ]
 
 
-def _unless_empty(handler: BatchHandler) -> BatchHandler:
-    """Compute each batch once, and skip the many in which no window closes."""
+def _with_closed_windows(spark: SparkSession, handler: BatchHandler) -> BatchHandler:
+    """Write each batch to the shared folder once, and skip the many in which no window closes.
+
+    The handler then works on plain files in the caller's session. It can read them as often as it likes
+    without touching the stream's state, and it gets the adaptive execution that streams turn off.
+    """
 
     def handle(vectors: DataFrame, batch: int) -> None:
-        with cached(vectors):
-            if vectors.count():
-                handler(vectors, batch)
+        workspace = Workspace(shared_folder(spark), "logrove-batch")
+        try:
+            vectors.write.parquet((workspace / "vectors").path)
+            written = spark.read.schema(vectors.schema.toDDL()).parquet((workspace / "vectors").path)
+            if written.count():
+                handler(written, batch)
+        finally:
+            workspace.discard()
 
     return handle

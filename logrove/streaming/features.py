@@ -11,6 +11,7 @@ from logrove.functions.clock import period_number
 from logrove.operators import features
 from logrove.operators.entries import entries_to_logs
 from logrove.sources.location import Location
+from logrove.streaming.combining import combine_locally
 from logrove.streaming.runner import LiveTable, Run, keep_appending, keep_current
 
 _KEY = ["service", "window_end"]
@@ -52,7 +53,7 @@ def start_minute_features(logs: DataFrame, table: Location, run: Run) -> LiveTab
     sighting reaches the sums. ``start_estimated_features`` needs far less.
     """
     facts = features.facts(features.with_minute(logs), *_KEY)
-    first_sightings = facts.where(features.IS_SIGHTING).dropDuplicates()
+    first_sightings = combine_locally(facts.where(features.IS_SIGHTING), facts.columns).dropDuplicates()
     counted = facts.where(f"NOT {features.IS_SIGHTING}").unionByName(first_sightings).withColumn("n", F.lit(1))
     return keep_current(features.sum_facts(counted, *_KEY), _KEY, table, run)
 

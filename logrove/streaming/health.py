@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -13,11 +12,11 @@ from logrove.functions.clock import period_number
 from logrove.schemas import LONG, STRING, struct
 from logrove.settings import HEALTH_SECONDS
 from logrove.sources.location import Location
+from logrove.streaming.combining import combine_locally
 from logrove.streaming.runner import LiveTable, Run, keep_appending
 
 _SILENCE_MICROS = HEALTH_SECONDS * 1_000_000
 
-_SPANS = struct(service=STRING, micros_min=LONG, micros_max=LONG)
 _CHANGES = struct(service=STRING, micros=LONG, status=STRING)
 
 
@@ -28,9 +27,8 @@ def health_changes(logs: DataFrame) -> DataFrame:
     the five minutes have passed. Each task first reduces its logs to short spans of activity, so a
     busy service sends few rows to the one task that holds its state.
     """
-    spans = logs.select(
-        "service", period_number("timestamp", HEALTH_SECONDS).alias("slot"), F.unix_micros("timestamp").alias("micros")
-    ).mapInArrow(_activity_spans, _SPANS)
+    slotted = logs.withColumns({"slot": period_number("timestamp", HEALTH_SECONDS), "micros": F.unix_micros("timestamp")})
+    spans = combine_locally(slotted, ["service", "slot"], extremes_of=["micros"])
     # Spark drops rows at or before the watermark, which starts at the epoch. Neither equal times nor
     # a clock stuck at 1970 may be lost to that.
     clock = F.timestamp_micros(F.greatest("micros_max", F.lit(1_000_000)))
@@ -48,12 +46,6 @@ def start_health_watch(logs: DataFrame, table: Location, run: Run) -> LiveTable:
     return keep_appending(health_changes(logs), table, run)
 
 
-def _activity_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        spans = pa.table(batch).group_by(["service", "slot"], use_threads=False).aggregate([("micros", "min"), ("micros", "max")])
-        yield from spans.select(_SPANS.names).to_batches()
-
-
 def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """A service has state, the time of its last log, exactly while it is up."""
     (service,) = key

@@ -25,12 +25,13 @@ class Replay:
         self._started_millis = int(time.time() * 1000)
 
         waiting = self._workspace / "waiting"
-        files = batches * rows.sparkSession.sparkContext.defaultParallelism
+        # One file short, so that the closing heartbeat can travel with the last batch.
+        files = batches * max(2, rows.sparkSession.sparkContext.defaultParallelism) - 1
         order = [clock, "_stored"] if clock else ["_stored"]
         in_order = rows.withColumn("_stored", F.monotonically_increasing_id()).repartitionByRange(files, *order)
         in_order.drop("_stored").write.parquet(waiting.path)
         self._waiting = sorted(waiting.children(), key=lambda file: int(file.name.split("-")[1]))
-        self._files_per_batch = max(1, len(self._waiting) // batches)
+        self._files_per_batch = max(1, (len(self._waiting) + 1) // batches)
 
     def stream(self) -> DataFrame:
         """The stream of everything released so far and from now on."""

@@ -48,14 +48,14 @@ def write_to(journal: Journal, prepare: Callable[[DataFrame, int], DataFrame] =
 
 
 def load_with(load: Callable[[DataFrame, bool], object]) -> BatchHandler:
-    """A handler for ``load(rows, may_repeat)``. Only a batch that does not follow the last one can be a repeat."""
-    expected = None
+    """A handler for ``load(rows, may_repeat)``. A batch after one that it has loaded cannot be a repeat."""
+    loaded = None
 
     def handle(rows: DataFrame, batch: int) -> None:
-        nonlocal expected
-        may_repeat, expected = batch != expected, None
+        nonlocal loaded
+        may_repeat, loaded = loaded is None or batch <= loaded, None
         load(rows, may_repeat)
-        expected = batch + 1
+        loaded = batch
 
     return handle
 

@@ -14,6 +14,7 @@ from logrove.operators import entries, submissions
 from logrove.plans import ingest
 from logrove.sources.dataset import load
 from logrove.sources.tables import Table
+from tests.awkward_tables import BROKEN_JSON, NO_OBJECTS
 from tests.support import assert_same_rows, at, frame, records, values
 
 
@@ -38,7 +39,8 @@ def queue(spark, payloads):
     return frame(spark, rows, schemas.ENTRIES)
 
 
-def test_validation_agrees_with_a_strict_parser_on_damaged_bodies(spark):
+@pytest.fixture(scope="module")
+def damaged_bodies():
     rng = random.Random(0)
     whole = '{"level": "a", "service": "\\u00e9", "message": "x\\n", "user_id": "7", "metadata": {"n": [-1.5e3, true]}}'
     splinters = [*'{}[],:"\'\\ \t\n\x0c\x00/#.-+0e', "null", "NaN", " ", "﻿", ',"level":1', ",0]", "/**/", ""]
@@ -49,8 +51,20 @@ def test_validation_agrees_with_a_strict_parser_on_damaged_bodies(spark):
             cut = rng.choice([0, len(body), *range(len(body))] if rng.random() < 0.8 else [len(body)])
             body = body[:cut] + rng.choice(splinters) + body[cut + rng.choice([0, 0, 1, 3]) :]
         bodies.append(body)
-    validated = submissions.validate_events(frame(spark, ({"body": body} for body in bodies), schemas.REQUESTS))
-    assert dict(values(validated, "body", "reject_reason")) == {body: reject_reason(body) for body in bodies}
+    return [*bodies, *BROKEN_JSON[1:], *NO_OBJECTS, f"[{whole}]", '{},{"_seal":"0"}]}']
+
+
+def test_validation_agrees_with_a_strict_parser(spark, damaged_bodies):
+    requests = frame(spark, ({"body": body} for body in damaged_bodies), schemas.REQUESTS)
+    reasons = dict(values(submissions.validate_events(requests), "body", "reject_reason"))
+    assert reasons == {body: reject_reason(body) for body in damaged_bodies}
+
+
+@pytest.mark.parametrize("decode", [entries.decode_entries, entries.audit_entries])
+def test_decoding_agrees_with_a_strict_parser(spark, damaged_bodies, decode):
+    reasons = map(reject_reason, damaged_bodies)
+    expected = [reason if reason in ("not_json", "not_object") else "ok" for reason in reasons]
+    assert values(decode(queue(spark, damaged_bodies)).orderBy("entry_id"), "status") == expected
 
 
 @pytest.mark.parametrize("tables", ["data_dir", "awkward_dir"])

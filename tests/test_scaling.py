@@ -47,7 +47,7 @@ def test_counting_does_not_read_messages(spark, small_data_dir, plan_of, name):
 
 @pytest.mark.parametrize("name", ["validate_events", "decode_events", "late_arrivals"])
 def test_json_is_parsed_once(spark, small_data_dir, plan_of, name):
-    assert plan_of(PLANS[name](spark, small_data_dir)).count("parseJson") == 1
+    assert len(re.findall("parseJson|from_json", plan_of(PLANS[name](spark, small_data_dir)))) == 1
 
 
 @pytest.mark.parametrize("name", ["minute_features", "sliding_features"])
