@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logrove import schemas
-from logrove.functions.clock import as_utc, between
+from logrove.functions.clock import as_utc
 from logrove.jobs import upkeep
 from logrove.jobs.dashboard import refresh_dashboard
 from logrove.jobs.detector import Detector
@@ -22,15 +22,17 @@ from logrove.jobs.reports import save_run_reports
 from logrove.operators.features import minute_features
 from logrove.operators.search import recent_anomalies, search_logs
 from logrove.operators.submissions import DEFAULT_ENVIRONMENT, DEFAULT_HOST
+from logrove.operators.time_ranges import before, between
 from logrove.plans.catalog import PLANS
 from logrove.session import build_session
-from logrove.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ROW_LIMIT, DEFAULTS, RETENTION_DAYS
+from logrove.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ROW_LIMIT, RETENTION_DAYS
 from logrove.sources import tables
 from logrove.sources.location import Location
 from logrove.sources.streams import read_stream
 from logrove.sources.tables import ALERT_LAYOUT, LOG_LAYOUT, Layout, Table
 from logrove.streaming.detection import start_monitor
-from logrove.streaming.ingest import start_collector, start_processor
+from logrove.streaming.features import NO_LATENESS
+from logrove.streaming.ingest import send_heartbeat, start_collector, start_processor
 from logrove.streaming.runner import Run
 
 _DAY_TABLES = {"logs": LOG_LAYOUT, "alerts": ALERT_LAYOUT}
@@ -95,8 +97,7 @@ def search(
     limit: int = DEFAULT_ROW_LIMIT,
 ) -> None:
     """Print the newest matching logs, by default of the last hour."""
-    start = start or as_utc() - timedelta(hours=1)
-    rows = _read_days(logs, LOG_LAYOUT, start, end)
+    rows = _read_table(logs, LOG_LAYOUT)
     search_logs(rows, service=service, level=level, text=text, start=start, end=end, limit=limit).show(limit, False)
 
 
@@ -108,16 +109,14 @@ def feed(
     now: datetime | None = None,
 ) -> None:
     """Print the newest alerts."""
-    now = as_utc(now)
-    rows = _read_days(alerts, ALERT_LAYOUT, now - timedelta(hours=hours), now)
+    rows = _read_table(alerts, ALERT_LAYOUT)
     recent_anomalies(rows, service=service, hours=hours, limit=limit, now=now).show(limit, False)
 
 
 def dashboard(logs: Location, alerts: Location, output: Location, hours: int = 1, now: datetime | None = None) -> None:
     """Publish the six dashboard panels."""
-    now, span = as_utc(now), timedelta(hours=hours)
-    recent = _read_days(logs, LOG_LAYOUT, now - span, now), _read_days(alerts, ALERT_LAYOUT, now - span, now)
-    refresh_dashboard(*recent, output, now, span)
+    stored = _read_table(logs, LOG_LAYOUT), _read_table(alerts, ALERT_LAYOUT)
+    refresh_dashboard(*stored, output, now, timedelta(hours=hours))
 
 
 def bootstrap(
@@ -128,24 +127,28 @@ def bootstrap(
     now: datetime | None = None,
 ) -> None:
     """Prepare the detector: restore what was saved, and train services without a model on the last day."""
-    now, detector = as_utc(now), Detector(state)
+    detector = Detector(state)
     detector.restore(
         _read(saved_models, schemas.SAVED_MODELS) if saved_models else None,
         _read(saved_histories, schemas.SAVED_HISTORIES) if saved_histories else None,
     )
-    last_day = _read_days(logs, LOG_LAYOUT, now - timedelta(hours=DEFAULTS.bootstrap_hours), now)
-    detector.overview(detector.bootstrap(last_day, now)).groupBy("source").count().show()
+    detector.overview(detector.bootstrap(_read_table(logs, LOG_LAYOUT), now)).groupBy("source").count().show()
 
 
 def detect(
     logs: Location, state: Location, alerts: Location, start: datetime | None = None, now: datetime | None = None
 ) -> None:
     """Run the detector on the finished minutes that it has not seen yet."""
-    first, beyond = (moment and moment.replace(second=0, microsecond=0) for moment in (start, as_utc(now)))
-    rows = _read_days(logs, LOG_LAYOUT, first, beyond - timedelta(microseconds=1))
+    finished = before(_read_table(logs, LOG_LAYOUT), _whole_minute(as_utc(now)))
+    rows = between(finished, _whole_minute(start), None) if start else finished
     Detector(state, Table(alerts, ALERT_LAYOUT)).detect(minute_features(rows))
 
 
+def export(state: Location, output: Location) -> None:
+    """Publish the detector's current models and histories in the form that bootstrap restores."""
+    Detector(state).export(output)
+
+
 def monitor(
     source: Location,
     logs: Location,
@@ -155,18 +158,31 @@ def monitor(
     source_format: str = "parquet",
     checkpoint: Location | None = None,
     interval: str | None = None,
+    lateness: str = NO_LATENESS,
 ) -> None:
     """Store queue entries and judge every service every five seconds: live with a checkpoint, else as a replay."""
     stages = _processor(logs, quarantine), Detector(state, Table(alerts, ALERT_LAYOUT))
     if checkpoint:
-        _await(start_monitor(read_stream(source, schemas.ENTRIES, source_format), *stages, Run(checkpoint, interval)))
+        entries = read_stream(source, schemas.ENTRIES, source_format)
+        _await(start_monitor(entries, *stages, Run(checkpoint, interval), lateness))
     else:
         replay_monitor(_read(source, schemas.ENTRIES, source_format), *stages)
 
 
+def heartbeat(queue: Location, now: datetime | None = None) -> None:
+    """Tell a monitor that all entries before now are in its queue, so its windows close even in total silence."""
+    send_heartbeat(Table(queue, tables.QUEUE_LAYOUT), now)
+
+
 def grade(incidents: Location, alerts: Location, output: Location) -> None:
     """Grade stored alerts against labelled incidents and save a JSON report per test run."""
-    save_run_reports(_read(incidents, schemas.INCIDENTS), _read_days(alerts, ALERT_LAYOUT), output)
+    save_run_reports(_read(incidents, schemas.INCIDENTS), _read_table(alerts, ALERT_LAYOUT), output)
+
+
+def plans() -> None:
+    """List the ready-made plans."""
+    for name, function in PLANS.items():
+        print(f"{name:28}{function.__doc__}")
 
 
 def plan(name: str, data: Location, output: Location | None = None) -> None:
@@ -178,7 +194,23 @@ def plan(name: str, data: Location, output: Location | None = None) -> None:
         result.show(truncate=False)
 
 
-JOBS = (collect, ingest, expire, compact, search, feed, dashboard, bootstrap, detect, monitor, grade, plan)
+JOBS = (
+    collect,
+    ingest,
+    expire,
+    compact,
+    search,
+    feed,
+    dashboard,
+    bootstrap,
+    detect,
+    export,
+    monitor,
+    heartbeat,
+    grade,
+    plans,
+    plan,
+)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -186,9 +218,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(_parser().parse_args(argv))
     job = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = spark or build_session()
     for name, parameter in inspect.signature(job).parameters.items():
         if _type_of(parameter) is Location and options[name] is not None:
+            spark = spark or build_session()
             options[name] = Location(spark, options[name])
     job(**options)
 
@@ -220,14 +252,14 @@ def _read(location: Location, schema: StructType, file_format: str = "parquet")
     return location.spark.read.format(file_format).schema(schema).load(location.path)
 
 
-def _read_days(
-    location: Location, layout: Layout, start: datetime | None = None, end: datetime | None = None
-) -> DataFrame:
-    """A time range of a day table, or of plain Parquet files with the same columns."""
+def _read_table(location: Location, layout: Layout) -> DataFrame:
+    """A day table, or plain Parquet files with the same columns."""
     table = Table(location, layout)
-    if table.days():
-        return table.read(start, end)
-    return _read(location, layout.schema).where(between(layout.time_column, start, end))
+    return table.read() if table.days() else _read(location, layout.schema)
+
+
+def _whole_minute(moment: datetime) -> datetime:
+    return moment.replace(second=0, microsecond=0)
 
 
 def _await(queries: list[StreamingQuery]) -> None:

@@ -2,9 +2,12 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MICROS = 1_000_000
+
+# In seconds.
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -19,9 +22,14 @@ def as_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """The moment in microseconds since 1970."""
+    return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)
+
+
 def instant(moment: datetime) -> Column:
     """A timestamp literal that does not depend on this machine's time zone."""
-    return F.timestamp_micros(F.lit((as_utc(moment) - _EPOCH) // timedelta(microseconds=1)))
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def period_number(time: Column | str, seconds: int) -> Column:
@@ -39,9 +47,24 @@ def period_end(time: Column | str, seconds: int) -> Column:
     return F.timestamp_seconds((period_number(time, seconds) + 1) * seconds)
 
 
+def on_clock_of(rows: DataFrame, clock: str, time: Column, name: str) -> Column:
+    """Name a derived time and let it share the watermark of the ``clock`` column, if that has one.
+
+    A stream that groups by it then forgets each group once the watermark has passed its time. Spark
+    keeps the mark in the column's metadata, and by itself passes it on only to its own ``window``.
+    Select the result before grouping by it, or the metadata is lost.
+    """
+    return time.alias(name, metadata=rows.schema[clock].metadata)
+
+
+def after_epoch(time: Column) -> Column:
+    """The time, but no earlier than 1970. Watermarks start there, and would drop the logs of a reset clock."""
+    return F.greatest(time, F.timestamp_seconds(F.lit(1)))
+
+
 def shifted(time: Column | str, seconds: Column | int) -> Column:
     """The time moved by a whole number of seconds."""
-    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * 1_000_000)
+    return F.timestamp_micros(F.unix_micros(time) + F.lit(seconds).cast("long") * MICROS)
 
 
 def utc_day(time: Column | str) -> Column:
@@ -52,15 +75,3 @@ def utc_day(time: Column | str) -> Column:
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of day of the time, 0 to 23."""
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")
-
-
-def between(time: str, start: datetime | None, end: datetime | None) -> Column:
-    """True from ``start`` to ``end``, both inclusive. A missing end is open."""
-    after_start = F.lit(True) if start is None else F.col(time) >= instant(start)
-    return after_start if end is None else after_start & (F.col(time) <= instant(end))
-
-
-def trailing(time: str, span: timedelta, now: datetime | None) -> Column:
-    """True from ``span`` before ``now``, inclusive, up to ``now``, exclusive."""
-    now = as_utc(now)
-    return (F.col(time) >= instant(now - span)) & (F.col(time) < instant(now))

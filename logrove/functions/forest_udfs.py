@@ -104,7 +104,8 @@ def _unpack(forest: Forest) -> pa.ListArray:
     order = np.argsort(tree, kind="stable")
     ends = np.cumsum([0, *np.bincount(tree)], dtype=np.int32)
     left_in_tree = (np.argsort(order) - ends[tree])[left]
-    columns = (forest.features, threshold, np.where(is_split, left_in_tree, LEAF), np.where(is_split, left_in_tree + 1, LEAF), size)
+    children = (np.where(is_split, left_in_tree + side, LEAF) for side in (0, 1))
+    columns = (forest.features, threshold, *children, size)
     fields = list(_TREES_TYPE.value_type.value_type)
     nodes = [pa.array(column[order], field.type) for column, field in zip(columns, fields)]
     return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(nodes, fields=fields))

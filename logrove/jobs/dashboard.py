@@ -1,18 +1,16 @@
 """The operations dashboard: six panels over one time range, all computed for the same moment."""
 
 from datetime import datetime, timedelta
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from logrove.execution import together
 from logrove.functions.clock import as_utc
-from logrove.jobs.reports import publish
+from logrove.jobs.reports import publish_all
 from logrove.operators import rollups
 from logrove.operators.alerts import confidence_series, incident_timeline
-from logrove.operators.search import filter_time_range
+from logrove.operators.time_ranges import between
 from logrove.sources.location import Location
-from logrove.sources.tables import Layout, Table
 
 # What each panel plots: its time, its label and its value.
 _PLOTTED = {
@@ -26,12 +24,16 @@ _PLOTTED = {
 
 
 def refresh_dashboard(
-    logs: DataFrame, alerts: DataFrame, folder: Location, now: datetime | None = None, span: timedelta = timedelta(hours=1)
+    logs: DataFrame,
+    alerts: DataFrame,
+    folder: Location,
+    now: datetime | None = None,
+    span: timedelta = timedelta(hours=1),
 ) -> dict[str, DataFrame]:
     """Publish each panel in a folder of its own, in place of the last refresh, and return them as they read back."""
     now = as_utc(now)
-    recent_logs = filter_time_range(logs, now - span, now)
-    recent_alerts = filter_time_range(alerts, now - span, now, "detected_at")
+    recent_logs = between(logs, now - span, now)
+    recent_alerts = between(alerts, now - span, now, "detected_at")
     panels = {
         "volume": rollups.volume_per_minute(recent_logs),
         "error_rate": rollups.error_rate_per_minute(recent_logs),
@@ -40,15 +42,18 @@ def refresh_dashboard(
         "top_errors": rollups.top_error_messages(recent_logs),
         "timeline": incident_timeline(recent_alerts),
     }
-    writes = (partial(publish, rows, Table(folder / name, Layout(rows.schema))) for name, rows in panels.items())
-    return dict(zip(panels, together(logs.sparkSession, *writes)))
+    return publish_all(panels, folder)
 
 
 def plotted_points(panels: dict[str, DataFrame]) -> DataFrame:
     """All panels in one long table: ``panel``, ``point_at``, ``service``, ``detail`` and ``figure``."""
     points = (
         panels[name].selectExpr(
-            f"'{name}' AS panel", f"timestamp({time}) AS point_at", "service", f"string({label}) AS detail", f"double({value}) AS figure"
+            f"'{name}' AS panel",
+            f"timestamp({time}) AS point_at",
+            "service",
+            f"string({label}) AS detail",
+            f"double({value}) AS figure",
         )
         for name, (time, label, value) in _PLOTTED.items()
     )

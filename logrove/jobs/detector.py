@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from logrove.execution import cached, together
 from logrove.functions.clock import as_utc, instant
-from logrove.jobs.reports import report_problems, write_notices
+from logrove.jobs.reports import publish_all, report_problems, write_notices
 from logrove.operators import cycles, saved_state
 from logrove.operators.features import bootstrap_features
 from logrove.operators.history import in_both_histories, rolling_history, training_sets
-from logrove.operators.ranking import first_per_group
+from logrove.operators.ranking import first_per_group, top_per_group
+from logrove.operators.refits import due_training_sets
 from logrove.operators.scoring import MODEL_KEY, alert_rows, format_alerts
 from logrove.operators.training import fit_forests
 from logrove.schemas import FEATURES, GLOBAL, HISTORY, MODELS, VERDICTS
@@ -43,7 +44,8 @@ class Detector:
     ) -> None:
         self.state, self.settings = state, settings
         self.alerts = alerts or Table(state / "alerts", ALERT_LAYOUT)
-        self.history = Journal(state / "history", HISTORY, partial(cycles.trim_history, settings=settings), epoch_length)
+        trim_history = partial(cycles.trim_history, settings=settings)
+        self.history = Journal(state / "history", HISTORY, trim_history, epoch_length)
         self.models = Journal(state / "models", MODELS, _current_models, epoch_length)
         self.verdicts = Journal(state / "verdicts", VERDICTS, None, epoch_length)
         self._open_step = state / "open_step"
@@ -55,16 +57,13 @@ class Detector:
         """
         actions = []
         if saved_models is not None and self.models.last_batch() < 0:
-            actions += [
-                partial(self.models.write, saved_state.import_models(saved_models), 0),
-                partial(report_problems, saved_state.unreadable_models(saved_models), self.state / "unreadable_models"),
-            ]
+            unreadable = saved_state.unreadable_models(saved_models)
+            actions.append(partial(report_problems, unreadable, self.state / "unreadable_models"))
+            actions.append(partial(self.models.write, saved_state.import_models(saved_models), 0))
         if saved_histories is not None and self.history.last_batch() < 0:
             unreadable = saved_state.unreadable_histories(saved_histories)
-            actions += [
-                partial(self.history.write, saved_state.import_histories(saved_state.current_saves(saved_histories)), 0),
-                partial(report_problems, unreadable, self.state / "unreadable_histories"),
-            ]
+            actions.append(partial(report_problems, unreadable, self.state / "unreadable_histories"))
+            actions.append(partial(self.history.write, saved_state.import_histories(saved_histories), 0))
         together(self.state.spark, *actions)
 
     def bootstrap(self, logs: DataFrame, now: datetime | None = None) -> DataFrame:
@@ -105,6 +104,20 @@ class Detector:
         # A new state may be pointed at an alert table that already covers its first vectors.
         return self._finish(step, may_repeat=self.verdicts.last_batch() < 0)
 
+    def rolling_history(self) -> DataFrame:
+        """The stored global history of each service, with ``recency`` from 1 for its last vector."""
+        size = self.settings.history_size
+        newest = top_per_group(self.history.changes(), ["service"], [F.desc("position")], size, "recency")
+        return newest.select("service", "recency", "window_end", *FEATURES)
+
+    def export(self, folder: Location, now: datetime | None = None) -> list[DataFrame]:
+        """Publish the current models and histories in the form that ``restore`` takes, and return those two tables."""
+        saves = {
+            "saved_models": saved_state.export_models(self.models.read()),
+            "saved_histories": saved_state.export_histories(self.rolling_history(), as_utc(now)),
+        }
+        return list(publish_all(saves, folder).values())
+
     def overview(self, bootstrapped: DataFrame) -> DataFrame:
         """Per known service, where its global model comes from, given the models that ``bootstrap`` returned."""
         is_global = f"hour_of_day = {GLOBAL}"
@@ -117,7 +130,7 @@ class Detector:
             reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
             .groupBy("service")
             .agg(
-                F.expr(f"CASE WHEN any(is_new) THEN 'bootstrap' WHEN any({is_global}) THEN 'saved' ELSE 'waiting' END AS source"),
+                F.expr(f"if(any(is_new), 'bootstrap', if(any({is_global}), 'saved', 'waiting')) AS source"),
                 F.expr("coalesce(max(position), 0) AS history_points"),
                 F.expr(f"max(trained_at) FILTER (WHERE {is_global}) AS global_trained_at"),
                 F.expr(f"int(count_if(NOT {is_global})) AS seasonal_hours"),
@@ -132,7 +145,7 @@ class Detector:
     def _finish(self, step: int, may_repeat: bool) -> DataFrame:
         """Everything here follows from the step's stored vectors, so an interrupted step just runs again."""
         numbered = self.history.batch(step)
-        due = cycles.due_training_sets(numbered, self.history.changes(before=step), self.settings)
+        due = due_training_sets(numbered, self.history.changes(before=step), self.settings)
         fitted = self._store_models(fit_forests(due, self.settings), step)
         self.verdicts.write(cycles.judge_cycles(numbered, fitted, self.models.read(before=step), self.settings), step)
         verdicts = self.verdicts.batch(step)
@@ -145,7 +158,8 @@ class Detector:
         return verdicts
 
     def _fit_at(self, histories: DataFrame, now: datetime) -> DataFrame:
-        return fit_forests(training_sets(histories, self.settings).withColumn("trained_at", instant(now)), self.settings)
+        sets = training_sets(histories, self.settings).withColumn("trained_at", instant(now))
+        return fit_forests(sets, self.settings)
 
     def _store_models(self, models: DataFrame, step: int) -> DataFrame:
         self.models.write(models, step)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from logrove.execution import cached
 from logrove.functions.clock import utc_day
 from logrove.operators.rollups import hourly_counts
-from logrove.schemas import LONG, STRING, TIMESTAMP, struct
-from logrove.sources.tables import DAY_COLUMN, Layout, Table
+from logrove.schemas import DAY_COLUMN, LONG, STRING, TIMESTAMP, struct
+from logrove.sources.tables import Layout, Table
 
 _KEY = ["hour_start", "service", "level"]
 
@@ -40,8 +40,8 @@ class HourlyRollup:
                 return
             files = [file for (day,) in days for file in (self.table.location / f"{DAY_COLUMN}={day}").children()]
             rows = self.table.read_files(files).drop(DAY_COLUMN).unionByName(increments)
-            totals = rows.groupBy(_KEY).agg(F.sum("log_count").alias("log_count"), F.max("last_load").alias("last_load"))
-            self.table.replace(files, totals)
+            totals = F.sum("log_count").alias("log_count"), F.max("last_load").alias("last_load")
+            self.table.replace(files, rows.groupBy(_KEY).agg(*totals))
 
     def read(self) -> DataFrame:
         """The current counts."""

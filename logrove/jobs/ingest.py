@@ -28,7 +28,8 @@ class Collector:
     @classmethod
     def inside(cls, workspace: Workspace) -> "Collector":
         """A collector with new tables that belong to the current run."""
-        return cls(Table.inside(workspace, "queue", QUEUE_LAYOUT), Table.inside(workspace, "rejected", REJECTED_LAYOUT))
+        queue = Table.inside(workspace, "queue", QUEUE_LAYOUT)
+        return cls(queue, Table.inside(workspace, "rejected", REJECTED_LAYOUT))
 
     def load(self, requests: DataFrame, may_repeat: bool = True) -> None:
         """Take in requests. Unless they are known to be new, those already taken in are skipped."""
@@ -53,14 +54,16 @@ class Processor:
     @classmethod
     def inside(cls, workspace: Workspace) -> "Processor":
         """A processor with new tables that belong to the current run."""
-        return cls(Table.inside(workspace, "logs", LOG_LAYOUT), Table.inside(workspace, "undecodable", UNDECODABLE_LAYOUT))
+        logs = Table.inside(workspace, "logs", LOG_LAYOUT)
+        return cls(logs, Table.inside(workspace, "undecodable", UNDECODABLE_LAYOUT))
 
     def load(self, entries: DataFrame, may_repeat: bool = True) -> None:
         """Take in entries. Unless they are known to be new, those whose ``entry_id`` is stored are skipped.
 
-        Content is never compared: two equal lines under different ids are two events.
+        Content is never compared: two equal lines under different ids are two events. An entry without
+        an id is a heartbeat and goes nowhere.
         """
-        with cached(processing.decode_entries(entries)) as decoded:
+        with cached(processing.decode_entries(entries.where("entry_id IS NOT NULL"))) as decoded:
             together(
                 entries.sparkSession,
                 lambda: self.logs.append(processing.decoded_logs(decoded), skip_stored=may_repeat),

@@ -1,11 +1,13 @@
 """Results that people read: notices, problem lists and test reports."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from logrove.execution import together
 from logrove.functions.iso_time import format_iso_time
 from logrove.operators.evaluation import grade_incidents, run_reports
 from logrove.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
@@ -47,6 +49,12 @@ def publish(rows: DataFrame, table: Table) -> DataFrame:
     return table.read()
 
 
+def publish_all(results: dict[str, DataFrame], folder: Location) -> dict[str, DataFrame]:
+    """``publish`` several results side by side, each in a subfolder of its name."""
+    writes = (partial(publish, rows, Table(folder / name, Layout(rows.schema))) for name, rows in results.items())
+    return dict(zip(results, together(folder.spark, *writes)))
+
+
 def report_problems(problems: DataFrame, location: Location) -> None:
     """Publish the list of what a job had to skip, and log a warning unless it is empty."""
     counted = Observation()

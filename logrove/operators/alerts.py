@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrove import schemas
-from logrove.functions.clock import DAY, HOUR, MINUTE, period_number, period_start, shifted
+from logrove.functions.clock import HOUR, MINUTE, on_clock_of, period_number, period_start, shifted, utc_day
 from logrove.functions.numbers import CONFIDENCE_BANDS, SEVERITY_BANDS, round_even
 from logrove.operators.rollups import is_error
 from logrove.operators.search import filter_lookback, newest
@@ -68,14 +68,18 @@ def confidence_series(alerts: DataFrame) -> DataFrame:
 
 def hourly_alert_counts(alerts: DataFrame) -> DataFrame:
     """Alerts and their mean confidence per clock hour and service. Also runs on a stream."""
-    return alerts.groupBy(period_start("detected_at", HOUR).alias("hour_start"), "service").agg(
+    hour_start = on_clock_of(alerts, "detected_at", period_start("detected_at", HOUR), "hour_start")
+    return alerts.select("*", hour_start).groupBy("hour_start", "service").agg(
         F.count("*").alias("anomaly_count"), round_even(F.avg("confidence"), 1).alias("avg_confidence")
     )
 
 
-def hourly_anomaly_stats(alerts: DataFrame, hours: int = DEFAULT_LOOKBACK_HOURS, now: datetime | None = None) -> DataFrame:
+def hourly_anomaly_stats(
+    alerts: DataFrame, hours: int = DEFAULT_LOOKBACK_HOURS, now: datetime | None = None
+) -> DataFrame:
     """``hourly_alert_counts`` over the last ``hours``, newest hour first."""
-    return hourly_alert_counts(filter_lookback(alerts, hours, now, "detected_at")).orderBy(F.desc("hour_start"), "service")
+    recent = filter_lookback(alerts, hours, now, "detected_at")
+    return hourly_alert_counts(recent).orderBy(F.desc("hour_start"), "service")
 
 
 def anomaly_summary(hourly_stats: DataFrame) -> DataFrame:
@@ -104,12 +108,13 @@ def alert_episodes(alerts: DataFrame, gap_seconds: int = EPISODE_GAP_SECONDS) ->
         F.col("raw_score").alias("min_raw_score"),
     )
     slots = _merge_pieces(lone.withColumn("scope", period_number("started_at", gap_seconds)), "scope")
-    within_days = _join_neighbours(slots, period_number("started_at", DAY), gap_seconds)
-    reach = [period_number(shifted(time, by), DAY) for time, by in (("started_at", -gap_seconds), ("ended_at", gap_seconds))]
-    return _join_neighbours(within_days, F.when(reach[0] == reach[1], F.col("started_at")), gap_seconds)
+    within_days = _join_neighbours(slots, utc_day("started_at"), gap_seconds)
+    is_complete = utc_day(shifted("started_at", -gap_seconds)) == utc_day(shifted("ended_at", gap_seconds))
+    return _join_neighbours(within_days, F.when(is_complete, F.col("started_at")), gap_seconds)
 
 
 def _join_neighbours(pieces: DataFrame, scope: Column, gap_seconds: int) -> DataFrame:
+    """Merge the pieces of a service that share a ``scope`` and follow each other closely enough."""
     in_order = Window.partitionBy("service", "scope").orderBy("started_at")
     continues = F.col("started_at") <= shifted(F.lag("ended_at").over(in_order), gap_seconds)
     numbered = (
@@ -139,7 +144,7 @@ def alert_log_context(alerts: DataFrame, logs: DataFrame) -> DataFrame:
     alerted = alerts.groupBy("service", period_number("detected_at", MINUTE).alias("alert_minute")).agg(
         F.count("*").alias("alert_count")
     )
-    wanted = alerted.select("service", "alert_minute", F.expr("explode(array(alert_minute - 1, alert_minute)) AS minute"))
+    wanted = alerted.selectExpr("service", "alert_minute", "explode(array(alert_minute - 1, alert_minute)) AS minute")
     error_message = F.when(is_error(), F.col("message")).alias("error_message")
     by_message = (
         logs.groupBy("service", period_number("timestamp", MINUTE).alias("minute"), error_message)

@@ -4,34 +4,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrove import schemas
-from logrove.functions.clock import DAY, HOUR, period_start
+from logrove.functions.clock import DAY, HOUR, MICROS, period_start
 from logrove.functions.text import fold_ascii
-from logrove.operators.intervals import MICROS, OPEN_END, IntervalGrid
+from logrove.operators.intervals import OPEN_END, IntervalGrid
 from logrove.operators.ranking import top_per_group
 from logrove.operators.rollups import hourly_counts
 from logrove.operators.search import SEARCH_COLUMNS, newest_first
-from logrove.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ROW_LIMIT, MAX_LOOKBACK_HOURS, MAX_ROW_LIMIT, RETENTION_DAYS
+from logrove.settings import (
+    DEFAULT_LOOKBACK_HOURS,
+    DEFAULT_ROW_LIMIT,
+    MAX_LOOKBACK_HOURS,
+    MAX_ROW_LIMIT,
+    RETENTION_DAYS,
+)
 
 LOGS, STATS, ANOMALIES = "logs", "stats", "anomalies"
 
 _HOUR_MICROS = HOUR * MICROS
 
+# Each age group is about 3% older than the one before.
+_AGE_GROUPS_PER_UNIT = 32
+
 # Into how many parts one call's candidates are split before the final ranking.
 _RANKING_PARTS = 64
 
 
 def _refusal() -> Column:
-    has_limit, has_lookback = F.col("endpoint").isin(LOGS, ANOMALIES), F.col("endpoint").isin(STATS, ANOMALIES)
+    has_limit = F.col("endpoint").isin(LOGS, ANOMALIES)
+    too_far_back = F.col("endpoint").isin(STATS, ANOMALIES) & (F.col("lookback_hours") > MAX_LOOKBACK_HOURS)
     return (
-        F.when(has_lookback & (F.col("lookback_hours") > MAX_LOOKBACK_HOURS), f"look-back above {MAX_LOOKBACK_HOURS} hours")
+        F.when(too_far_back, f"look-back above {MAX_LOOKBACK_HOURS} hours")
         .when(has_limit & (F.col("row_limit") < 0), "limit below 0")
         .when(has_limit & (F.col("row_limit") > MAX_ROW_LIMIT), f"limit above {MAX_ROW_LIMIT}")
     )
 
 
-def refused_calls(calls: DataFrame, endpoint: str) -> DataFrame:
-    """The calls to an endpoint whose arguments are out of bounds, with the ``reason``."""
-    reasons = calls.where(F.col("endpoint") == endpoint).select("call_id", "endpoint", _refusal().alias("reason"))
+def refused_calls(calls: DataFrame, *endpoints: str) -> DataFrame:
+    """The calls to the given endpoints whose arguments are out of bounds, with the ``reason``."""
+    reasons = calls.where(F.col("endpoint").isin(*endpoints)).select("call_id", "endpoint", _refusal().alias("reason"))
     return reasons.where("reason IS NOT NULL")
 
 
@@ -105,8 +115,9 @@ def _join_calls(grid: IntervalGrid, rows: DataFrame, time: str, call_cells: Data
 def _newest_per_call(calls: DataFrame, rows: DataFrame, columns: list[str], matches: Column) -> DataFrame:
     """A broad call may match most of the table, yet returns at most a thousand rows.
 
-    So a first pass only counts matches per hour, to find how far back each call has to go, and a
-    second one fetches and ranks just the rows of those hours.
+    So a first pass only counts matches by age, to find how far back each call has to go, and a second
+    one fetches and ranks just those rows. Ages are grouped on a logarithmic scale: finely where a busy
+    call finds all it needs, and in few groups however long the range is.
     """
     time = columns[0]
     grid = IntervalGrid.measure(calls, HOUR, "called_micros", RETENTION_DAYS * DAY)
@@ -114,18 +125,20 @@ def _newest_per_call(calls: DataFrame, rows: DataFrame, columns: list[str], matc
     def matching(intervals: DataFrame) -> DataFrame:
         return _join_calls(grid, rows, time, grid.spread(intervals)).where(matches)
 
-    newer_hours = Window.partitionBy("call_id").orderBy(F.desc("hour_start"))
+    age = f"((least(called_micros, until_micros) - unix_micros({time})) / 1000)"
+    age_group = F.expr(f"floor(signum({age}) * ln(1 + abs({age})) * {_AGE_GROUPS_PER_UNIT}) AS age_group")
+    so_far = F.sum("matches").over(Window.partitionBy("call_id").orderBy("age_group"))
     oldest_needed = (
         matching(calls)
-        .groupBy("call_id", "row_limit", period_start(time, HOUR).alias("hour_start"))
-        .count()
-        .withColumn("newer_matches", F.sum("count").over(newer_hours) - F.col("count"))
+        .groupBy("call_id", "row_limit", age_group)
+        .agg(F.count("*").alias("matches"), F.min(time).alias("oldest"))
+        .withColumn("newer_matches", so_far - F.col("matches"))
         .where("newer_matches < row_limit")
         .groupBy("call_id")
-        .agg(F.expr("unix_micros(min(hour_start)) AS needed_from"))
+        .agg(F.expr("unix_micros(min(oldest)) AS needed_from"))
     )
     narrowed = calls.join(oldest_needed, "call_id").withColumn("from_micros", F.greatest("from_micros", "needed_from"))
-    candidates = matching(narrowed).withColumn("part", F.pmod(F.xxhash64(*columns), F.lit(_RANKING_PARTS)))
+    candidates = matching(narrowed).withColumn("part", F.spark_partition_id() % _RANKING_PARTS)
     order = newest_first(columns)
     finalists = top_per_group(candidates, ["call_id", "part"], order, MAX_ROW_LIMIT).where("row_no <= row_limit")
     ranked = top_per_group(finalists, ["call_id"], order, MAX_ROW_LIMIT).where("row_no <= row_limit")

@@ -12,23 +12,15 @@ A stored vector carries these counters, each from 1 within its service:
   model was current before its batch began.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logrove.functions.clock import HOUR, period_number
-from logrove.operators.history import contamination, feature_array, history_size, share_global_contamination, with_hour_of_day
-from logrove.operators.scoring import combine_scores, score_vectors
+from logrove.operators.history import with_hour_of_day
+from logrove.operators.scoring import MODEL_KEY, combine_scores, score_vectors
 from logrove.schemas import FEATURES, GLOBAL, HISTORY
-from logrove.session import compute_partitions
 from logrove.settings import DEFAULTS, DetectorSettings
 
-# Histories travel to their fits in blocks of this many vectors instead of row by row.
-_BLOCK = 60
-
-_EARLIER = "ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_EARLIER_HOURS = f"OVER (PARTITION BY service {_EARLIER})"
-_SAME_HOUR_ON_EARLIER_DAYS = f"OVER (PARTITION BY service, hour_of_day {_EARLIER})"
-
 
 def _with_progress(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add how far the histories of each row's service and hour of day have come."""
@@ -82,7 +74,9 @@ def number_unscored(vectors: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def number_cycles(vectors: DataFrame, history: DataFrame, models: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+def number_cycles(
+    vectors: DataFrame, history: DataFrame, models: DataFrame, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
     """History rows for ``unseen`` vectors, as the loop would number them after the given history and models.
 
     A global model is fitted as soon as a service without one has ``min_points`` vectors, and again at
@@ -91,122 +85,79 @@ def number_cycles(vectors: DataFrame, history: DataFrame, models: DataFrame, set
     Vectors are only ever sorted within one clock hour. What carries over from hour to hour is worked
     out on a table of hourly counts.
     """
-    enough = settings.min_points
+    hourly = with_hour_of_day(vectors).withColumn("hour", period_number("window_end", HOUR))
+    in_hour = F.row_number().over(Window.partitionBy("service", "hour").orderBy("window_end"))
+    global_refit = _latest_refit("cycle", "last_cycle", "last_position", settings)
+    seasonal_refit = _latest_refit("cycle", "cycles_before", "season_before", settings)
+    return (
+        hourly.join(_state_at_each_hour(hourly, history, models, settings), ["service", "hour"])
+        .withColumn("cycle", F.col("cycles_before") + in_hour)
+        .withColumns(
+            {
+                "position": F.expr("last_position + cycle - last_cycle"),
+                "season_position": F.expr("season_before + cycle - cycles_before"),
+                "global_fit": F.greatest(global_refit, F.expr("if(first_fit <= cycle, first_fit, NULL)")),
+                "seasonal_fit": F.coalesce(seasonal_refit, "seasonal_fit_before"),
+            }
+        )
+        .select(HISTORY.names)
+    )
+
 
-    def last_refit(cycle: str) -> str:
-        return f"(({cycle}) div {settings.refit_every} * {settings.refit_every})"
+def _state_at_each_hour(
+    hourly: DataFrame, history: DataFrame, models: DataFrame, settings: DetectorSettings
+) -> DataFrame:
+    """Where the loop stands as it enters each clock hour in which a service has vectors."""
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours, earlier_days = earlier.partitionBy("service"), earlier.partitionBy("service", "hour_of_day")
+    modelled = models.where(F.col("hour_of_day") == GLOBAL).selectExpr("service", "true AS has_model").distinct()
+    first_fit = f"if(has_model, NULL, last_cycle + greatest(1, {settings.min_points} - last_position))"
+    last_fit_of_hour = _latest_refit("cycles_before + count", "cycles_before", "season_before", settings)
 
-    def seasonal_fit_in_hour(cycle: str) -> str:
-        taken = f"({last_refit(cycle)} - cycles_before)"
-        return f"if({taken} > 0 AND season_before + {taken} >= {enough}, {last_refit(cycle)}, NULL)"
+    def counted_on(start: str, over: WindowSpec) -> Column:
+        return F.col(start) + F.coalesce(F.sum("count").over(over), F.lit(0))
 
-    fresh = with_hour_of_day(vectors).withColumn("hour", period_number("window_end", HOUR))
-    modelled = models.where(f"hour_of_day = {GLOBAL}").selectExpr("service", "true AS has_model").distinct()
-    hours = (
-        _with_progress(fresh.groupBy("service", "hour", "hour_of_day").count(), history)
+    return (
+        _with_progress(hourly.groupBy("service", "hour", "hour_of_day").count(), history)
         .join(modelled, "service", "left")
-        .selectExpr(
-            "*",
-            f"last_cycle + coalesce(sum(count) {_EARLIER_HOURS}, 0) AS cycles_before",
-            f"last_season_position + coalesce(sum(count) {_SAME_HOUR_ON_EARLIER_DAYS}, 0) AS season_before",
-            f"if(has_model, NULL, last_cycle + greatest(1, {enough} - last_position)) AS first_fit",
+        .withColumns(
+            {
+                "cycles_before": counted_on("last_cycle", earlier_hours),
+                "season_before": counted_on("last_season_position", earlier_days),
+                "first_fit": F.expr(first_fit),
+            }
         )
-        .selectExpr("*", f"max({seasonal_fit_in_hour('cycles_before + count')}) {_SAME_HOUR_ON_EARLIER_DAYS} AS carried_fit")
+        .withColumn("seasonal_fit_before", F.max(last_fit_of_hour).over(earlier_days))
         .drop("hour_of_day")
     )
-    refit = last_refit("cycle")
-    global_refit = f"if({refit} > last_cycle AND last_position + {refit} - last_cycle >= {enough}, {refit}, NULL)"
-    return (
-        fresh.join(hours, ["service", "hour"])
-        .selectExpr("*", "cycles_before + row_number() OVER (PARTITION BY service, hour ORDER BY window_end) AS cycle")
-        .selectExpr(
-            "*",
-            "last_position + cycle - last_cycle AS position",
-            "season_before + cycle - cycles_before AS season_position",
-            f"greatest({global_refit}, if(first_fit <= cycle, first_fit, NULL)) AS global_fit",
-            f"coalesce({seasonal_fit_in_hour('cycle')}, carried_fit) AS seasonal_fit",
-        )
-        .select(HISTORY.names)
-    )
 
 
-def _per_history(history: DataFrame) -> DataFrame:
+def _latest_refit(up_to_cycle: str, after_cycle: str, points_then: str, settings: DetectorSettings) -> Column:
+    """The last refit cycle in a range, if there is one and the history had grown long enough by then."""
+    refit = f"({up_to_cycle}) div {settings.refit_every} * {settings.refit_every}"
+    gained = f"{refit} - {after_cycle}"
+    return F.expr(f"if({gained} > 0 AND {points_then} + {gained} >= {settings.min_points}, {refit}, NULL)")
+
+
+def per_history(history: DataFrame) -> DataFrame:
     """Each stored vector once per history that it is in, with its ``place`` there and that model's ``fit_cycle``."""
     both = f"stack(2, {GLOBAL}, position, global_fit, hour_of_day, season_position, seasonal_fit)"
     others = ("service", "window_end", "cycle", "position", *FEATURES)
     return history.selectExpr(*others, f"{both} AS (hour_of_day, place, fit_cycle)").where("place IS NOT NULL")
 
 
-def due_training_sets(cycles: DataFrame, earlier: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """One row for ``fit_forests`` per fit that is due in the numbered ``cycles``, plus ``oldest_at``."""
-    refitted = cycles.where("global_fit = cycle").select("service")
-    history = earlier.join(refitted, "service", "left_semi").select(HISTORY.names).unionByName(cycles)
-    blocks = (
-        _per_history(history)
-        .withColumn("vector", feature_array())
-        .groupBy("service", "hour_of_day", F.expr(f"(place - 1) div {_BLOCK} AS block"))
-        .agg(F.expr("sort_array(collect_list(struct(place, window_end, double(error_count) AS errors, vector))) AS rows"))
-        .selectExpr(
-            "service",
-            "hour_of_day",
-            "block",
-            "rows.place AS places",
-            "rows.window_end AS ends",
-            "rows.errors AS errors",
-            "flatten(rows.vector) AS vectors",
-        )
-    )
-    wanted = (
-        _per_history(cycles)
-        .where("fit_cycle = cycle")
-        .withColumn("oldest", F.greatest(F.col("place") - history_size(settings) + 1, F.lit(1)))
-        .selectExpr("*", f"explode(sequence((oldest - 1) div {_BLOCK}, (place - 1) div {_BLOCK})) AS block")
-        .selectExpr(
-            "service",
-            "hour_of_day",
-            "block",
-            "fit_cycle",
-            "window_end AS trained_at",
-            f"greatest(oldest, block * {_BLOCK} + 1) AS first",
-            f"least(place, (block + 1) * {_BLOCK}) AS last",
-        )
-    )
-    fit, width = ("service", "fit_cycle", "hour_of_day", "trained_at"), len(FEATURES)
-    pieces = (
-        wanted.join(blocks.hint("merge"), ["service", "hour_of_day", "block"])
-        .selectExpr("*", "int(array_position(places, first)) AS start", "int(last - first + 1) AS length")
-        .selectExpr(
-            *fit,
-            "length",
-            "element_at(ends, start) AS oldest_at",
-            "aggregate(slice(errors, start, length), 0D, (total, x) -> total + x) AS error_sum",
-            "aggregate(slice(errors, start, length), 0D, (total, x) -> total + x * x) AS error_squares",
-            f"slice(vectors, (start - 1) * {width} + 1, length * {width}) AS vectors",
-        )
-    )
-    sets = (
-        pieces.repartition(compute_partitions(cycles.sparkSession), "service", "fit_cycle")
-        .groupBy(*fit)
-        .agg(
-            F.expr("int(sum(length)) AS n_points"),
-            F.expr("min(oldest_at) AS oldest_at"),
-            contamination(F.sum("length"), F.sum("error_sum"), F.sum("error_squares"), settings).alias("contamination"),
-            F.expr("flatten(collect_list(vectors)) AS vectors"),
-        )
-    )
-    return share_global_contamination(sets, "service", "fit_cycle")
-
-
-def judge_cycles(cycles: DataFrame, fitted: DataFrame, carried: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """A verdict for each numbered vector that has a model: one ``fitted`` in its batch, else one ``carried`` into it."""
-    requests = (
-        _per_history(cycles)
+def judge_cycles(
+    cycles: DataFrame, fitted: DataFrame, carried: DataFrame, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """A verdict for each numbered vector with a model: one ``fitted`` in its batch, else one ``carried`` into it."""
+    vectors = (
+        per_history(cycles)
         .fillna(0, ["fit_cycle"])
         .withColumn("history_points", F.expr(f"int(least(position, {settings.history_size}))"))
     )
     # At most 25 rows. A live batch lies in one hour, so this keeps most forests out of the shuffle.
-    hours = F.broadcast(requests.select("hour_of_day").distinct())
-    in_use = carried.join(hours, "hour_of_day", "left_semi")
-    models = fitted.unionByName(in_use.withColumn("fit_cycle", F.lit(0).cast("long")))
+    hours = F.broadcast(vectors.select("hour_of_day").distinct())
+    in_use = carried.join(hours, "hour_of_day", "left_semi").withColumn("fit_cycle", F.lit(0).cast("long"))
     keep = ("cycle", "history_points")
-    return combine_scores(score_vectors(requests, models, ["service", "hour_of_day", "fit_cycle"], keep), settings, keep)
+    scored = score_vectors(vectors, fitted.unionByName(in_use), [*MODEL_KEY, "fit_cycle"], keep)
+    return combine_scores(scored, settings, keep)

@@ -10,11 +10,22 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logrove.functions.clock import MINUTE, as_utc, instant, period_end, period_number, shifted, trailing, utc_day, utc_hour
+from logrove.functions.clock import (
+    MINUTE,
+    as_utc,
+    instant,
+    on_clock_of,
+    period_end,
+    period_number,
+    shifted,
+    utc_day,
+    utc_hour,
+)
 from logrove.functions.numbers import deviation, round_even
 from logrove.functions.sketches import distinct_estimate, distinct_sketch
 from logrove.functions.text import fingerprint
 from logrove.operators.rollups import WARN, is_error
+from logrove.operators.time_ranges import before
 from logrove.schemas import FEATURES
 from logrove.settings import DEFAULTS
 
@@ -27,6 +38,7 @@ LIVE_SLIDE_SECONDS = 5
 _BUCKETS = WINDOW_SECONDS // BURST_SECONDS + 1
 _WARN, _OTHER, _HOST, _MESSAGE = range(_BUCKETS, _BUCKETS + 4)
 
+# A sighting carries the two halves of its value's fingerprint.
 FACT = ("kind", "high", "low")
 IS_SIGHTING = f"kind >= {_HOST}"
 
@@ -44,9 +56,10 @@ def _tally_kind() -> Column:
 
 def facts(logs: DataFrame, *keep: Column | str) -> DataFrame:
     """The three facts of each log, as the ``FACT`` columns after the ``keep`` columns."""
-    nothing = F.lit(0).cast("long")
-    values = [_tally_kind(), nothing, nothing, F.lit(_HOST), *fingerprint("host"), F.lit(_MESSAGE), *fingerprint("message")]
-    return logs.select(*keep, F.stack(F.lit(3), *values).alias(*FACT))
+    tally = (_tally_kind(), F.expr("0L"), F.expr("0L"))
+    host = (F.lit(_HOST), *fingerprint("host"))
+    message = (F.lit(_MESSAGE), *fingerprint("message"))
+    return logs.select(*keep, F.stack(F.lit(3), *tally, *host, *message).alias(*FACT))
 
 
 def sum_facts(weighted: DataFrame, *keys: str) -> DataFrame:
@@ -74,16 +87,16 @@ def _from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
-def window_features(logs: DataFrame) -> DataFrame:
+def window_features(logs: DataFrame, *more_keys: str) -> DataFrame:
     """Features per ``service`` and ``window_end`` of logs that already carry both, batch or streaming."""
-    keys = ("service", "window_end")
+    keys = ("service", "window_end", *more_keys)
     merged = facts(logs, *keys).groupBy(*keys, *FACT).agg(F.expr(f"if({IS_SIGHTING}, 1, count(*)) AS n"))
     return sum_facts(merged, *keys)
 
 
 def with_minute(logs: DataFrame) -> DataFrame:
     """Add ``window_end``: the exclusive end of each log's clock minute."""
-    return logs.withColumn("window_end", period_end("timestamp", MINUTE))
+    return logs.select("*", on_clock_of(logs, "timestamp", period_end("timestamp", MINUTE), "window_end"))
 
 
 def minute_features(logs: DataFrame) -> DataFrame:
@@ -94,7 +107,7 @@ def minute_features(logs: DataFrame) -> DataFrame:
 def current_features(logs: DataFrame, now: datetime | None = None) -> DataFrame:
     """One vector per service that logged in the minute before ``now``."""
     now = as_utc(now)
-    recent = logs.where(trailing("timestamp", timedelta(seconds=WINDOW_SECONDS), now))
+    recent = before(logs, now, timedelta(seconds=WINDOW_SECONDS))
     return window_features(recent.withColumn("window_end", instant(now)))
 
 
@@ -105,7 +118,9 @@ def windows_per_log(slide_seconds: int) -> int:
     return WINDOW_SECONDS // slide_seconds
 
 
-def sliding_features(logs: DataFrame, slide_seconds: int = LIVE_SLIDE_SECONDS, arrived_at: str | None = None) -> DataFrame:
+def sliding_features(
+    logs: DataFrame, slide_seconds: int = LIVE_SLIDE_SECONDS, arrived_at: str | None = None
+) -> DataFrame:
     """One vector per service for every trailing minute that ends on a multiple of ``slide_seconds``.
 
     With the column ``arrived_at``, a log counts only in windows that end after it arrived, which
@@ -164,26 +179,30 @@ def estimated_features(logs: DataFrame) -> DataFrame:
     return _from_sums(sums).select("service", "window_end", *FEATURES, "unique_messages")
 
 
-def bootstrap_features(logs: DataFrame, now: datetime | None = None, hours: int = DEFAULTS.bootstrap_hours) -> DataFrame:
+def bootstrap_features(
+    logs: DataFrame, now: datetime | None = None, hours: int = DEFAULTS.bootstrap_hours
+) -> DataFrame:
     """The vectors that a cold start learns from: the minutes of the last ``hours``.
 
     They differ from live ones in two ways: ``hour_of_day`` is that of the minute's start, and
     ``error_burst`` is the whole error count.
     """
     minute_start = shifted("window_end", -MINUTE)
-    return minute_features(logs.where(trailing("timestamp", timedelta(hours=hours), now))).withColumns(
+    return minute_features(before(logs, now, timedelta(hours=hours))).withColumns(
         {"minute_start": minute_start, "hour_of_day": utc_hour(minute_start), "error_burst": F.col("error_count")}
     )
 
 
-def gap_filled_features(logs: DataFrame, now: datetime | None = None, hours: int = DEFAULTS.bootstrap_hours) -> DataFrame:
+def gap_filled_features(
+    logs: DataFrame, now: datetime | None = None, hours: int = DEFAULTS.bootstrap_hours
+) -> DataFrame:
     """Minute vectors of the last ``hours``, with a ``silent`` zero vector wherever a service then fell quiet."""
     now = as_utc(now)
     minute = F.col("minute")
     following = F.lead(minute).over(Window.partitionBy("service").orderBy(minute))
     through = F.coalesce(following - 1, F.greatest(minute, period_number(instant(now), MINUTE)))
     return (
-        minute_features(logs.where(trailing("timestamp", timedelta(hours=hours), now)))
+        minute_features(before(logs, now, timedelta(hours=hours)))
         .withColumn("minute", period_number("window_end", MINUTE))
         .withColumn("through", through)
         .withColumn("covered", F.explode(F.sequence(minute, "through")))

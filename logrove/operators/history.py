@@ -63,7 +63,8 @@ def all_histories(vectors: DataFrame, settings: DetectorSettings = DEFAULTS) ->
 
 def training_readiness(windows: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
     """The size of each history and whether it is enough to train on. Needs only ``service`` and ``window_end``."""
-    per_hour = with_hour_of_day(windows.select("service", "window_end").distinct()).groupBy("service", "hour_of_day").count()
+    vectors = windows.select("service", "window_end").distinct()
+    per_hour = with_hour_of_day(vectors).groupBy("service", "hour_of_day").count()
     return (
         in_both_histories(per_hour)
         .groupBy("service", "hour_of_day")

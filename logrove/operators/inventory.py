@@ -13,7 +13,10 @@ def _message_chars() -> Column:
 def by_level(stored: DataFrame) -> DataFrame:
     """Rows, time span and amount of text per day, service and level."""
     return stored.groupBy("event_date", "service", "level").agg(
-        F.count("*").alias("log_count"), F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at"), _message_chars()
+        F.count("*").alias("log_count"),
+        F.min("timestamp").alias("first_at"),
+        F.max("timestamp").alias("last_at"),
+        _message_chars(),
     )
 
 
@@ -32,8 +35,7 @@ def by_day(stored: DataFrame) -> DataFrame:
 def losses(before: DataFrame, after: DataFrame) -> DataFrame:
     """What each day lost between two ``by_day`` counts."""
     kept = after.selectExpr("event_date", "log_count AS rows_kept", "first_at AS oldest_kept")
-    return (
-        before.join(kept, "event_date", "left")
-        .fillna(0, ["rows_kept"])
-        .selectExpr("event_date", "log_count AS rows_before", "rows_kept", "log_count - rows_kept AS rows_expired", "oldest_kept")
+    days = before.selectExpr("event_date", "log_count AS rows_before").join(kept, "event_date", "left")
+    return days.fillna(0, ["rows_kept"]).selectExpr(
+        "event_date", "rows_before", "rows_kept", "rows_before - rows_kept AS rows_expired", "oldest_kept"
     )

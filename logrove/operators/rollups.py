@@ -9,10 +9,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrove.functions.clock import HOUR, MINUTE, as_utc, instant, period_number, period_start, utc_day
+from logrove.functions.clock import HOUR, MINUTE, as_utc, instant, on_clock_of, period_number, period_start, utc_day
 from logrove.functions.numbers import ERROR_COUNT_BANDS, ERROR_RATE_BANDS, percentage
 from logrove.operators.ranking import top
 from logrove.operators.search import filter_lookback, filter_service
+from logrove.operators.time_ranges import before
 from logrove.settings import DEFAULT_LOOKBACK_HOURS, HEALTH_SECONDS
 
 # Levels are free text. Only these exact spellings have a meaning.
@@ -33,7 +34,8 @@ def list_services(logs: DataFrame) -> DataFrame:
 
 def hourly_counts(logs: DataFrame, *by: str, name: str = "log_count") -> DataFrame:
     """Rows per clock hour and the given columns."""
-    return logs.groupBy(period_start("timestamp", HOUR).alias("hour_start"), *by).agg(F.count("*").alias(name))
+    hour_start = on_clock_of(logs, "timestamp", period_start("timestamp", HOUR), "hour_start")
+    return logs.select("*", hour_start).groupBy("hour_start", *by).agg(F.count("*").alias(name))
 
 
 def hourly_level_counts(
@@ -55,7 +57,8 @@ def level_pivot(level_counts: DataFrame) -> DataFrame:
 
 def minute_counts(logs: DataFrame) -> DataFrame:
     """``volume`` and ``error_count`` per clock minute and service."""
-    return logs.groupBy(period_start("timestamp", MINUTE).alias("minute_start"), "service").agg(
+    minute_start = on_clock_of(logs, "timestamp", period_start("timestamp", MINUTE), "minute_start")
+    return logs.select("*", minute_start).groupBy("minute_start", "service").agg(
         F.count("*").alias("volume"), F.count_if(is_error()).alias("error_count")
     )
 
@@ -93,12 +96,11 @@ def service_health(logs: DataFrame, now: datetime | None = None, *, include_sile
 
     Without ``include_silent`` only those minutes are read, and services that are down have no row.
     """
-    now = as_utc(now)
-    is_recent = F.col("timestamp") >= instant(now - timedelta(seconds=HEALTH_SECONDS))
-    earlier = logs.where(F.col("timestamp") < instant(now))
+    now, span = as_utc(now), timedelta(seconds=HEALTH_SECONDS)
+    is_recent = F.col("timestamp") >= instant(now - span)
     is_up = F.col("recent_logs") > 0
     return (
-        (earlier if include_silent else earlier.where(is_recent))
+        before(logs, now, None if include_silent else span)
         .groupBy("service")
         .agg(F.count_if(is_recent).alias("recent_logs"), F.max("timestamp").alias("last_seen"))
         .select(

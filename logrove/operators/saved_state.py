@@ -3,12 +3,16 @@
 Unreadable versions are skipped before the newest is chosen, so a bad save never hides a good one.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logrove.functions.clock import instant
 from logrove.functions.forest_udfs import pack_trees, unpack_trees
+from logrove.operators.history import feature_array
 from logrove.operators.ranking import first_per_group
-from logrove.schemas import FEATURES, HISTORY, SAVED_MODELS
+from logrove.schemas import FEATURES, HISTORY, SAVED_HISTORIES, SAVED_MODELS
 
 # A saved history is strict JSON: a list of vectors of seven numbers each. Matching that is far cheaper
 # than parsing, and the possessive quantifiers keep it linear however long the text is.
@@ -35,6 +39,20 @@ def current_saved_models(saved: DataFrame) -> DataFrame:
     return first_per_group(readable, ["service", "hour_of_day"], [F.desc("trained_at"), F.desc("model_id")])
 
 
+def describe_saved_models(saved: DataFrame) -> DataFrame:
+    """Saved models with the number of their trees and nodes in place of the trees."""
+    return saved.selectExpr(
+        "service",
+        "hour_of_day",
+        "model_id",
+        "trained_at",
+        "sample_size",
+        "score_offset",
+        "size(trees) AS n_trees",
+        "aggregate(trees, 0L, (nodes, tree) -> nodes + size(tree)) AS n_nodes",
+    )
+
+
 def import_models(saved: DataFrame) -> DataFrame:
     """The current saved models in the form that scoring and the detector's store take, with their ``model_id``."""
     working = {
@@ -83,10 +101,21 @@ def restored_vectors(saves: DataFrame) -> DataFrame:
     )
 
 
-def import_histories(saves: DataFrame) -> DataFrame:
+def import_histories(saved: DataFrame) -> DataFrame:
     """The current saves as the first rows of the detector's history. They have no times and so no season."""
-    known = restored_vectors(saves).withColumnRenamed("vector_no", "position").withColumn("cycle", F.lit(0))
-    return known.to(HISTORY)
+    vectors = restored_vectors(current_saves(saved))
+    return vectors.selectExpr("service", "vector_no AS position", "0 AS cycle", *FEATURES).to(HISTORY)
+
+
+def export_histories(history: DataFrame, saved_at: datetime) -> DataFrame:
+    """Rolling histories, with their ``recency``, in exchange form: one JSON list per service, oldest first."""
+    newest_last = F.sort_array(F.collect_list(F.struct("recency", feature_array().alias("vector"))), asc=False)
+    return (
+        history.groupBy("service")
+        .agg(F.to_json(newest_last["vector"]).alias("vectors_json"))
+        .withColumns({"saved_at": instant(saved_at), "save_id": F.xxhash64("service", instant(saved_at))})
+        .select(SAVED_HISTORIES.names)
+    )
 
 
 def after_saves(vectors: DataFrame, saves: DataFrame) -> DataFrame:

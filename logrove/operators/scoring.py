@@ -9,7 +9,7 @@ from logrove.functions.clock import DAY, period_number
 from logrove.functions.forest_udfs import score_flat_vectors
 from logrove.functions.numbers import round_even
 from logrove.operators.history import feature_array, history_contamination, in_both_histories, with_hour_of_day
-from logrove.schemas import ALERTS, FEATURE_TYPES, FEATURES, GLOBAL
+from logrove.schemas import ALERTS, FEATURE_TYPES, FEATURES, FLOAT, GLOBAL, INT
 from logrove.session import compute_partitions
 from logrove.settings import DEFAULTS, DetectorSettings
 
@@ -53,7 +53,11 @@ def score_vectors(vectors: DataFrame, models: DataFrame, key: list[str], keep: S
         .withColumn("scores", score_flat_vectors("forest", F.flatten("bundle.vector")))
         .selectExpr(*about_model, "inline(arrays_zip(bundle, scores)) AS (row, score)")
         .selectExpr(
-            *about_model, *(f"row.{name}" for name in ("window_end", *keep)), *features, "score", "score - score_offset AS raw_score"
+            *about_model,
+            *(f"row.{name}" for name in ("window_end", *keep)),
+            *features,
+            "score",
+            "score - score_offset AS raw_score",
         )
     )
 
@@ -61,7 +65,8 @@ def score_vectors(vectors: DataFrame, models: DataFrame, key: list[str], keep: S
 def score_features(vectors: DataFrame, models: DataFrame) -> DataFrame:
     """Score each vector with the global ``model`` of its service and the seasonal one of its hour, if they exist."""
     scored = score_vectors(in_both_histories(with_hour_of_day(vectors)), models, MODEL_KEY)
-    return scored.selectExpr("*", f"if(hour_of_day = {GLOBAL}, 'global', 'seasonal') AS model", "raw_score < 0 AS flagged")
+    model = F.when(F.col("hour_of_day") == GLOBAL, "global").otherwise("seasonal")
+    return scored.withColumns({"model": model, "flagged": F.col("raw_score") < 0})
 
 
 def alert_confidence(raw_score: Column) -> Column:
@@ -92,16 +97,20 @@ def combine_scores(scored: DataFrame, settings: DetectorSettings = DEFAULTS, kee
 
 
 def alert_rows(verdicts: DataFrame) -> DataFrame:
-    """The alerted verdicts as rows of the alert table, narrowed to 32 bits only now that the decision is made."""
+    """The alerted verdicts as rows of the alert table, narrowed to 32 bits only now that the decision is made.
+
+    A count beyond that range is stored as the largest possible, so the worst storm cannot stop the alerting.
+    """
+    narrowed = {INT: f"int(least({{0}}, {2**31 - 1})) AS {{0}}", FLOAT: "float({0}) AS {0}"}
     alerted = verdicts.where("alerted").withColumnRenamed("window_end", "detected_at")
-    return alerted.selectExpr(*(f"CAST({field.name} AS {field.dataType.simpleString()})" for field in ALERTS))
+    return alerted.selectExpr(*(narrowed.get(field.dataType, "{0}").format(field.name) for field in ALERTS))
 
 
 def format_alerts(verdicts: DataFrame) -> DataFrame:
     """The alerted verdicts with a readable ``alert_text`` that shows the model, all features and the score."""
     figures = [F.col(name) * 100 if name == "error_ratio" else name for name in FEATURES]
-    text = F.format_string(_NOTICE, "model_used", "service", "confidence", *figures, "raw_score")
-    return verdicts.where("alerted").select("service", "window_end", "model_used", "confidence", text.alias("alert_text"))
+    text = F.format_string(_NOTICE, "model_used", "service", "confidence", *figures, "raw_score").alias("alert_text")
+    return verdicts.where("alerted").select("service", "window_end", "model_used", "confidence", text)
 
 
 def _global_scores(vectors: DataFrame, models: DataFrame) -> DataFrame:
@@ -137,12 +146,13 @@ def estimate_thresholds(vectors: DataFrame, models: DataFrame, settings: Detecto
 
     Spark's sketch takes only constant fractions, so a fine grid of them is read and the nearest one used.
     """
-    grid = ", ".join(f"{step / _QUANTILE_STEPS}D" for step in range(_QUANTILE_STEPS + 1))
+    fractions = ", ".join(f"{step / _QUANTILE_STEPS}D" for step in range(_QUANTILE_STEPS + 1))
+    grid = F.expr(f"percentile_approx(score, array({fractions}), {_QUANTILE_ACCURACY})")
     nearest = f"int(rint(least(greatest(contamination, 0), 1) * {_QUANTILE_STEPS}))"
     return (
         _global_scores(vectors, models)
         .groupBy("service", "model_id", "contamination")
-        .agg(F.count("*").alias("n_vectors"), F.expr(f"percentile_approx(score, array({grid}), {_QUANTILE_ACCURACY}) AS grid"))
+        .agg(F.count("*").alias("n_vectors"), grid.alias("grid"))
         .where(F.col("n_vectors") >= settings.min_points)
         .selectExpr("service", "model_id", "n_vectors", "contamination", f"grid[{nearest}] AS approx_offset")
     )

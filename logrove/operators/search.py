@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrove import schemas
-from logrove.functions.clock import as_utc, between, trailing
+from logrove.functions.clock import as_utc
 from logrove.functions.text import contains_text
 from logrove.operators.ranking import top
+from logrove.operators.time_ranges import before, between
 from logrove.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ROW_LIMIT, MAX_LOOKBACK_HOURS, MAX_ROW_LIMIT
 
 SEARCH_COLUMNS = ["timestamp", "level", "service", "host", "message", "trace_id", "user_id"]
@@ -36,16 +37,11 @@ def filter_message(logs: DataFrame, text: str | None) -> DataFrame:
     return logs.where(contains_text("message", text)) if text else logs
 
 
-def filter_time_range(rows: DataFrame, start: datetime | None, end: datetime | None, time: str = "timestamp") -> DataFrame:
-    """Rows from ``start`` to ``end``, both inclusive."""
-    return rows.where(between(time, start, end))
-
-
 def filter_lookback(rows: DataFrame, hours: int, now: datetime | None = None, time: str = "timestamp") -> DataFrame:
     """Rows of the last ``hours`` before ``now``, which is exclusive."""
     if hours > MAX_LOOKBACK_HOURS:
         raise ValueError(f"the look-back may be at most {MAX_LOOKBACK_HOURS} hours, not {hours}")
-    return rows.where(trailing(time, timedelta(hours=max(hours, 0)), now))
+    return before(rows, now, timedelta(hours=max(hours, 0)), time)
 
 
 def newest(rows: DataFrame, columns: list[str], limit: int) -> DataFrame:
@@ -67,7 +63,7 @@ def search_logs(
     now: datetime | None = None,
 ) -> DataFrame:
     """The newest logs that pass all given filters. ``start`` defaults to an hour before ``now``."""
-    in_range = filter_time_range(logs, start or as_utc(now) - timedelta(hours=1), end)
+    in_range = between(logs, start or as_utc(now) - timedelta(hours=1), end)
     return newest(filter_message(filter_level(filter_service(in_range, service), level), text), SEARCH_COLUMNS, limit)
 
 
@@ -90,4 +86,5 @@ def recent_anomalies(
     now: datetime | None = None,
 ) -> DataFrame:
     """The alert feed: the newest alerts of the last ``hours``."""
-    return newest(filter_service(filter_lookback(alerts, hours, now, "detected_at"), service), schemas.ALERTS.names, limit)
+    recent = filter_lookback(alerts, hours, now, "detected_at")
+    return newest(filter_service(recent, service), schemas.ALERTS.names, limit)

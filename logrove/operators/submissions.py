@@ -47,7 +47,10 @@ def describe_events(events: DataFrame) -> DataFrame:
 
 
 def enrich_events(
-    events: DataFrame, received_at: Column, host: Column | str = DEFAULT_HOST, environment: Column | str = DEFAULT_ENVIRONMENT
+    events: DataFrame,
+    received_at: Column,
+    host: Column | str = DEFAULT_HOST,
+    environment: Column | str = DEFAULT_ENVIRONMENT,
 ) -> DataFrame:
     """Stamp events with time, host and environment, each a column or a constant, and upper-case the level."""
     return events.withColumns(
@@ -58,7 +61,12 @@ def enrich_events(
 def encode_events(events: DataFrame, entry_id: str = "request_id") -> DataFrame:
     """Enriched events as queue entries whose payload is one JSON object, nulls included."""
     record = F.struct(
-        format_iso_time("timestamp").alias("timestamp"), *REQUIRED_TEXTS, *OPTIONAL_TEXTS, "host", "environment", "metadata"
+        format_iso_time("timestamp").alias("timestamp"),
+        *REQUIRED_TEXTS,
+        *OPTIONAL_TEXTS,
+        "host",
+        "environment",
+        "metadata",
     )
     return events.select(
         F.col(entry_id).alias("entry_id"),

@@ -32,7 +32,14 @@ def failed_traces(logs: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_at"),
     )
     return extents.join(failures, "trace_id").select(
-        "trace_id", "log_count", "error_count", "service_count", "first_at", "last_at", "first_error_service", "first_error_message"
+        "trace_id",
+        "log_count",
+        "error_count",
+        "service_count",
+        "first_at",
+        "last_at",
+        "first_error_service",
+        "first_error_message",
     )
 
 
@@ -44,7 +51,8 @@ def cascade_groups(logs: DataFrame) -> DataFrame:
     """
     errors = logs.where(is_error() & (F.col("trace_id") != "")).withColumn("hour", period_number("timestamp", HOUR))
     hub = F.min("service").over(Window.partitionBy("hour", "trace_id"))
-    links = errors.select("hour", "trace_id", "service").distinct().select("hour", hub.alias("a"), F.col("service").alias("b"))
+    visits = errors.select("hour", "trace_id", "service").distinct()
+    links = visits.select("hour", hub.alias("a"), F.col("service").alias("b"))
     groups = connected_components(links, "hour").withColumnRenamed("node", "service")
     members = Window.partitionBy("hour", "component")
     return (

@@ -31,7 +31,9 @@ def bootstrap_features(spark: SparkSession, data_dir: str, *, now: datetime = NO
     return vectors.select("service", "minute_start", "hour_of_day", *FEATURES).orderBy("service", "minute_start")
 
 
-def sliding_features(spark: SparkSession, data_dir: str, *, slide_seconds: int = features.LIVE_SLIDE_SECONDS) -> DataFrame:
+def sliding_features(
+    spark: SparkSession, data_dir: str, *, slide_seconds: int = features.LIVE_SLIDE_SECONDS
+) -> DataFrame:
     """The features of the trailing minute, every few seconds."""
     return features.sliding_features(load(spark, data_dir, "service_logs"), slide_seconds)
 
@@ -53,7 +55,8 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vectors that each service's global model learns from."""
-    return history.rolling_history(minute_features(spark, data_dir)).select("service", "window_end", "recency", *FEATURES)
+    vectors = history.rolling_history(minute_features(spark, data_dir))
+    return vectors.select("service", "window_end", "recency", *FEATURES)
 
 
 def seasonal_history(spark: SparkSession, data_dir: str) -> DataFrame:

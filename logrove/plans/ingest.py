@@ -10,9 +10,9 @@ from logrove.jobs.hourly_rollup import HOURLY_LAYOUT, HourlyRollup
 from logrove.jobs.ingest import Collector, Processor
 from logrove.operators import entries, submissions
 from logrove.plans.moments import TODAY
-from logrove.schemas import LOGS
+from logrove.schemas import DAY_COLUMN, LOGS
 from logrove.sources.dataset import load, load_stream
-from logrove.sources.tables import DAY_COLUMN, Table
+from logrove.sources.tables import Table
 from logrove.sources.workspace import scratch
 from logrove.streaming.ingest import follow_queue, start_collector, start_processor
 from logrove.streaming.runner import Run
@@ -38,7 +38,8 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time under which each decodable entry is stored, and whether its arrival had to stand in."""
-    return entries.entries_to_logs(load(spark, data_dir, "stream_entries")).select("entry_id", "timestamp", "used_fallback")
+    logs = entries.entries_to_logs(load(spark, data_dir, "stream_entries"))
+    return logs.select("entry_id", "timestamp", "used_fallback")
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,8 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the queue through the processor and return the log table."""
     workspace = scratch(spark, "ingest")
-    processor = Processor.inside(workspace)
-    start_processor(load_stream(spark, data_dir, "stream_entries"), processor, Run(workspace / "checkpoint")).awaitTermination()
+    processor, run = Processor.inside(workspace), Run(workspace / "checkpoint")
+    start_processor(load_stream(spark, data_dir, "stream_entries"), processor, run).awaitTermination()
     return processor.logs.read().select(LOGS.names)
 
 
@@ -87,7 +88,8 @@ def upsert_hourly_counts(spark: SparkSession, data_dir: str, *, split: datetime
     """Roll up the stored logs by hour, then merge the queue in two loads. The last is retried, to no effect."""
     rollup = HourlyRollup(Table.inside(scratch(spark, "rollup"), "hourly_counts", HOURLY_LAYOUT))
     rollup.merge(load(spark, data_dir, "service_logs"), load=0)
-    queued, is_early = entries.entries_to_logs(load(spark, data_dir, "stream_entries")), F.col("enqueued_at") < instant(split)
+    queued = entries.entries_to_logs(load(spark, data_dir, "stream_entries"))
+    is_early = F.col("enqueued_at") < instant(split)
     for number, wanted in ((1, is_early), (2, ~is_early), (2, ~is_early)):
         rollup.merge(queued.where(wanted), load=number)
     return rollup.read()

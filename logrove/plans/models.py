@@ -3,20 +3,20 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logrove.execution import empty
 from logrove.jobs.detector import Detector
 from logrove.jobs.reports import report_problems
-from logrove.operators import cycles, history, saved_state, scoring, training
-from logrove.operators.ranking import top_per_group
+from logrove.operators import cycles, history, refits, saved_state, scoring, training
 from logrove.plans.features import minute_features
 from logrove.plans.moments import NOW
-from logrove.schemas import FEATURES, HISTORY, MODELS
+from logrove.schemas import HISTORY, MODELS
 from logrove.sources.dataset import load
 from logrove.sources.workspace import checkpointed, scratch
 
-_FIT_FIGURES = ["service", "hour_of_day", "n_points", "sample_size", "n_trees", "contamination", "mean_score", "score_offset"]
+_FIT_FIGURES = [
+    "service", "hour_of_day", "n_points", "sample_size", "n_trees", "contamination", "mean_score", "score_offset"
+]
 
 
 def _new_detector(spark: SparkSession) -> Detector:
@@ -39,7 +39,7 @@ def retrain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a replay from empty state fits each model, on how many vectors and with what contamination."""
     no_history, no_models = empty(spark, HISTORY), empty(spark, MODELS)
     numbered = checkpointed(cycles.number_cycles(checkpointed(minute_features(spark, data_dir)), no_history, no_models))
-    return cycles.due_training_sets(numbered, no_history).selectExpr(
+    return refits.due_training_sets(numbered, no_history).selectExpr(
         "service", "hour_of_day", "fit_cycle AS cycle", "trained_at", "n_points", "oldest_at", "contamination"
     )
 
@@ -61,16 +61,7 @@ def load_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current saved model of every service and hour. Unreadable versions are reported and skipped."""
     saved = load(spark, data_dir, "saved_models")
     report_problems(saved_state.unreadable_models(saved), scratch(spark, "restore") / "unreadable_models")
-    return saved_state.current_saved_models(saved).selectExpr(
-        "service",
-        "hour_of_day",
-        "model_id",
-        "trained_at",
-        "sample_size",
-        "score_offset",
-        "size(trees) AS n_trees",
-        "aggregate(trees, 0L, (nodes, tree) -> nodes + size(tree)) AS n_nodes",
-    )
+    return saved_state.describe_saved_models(saved_state.current_saved_models(saved))
 
 
 def load_histories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +76,18 @@ def merge_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     detector, saved = _new_detector(spark), load(spark, data_dir, "saved_histories")
     detector.restore(saved_histories=saved)
     detector.extend_history(saved_state.after_saves(minute_features(spark, data_dir), saved_state.current_saves(saved)))
-    newest = top_per_group(detector.history.changes(), ["service"], [F.desc("position")], detector.settings.history_size, "recency")
-    return newest.select("service", "recency", "window_end", *FEATURES)
+    return detector.rolling_history()
+
+
+def export_detector_state(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Train global models, hand them and their histories on in exchange form, and list what a reader restores."""
+    detector = _new_detector(spark)
+    detector.extend_history(minute_features(spark, data_dir))
+    detector.add_models(training.fit_global_models(detector.rolling_history()))
+    saved_models, saved_histories = detector.export(detector.state / "export", now)
+    vectors = saved_state.current_saves(saved_histories).selectExpr("service", "size(vectors) AS n_vectors")
+    trees = saved_state.describe_saved_models(saved_state.current_saved_models(saved_models))
+    return vectors.join(trees.select("service", "n_trees", "n_nodes", "score_offset"), "service", "left")
 
 
 def refresh_model_store(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:

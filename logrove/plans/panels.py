@@ -47,7 +47,9 @@ def classify_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.classify_incidents(load(spark, data_dir, "anomalies"))
 
 
-def level_pivot(spark: SparkSession, data_dir: str, *, hours: int = MAX_LOOKBACK_HOURS, now: datetime = NOW) -> DataFrame:
+def level_pivot(
+    spark: SparkSession, data_dir: str, *, hours: int = MAX_LOOKBACK_HOURS, now: datetime = NOW
+) -> DataFrame:
     """Hourly counts of the four standard levels side by side."""
     return rollups.level_pivot(rollups.hourly_level_counts(load(spark, data_dir, "service_logs"), hours=hours, now=now))
 

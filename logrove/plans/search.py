@@ -33,7 +33,9 @@ def filter_messages(spark: SparkSession, data_dir: str, *, text: str = "Lock_Wai
     return search.filter_message(load(spark, data_dir, "service_logs"), text)
 
 
-def lookup_logs(spark: SparkSession, data_dir: str, *, trace_id: str = "00000000feedf00d", user_id: str = "probe-0") -> DataFrame:
+def lookup_logs(
+    spark: SparkSession, data_dir: str, *, trace_id: str = "00000000feedf00d", user_id: str = "probe-0"
+) -> DataFrame:
     """All logs of one trace and of one user."""
     return search.lookup_logs(load(spark, data_dir, "service_logs"), trace_id=trace_id, user_id=user_id)
 
@@ -60,14 +62,22 @@ def recent_anomalies(
     now: datetime = NOW,
 ) -> DataFrame:
     """The newest recent alerts."""
-    return search.recent_anomalies(load(spark, data_dir, "anomalies"), service=service, hours=hours, limit=limit, now=now)
+    stored = load(spark, data_dir, "anomalies")
+    return search.recent_anomalies(stored, service=service, hours=hours, limit=limit, now=now)
 
 
-def hourly_anomaly_stats(spark: SparkSession, data_dir: str, *, hours: int = DEFAULT_LOOKBACK_HOURS, now: datetime = NOW) -> DataFrame:
+def hourly_anomaly_stats(
+    spark: SparkSession, data_dir: str, *, hours: int = DEFAULT_LOOKBACK_HOURS, now: datetime = NOW
+) -> DataFrame:
     """Recent alerts and their mean confidence per hour and service."""
     return alerts.hourly_anomaly_stats(load(spark, data_dir, "anomalies"), hours, now)
 
 
+def refused_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded calls that the query service turns down, and why."""
+    return calls.refused_calls(load(spark, data_dir, "api_calls"), calls.LOGS, calls.STATS, calls.ANOMALIES)
+
+
 def _screened_calls(spark: SparkSession, data_dir: str, endpoint: str) -> DataFrame:
     recorded = load(spark, data_dir, "api_calls")
     report_problems(calls.refused_calls(recorded, endpoint), scratch(spark, "calls") / "refused_calls")
@@ -76,14 +86,17 @@ def _screened_calls(spark: SparkSession, data_dir: str, endpoint: str) -> DataFr
 
 def answer_log_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all recorded log searches, and report those that are refused."""
-    return calls.answer_log_searches(_screened_calls(spark, data_dir, calls.LOGS), load(spark, data_dir, "service_logs"))
+    recorded = _screened_calls(spark, data_dir, calls.LOGS)
+    return calls.answer_log_searches(recorded, load(spark, data_dir, "service_logs"))
 
 
 def answer_stats_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all recorded statistics calls, and report those that are refused."""
-    return calls.answer_stats_calls(_screened_calls(spark, data_dir, calls.STATS), load(spark, data_dir, "service_logs"))
+    recorded = _screened_calls(spark, data_dir, calls.STATS)
+    return calls.answer_stats_calls(recorded, load(spark, data_dir, "service_logs"))
 
 
 def answer_anomaly_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all recorded calls for the alert feed, and report those that are refused."""
-    return calls.answer_anomaly_calls(_screened_calls(spark, data_dir, calls.ANOMALIES), load(spark, data_dir, "anomalies"))
+    recorded = _screened_calls(spark, data_dir, calls.ANOMALIES)
+    return calls.answer_anomaly_calls(recorded, load(spark, data_dir, "anomalies"))

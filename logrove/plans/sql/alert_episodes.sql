@@ -1,5 +1,6 @@
 WITH marked AS (
-    SELECT *, coalesce(detected_at > lag(detected_at) OVER (PARTITION BY service ORDER BY detected_at) + INTERVAL 120 SECOND, true) AS opens
+    SELECT *, coalesce(detected_at > lag(detected_at) OVER (PARTITION BY service ORDER BY detected_at)
+           + INTERVAL 120 SECOND, true) AS opens
     FROM $alerts
 ), numbered AS (
     SELECT *, sum(opens::INT) OVER (PARTITION BY service ORDER BY detected_at) AS episode FROM marked

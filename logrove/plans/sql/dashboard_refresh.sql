@@ -1,7 +1,8 @@
 WITH recent_logs AS (
     SELECT * FROM $logs WHERE "timestamp" BETWEEN TIMESTAMP '2025-06-12 11:30:00' AND TIMESTAMP '2025-06-12 12:30:00'
 ), recent_alerts AS (
-    SELECT * FROM $typed_alerts WHERE detected_at BETWEEN TIMESTAMP '2025-06-12 11:30:00' AND TIMESTAMP '2025-06-12 12:30:00'
+    SELECT * FROM $typed_alerts
+    WHERE detected_at BETWEEN TIMESTAMP '2025-06-12 11:30:00' AND TIMESTAMP '2025-06-12 12:30:00'
 ), minutes AS (
     SELECT date_trunc('minute', "timestamp") AS point_at, service, count(*) AS volume,
            count(*) FILTER (level = 'ERROR') / count(*) * 100 AS rate
@@ -20,4 +21,5 @@ UNION ALL
  GROUP BY service, message ORDER BY count(*) DESC, service, message LIMIT 20)
 UNION ALL
 (SELECT 'timeline', detected_at, service, incident_type, round_even(confidence::DOUBLE * 10, 0) / 10 FROM recent_alerts
- ORDER BY detected_at DESC, service, confidence, raw_score, error_count, warn_count, total_logs, error_ratio, unique_hosts LIMIT 100)
+ ORDER BY detected_at DESC, service, confidence, raw_score, error_count, warn_count, total_logs, error_ratio,
+ unique_hosts LIMIT 100)

@@ -6,7 +6,9 @@ WITH audited AS (
 )
 SELECT entry_id, status,
        CASE WHEN status = 'ok' THEN
-           coalesce(array_to_string([name FOR name IN names IF coalesce(types[name], 'NULL') = 'NULL'], ','), '') END AS defaulted,
+           coalesce(array_to_string([name FOR name IN names IF coalesce(types[name], 'NULL') = 'NULL'], ','),
+               '') END AS defaulted,
        CASE WHEN status = 'ok' THEN
-           coalesce(array_to_string([name FOR name IN names IF types[name] NOT IN ('NULL', 'VARCHAR')], ','), '') END AS converted
+           coalesce(array_to_string([name FOR name IN names IF types[name] NOT IN ('NULL', 'VARCHAR')], ','),
+               '') END AS converted
 FROM audited

@@ -14,5 +14,6 @@ WITH bursts AS (
            count(DISTINCT message) / total_logs AS p
     FROM bursts GROUP BY service, window_end
 )
-SELECT * EXCLUDE (p), round_even((-p * log2(p + 1e-9) - (1 - p) * log2(1 - p + 1e-9)) * 1e4, 0) / 1e4 + 0e0 AS message_entropy
+SELECT * EXCLUDE (p),
+       round_even((-p * log2(p + 1e-9) - (1 - p) * log2(1 - p + 1e-9)) * 1e4, 0) / 1e4 + 0e0 AS message_entropy
 FROM counted

@@ -3,14 +3,13 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from logrove.jobs.upkeep import expire
 from logrove.operators import inventory
 from logrove.plans.moments import NOW
 from logrove.schemas import LOGS
 from logrove.sources.dataset import load
-from logrove.sources.tables import ALERT_LAYOUT, DAY_COLUMN, LOG_LAYOUT, Table
+from logrove.sources.tables import ALERT_LAYOUT, LOG_LAYOUT, Table
 from logrove.sources.workspace import checkpointed, scratch
 
 
@@ -26,7 +25,11 @@ def write_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_time_range(
-    spark: SparkSession, data_dir: str, *, start: datetime = NOW - timedelta(days=7), end: datetime = NOW - timedelta(days=1)
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: datetime = NOW - timedelta(days=7),
+    end: datetime = NOW - timedelta(days=1),
 ) -> DataFrame:
     """Store the logs and read one time range back, opening only its days."""
     return _stored_logs(spark, data_dir).read(start, end).select(LOGS.names)

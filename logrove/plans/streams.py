@@ -4,12 +4,11 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from logrove.functions.clock import instant
 from logrove.jobs.detector import Detector
 from logrove.operators.entries import entries_to_logs
 from logrove.operators.saved_state import import_models
+from logrove.operators.time_ranges import before
 from logrove.plans.detection import VERDICT_COLUMNS
 from logrove.plans.moments import NOW
 from logrove.schemas import ALERTS
@@ -81,7 +80,7 @@ def stream_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_service_health(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Every time a service went down or came back before ``now``."""
     workspace = scratch(spark, "stream")
-    past = load(spark, data_dir, "service_logs").where(F.col("timestamp") < instant(now)).select("timestamp", "service")
+    past = before(load(spark, data_dir, "service_logs"), now).select("timestamp", "service")
     logs = Replay(past, workspace.root, "timestamp").finish(now).stream()
     return health.start_health_watch(logs, workspace / "result", Run(workspace / "checkpoint")).final()
 
@@ -92,7 +91,8 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = Table.inside(workspace, "alerts", ALERT_LAYOUT)
     logs = Replay(load(spark, data_dir, "service_logs"), workspace.root, "timestamp").finish().stream()
     models = import_models(load(spark, data_dir, "saved_models"))
-    detection.start_alerting(features.closed_minutes(logs), models, alerts, Run(workspace / "checkpoint")).awaitTermination()
+    vectors = features.closed_windows(logs)
+    detection.start_alerting(vectors, models, alerts, Run(workspace / "checkpoint")).awaitTermination()
     return alerts.read().select(ALERTS.names)
 
 
@@ -103,7 +103,8 @@ def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def catch_up() -> Detector:
         detector = Detector(workspace / "detector")
-        detection.start_detection(features.closed_minutes(replay.stream()), detector, Run(workspace / "checkpoint")).awaitTermination()
+        vectors = features.closed_windows(replay.stream())
+        detection.start_detection(vectors, detector, Run(workspace / "checkpoint")).awaitTermination()
         return detector
 
     replay.release(1)

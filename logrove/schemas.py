@@ -39,6 +39,9 @@ FEATURES = tuple(FEATURE_TYPES)
 # The hour_of_day of a model that covers the whole day.
 GLOBAL = -1
 
+# The UTC date by which stored tables are split.
+DAY_COLUMN = "event_date"
+
 REQUESTS = struct(request_id=LONG, received_at=TIMESTAMP, body=STRING)
 REJECTED_REQUESTS = struct(request_id=LONG, received_at=TIMESTAMP, body=STRING, reject_reason=STRING)
 

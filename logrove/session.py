@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-_STREAMING = "org.apache.spark.sql.execution.streaming"
-
 # Results are wrong without these: all clocks are UTC, the last of a repeated JSON key counts,
 # and stored timestamps need the min/max statistics that Parquet's legacy type lacks.
 REQUIRED_SETTINGS = {
@@ -12,28 +10,31 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Applied unless the session names its own value.
+# All tuning gives way to a value that the session names itself.
 TUNING = {
     # Split a hot join key even when that costs the next aggregation a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Trim 1,440-vector histories before they are shuffled.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
-    # Logs and vectors compress so well that a megabyte of them is worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
-# One machine: listing and renaming files is cheap, but the default checkpoint client forks a process for it.
 LOCAL_TUNING = {
+    # Logs and vectors compress so well that a megabyte of them is worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Listing local folders needs no job, and renaming local files no forked process.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
-# A cluster: streaming state outgrows the heap, and shuffles should aim for full-sized tasks and files.
 CLUSTER_TUNING = {
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    # Streaming state can outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
 }
 
 
@@ -43,6 +44,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # One detector step generates more classes than the default cache keeps for the next.
             "spark.sql.codegen.cache.maxEntries": "2000",

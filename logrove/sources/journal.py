@@ -71,7 +71,9 @@ class Journal:
     def changes(self, before: int | None = None) -> DataFrame:
         """The unfolded rows behind ``read``, superseded ones included."""
         parts = self._newest_parts(before) if self.fold else self._all_batches()
-        return self._load([part for name, part in parts.items() if name == _BASE or before is None or int(name) < before])
+        if before is not None:
+            parts = {name: part for name, part in parts.items() if name == _BASE or int(name) < before}
+        return self._load(list(parts.values()))
 
     def batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""

@@ -7,7 +7,9 @@ from logrove.session import configure
 from logrove.sources.location import Location
 
 
-def read_stream(source: Location, schema: StructType, file_format: str = "parquet", max_files: int | None = None) -> DataFrame:
+def read_stream(
+    source: Location, schema: StructType, file_format: str = "parquet", max_files: int | None = None
+) -> DataFrame:
     """A folder, or a single file, as a stream from its start: oldest files first, ``max_files`` per batch."""
     reader = configure(source.spark).readStream.format(file_format).schema(schema)
     if max_files:

@@ -5,7 +5,7 @@ therefore run side by side, and a failed job leaves nothing behind that a later
 """
 
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -15,12 +15,12 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from logrove import schemas
 from logrove.execution import cached, empty, for_each
-from logrove.functions.clock import as_utc, between, utc_day
+from logrove.functions.clock import utc_day
+from logrove.operators.time_ranges import between
+from logrove.schemas import DAY_COLUMN
 from logrove.sources.location import Location
 from logrove.sources.workspace import Workspace
 
-DAY_COLUMN = "event_date"
-
 _WRITE_OPTIONS = {
     # Bounds the size of a file when the shuffle has too few partitions for its input.
     "maxRecordsPerFile": "10000000",
@@ -88,11 +88,7 @@ class Table:
     def read(self, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
         """The rows from ``start`` to ``end``, both inclusive. Days outside the range are not opened."""
         rows = self.read_files([] if self.location.is_empty() else [self.location])
-        if start is not None:
-            rows = rows.where(F.col(DAY_COLUMN) >= as_utc(start).date())
-        if end is not None:
-            rows = rows.where(F.col(DAY_COLUMN) <= as_utc(end).date())
-        return rows.where(between(self.layout.time_column, start, end)) if start or end else rows
+        return between(rows, start, end, self.layout.time_column)
 
     def read_files(self, parts: list[Location]) -> DataFrame:
         """The rows in some of the table's files or folders."""
@@ -111,7 +107,7 @@ class Table:
         return {folder: _parse_day(folder.name.removeprefix(prefix)) for folder in folders}
 
     def append(self, rows: DataFrame, *, skip_stored: bool = False) -> None:
-        """Add rows. ``skip_stored`` leaves out those whose key is stored, so a repeated or half-done load is harmless."""
+        """Add rows. ``skip_stored`` leaves out those with a stored key, so a load can safely be repeated."""
         if skip_stored and not self.location.is_empty():
             key = list(self.layout.key)
             with cached(rows):
@@ -149,10 +145,13 @@ class Table:
         return self.read().where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
 
     def _stage(self, rows: DataFrame | None, tasks: int | None = None) -> Workspace:
-        write = None if rows is None else _writer(_conform(rows, self.layout), self.layout, tasks)
         staging = Workspace(self.location / "_staging", "write")
-        if write:
-            write((staging / "data").path)
+        try:
+            if rows is not None:
+                _write(_conform(rows, self.layout), self.layout, staging / "data", tasks)
+        except Exception:
+            staging.discard()
+            raise
         return staging
 
     def _exchange(self, staging: Location) -> None:
@@ -204,13 +203,15 @@ def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def _writer(rows: DataFrame, layout: Layout, tasks: int | None) -> Callable[[str], None]:
-    if layout.time_column:
-        # Ranges split a busy day or service over many tasks. The hash splits rows that tie on all else.
-        order = [DAY_COLUMN, *layout.order]
-        dated, ranges = rows.withColumn(DAY_COLUMN, utc_day(layout.time_column)), [*order, F.xxhash64(*rows.columns)]
-        spread = dated.repartitionByRange(tasks, *ranges) if tasks else dated.repartitionByRange(*ranges)
-        rows = spread.sortWithinPartitions(*order)
-    options = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.bloom_filters}
-    writer = rows.write.format(layout.format).options(**options, **_WRITE_OPTIONS)
-    return (writer.partitionBy(DAY_COLUMN) if layout.time_column else writer).save
+def _write(rows: DataFrame, layout: Layout, folder: Location, tasks: int | None) -> None:
+    bloom_filters = {f"parquet.bloom.filter.enabled#{column}": "true" for column in layout.bloom_filters}
+    writer = _sorted_by_day(rows, layout, tasks).write.partitionBy(DAY_COLUMN) if layout.time_column else rows.write
+    writer.format(layout.format).options(**bloom_filters, **_WRITE_OPTIONS).save(folder.path)
+
+
+def _sorted_by_day(rows: DataFrame, layout: Layout, tasks: int | None) -> DataFrame:
+    """Ranges split a busy day or service over many tasks. Rows that tie, even exact copies, split by origin."""
+    dated = rows.withColumns({DAY_COLUMN: utc_day(layout.time_column), "_origin": F.spark_partition_id()})
+    ranges = [DAY_COLUMN, *layout.order, "_origin"]
+    spread = dated.repartitionByRange(tasks, *ranges) if tasks else dated.repartitionByRange(*ranges)
+    return spread.drop("_origin").sortWithinPartitions(DAY_COLUMN, *layout.order)

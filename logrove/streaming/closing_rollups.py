@@ -58,7 +58,7 @@ class ClosingRollups:
     def _add_batch(self, logs: DataFrame, batch: int) -> None:
         was_open = self._open.batch(batch - 1)
         reached = F.unix_seconds(period_start(F.least("timestamp", "batch_time"), MINUTE)) - self._lateness_seconds
-        clocks = logs.select(reached.alias("reached")).unionByName(was_open.select("closed_before"), allowMissingColumns=True)
+        clocks = logs.select(reached.alias("reached")).unionByName(was_open, allowMissingColumns=True)
         old_cutoff, cutoff = clocks.agg(F.max("closed_before"), F.max(F.greatest("closed_before", "reached"))).first()
 
         is_late = F.lit(False) if old_cutoff is None else F.unix_seconds("timestamp") < old_cutoff

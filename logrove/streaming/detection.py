@@ -8,7 +8,7 @@ from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Processor
 from logrove.sources.tables import Table
 from logrove.sources.workspace import Workspace, checkpointed, shared_folder
-from logrove.streaming.features import live_vectors
+from logrove.streaming.features import NO_LATENESS, live_vectors
 from logrove.streaming.ingest import start_processor
 from logrove.streaming.runner import BatchHandler, Run, load_with
 
@@ -29,11 +29,13 @@ def start_detection(vectors: DataFrame, detector: Detector, run: Run) -> Streami
     return run.start(vectors, _with_closed_windows(vectors.sparkSession, lambda rows, _: detector.detect(rows)))
 
 
-def start_monitor(entries: DataFrame, processor: Processor, detector: Detector, run: Run) -> list[StreamingQuery]:
+def start_monitor(
+    entries: DataFrame, processor: Processor, detector: Detector, run: Run, lateness: str = NO_LATENESS
+) -> list[StreamingQuery]:
     """The whole live system on one queue: store its logs, and judge every service every five seconds."""
     return [
         start_processor(entries, processor, run.stage("ingest")),
-        start_detection(live_vectors(entries), detector, run.stage("detection")),
+        start_detection(live_vectors(entries, lateness=lateness), detector, run.stage("detection")),
     ]
 
 

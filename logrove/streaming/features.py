@@ -7,38 +7,47 @@ Windows close by watermark, which only rows can advance. A source that falls qui
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logrove.functions.clock import period_number
+from logrove.functions.clock import after_epoch, on_clock_of, period_number
 from logrove.operators import features
 from logrove.operators.entries import entries_to_logs
 from logrove.sources.location import Location
 from logrove.streaming.combining import combine_locally
 from logrove.streaming.runner import LiveTable, Run, keep_appending, keep_current
 
+NO_LATENESS = "0 seconds"
+
 _KEY = ["service", "window_end"]
 
 
-def closed_minutes(logs: DataFrame, lateness: str = "0 seconds") -> DataFrame:
-    """Each service's exact minute vector, emitted once the logs have moved ``lateness`` past its end."""
-    return _closed_vectors(logs.withWatermark("timestamp", lateness), features.WINDOW_SECONDS, "timestamp")
+def closed_windows(
+    logs: DataFrame, slide_seconds: int = features.WINDOW_SECONDS, lateness: str = NO_LATENESS
+) -> DataFrame:
+    """Each service's exact vectors, by default per clock minute, once the logs are ``lateness`` past their end."""
+    return _closed_vectors(logs.withWatermark("timestamp", lateness), slide_seconds, "timestamp")
 
 
-def live_vectors(entries: DataFrame, slide_seconds: int = features.LIVE_SLIDE_SECONDS, lateness: str = "0 seconds") -> DataFrame:
+def live_vectors(
+    entries: DataFrame, slide_seconds: int = features.LIVE_SLIDE_SECONDS, lateness: str = NO_LATENESS
+) -> DataFrame:
     """Every few seconds, each service's trailing minute as the queue had it at that moment.
 
     The clock is the time of arrival. A log counts only in windows that end after it arrived, and one
     stamped in the future waits for its windows without making others late.
     """
-    return _closed_vectors(entries_to_logs(entries.withWatermark("enqueued_at", lateness)), slide_seconds, "enqueued_at")
+    logs = entries_to_logs(entries.withWatermark("enqueued_at", lateness))
+    return _closed_vectors(logs, slide_seconds, "enqueued_at")
 
 
 def _closed_vectors(logs: DataFrame, slide_seconds: int, clock: str) -> DataFrame:
     own = period_number("timestamp", slide_seconds)
-    first, last = F.greatest(own, period_number(clock, slide_seconds)) + 1, own + features.windows_per_log(slide_seconds)
+    first = F.greatest(own, period_number(clock, slide_seconds)) + 1
+    last = own + features.windows_per_log(slide_seconds)
     cycles = F.when(F.isnotnull("service") & (first <= last), F.sequence(first, last))
-    # Window ends are times on the same clock, so they take over the column metadata that holds its watermark.
-    window_end = F.timestamp_seconds(F.col("cycle") * slide_seconds).alias("window_end", metadata=logs.schema[clock].metadata)
-    windowed = logs.withColumn("cycle", F.explode(cycles)).select("service", "timestamp", "level", "host", "message", window_end)
-    return features.window_features(windowed)
+    window_end = F.timestamp_seconds(F.col("cycle") * slide_seconds)
+    windowed = logs.withColumn("cycle", F.explode(cycles)).select(
+        "*", window_end.alias("window_end"), on_clock_of(logs, clock, after_epoch(window_end), "closes_at")
+    )
+    return features.window_features(windowed, "closes_at").drop("closes_at")
 
 
 def start_live_features(entries: DataFrame, table: Location, run: Run) -> LiveTable:
@@ -59,5 +68,5 @@ def start_minute_features(logs: DataFrame, table: Location, run: Run) -> LiveTab
 
 
 def start_estimated_features(logs: DataFrame, table: Location, run: Run) -> LiveTable:
-    """Keep minute vectors current with sketches for the distinct counts, so a message storm cannot inflate the state."""
+    """Keep minute vectors current with estimated distinct counts, so a message storm cannot inflate the state."""
     return keep_current(features.estimated_features(features.with_minute(logs)), _KEY, table, run)

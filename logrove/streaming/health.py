@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logrove.functions.clock import period_number
+from logrove.functions.clock import after_epoch, period_number
 from logrove.schemas import LONG, STRING, struct
 from logrove.settings import HEALTH_SECONDS
 from logrove.sources.location import Location
@@ -17,6 +17,7 @@ from logrove.streaming.runner import LiveTable, Run, keep_appending
 
 _SILENCE_MICROS = HEALTH_SECONDS * 1_000_000
 
+_STATE = struct(last_micros=LONG)
 _CHANGES = struct(service=STRING, micros=LONG, status=STRING)
 
 
@@ -27,16 +28,15 @@ def health_changes(logs: DataFrame) -> DataFrame:
     the five minutes have passed. Each task first reduces its logs to short spans of activity, so a
     busy service sends few rows to the one task that holds its state.
     """
-    slotted = logs.withColumns({"slot": period_number("timestamp", HEALTH_SECONDS), "micros": F.unix_micros("timestamp")})
-    spans = combine_locally(slotted, ["service", "slot"], extremes_of=["micros"])
-    # Spark drops rows at or before the watermark, which starts at the epoch. Neither equal times nor
-    # a clock stuck at 1970 may be lost to that.
-    clock = F.timestamp_micros(F.greatest("micros_max", F.lit(1_000_000)))
+    slot = period_number("timestamp", HEALTH_SECONDS).alias("slot")
+    times = logs.select("service", slot, F.unix_micros("timestamp").alias("micros"))
+    # Spark also drops rows that lie exactly on the watermark, so it has to trail logs with equal times.
     return (
-        spans.withColumn("clock", clock)
+        combine_locally(times, ["service", "slot"], extremes_of=["micros"])
+        .withColumn("clock", after_epoch(F.timestamp_micros("micros_max")))
         .withWatermark("clock", "1 millisecond")
         .groupBy("service")
-        .applyInPandasWithState(_track, _CHANGES, struct(last_micros=LONG), "append", GroupStateTimeout.EventTimeTimeout)
+        .applyInPandasWithState(_track, _CHANGES, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
         .select("service", F.timestamp_micros("micros").alias("changed_at"), "status")
     )
 
@@ -60,9 +60,11 @@ def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
         if was_up:
             times = np.r_[state.get, times[times > state.get[0]]]
         before_gap = np.flatnonzero(np.diff(times) > _SILENCE_MICROS)
-        ups, downs = np.r_[times[: 0 if was_up else 1], times[before_gap + 1]], times[before_gap] + _SILENCE_MICROS
+        ups = times[before_gap + 1] if was_up else np.r_[times[0], times[before_gap + 1]]
+        downs = times[before_gap] + _SILENCE_MICROS
         last = int(times[-1])
         state.update((last,))
         # Timeouts fire once they lie before the watermark, which trails the clock by a millisecond.
         state.setTimeoutTimestamp(max((last + _SILENCE_MICROS) // 1000 - 1, state.getCurrentWatermarkMs(), 1000))
-    yield pd.DataFrame({"service": service, "micros": np.r_[ups, downs], "status": np.repeat(["UP", "DOWN"], [len(ups), len(downs)])})
+    statuses = np.repeat(["UP", "DOWN"], [len(ups), len(downs)])
+    yield pd.DataFrame({"service": service, "micros": np.r_[ups, downs], "status": statuses})

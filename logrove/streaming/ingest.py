@@ -1,8 +1,11 @@
 """Continuous ingest. There is no watermark here: however late a line is, it is stored under its own day."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from logrove.functions.clock import as_utc, instant
 from logrove.jobs.ingest import Collector, Processor
 from logrove.sources.streams import read_stream
 from logrove.sources.tables import Table
@@ -15,10 +18,16 @@ def start_collector(requests: DataFrame, collector: Collector, run: Run) -> Stre
 
 
 def start_processor(entries: DataFrame, processor: Processor, run: Run) -> StreamingQuery:
-    """Store a stream of queue entries in the log table, each exactly once. Heartbeats have no id and are skipped."""
-    return run.start(entries.where("entry_id IS NOT NULL"), load_with(processor.load))
+    """Store a stream of queue entries in the log table, each exactly once."""
+    return run.start(entries, load_with(processor.load))
 
 
 def follow_queue(queue: Table, max_files: int | None = None) -> DataFrame:
     """The entries that a collector puts on its queue, as a stream."""
     return read_stream(queue.location.make_folder(), queue.layout.schema, queue.layout.format, max_files)
+
+
+def send_heartbeat(queue: Table, now: datetime | None = None) -> None:
+    """Tell the queue's readers that all entries before ``now`` are in, so windows close even if nothing is logged."""
+    heartbeat = queue.location.spark.range(1, numPartitions=1).select(instant(as_utc(now)).alias("enqueued_at"))
+    queue.append(heartbeat.to(queue.layout.schema))

@@ -1,7 +1,7 @@
 """Play a stored table back as a stream, to try a streaming job on past traffic."""
 
 import time
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from logrove.sources.location import Location
 from logrove.sources.streams import read_stream
 from logrove.sources.workspace import Workspace
 
-END_OF_TIME = datetime(9999, 12, 31, tzinfo=timezone.utc)
+# Later than any time that an event can state.
+_END_OF_TIME_SECONDS = 10**12
 
 
 class Replay:
@@ -45,11 +46,12 @@ class Replay:
             self._deliver(file)
         return self
 
-    def finish(self, at: datetime = END_OF_TIME) -> "Replay":
-        """Release the rest and then signal that the clock has reached ``at``, which closes open windows."""
+    def finish(self, at: datetime | None = None) -> "Replay":
+        """Release the rest, then close the windows up to ``at``, or all of them, with a heartbeat."""
         self.release()
+        reached = instant(at) if at else F.timestamp_seconds(F.lit(_END_OF_TIME_SECONDS))
         signal = self._workspace / f"heartbeat-{self._released}"
-        self._feed.spark.range(1, numPartitions=1).select(instant(at).alias(self._clock)).write.parquet(signal.path)
+        self._feed.spark.range(1, numPartitions=1).select(reached.alias(self._clock)).write.parquet(signal.path)
         for file in signal.children():
             self._deliver(file)
         return self

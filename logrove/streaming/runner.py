@@ -76,7 +76,8 @@ class LiveTable:
 def keep_current(aggregate: DataFrame, key: Sequence[str], table: Location, run: Run) -> LiveTable:
     """Upsert the changed rows of a streaming aggregate after every batch.
 
-    Without a watermark no row is ever too late, and the state keeps one entry per result row.
+    Without a watermark no row is ever too late, and the state keeps one entry per result row. Give
+    the input one to bound it: periods behind the watermark are then final, and their late rows dropped.
     """
     journal = Journal.keyed(table, aggregate.schema, key)
     return LiveTable(run.start(aggregate, write_to(journal), "update"), journal)

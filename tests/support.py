@@ -24,8 +24,8 @@ def log(timestamp, service="a", level="INFO", **fields):
 
 
 def alert(detected_at, service="a", confidence=50.0, **fields):
-    defaults = {"raw_score": -0.0625, "error_count": 1, "warn_count": 0, "total_logs": 4, "error_ratio": 0.25, "unique_hosts": 1}
-    return {"detected_at": detected_at, "service": service, "confidence": confidence, **defaults, **fields}
+    traffic = {"error_count": 1, "warn_count": 0, "total_logs": 4, "error_ratio": 0.25, "unique_hosts": 1} | fields
+    return {"detected_at": detected_at, "service": service, "confidence": confidence, "raw_score": -0.0625, **traffic}
 
 
 def arrow_table(rows, schema):
@@ -40,7 +40,9 @@ def frame(spark, rows, schema):
 def records(result):
     """A DataFrame or Arrow table as a list of dicts, with times as UTC wall time."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    naive = [field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    naive = [
+        field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field for field in table.schema
+    ]
     return table.cast(pa.schema(naive)).to_pylist()
 
 
@@ -60,10 +62,13 @@ def run_sql(data_dir, query):
 
 def assert_same_rows(actual, expected):
     """Both hold the same rows equally often, in any order. Doubles may differ by rounding noise."""
-    actual, expected = (sorted(rows if isinstance(rows, list) else records(rows), key=_sort_key) for rows in (actual, expected))
+    actual, expected = (
+        sorted(rows if isinstance(rows, list) else records(rows), key=_sort_key) for rows in (actual, expected)
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected):
-        assert got.keys() == wanted.keys() and all(_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
+        assert got.keys() == wanted.keys()
+        assert all(_close(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
 
 
 def _sort_key(row):

@@ -5,7 +5,9 @@ import json
 import pytest
 
 from logrove.cli import main
+from logrove.jobs.detector import Detector
 from logrove.plans.plain_sql import sql_for
+from logrove.sources.location import Location
 from tests.support import assert_same_rows, run_sql
 
 NOW = "2025-06-12T12:30"
@@ -13,12 +15,15 @@ NOW = "2025-06-12T12:30"
 
 @pytest.fixture
 def run(spark, tmp_path, small_data_dir):
-    return lambda command: main([word.format(out=tmp_path, data=small_data_dir, now=NOW) for word in command.split()], spark)
+    return lambda command: main(
+        [word.format(out=tmp_path, data=small_data_dir, now=NOW) for word in command.split()], spark
+    )
 
 
 def test_from_requests_to_a_maintained_table(spark, run, tmp_path, small_data_dir, capsys):
     run("collect --source {data}/log_requests.parquet --queue {out}/queue --quarantine {out}/rejected --environment qa")
-    run("ingest --source {out}/queue --source-format json --logs {out}/logs --quarantine {out}/bad --checkpoint {out}/at")
+    queue = "--source {out}/queue --source-format json"
+    run("ingest --logs {out}/logs --quarantine {out}/bad --checkpoint {out}/position " + queue)
     run("compact --table {out}/logs --kind logs")
     run("expire --table {out}/logs --kind logs --now {now}")
     expected = [row | {"environment": "qa"} for row in run_sql(small_data_dir, sql_for("ingest_end_to_end"))]
@@ -38,10 +43,24 @@ def test_from_logs_to_graded_alerts(spark, run, tmp_path, capsys):
     run("feed --alerts {out}/alerts --limit 2 --now {now}")
     assert capsys.readouterr().out.count("|2025-06-1") == 2
     assert len(list((tmp_path / "panels").iterdir())) == 6
-    (report,) = [json.loads(line) for file in (tmp_path / "reports").glob("*.json") for line in file.read_text().splitlines()]
+    (report,) = [
+        json.loads(line) for file in (tmp_path / "reports").glob("*.json") for line in file.read_text().splitlines()
+    ]
     assert report["summary"]["total_scenarios"] == len(report["scenarios"]) == 6 and report["cycle_settings"]
 
 
 def test_a_plan_by_name(spark, run, tmp_path, small_data_dir):
     run("plan --name list_services --data {data} --output {out}/services")
     assert_same_rows(spark.read.parquet(str(tmp_path / "services")), run_sql(small_data_dir, sql_for("list_services")))
+
+
+def test_a_heartbeat_closes_the_monitors_last_windows(spark, run, tmp_path):
+    monitor = "monitor --source {out}/queue --source-format json --logs {out}/logs --quarantine {out}/bad "
+    run("collect --source {data}/log_requests.parquet --queue {out}/queue --quarantine {out}/rejected")
+    run("heartbeat --queue {out}/queue --now 2025-06-13")
+    run(monitor + "--state {out}/live --alerts {out}/alerts --checkpoint {out}/position")
+    run(monitor + "--state {out}/replay --alerts {out}/alerts")
+    live, replay = (Detector(Location(spark, tmp_path / name)).verdicts.read() for name in ("live", "replay"))
+    assert_same_rows(live, replay)
+    assert spark.read.parquet(str(tmp_path / "alerts")).count() == live.where("alerted").count() > 0
+    assert spark.read.parquet(str(tmp_path / "bad")).count() == 0

@@ -37,7 +37,7 @@ def vectors():
 
 
 def assert_follows_the_loop(detector, rows, **start):
-    """The loop uses the detector's own trees, after checking that each was fitted on the vectors it should have been."""
+    """The loop uses the detector's own trees, after checking that each was fitted on the right vectors."""
     versions = detector.models.all_versions().where("fit_cycle > 0")
     means = {key[:3]: key[3] for key in values(versions, "service", "hour_of_day", "trained_at", "mean_score")}
     cycle_of = {key[:2]: key[2] for key in values(versions, "service", "trained_at", "fit_cycle")}
@@ -101,12 +101,19 @@ def test_resuming_from_saved_state(spark, folder, vectors):
     rng = random.Random(1)
     past = [naive.point(row) for row in vectors[:80]]
     histories = {("busy", -1): past, ("", -1): past[:2], ("newcomer", -1): past[:9]}
-    models = {key: naive.fit(past, 3, 0.05, rng) | {"trained_at": at()} for key in [("busy", -1), ("busy", 1), ("", 23)]}
-    saved_models = [{"model_id": 1, "service": service, "hour_of_day": hour, **model} for (service, hour), model in models.items()]
+    models = {
+        key: naive.fit(past, 3, 0.05, rng) | {"trained_at": at()} for key in [("busy", -1), ("busy", 1), ("", 23)]
+    }
+    saved_models = [
+        {"model_id": 1, "service": service, "hour_of_day": hour, **model} for (service, hour), model in models.items()
+    ]
     for model in saved_models:
         for node in (node for nodes in model["trees"] for node in nodes if node["feature"] < 0):
             node.update(threshold=0.0, left_node=-1, right_node=-1)
-    saves = [{"save_id": 1, "service": key[0], "saved_at": at(), "vectors_json": str(kept)} for key, kept in histories.items()]
+    saves = [
+        {"save_id": 1, "service": key[0], "saved_at": at(), "vectors_json": str(kept)}
+        for key, kept in histories.items()
+    ]
 
     detector = Detector(folder, settings=SMALL)
     detector.restore(frame(spark, saved_models, schemas.SAVED_MODELS), frame(spark, saves, schemas.SAVED_HISTORIES))
@@ -116,11 +123,14 @@ def test_resuming_from_saved_state(spark, folder, vectors):
 
 def test_the_loop_carries_on_from_a_bootstrap_and_a_second_bootstrap_does_nothing(spark, folder, vectors):
     minutes = {"busy": range(40, 75), "": range(3)}
-    rows = [log(at(minutes=m), name, "ERROR") for name, active in minutes.items() for m in active for _ in range(1 + m % 3)]
+    rows = [
+        log(at(minutes=m), name, "ERROR") for name, active in minutes.items() for m in active for _ in range(1 + m % 3)
+    ]
     logs, now = frame(spark, rows, schemas.LOGS), at(hours=2)
     detector = Detector(folder, settings=SMALL)
     fitted = detector.bootstrap(logs, now)
-    assert sorted(values(fitted, "service", "hour_of_day", "n_points")) == [("busy", -1, 35), ("busy", 0, 20), ("busy", 1, 15)]
+    sizes = sorted(values(fitted, "service", "hour_of_day", "n_points"))
+    assert sizes == [("busy", -1, 35), ("busy", 0, 20), ("busy", 1, 15)]
 
     again = Detector(folder, settings=SMALL)
     overview = again.overview(again.bootstrap(logs, now + timedelta(minutes=1)))
@@ -146,6 +156,18 @@ def test_extending_the_history_twice_adds_nothing(spark, folder, vectors):
     assert dict(values(counts, "service", "count")) == {"busy": 70, "": 61, "constant": 30, "newcomer": 4}
 
 
+def test_an_exported_state_restores_to_the_same_models_and_histories(spark, folder, vectors):
+    first, second = Detector(folder / "first", settings=SMALL), Detector(folder / "second", settings=SMALL)
+    first.detect(frame(spark, vectors, VECTORS).withColumn("error_ratio", F.col("error_ratio") / 7e5))
+    second.restore(*first.export(folder / "export"))
+
+    def content(detector):
+        models = detector.models.read().drop("fit_cycle", "mean_score").orderBy("service", "hour_of_day")
+        return records(models), records(detector.rolling_history().drop("window_end").orderBy("service", "recency"))
+
+    assert content(second) == content(first)
+
+
 def test_settings_that_cannot_work_are_refused():
     with pytest.raises(ValueError, match="min_points"):
         DetectorSettings(min_points=100)
@@ -168,11 +190,18 @@ def test_every_kind_of_fault_is_found_and_healthy_traffic_is_mostly_left_alone(s
         for minute in range(235):
             is_faulty = service in FAULTS and 200 <= minute < 210
             volume, errors, warnings = FAULTS[service](minute - 200) if is_faulty else (60, 0.05, 0.15)
-            for level in rng.choices(["ERROR", "WARN", "INFO"], [errors, warnings, 1 - errors - warnings], k=round(volume * rng.uniform(0.8, 1.2))):
-                time = at(rng.randrange(60), minutes=minute)
-                rows.append(log(time, service, level, host=f"h{rng.randrange(3)}", message=f"{level} {rng.randrange(5)}"))
+            shares, count = [errors, warnings, 1 - errors - warnings], round(volume * rng.uniform(0.8, 1.2))
+            for level in rng.choices(["ERROR", "WARN", "INFO"], shares, k=count):
+                time, host = at(rng.randrange(60), minutes=minute), f"h{rng.randrange(3)}"
+                rows.append(log(time, service, level, host=host, message=f"{level} {rng.randrange(5)}"))
     drills = [
-        {"incident_id": number, "target_service": name, "scenario_start": at(minutes=201), "cycle_seconds": 60, "total_cycles": 10}
+        {
+            "incident_id": number,
+            "target_service": name,
+            "scenario_start": at(minutes=201),
+            "cycle_seconds": 60,
+            "total_cycles": 10,
+        }
         for number, name in enumerate(FAULTS)
     ]
     verdicts = Detector(folder).detect(minute_features(frame(spark, rows, schemas.LOGS)))

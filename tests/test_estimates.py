@@ -22,7 +22,7 @@ def storm(spark):
         "'ERROR' AS level",
         "'a' AS service",
         "string(id % 3001) AS host",
-        "CASE WHEN id % 100 < 5 THEN '' WHEN id % 1000 BETWEEN 10 AND 48 THEN 'too rare' ELSE string(id) END AS message",
+        "if(id % 100 < 5, '', if(id % 1000 BETWEEN 10 AND 48, 'too rare', string(id))) AS message",
         "string(id div 2) AS trace_id",
         "'' AS user_id",
     )
@@ -30,7 +30,9 @@ def storm(spark):
 
 @pytest.mark.parametrize("name", ["approx_minute_features", "stream_approx_features"])
 def test_small_sets_are_counted_exactly(spark, awkward_dir, name):
-    assert_same_rows(PLANS[name](spark, awkward_dir).drop("unique_messages"), run_sql(awkward_dir, sql_for("minute_features")))
+    assert_same_rows(
+        PLANS[name](spark, awkward_dir).drop("unique_messages"), run_sql(awkward_dir, sql_for("minute_features"))
+    )
 
 
 def test_features_of_a_message_storm(storm):
@@ -62,7 +64,9 @@ def test_variety(spark, request, tables):
 
 
 def test_a_dominant_error_is_found_among_countless_others(storm):
-    ((message, count, total),) = values(estimates.dominant_errors(storm), "message", "estimated_count", "service_errors")
+    ((message, count, total),) = values(
+        estimates.dominant_errors(storm), "message", "estimated_count", "service_errors"
+    )
     assert (message, total) == ("", 300_000) and abs(count - 15_000) <= 3000
 
 

@@ -13,8 +13,8 @@ def traffic(size, seed=0):
     rng = np.random.default_rng(seed)
     total = rng.poisson(12, size) + 1
     errors = rng.binomial(total, 0.1)
-    columns = errors, rng.binomial(total, 0.2), total, errors / total, np.ones(size), np.minimum(errors, 2), rng.random(size)
-    return np.column_stack(columns).astype(float)
+    warnings, hosts, burst = rng.binomial(total, 0.2), np.ones(size), np.minimum(errors, 2)
+    return np.column_stack([errors, warnings, total, errors / total, hosts, burst, rng.random(size)])
 
 
 def grown(vectors, n_trees=150, seed=1):

@@ -79,7 +79,8 @@ def test_queued_records_hold_what_was_submitted(spark, request, tables):
                 | {"host": "collector-01", "environment": "dev", "metadata": event.get("metadata", {})}
             )
     queued = records(ingest.collect_events(spark, folder).orderBy("request_id"))
-    assert [row | {"metadata": json.loads(row["metadata"])} for row in queued] == sorted(expected, key=lambda row: row["request_id"])
+    expected.sort(key=lambda row: row["request_id"])
+    assert [row | {"metadata": json.loads(row["metadata"])} for row in queued] == expected
 
 
 def test_every_request_is_queued_or_quarantined_once(spark, workspace, awkward_dir):
@@ -96,7 +97,9 @@ def test_a_record_keeps_its_nulls_and_upper_cases_by_unicode_rules(spark):
     body = '{"level": " straße", "service": "", "message": "", "host": "ignored"}'
     requests = frame(spark, [{"request_id": 1, "received_at": at(0.000123), "body": body}], schemas.REQUESTS)
     accepted = submissions.accepted_events(submissions.validate_events(requests))
-    enriched = submissions.enrich_events(accepted, F.col("received_at"), F.concat(F.lit("node-"), "request_id"), "staging")
+    enriched = submissions.enrich_events(
+        accepted, F.col("received_at"), F.concat(F.lit("node-"), "request_id"), "staging"
+    )
     assert json.loads(submissions.encode_events(enriched).first().payload) == {
         "timestamp": "2024-01-01T00:00:00.000123",
         "level": " STRASSE",
@@ -128,8 +131,12 @@ def test_time_texts(spark):
         "9999-12-31T23:59:59": datetime(9999, 12, 31, 23, 59, 59),
     }
     unusable = ["", "junk", "2024", "2024-01", "10:00:00", "20240101", "2024-1-1", "2023-02-29", "20230229T000000"]
-    unusable += ["15000229T000000", "0000-01-01", "2024-13-01", "2024-01-01Z", " 2024-01-01", "2024-01-01\n", "٢٠٢٤-01-01"]
-    unusable += [f"2024-01-01{rest}" for rest in ("T", "T10", "t10:00", "T24:00", "T10:00:60", "T10:00.5", "T10:00:00.")]
+    unusable += [
+        "15000229T000000", "0000-01-01", "2024-13-01", "2024-01-01Z", " 2024-01-01", "2024-01-01\n", "٢٠٢٤-01-01"
+    ]
+    unusable += [
+        f"2024-01-01{rest}" for rest in ("T", "T10", "t10:00", "T24:00", "T10:00:60", "T10:00.5", "T10:00:00.")
+    ]
     unusable += [f"2024-01-01T10:00:00{zone}" for zone in ("z", "+05", "+0530", "+24:00", "+05:60", " UTC", "ZZ")]
     expected = parsed | dict.fromkeys(unusable)
     texts = frame(spark, ({"text": text} for text in expected), schemas.struct(text=schemas.STRING)).repartition(2)
@@ -137,7 +144,9 @@ def test_time_texts(spark):
 
 
 def test_defaults_and_conversions(spark):
-    payloads = ["{}", '{"level":"x","level":"error","service":"","user_id":42,"message":{"a":[1, true]},"host":null,"Host":"h"}']
+    payloads = [
+        "{}", '{"level":"x","level":"error","service":"","user_id":42,"message":{"a":[1, true]},"host":null,"Host":"h"}'
+    ]
     logs = entries.entries_to_logs(queue(spark, payloads)).orderBy("entry_id")
     assert values(logs, *schemas.LOGS.names) == [
         (at(), "INFO", "unknown", "unknown", "dev", "", "", ""),
@@ -161,7 +170,8 @@ def test_a_repeated_load_writes_no_file_and_equal_lines_stay_apart(spark, worksp
     processor.load(loaded)
     assert set(tmp_path.rglob("event_date=*/*.parquet")) == files
     assert processor.logs.read().count() == 2
-    assert sorted(values(processor.quarantine.read(), "entry_id", "payload", "status")) == [(2, "{", "not_json"), (3, None, "missing")]
+    quarantined = values(processor.quarantine.read(), "entry_id", "payload", "status")
+    assert sorted(quarantined) == [(2, "{", "not_json"), (3, None, "missing")]
 
 
 def test_a_bad_line_in_a_file_does_not_affect_its_neighbours(workspace, folder, tmp_path):

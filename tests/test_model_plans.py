@@ -2,6 +2,7 @@
 
 import random
 from collections import defaultdict
+from operator import itemgetter
 
 import pytest
 
@@ -12,6 +13,8 @@ from logrove.settings import DEFAULTS
 from tests import naive
 from tests.support import assert_same_rows, records, run_sql
 
+FREE_OF_CHANCE = ["service", "window_end", "cycle", "history_points", "global_trained_at", "seasonal_trained_at"]
+
 
 def histories_of(folder, step, seasonal):
     grouped = defaultdict(list)
@@ -30,7 +33,8 @@ def assert_fitted_on(result, histories, global_histories):
         figures = row["n_points"], row["sample_size"], row["n_trees"], row["contamination"]
         assert figures == (len(vectors), min(256, len(vectors)), n_trees, share)
         other = naive.fit(vectors, n_trees, share, rng)
-        close += abs(row["mean_score"] - other["mean_score"]) <= 0.02 and abs(row["score_offset"] - other["score_offset"]) <= 0.04
+        mean_gap, offset_gap = (abs(row[name] - other[name]) for name in ("mean_score", "score_offset"))
+        close += mean_gap <= 0.02 and offset_gap <= 0.04
     assert close >= 0.95 * len(fitted)
 
 
@@ -48,14 +52,17 @@ def test_seasonal_models(spark, small_data_dir):
 
 
 def test_bootstrap(spark, awkward_dir):
-    histories = histories_of(awkward_dir, "bootstrap_features", False) | histories_of(awkward_dir, "bootstrap_features", True)
+    histories = histories_of(awkward_dir, "bootstrap_features", seasonal=False)
+    histories |= histories_of(awkward_dir, "bootstrap_features", seasonal=True)
     assert_fitted_on(models.bootstrap_detector(spark, awkward_dir), histories, histories)
 
 
 def test_refreshing_the_store_replaces_adds_and_keeps(spark, awkward_dir):
     result = models.refresh_model_store(spark, awkward_dir)
     saved = run_sql(awkward_dir, sql_for("current_models"))
-    expected = {(row["service"], row["hour_of_day"]): row | {"outcome": "kept", "n_trees": len(row["trees"])} for row in saved}
+    expected = {
+        (row["service"], row["hour_of_day"]): row | {"outcome": "kept", "n_trees": len(row["trees"])} for row in saved
+    }
     for row in records(models.bootstrap_detector(spark, awkward_dir)):
         key = row["service"], row["hour_of_day"]
         assert row["trained_at"] == NOW.replace(tzinfo=None)
@@ -64,11 +71,24 @@ def test_refreshing_the_store_replaces_adds_and_keeps(spark, awkward_dir):
     assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected.values()])
 
 
+def test_an_export_holds_every_history_and_a_model_for_each_that_is_long_enough(spark, small_data_dir):
+    histories = histories_of(small_data_dir, "rolling_history", seasonal=False)
+    expected = [
+        {"service": service, "n_vectors": len(vectors), "n_trees": 150 if len(vectors) >= 20 else None}
+        for (service, _), vectors in histories.items()
+    ]
+    assert_same_rows(models.export_detector_state(spark, small_data_dir).select(*expected[0]), expected)
+
+
 def assert_near_an_independent_replay(result, vectors, **start):
     rng = random.Random(0)
-    replay = naive.run_loop(vectors, DEFAULTS, lambda key, _, history, share: naive.fit(history, 150 if key[1] == -1 else 100, share, rng), **start)
-    actual, replay = (sorted(rows, key=lambda row: (row["service"], row["window_end"])) for rows in (records(result), replay))
-    fixed = {"service", "window_end", "cycle", "history_points", "global_trained_at", "seasonal_trained_at"} & set(result.columns)
+
+    def fit(key, cycle, history, share):
+        return naive.fit(history, 150 if key[1] == -1 else 100, share, rng)
+
+    actual = sorted(records(result), key=itemgetter("service", "window_end"))
+    replay = sorted(naive.run_loop(vectors, DEFAULTS, fit, **start), key=itemgetter("service", "window_end"))
+    fixed = [name for name in FREE_OF_CHANCE if name in result.columns]
     assert [[row[name] for name in fixed] for row in actual] == [[row[name] for name in fixed] for row in replay]
     gaps = sorted(abs(got["raw_score"] - other["raw_score"]) for got, other in zip(actual, replay))
     assert gaps[len(gaps) * 95 // 100] <= 0.04 and gaps[len(gaps) * 99 // 100] <= 0.06
@@ -85,7 +105,9 @@ def test_replay_from_saved_state(spark, awkward_dir):
         histories[row["service"], -1].append(naive.point(row))
     saved = {(row["service"], row["hour_of_day"]): row for row in run_sql(awkward_dir, sql_for("current_models"))}
     vectors = run_sql(awkward_dir, sql_for("minute_features") + " WHERE window_end > TIMESTAMP '2025-06-10'")
-    assert_near_an_independent_replay(detection.resume_detector(spark, awkward_dir), vectors, histories=histories, models=saved)
+    assert_near_an_independent_replay(
+        detection.resume_detector(spark, awkward_dir), vectors, histories=histories, models=saved
+    )
 
 
 def test_monitor(spark, small_data_dir):
@@ -105,7 +127,9 @@ def test_backtest(spark, awkward_dir):
     verdicts, expected = records(detection.detect_anomalies(spark, awkward_dir)), []
     for incident in run_sql(awkward_dir, sql_for("watch_periods")):
         start, end = incident["watch_start"], incident["watch_end"]
-        seen = [row for row in verdicts if row["service"] == incident["target_service"] and start <= row["window_end"] < end]
+        seen = [
+            row for row in verdicts if row["service"] == incident["target_service"] and start <= row["window_end"] < end
+        ]
         alerts = [row for row in seen if row["alerted"]]
         cycles = [int((row["window_end"] - start).total_seconds()) // incident["cycle_seconds"] + 1 for row in alerts]
         expected.append(

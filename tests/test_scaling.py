@@ -39,7 +39,8 @@ def test_filters_reach_the_scan(spark, small_data_dir, plan_of, name, pushed):
 
 
 @pytest.mark.parametrize(
-    "name", ["error_rate_per_minute", "seasonal_profile", "service_contamination", "training_readiness", "service_uptime"]
+    "name",
+    ["error_rate_per_minute", "seasonal_profile", "service_contamination", "training_readiness", "service_uptime"],
 )
 def test_counting_does_not_read_messages(spark, small_data_dir, plan_of, name):
     assert "message:string" not in plan_of(PLANS[name](spark, small_data_dir))
@@ -57,7 +58,8 @@ def test_features_take_one_scan_and_no_python(spark, small_data_dir, plan_of, na
 
 
 @pytest.mark.parametrize(
-    "name", ["answer_log_searches", "answer_stats_calls", "answer_anomaly_calls", "match_detections", "alert_floor_sweep"]
+    "name",
+    ["answer_log_searches", "answer_stats_calls", "answer_anomaly_calls", "match_detections", "alert_floor_sweep"],
 )
 def test_intervals_too_large_to_broadcast_are_joined_by_shuffle(spark, awkward_dir, plan_of, monkeypatch, name):
     monkeypatch.setattr(intervals, "MAX_BROADCAST_BYTES", 0)
@@ -69,7 +71,11 @@ def test_intervals_too_large_to_broadcast_are_joined_by_shuffle(spark, awkward_d
 
 def test_the_facts_of_one_overwhelming_minute_spread_evenly(spark):
     logs = spark.range(40_000).selectExpr(
-        "timestamp_seconds(0) AS timestamp", "'INFO' AS level", "'hot' AS service", "'h' AS host", "string(id) AS message"
+        "timestamp_seconds(0) AS timestamp",
+        "'INFO' AS level",
+        "'hot' AS service",
+        "'h' AS host",
+        "string(id) AS message",
     )
     merged = features.facts(logs, "service").distinct()
     sizes = values(merged.repartition(8, *merged.columns).groupBy(F.spark_partition_id()).count(), "count")

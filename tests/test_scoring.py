@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from logrove import schemas
 from logrove.operators import saved_state, scoring
@@ -9,7 +10,14 @@ from logrove.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from logrove.sources.dataset import load
 from tests.support import assert_same_rows, at, frame, records, run_sql, values
 
-SCORED = struct(service=STRING, window_end=TIMESTAMP, hour_of_day=INT, trained_at=TIMESTAMP, raw_score=DOUBLE, **schemas.FEATURE_TYPES)
+SCORED = struct(
+    service=STRING,
+    window_end=TIMESTAMP,
+    hour_of_day=INT,
+    trained_at=TIMESTAMP,
+    raw_score=DOUBLE,
+    **schemas.FEATURE_TYPES,
+)
 
 
 def verdicts(spark, raw_scores):
@@ -49,15 +57,23 @@ def test_a_notice_shows_the_model_all_features_and_the_score(spark):
     ]
 
 
+def test_a_count_beyond_32_bits_does_not_lose_the_alert(spark):
+    storm = verdicts(spark, {"a": {-1: -0.2}}).withColumn("total_logs", F.lit(10**11))
+    assert values(scoring.alert_rows(storm), "total_logs", "error_count") == [(2**31 - 1, 1234)]
+
+
 def test_there_is_one_notice_per_alert(spark, awkward_dir):
     query = f"SELECT service, window_end, model_used, confidence FROM ({sql_for('combine_scores')}) WHERE alerted"
     assert_same_rows(detection.format_alerts(spark, awkward_dir).drop("alert_text"), run_sql(awkward_dir, query))
 
 
 def test_contamination(spark):
-    errors = {"few": [5] * 19, "quiet": [0] * 20, "steady": [10**9 + 1] * 21, "uneven": [5, 15] * 10, "wild": [0] * 19 + [100]}
+    errors = {
+        "few": [5] * 19, "quiet": [0] * 20, "steady": [10**9 + 1] * 21, "uneven": [5, 15] * 10, "wild": [0] * 19 + [100]
+    }
     rows = [{"service": service, "error_count": count} for service, counts in errors.items() for count in counts]
-    result = service_contamination(frame(spark, rows, struct(service=STRING, error_count=LONG)).repartition(3)).orderBy("service")
+    history = frame(spark, rows, struct(service=STRING, error_count=LONG)).repartition(3)
+    result = service_contamination(history).orderBy("service")
     assert values(result, "contamination") == [0.05, 0.02, 0.01, 0.025, 0.05]
     assert values(result, "std_errors")[:3] == [0, 0, 0]
 

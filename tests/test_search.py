@@ -49,7 +49,9 @@ def test_limits_are_checked(spark):
 def test_a_call_is_refused_only_for_arguments_that_its_endpoint_uses(spark):
     rows = [{"endpoint": name, "lookback_hours": 169, "row_limit": -1} for name in (calls.LOGS, calls.STATS)]
     recorded = frame(spark, [*rows, {"endpoint": calls.ANOMALIES, "row_limit": 1001}, {"endpoint": calls.LOGS}], CALLS)
-    reasons = [values(calls.refused_calls(recorded, name), "reason") for name in (calls.LOGS, calls.STATS, calls.ANOMALIES)]
+    reasons = [
+        values(calls.refused_calls(recorded, name), "reason") for name in (calls.LOGS, calls.STATS, calls.ANOMALIES)
+    ]
     assert reasons == [["limit below 0"], ["look-back above 168 hours"], ["limit above 1000"]]
 
 

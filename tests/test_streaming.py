@@ -1,6 +1,7 @@
 """Streams fed batch by batch, with a restart before each batch and crashes in between."""
 
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Processor
 from logrove.jobs.monitor import replay_monitor
-from logrove.operators.features import minute_features
+from logrove.operators.features import minute_features, sliding_features
 from logrove.operators.saved_state import import_models
 from logrove.plans import streams
 from logrove.plans.plain_sql import sql_for
@@ -23,7 +24,7 @@ from logrove.streaming import detection, features, health, rollups
 from logrove.streaming.closing_rollups import ClosingRollups
 from logrove.streaming.ingest import start_processor
 from logrove.streaming.replay import Replay
-from logrove.streaming.runner import Run
+from logrove.streaming.runner import Run, keep_appending
 from tests.support import arrow_table, assert_same_rows, at, frame, log, records, run_sql, values
 
 
@@ -82,6 +83,35 @@ def test_rollups_publish_only_changes_and_count_a_repeated_batch_once(folder):
     assert values(feed.live.journal.batch(1), "minute_start") == [at(0)]
 
 
+@pytest.mark.parametrize(
+    "start",
+    [
+        rollups.start_minute_rollups,
+        rollups.start_level_counts,
+        rollups.start_top_errors,
+        features.start_minute_features,
+        features.start_estimated_features,
+    ],
+)
+def test_a_watermark_on_the_input_makes_old_periods_final_and_frees_their_state(folder, start):
+    feed = Feed(folder)
+
+    def start_bounded(logs, table, run):
+        return start(logs.withWatermark("timestamp", "1 day"), table, run)
+
+    before = records(feed.through(start_bounded, log(at(0), level="ERROR"), log(at(days=9), level="ERROR")))
+    assert all(operator["numRowsRemoved"] > 0 for operator in feed.live.query.lastProgress["stateOperators"])
+    assert_same_rows(feed.through(start_bounded, log(at(1), level="ERROR")), before)
+
+
+def test_closed_windows_equal_the_batch_features_even_before_1970(spark, folder):
+    rows = [log(datetime(1969, 12, 31, 19)), log(datetime(1970, 1, 1)), log(at(7), level="ERROR"), log(at(31))]
+    logs = frame(spark, rows, LOGS)
+    vectors = features.closed_windows(Replay(logs, folder, "timestamp").finish().stream(), slide_seconds=20)
+    streamed = keep_appending(vectors, folder / "result", Run(folder / "checkpoint")).final()
+    assert_same_rows(streamed, sliding_features(logs, 20))
+
+
 def test_a_result_of_another_checkpoint_is_not_silently_kept(folder):
     feed = Feed(folder)
     for _ in range(2):
@@ -97,7 +127,9 @@ def test_late_rows_correct_their_minute(folder, spark):
     late = [log(at(2), level="ERROR", message="x"), log(at(30), host="h2", message="y")]
     feed.through(features.start_minute_features, *first)
     feed.crash()
-    assert_same_rows(feed.through(features.start_minute_features, *late), minute_features(frame(spark, first + late, LOGS)))
+    assert_same_rows(
+        feed.through(features.start_minute_features, *late), minute_features(frame(spark, first + late, LOGS))
+    )
 
 
 def test_a_message_that_enters_the_top_late_brings_its_whole_count(folder):
@@ -168,13 +200,14 @@ def test_alerts_are_not_repeated_after_a_crash(spark, folder, awkward_dir):
     models = import_models(load(spark, awkward_dir, "saved_models"))
     logs = records(load(spark, awkward_dir, "service_logs").orderBy("timestamp"))
     for rows in (logs[:900], logs[900:]):
-        detection.start_alerting(features.closed_minutes(feed.send(*rows)), models, alerts, feed.run).awaitTermination()
+        detection.start_alerting(features.closed_windows(feed.send(*rows)), models, alerts, feed.run).awaitTermination()
         feed.crash()
     assert_same_rows(alerts.read().select(ALERTS.names), run_sql(awkward_dir, sql_for("raise_alerts")))
 
 
 def test_the_live_monitor_agrees_with_its_replay(spark, folder, awkward_dir):
-    entries, live, replayed = load(spark, awkward_dir, "stream_entries"), Workspace(folder, "live"), Workspace(folder, "replayed")
+    entries = load(spark, awkward_dir, "stream_entries")
+    live, replayed = Workspace(folder, "live"), Workspace(folder, "replayed")
     stream = Replay(entries, folder, "enqueued_at", batches=2).finish().stream()
     processor, detector = Processor.inside(live), Detector(live / "detector")
     for query in detection.start_monitor(stream, processor, detector, Run(live / "checkpoint")):

@@ -9,14 +9,21 @@ from pyspark.sql import functions as F
 from logrove.jobs.hourly_rollup import HOURLY_LAYOUT, HourlyRollup
 from logrove.jobs.reports import publish, report_problems
 from logrove.jobs.upkeep import compact, expire
-from logrove.operators.rollups import hourly_counts
+from logrove.operators.rollups import hourly_counts, hourly_level_counts
+from logrove.operators.search import search_logs
 from logrove.schemas import LOGS
 from logrove.sources.location import Location
 from logrove.sources.tables import LOG_LAYOUT, Layout, Table
 from tests.support import assert_same_rows, at, frame, log, values
 
 ROWS = [
-    log(at(hours=7 * number % 72), f"s{number % 3}", ["INFO", "ERROR"][number % 2], trace_id=f"t{number}", user_id=f"u{number}")
+    log(
+        at(hours=7 * number % 72),
+        f"s{number % 3}",
+        ["INFO", "ERROR"][number % 2],
+        trace_id=f"t{number}",
+        user_id=f"u{number}",
+    )
     for number in range(60)
 ]
 
@@ -56,7 +63,9 @@ def test_files_are_split_by_day_sorted_and_indexed(table):
         content = pq.ParquetFile(file).read()
         keys = [(row["service"], row["level"], row["timestamp"]) for row in content.to_pylist()]
         assert keys == sorted(keys) and content.column_names == LOGS.names
-        indexed = duckdb.execute("SELECT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset > 0", [str(file)])
+        indexed = duckdb.execute(
+            "SELECT path_in_schema FROM parquet_metadata(?) WHERE bloom_filter_offset > 0", [str(file)]
+        )
         assert indexed.fetchall() == [("trace_id",), ("user_id",)]
 
 
@@ -65,7 +74,18 @@ def test_a_range_read_does_not_open_other_days(table):
         if "2024-01-02" not in file.parent.name:
             file.write_text("deliberately not Parquet")
     start, end = at(hours=25), at(hours=46)
-    assert_same_rows(table.read(start, end).select(LOGS.names), [row for row in ROWS * 2 if start <= row["timestamp"] <= end])
+    assert_same_rows(
+        table.read(start, end).select(LOGS.names), [row for row in ROWS * 2 if start <= row["timestamp"] <= end]
+    )
+    assert search_logs(table.read(), start=start, end=end, limit=3).count() == 3
+    assert len(hourly_level_counts(table.read(), now=at(days=2)).collect()) > 0
+
+
+def test_copies_of_one_row_are_written_by_several_tasks(spark, folder):
+    copies = spark.range(4000, numPartitions=4).select(*(F.lit(value).alias(name) for name, value in ROWS[0].items()))
+    table = Table(folder / "logs", LOG_LAYOUT)
+    table.replace([], copies, tasks=4)
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in files(table)) <= 2000
 
 
 def test_the_schema_is_enforced_on_write(spark, table):
