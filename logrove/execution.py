@@ -36,10 +36,16 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at the same time. Wait for all, then return their results or raise.
 
-    The threads inherit the caller's job group, so stopping a stream also cancels them.
+    The threads inherit the caller's job group, so stopping a stream also cancels them. They get its
+    session too: without one Spark compares plans under default settings, and misses cached ones.
     """
+
+    def run(action: Callable[[], T]) -> T:
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(run), action) for action in actions]
     return [future.result() for future in futures]
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from logrove.execution import cached
 from logrove.operators.scoring import alert_rows, combine_scores, score_features
 from logrove.settings import DEFAULTS, DetectorSettings
 from logrove.sources.tables import Table
@@ -11,4 +12,5 @@ def raise_alerts(
     vectors: DataFrame, models: DataFrame, alerts: Table, settings: DetectorSettings = DEFAULTS, may_repeat: bool = True
 ) -> None:
     """Score the vectors and store the confident anomalies. A service and time that is stored already is skipped."""
-    alerts.append(alert_rows(combine_scores(score_features(vectors, models), settings)), skip_stored=may_repeat)
+    with cached(alert_rows(combine_scores(score_features(vectors, models), settings))) as raised:
+        alerts.append(raised, skip_stored=may_repeat)

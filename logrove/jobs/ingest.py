@@ -63,12 +63,17 @@ class Processor:
         Content is never compared: two equal lines under different ids are two events. An entry without
         an id is a heartbeat and goes nowhere.
         """
-        with cached(processing.decode_entries(entries.where("entry_id IS NOT NULL"))) as decoded:
-            together(
-                entries.sparkSession,
-                lambda: self.logs.append(processing.decoded_logs(decoded), skip_stored=may_repeat),
-                lambda: self.quarantine.append(processing.undecodable_entries(decoded), skip_stored=may_repeat),
-            )
+        with cached(processing.decode_entries(entries)) as decoded:
+            self.store(decoded, may_repeat)
+
+    def store(self, decoded: DataFrame, may_repeat: bool = True) -> None:
+        """Like ``load``, for entries that are decoded and cached already."""
+        undecodable = processing.undecodable_entries(decoded).where("entry_id IS NOT NULL")
+        together(
+            decoded.sparkSession,
+            lambda: self.logs.append(processing.decoded_logs(decoded), skip_stored=may_repeat),
+            lambda: self.quarantine.append(undecodable, skip_stored=may_repeat),
+        )
 
 
 def read_event_files(source: Location, quarantine: Table) -> DataFrame:

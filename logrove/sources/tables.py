@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from logrove import schemas
-from logrove.execution import cached, empty, for_each
+from logrove.execution import empty, for_each
 from logrove.functions.clock import utc_day
 from logrove.operators.time_ranges import between
 from logrove.schemas import DAY_COLUMN
@@ -107,12 +107,13 @@ class Table:
         return {folder: _parse_day(folder.name.removeprefix(prefix)) for folder in folders}
 
     def append(self, rows: DataFrame, *, skip_stored: bool = False) -> None:
-        """Add rows. ``skip_stored`` leaves out those with a stored key, so a load can safely be repeated."""
+        """Add rows. ``skip_stored`` leaves out those with a stored key, so a load can safely be repeated.
+
+        Skipping and sorting each read the rows once more, so cache them if they are costly.
+        """
         if skip_stored and not self.location.is_empty():
             key = list(self.layout.key)
-            with cached(rows):
-                self.append(rows.join(self._stored_near(rows).select(key), key, "left_anti"))
-            return
+            rows = rows.join(self._stored_near(rows).select(key), key, "left_anti")
         staging = self._stage(rows)
         self._move_in(staging.root)
         staging.discard()

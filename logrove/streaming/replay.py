@@ -1,5 +1,7 @@
 """Play a stored table back as a stream, to try a streaming job on past traffic."""
 
+import math
+import re
 import time
 from datetime import datetime
 
@@ -28,11 +30,13 @@ class Replay:
         waiting = self._workspace / "waiting"
         # One file short, so that the closing heartbeat can travel with the last batch.
         files = batches * max(2, rows.sparkSession.sparkContext.defaultParallelism) - 1
-        order = [clock, "_stored"] if clock else ["_stored"]
-        in_order = rows.withColumn("_stored", F.monotonically_increasing_id()).repartitionByRange(files, *order)
-        in_order.drop("_stored").write.parquet(waiting.path)
-        self._waiting = sorted(waiting.children(), key=lambda file: int(file.name.split("-")[1]))
-        self._files_per_batch = max(1, (len(self._waiting) + 1) // batches)
+        if clock:
+            in_order = rows.repartitionByRange(files, clock, F.spark_partition_id()).write
+        else:
+            in_order = rows.write.option("maxRecordsPerFile", rows.count() // files + 1)
+        in_order.parquet(waiting.path)
+        self._waiting = sorted(waiting.children(), key=_write_order)
+        self._files_per_batch = max(1, math.ceil(len(self._waiting) / batches))
 
     def stream(self) -> DataFrame:
         """The stream of everything released so far and from now on."""
@@ -60,3 +64,8 @@ class Replay:
         self._released += 1
         file.set_modified(self._started_millis + self._released)
         file.move_to(self._feed / f"{self._released:09d}.parquet")
+
+
+def _write_order(file: Location) -> list[int]:
+    """Spark numbers its files by task and within each task."""
+    return [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)\.", file.name).groups()]

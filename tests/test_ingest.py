@@ -174,6 +174,19 @@ def test_a_repeated_load_writes_no_file_and_equal_lines_stay_apart(spark, worksp
     assert sorted(quarantined) == [(2, "{", "not_json"), (3, None, "missing")]
 
 
+def test_a_load_reads_its_input_once_for_all_its_checks_and_writes(spark, workspace):
+    processor, reads = Processor.inside(workspace), spark.sparkContext.accumulator(0)
+    processor.load(queue(spark, ["{}", "{"]))
+
+    @F.udf("string")
+    def counted(payload):
+        reads.add(1)
+        return payload
+
+    processor.load(queue(spark, ["{}", "{", "{}", "{"]).withColumn("payload", counted("payload")))
+    assert reads.value == 4
+
+
 def test_a_bad_line_in_a_file_does_not_affect_its_neighbours(workspace, folder, tmp_path):
     good = '{"level": "warn", "service": "ü", "message": "", "metadata": {"a": null, "b": {"c": 1}, "a": 2}}'
     (tmp_path / "events").mkdir()

@@ -56,6 +56,16 @@ def entry(number, arrived, stated=None, **fields):
     return {"entry_id": number, "enqueued_at": at(arrived), "payload": payload}
 
 
+@pytest.mark.parametrize("clock", [None, "timestamp"])
+def test_a_replay_delivers_every_row_once_in_order_and_in_several_batches(spark, folder, clock):
+    stored = spark.range(1000, numPartitions=3).selectExpr("id", "timestamp_seconds(-id) AS timestamp")
+    batches = []
+    stream = Replay(stored, folder, clock).release().stream()
+    Run(folder / "checkpoint").start(stream, lambda rows, _: batches.append(values(rows, "id"))).awaitTermination()
+    assert len(batches) == 3
+    assert [number for batch in batches[:: -1 if clock else 1] for number in sorted(batch)] == list(range(1000))
+
+
 def test_a_failed_write_stops_ingest_and_a_restart_stores_each_entry_once(folder, workspace, monkeypatch):
     feed, processor, append = Feed(folder, ENTRIES), Processor.inside(workspace), Table.append
 
