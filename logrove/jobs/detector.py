@@ -95,7 +95,13 @@ class Detector:
         self.history.write(cycles.number_unscored(newest, self.history.changes()), step)
 
     def detect(self, vectors: DataFrame) -> DataFrame:
-        """Run one cycle per unseen vector: remember it, refit if due, score it and alert. Returns the verdicts."""
+        """Run one cycle per unseen vector: remember it, refit if due, score it and alert. Returns the verdicts.
+
+        Pass only finished windows. A service's cycles never go back, so a vector that is not newer than
+        its last one counts as seen.
+        """
+        if self._open_step.exists():
+            self._finish(int(self._open_step.read_text()), may_repeat=True)
         step = self._next_step()
         self._open_step.write_text(str(step))
         history = self.history.changes()
@@ -139,7 +145,7 @@ class Detector:
 
     def _next_step(self) -> int:
         if self._open_step.exists():
-            self._finish(int(self._open_step.read_text()), may_repeat=True)
+            raise RuntimeError(f"{self.state.path} has an interrupted detection step: run detect again first")
         return max(self.history.last_batch(), self.models.last_batch()) + 1
 
     def _finish(self, step: int, may_repeat: bool) -> DataFrame:

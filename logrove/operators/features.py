@@ -161,22 +161,25 @@ def sliding_features(
     return sum_facts(weighted, "service", "block", "slot").select("service", window_end, *FEATURES)
 
 
-def estimated_features(logs: DataFrame) -> DataFrame:
-    """Like ``window_features`` with estimated distinct counts, plus ``unique_messages``.
+def estimated_minute_features(logs: DataFrame) -> DataFrame:
+    """Like ``minute_features`` with estimated distinct counts, plus ``unique_messages``.
 
-    It is a single aggregation whose size per service and window is bounded, so it suits streams.
+    It is a single aggregation whose size per service and minute is bounded, so it suits streams.
     """
-    rows = F.count("*")
-    sums = (
-        logs.withColumn("kind", _tally_kind())
-        .groupBy("service", "window_end")
-        .agg(
-            *(F.expr(f"count_if(kind = {kind}) AS kind_{kind}") for kind in range(_HOST)),
-            distinct_estimate(distinct_sketch("host"), rows).alias(f"kind_{_HOST}"),
-            distinct_estimate(distinct_sketch("message"), rows).alias(f"kind_{_MESSAGE}"),
-        )
-    )
-    return _from_sums(sums).select("service", "window_end", *FEATURES, "unique_messages")
+    hosts, messages = (distinct_estimate(distinct_sketch(column), F.count("*")) for column in ("host", "message"))
+    return _in_one_step(logs, hosts, messages).select("service", "window_end", *FEATURES, "unique_messages")
+
+
+def counted_minute_features(logs: DataFrame) -> DataFrame:
+    """Like ``minute_features`` with null for ``unique_hosts`` and ``message_entropy``, which reads no text."""
+    unknown = F.lit(None).cast("long")
+    return _in_one_step(logs, unknown, unknown).select("service", "window_end", *FEATURES)
+
+
+def _in_one_step(logs: DataFrame, hosts: Column, messages: Column) -> DataFrame:
+    tallies = (F.expr(f"count_if(kind = {kind}) AS kind_{kind}") for kind in range(_HOST))
+    minutes = with_minute(logs).withColumn("kind", _tally_kind()).groupBy("service", "window_end")
+    return _from_sums(minutes.agg(*tallies, hosts.alias(f"kind_{_HOST}"), messages.alias(f"kind_{_MESSAGE}")))
 
 
 def bootstrap_features(
@@ -234,9 +237,9 @@ def shannon_message_entropy(logs: DataFrame) -> DataFrame:
 
 
 def seasonal_profile(logs: DataFrame) -> DataFrame:
-    """Each service's usual minute by hour of day. It needs no distinct counts, so the sketches are pruned."""
+    """Each service's usual minute by hour of day."""
     return (
-        estimated_features(with_minute(logs))
+        counted_minute_features(logs)
         .groupBy("service", utc_hour("window_end").alias("hour_of_day"))
         .agg(
             F.count("*").alias("n_vectors"),

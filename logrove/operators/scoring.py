@@ -9,8 +9,7 @@ from logrove.functions.clock import DAY, period_number
 from logrove.functions.forest_udfs import score_flat_vectors
 from logrove.functions.numbers import round_even
 from logrove.operators.history import feature_array, history_contamination, in_both_histories, with_hour_of_day
-from logrove.schemas import ALERTS, FEATURE_TYPES, FEATURES, FLOAT, GLOBAL, INT
-from logrove.session import compute_partitions
+from logrove.schemas import FEATURE_TYPES, FEATURES, GLOBAL
 from logrove.settings import DEFAULTS, DetectorSettings
 
 # A raw score this far from the threshold counts as 100% confidence.
@@ -39,7 +38,6 @@ def score_vectors(vectors: DataFrame, models: DataFrame, key: list[str], keep: S
     """
     bundles = (
         vectors.withColumns({"week": period_number("window_end", _BUNDLE_SECONDS), "vector": feature_array()})
-        .repartition(compute_partitions(vectors.sparkSession), *key)
         .groupBy(*key, "week")
         .agg(F.collect_list(F.struct("window_end", "vector", *keep)).alias("bundle"))
     )
@@ -101,9 +99,21 @@ def alert_rows(verdicts: DataFrame) -> DataFrame:
 
     A count beyond that range is stored as the largest possible, so the worst storm cannot stop the alerting.
     """
-    narrowed = {INT: f"int(least({{0}}, {2**31 - 1})) AS {{0}}", FLOAT: "float({0}) AS {0}"}
-    alerted = verdicts.where("alerted").withColumnRenamed("window_end", "detected_at")
-    return alerted.selectExpr(*(narrowed.get(field.dataType, "{0}").format(field.name) for field in ALERTS))
+
+    def narrowed(count: str) -> Column:
+        return F.least(count, F.lit(2**31 - 1)).cast("int").alias(count)
+
+    return verdicts.where("alerted").select(
+        F.col("window_end").alias("detected_at"),
+        "service",
+        F.col("confidence").cast("float"),
+        F.col("raw_score").cast("float"),
+        narrowed("error_count"),
+        narrowed("warn_count"),
+        narrowed("total_logs"),
+        F.col("error_ratio").cast("float"),
+        narrowed("unique_hosts"),
+    )
 
 
 def format_alerts(verdicts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ def minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute features with estimated distinct counts, at the cost of a single small shuffle."""
-    return features.estimated_features(features.with_minute(load(spark, data_dir, "service_logs")))
+    return features.estimated_minute_features(load(spark, data_dir, "service_logs"))
 
 
 def current_features(spark: SparkSession, data_dir: str, *, now: datetime = NOW - timedelta(seconds=15)) -> DataFrame:
@@ -71,5 +71,6 @@ def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def service_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each service's expected outlier share. Only error counts matter, so no distinct counts are computed."""
-    return history.service_contamination(history.rolling_history(approx_minute_features(spark, data_dir)))
+    """Each service's expected outlier share, from how much its error counts vary."""
+    vectors = features.counted_minute_features(load(spark, data_dir, "service_logs"))
+    return history.service_contamination(history.rolling_history(vectors))

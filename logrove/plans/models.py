@@ -8,6 +8,7 @@ from logrove.execution import empty
 from logrove.jobs.detector import Detector
 from logrove.jobs.reports import report_problems
 from logrove.operators import cycles, history, refits, saved_state, scoring, training
+from logrove.operators.features import counted_minute_features
 from logrove.plans.features import minute_features
 from logrove.plans.moments import NOW
 from logrove.schemas import HISTORY, MODELS
@@ -38,7 +39,8 @@ def fit_seasonal_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def retrain_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """When a replay from empty state fits each model, on how many vectors and with what contamination."""
     no_history, no_models = empty(spark, HISTORY), empty(spark, MODELS)
-    numbered = checkpointed(cycles.number_cycles(checkpointed(minute_features(spark, data_dir)), no_history, no_models))
+    vectors = checkpointed(counted_minute_features(load(spark, data_dir, "service_logs")))
+    numbered = checkpointed(cycles.number_cycles(vectors, no_history, no_models))
     return refits.due_training_sets(numbered, no_history).selectExpr(
         "service", "hour_of_day", "fit_cycle AS cycle", "trained_at", "n_points", "oldest_at", "contamination"
     )

@@ -5,7 +5,7 @@ a batch a second time does nothing. Batches are grouped into epochs. Each epoch
 copy of all that came before, so a read opens one epoch only and older ones can be archived.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -20,8 +20,9 @@ from logrove.sources.location import Location
 
 BATCH = "batch"
 
-# Batches per epoch. It must stay the same for the life of a journal.
+# An epoch ends after this many batches, or sooner once they outweigh both its base and this size.
 EPOCH_LENGTH = 30
+EPOCH_BYTES = 256 * 1024 * 1024
 
 _BASE = "base"
 
@@ -53,14 +54,15 @@ class Journal:
 
     def write(self, rows: DataFrame, batch: int) -> bool:
         """Store a batch unless it is stored already, and say whether it was new. Numbers must not fall."""
-        epoch = batch // self.epoch_length
-        stored = self._parts(epoch)
-        if str(batch) in stored:
+        epoch, parts = self._epoch_of(batch)
+        if str(batch) in parts:
             return False
-        if self.fold and epoch and _BASE not in stored:
-            self._save(self.fold(self.changes(before=batch)), epoch, _BASE)
-        typed = rows.selectExpr(*(f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self.schema))
-        self._save(typed.withColumn(BATCH, F.lit(batch).cast("long")), epoch, str(batch))
+        if self._is_full(epoch, parts):
+            epoch = batch
+            if self.fold:
+                self._save(self.fold(self._load(parts.values())), epoch, _BASE)
+        casts = (f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema)
+        self._save(rows.selectExpr(*casts, f"{batch}L AS {BATCH}"), epoch, str(batch))
         return True
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -70,19 +72,16 @@ class Journal:
 
     def changes(self, before: int | None = None) -> DataFrame:
         """The unfolded rows behind ``read``, superseded ones included."""
-        parts = self._newest_parts(before) if self.fold else self._all_batches()
-        if before is not None:
-            parts = {name: part for name, part in parts.items() if name == _BASE or int(name) < before}
-        return self._load(list(parts.values()))
+        parts = self._epoch_of(before)[1] if self.fold else self._all_batches()
+        return self._load(part for name, part in parts.items() if name == _BASE or before is None or int(name) < before)
 
     def batch(self, batch: int) -> DataFrame:
         """The rows that one batch wrote."""
-        part = self._parts(batch // self.epoch_length).get(str(batch))
-        return self._load([part] if part else []).drop(BATCH)
+        return self._load(part for name, part in self._epoch_of(batch)[1].items() if name == str(batch)).drop(BATCH)
 
     def all_versions(self) -> DataFrame:
         """Every row ever written, with its batch number."""
-        return self._load(list(self._all_batches().values()))
+        return self._load(self._all_batches().values())
 
     def last_batch(self) -> int:
         """The highest stored batch number, or -1."""
@@ -92,18 +91,27 @@ class Journal:
         return -1
 
     def _epochs(self) -> list[int]:
+        """The epochs, newest first. Each goes by the number of its first batch."""
         return sorted((int(folder.name.removeprefix("epoch-")) for folder in self.location.children()), reverse=True)
 
-    def _all_batches(self) -> dict[str, Location]:
-        return {name: part for epoch in self._epochs() for name, part in self._parts(epoch).items() if name != _BASE}
-
-    def _newest_parts(self, before: int | None) -> dict[str, Location]:
+    def _epoch_of(self, batch: int | None) -> tuple[int, dict[str, Location]]:
         for epoch in self._epochs():
-            if before is None or epoch * self.epoch_length < before:
+            if batch is None or epoch <= batch:
                 parts = self._parts(epoch)
-                if epoch == 0 or _BASE in parts:
-                    return parts
-        return {}
+                if _BASE in parts or epoch == 0 or not self.fold:
+                    return epoch, parts
+        return 0, {}
+
+    def _is_full(self, epoch: int, parts: dict[str, Location]) -> bool:
+        if len(parts.keys() - {_BASE}) >= self.epoch_length:
+            return True
+        if not (self.fold and parts):
+            return False
+        base_bytes = parts[_BASE].total_bytes() if _BASE in parts else 0
+        return (self.location / f"epoch-{epoch}").total_bytes() - base_bytes > max(base_bytes, EPOCH_BYTES)
+
+    def _all_batches(self) -> dict[str, Location]:
+        return {name: part for epoch in self._epochs() for name, part in self._parts(epoch).items() if name != _BASE}
 
     def _parts(self, epoch: int) -> dict[str, Location]:
         """The epoch's finished writes. Each attempt has its own folder, so a failed one is just ignored."""
@@ -113,6 +121,7 @@ class Journal:
     def _save(self, rows: DataFrame, epoch: int, name: str) -> None:
         rows.write.options(**_WRITE_OPTIONS).parquet((self.location / f"epoch-{epoch}/{name}-{uuid4().hex}").path)
 
-    def _load(self, parts: list[Location]) -> DataFrame:
+    def _load(self, parts: Iterable[Location]) -> DataFrame:
         spark, schema = self.location.spark, StructType([*self.schema, StructField(BATCH, schemas.LONG)])
-        return spark.read.schema(schema).parquet(*(part.path for part in parts)) if parts else empty(spark, schema)
+        paths = [part.path for part in parts]
+        return spark.read.schema(schema).parquet(*paths) if paths else empty(spark, schema)

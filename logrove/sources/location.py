@@ -54,6 +54,10 @@ class Location:
         """Each of the folder's ``children`` with its size in bytes."""
         return [(self / name, status.getLen()) for name, status in self._entries()]
 
+    def total_bytes(self) -> int:
+        """The size of everything in the folder."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+
     def make_folder(self) -> "Location":
         """Create the folder and its parents if they are missing."""
         if not self.file_system.mkdirs(self.hadoop_path):

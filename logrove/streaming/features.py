@@ -69,4 +69,4 @@ def start_minute_features(logs: DataFrame, table: Location, run: Run) -> LiveTab
 
 def start_estimated_features(logs: DataFrame, table: Location, run: Run) -> LiveTable:
     """Keep minute vectors current with estimated distinct counts, so a message storm cannot inflate the state."""
-    return keep_current(features.estimated_features(features.with_minute(logs)), _KEY, table, run)
+    return keep_current(features.estimated_minute_features(logs), _KEY, table, run)

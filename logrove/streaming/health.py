@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logrove.functions.clock import after_epoch, period_number
+from logrove.functions.clock import MICROS, after_epoch, period_number
 from logrove.schemas import LONG, STRING, struct
 from logrove.settings import HEALTH_SECONDS
 from logrove.sources.location import Location
 from logrove.streaming.combining import combine_locally
 from logrove.streaming.runner import LiveTable, Run, keep_appending
 
-_SILENCE_MICROS = HEALTH_SECONDS * 1_000_000
+_SILENCE_MICROS = HEALTH_SECONDS * MICROS
 
 _STATE = struct(last_micros=LONG)
 _CHANGES = struct(service=STRING, micros=LONG, status=STRING)
@@ -53,7 +53,7 @@ def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
         ups, downs = np.empty(0, np.int64), np.array(state.get) + _SILENCE_MICROS
         state.remove()
     else:
-        times = np.unique(np.concatenate([frame[["micros_min", "micros_max"]].to_numpy() for frame in frames]))
+        times = _slot_extremes(frames)
         if service is None:
             return
         was_up = state.exists
@@ -68,3 +68,13 @@ def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Ite
         state.setTimeoutTimestamp(max((last + _SILENCE_MICROS) // 1000 - 1, state.getCurrentWatermarkMs(), 1000))
     statuses = np.repeat(["UP", "DOWN"], [len(ups), len(downs)])
     yield pd.DataFrame({"service": service, "micros": np.r_[ups, downs], "status": statuses})
+
+
+def _slot_extremes(frames: Iterator[pd.DataFrame]) -> np.ndarray:
+    """The first and last log time of each five-minute slot, sorted. No silence fits between those two."""
+    times = np.empty(0, np.int64)
+    for frame in frames:
+        times = np.union1d(times, frame[["micros_min", "micros_max"]])
+        slot_changes = np.diff(times // _SILENCE_MICROS) > 0
+        times = times[np.r_[True, slot_changes] | np.r_[slot_changes, True]]
+    return times

@@ -93,6 +93,8 @@ def test_a_step_that_fails_anywhere_is_finished_by_the_next_run(spark, folder, v
         patch.setattr(Table, "append", fail_in(Table.append))
         Detector(folder, settings=SMALL).detect(frame(spark, vectors[:100], VECTORS))
     detector = Detector(folder, settings=SMALL)
+    with pytest.raises(RuntimeError, match="interrupted"):
+        detector.extend_history(frame(spark, vectors, VECTORS))
     detector.detect(frame(spark, vectors[:150], VECTORS))
     assert_follows_the_loop(detector, vectors[:150])
 

@@ -36,7 +36,7 @@ def test_small_sets_are_counted_exactly(spark, awkward_dir, name):
 
 
 def test_features_of_a_message_storm(storm):
-    estimated = features.estimated_features(features.with_minute(storm)).orderBy("window_end")
+    estimated = features.estimated_minute_features(storm).orderBy("window_end")
     exact = values(features.shannon_message_entropy(storm).orderBy("window_end"), "unique_messages")
     assert all(map(is_close, values(estimated, "unique_messages"), exact))
     assert [is_close(hosts, 3001) for hosts in values(estimated, "unique_hosts")] == [True, True]

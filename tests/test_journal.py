@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logrove.schemas import LONG, STRING, struct
+from logrove.sources import journal as journals
 from logrove.sources.journal import Journal
 from tests.support import frame, values
 
@@ -38,7 +39,16 @@ def test_later_batches_win_across_epochs_and_gaps(journal):
     assert content(journal.read()) == sorted(expected.items())
     assert {batch: content(journal.read(before=batch)) for batch in history} == history
     assert journal.last_batch() == 10 and journal.all_versions().count() == 10
-    assert all("epoch-3" in file for file in journal.read().inputFiles())
+    assert all("epoch-4" in file for file in journal.read().inputFiles())
+
+
+def test_a_large_batch_is_folded_at_the_next_write_instead_of_being_read_again_and_again(journal, monkeypatch):
+    monkeypatch.setattr(journals, "EPOCH_BYTES", 10_000)
+    write(journal, 0, **{f"key {number}": number for number in range(5000)})
+    for batch in (1, 2):
+        write(journal, batch, small=batch)
+    assert all("epoch-1" in file for file in journal.read().inputFiles())
+    assert journal.read().count() == 5001
 
 
 def test_a_batch_is_stored_once(journal):
