@@ -37,6 +37,7 @@ LIVE_SLIDE_SECONDS = 5
 # Those remainders are the kinds of error facts; the other kinds follow.
 _BUCKETS = WINDOW_SECONDS // BURST_SECONDS + 1
 _WARN, _OTHER, _HOST, _MESSAGE = range(_BUCKETS, _BUCKETS + 4)
+_KINDS = range(_MESSAGE + 1)
 
 # A sighting carries the two halves of its value's fingerprint.
 FACT = ("kind", "high", "low")
@@ -62,9 +63,14 @@ def facts(logs: DataFrame, *keep: Column | str) -> DataFrame:
     return logs.select(*keep, F.stack(F.lit(3), *tally, *host, *message).alias(*FACT))
 
 
+def _weight() -> Column:
+    """Aggregate: what a group of equal facts counts for. Tallies add up, and a value is sighted only once."""
+    return F.expr(f"if({IS_SIGHTING}, 1, count(*)) AS n")
+
+
 def sum_facts(weighted: DataFrame, *keys: str) -> DataFrame:
-    """Features from facts with a weight ``n``: the number of logs for a tally, 1 for a distinct sighting."""
-    sums = [F.expr(f"sum(if(kind = {kind}, n, 0)) AS kind_{kind}") for kind in range(_MESSAGE + 1)]
+    """Features from facts with a weight ``n``, among which no sighting is repeated."""
+    sums = [F.expr(f"sum(if(kind = {kind}, n, 0)) AS kind_{kind}") for kind in _KINDS]
     return _from_sums(weighted.groupBy(*keys).agg(*sums)).select(*keys, *FEATURES)
 
 
@@ -90,7 +96,7 @@ def _from_sums(sums: DataFrame) -> DataFrame:
 def window_features(logs: DataFrame, *more_keys: str) -> DataFrame:
     """Features per ``service`` and ``window_end`` of logs that already carry both, batch or streaming."""
     keys = ("service", "window_end", *more_keys)
-    merged = facts(logs, *keys).groupBy(*keys, *FACT).agg(F.expr(f"if({IS_SIGHTING}, 1, count(*)) AS n"))
+    merged = facts(logs, *keys).groupBy(*keys, *FACT).agg(_weight())
     return sum_facts(merged, *keys)
 
 
@@ -130,35 +136,40 @@ def sliding_features(
     a fact reaches at most two blocks, and a bit mask says which windows of each it counts in.
     """
     slots = windows_per_log(slide_seconds)
-    own = period_number("timestamp", slide_seconds)
-    first = F.greatest(own, period_number(arrived_at, slide_seconds)) if arrived_at else own
-    blocks = (
-        logs.withColumns({"first": first, "beyond": own + slots})
-        .where("first < beyond")
-        .selectExpr("*", f"explode(sequence(floor(first / {slots}), floor((beyond - 1) / {slots}))) AS block")
-        .selectExpr(
-            "*",
-            f"shiftleft(1L, int(least(beyond - block * {slots}, {slots})))"
-            f" - shiftleft(1L, int(greatest(first - block * {slots}, 0))) AS mask",
-        )
-    )
     # Sightings of one value pool their windows. Tallies add up only where their windows are the same.
     merged = (
-        facts(blocks, "service", "block", "mask")
+        facts(_with_blocks(logs, slide_seconds, arrived_at), "service", "block", "mask")
         .withColumn("high", F.expr(f"if({IS_SIGHTING}, high, mask)"))
         .groupBy("service", "block", *FACT)
-        .agg(F.bit_or("mask").alias("mask"), F.expr(f"if({IS_SIGHTING}, 1, count(*)) AS n"))
+        .agg(F.bit_or("mask").alias("mask"), _weight())
     )
     per_slot = ", ".join(f"sum(n * getbit(mask, {slot}))" for slot in range(slots))
-    weighted = (
+    sums = (
         merged.groupBy("service", "block", "kind")
         .agg(F.expr(f"array({per_slot}) AS per_slot"))
-        .repartition("service", "block")
-        .selectExpr("service", "block", "kind", "posexplode(per_slot) AS (slot, n)")
-        .where("n > 0")
+        .groupBy("service", "block")
+        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "per_slot"))).alias("by_kind"))
+        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
+        .selectExpr(
+            "service",
+            f"timestamp_seconds((block * {slots} + slot + 1) * {slide_seconds}) AS window_end",
+            *(f"coalesce(try_element_at(by_kind, {kind})[slot], 0) AS kind_{kind}" for kind in _KINDS),
+        )
+    )
+    return _from_sums(sums.where(f"kind_{_HOST} > 0")).select("service", "window_end", *FEATURES)
+
+
+def _with_blocks(logs: DataFrame, slide_seconds: int, arrived_at: str | None) -> DataFrame:
+    """Each log once per ``block`` that it counts in, with the ``mask`` of its windows there."""
+    slots, own = windows_per_log(slide_seconds), period_number("timestamp", slide_seconds)
+    first = F.greatest(own, period_number(arrived_at, slide_seconds)) if arrived_at else own
+    from_slot, until_slot = f"greatest(first - block * {slots}, 0)", f"least(beyond - block * {slots}, {slots})"
+    return (
+        logs.withColumns({"first": first, "beyond": own + slots})
+        .where("first < beyond")
+        .withColumn("block", F.expr(f"explode(sequence(floor(first / {slots}), floor((beyond - 1) / {slots})))"))
+        .withColumn("mask", F.expr(f"shiftleft(1L, int({until_slot})) - shiftleft(1L, int({from_slot}))"))
     )
-    window_end = F.expr(f"timestamp_seconds((block * {slots} + slot + 1) * {slide_seconds}) AS window_end")
-    return sum_facts(weighted, "service", "block", "slot").select("service", window_end, *FEATURES)
 
 
 def estimated_minute_features(logs: DataFrame) -> DataFrame:

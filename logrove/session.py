@@ -22,6 +22,8 @@ LOCAL_TUNING = {
     # Logs and vectors compress so well that a megabyte of them is worth several tasks.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The extra hash map that is generated for each aggregation takes longer to compile than it saves.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Listing local folders needs no job, and renaming local files no forked process.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     "spark.sql.streaming.checkpointFileManagerClass": (
