@@ -19,6 +19,7 @@ from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Collector, Processor
 from logrove.jobs.monitor import replay_monitor
 from logrove.jobs.reports import save_run_reports
+from logrove.operators.entries import entries_to_logs
 from logrove.operators.features import minute_features
 from logrove.operators.search import recent_anomalies, search_logs
 from logrove.operators.submissions import DEFAULT_ENVIRONMENT, DEFAULT_HOST
@@ -30,13 +31,21 @@ from logrove.sources import tables
 from logrove.sources.location import Location
 from logrove.sources.streams import read_stream
 from logrove.sources.tables import ALERT_LAYOUT, LOG_LAYOUT, Layout, Table
+from logrove.streaming import features, rollups
 from logrove.streaming.detection import start_monitor
-from logrove.streaming.features import NO_LATENESS
 from logrove.streaming.ingest import send_heartbeat, start_collector, start_processor
+from logrove.streaming.live_tables import read_live_table
 from logrove.streaming.runner import Run
 
 _DAY_TABLES = {"logs": LOG_LAYOUT, "alerts": ALERT_LAYOUT}
-_CHOICES = {"kind": _DAY_TABLES, "name": PLANS, "source_format": ("parquet", "json")}
+_VIEWS = {
+    "minute_rollups": rollups.start_minute_rollups,
+    "level_counts": rollups.start_level_counts,
+    "top_errors": rollups.start_top_errors,
+    "minute_features": features.start_minute_features,
+    "estimated_features": features.start_estimated_features,
+}
+_CHOICES = {"kind": _DAY_TABLES, "view": _VIEWS, "name": PLANS, "source_format": ("parquet", "json")}
 
 
 def collect(
@@ -119,6 +128,24 @@ def dashboard(logs: Location, alerts: Location, output: Location, hours: int = 1
     refresh_dashboard(*stored, output, now, timedelta(hours=hours))
 
 
+def follow(
+    view: str,
+    source: Location,
+    table: Location,
+    checkpoint: Location,
+    source_format: str = "parquet",
+    interval: str | None = None,
+) -> None:
+    """Keep a roll-up of the queue current in a live table."""
+    logs = entries_to_logs(read_stream(source, schemas.ENTRIES, source_format))
+    _await([_VIEWS[view](logs, table, Run(checkpoint, interval)).query])
+
+
+def show(table: Location, limit: int = DEFAULT_ROW_LIMIT) -> None:
+    """Print some rows of a live table."""
+    read_live_table(table).show(limit, False)
+
+
 def bootstrap(
     logs: Location,
     state: Location,
@@ -158,9 +185,9 @@ def monitor(
     source_format: str = "parquet",
     checkpoint: Location | None = None,
     interval: str | None = None,
-    lateness: str = NO_LATENESS,
+    lateness: str = features.NO_LATENESS,
 ) -> None:
-    """Store queue entries and judge every service every five seconds: live with a checkpoint, else as a replay."""
+    """Store queue entries and score every service every five seconds: live with a checkpoint, else as a replay."""
     stages = _processor(logs, quarantine), Detector(state, Table(alerts, ALERT_LAYOUT))
     if checkpoint:
         entries = read_stream(source, schemas.ENTRIES, source_format)
@@ -202,6 +229,8 @@ JOBS = (
     search,
     feed,
     dashboard,
+    follow,
+    show,
     bootstrap,
     detect,
     export,

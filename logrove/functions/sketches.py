@@ -1,21 +1,27 @@
-"""Distinct counts in bounded memory."""
+"""Distinct counts in bounded memory.
+
+A theta sketch keeps the smallest hashes that it has seen. Unlike HyperLogLog's, its estimate
+therefore depends neither on the order of the rows nor on how they were split into tasks or batches.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# 2^14 registers: a standard error below 1% in at most 16 KB. Small sets stay exact and tiny.
-_PRECISION = 14
+# Keeps 2^13 hashes: exact up to that many values, and a standard error of 1.1% beyond.
+_LOG_SIZE = 13
 
 
 def distinct_sketch(column: str, where: Column | None = None) -> Column:
-    """Aggregate: a mergeable HyperLogLog sketch of the column's values.
-
-    Values are hashed first because the sketch would otherwise skip the empty string.
-    """
+    """Aggregate: a sketch of the column's values. They are hashed first, or the empty string would be skipped."""
     value = F.xxhash64(column)
-    return F.hll_sketch_agg(value if where is None else F.when(where, value), _PRECISION)
+    return F.theta_sketch_agg(value if where is None else F.when(where, value), _LOG_SIZE)
+
+
+def merged_sketch(column: str) -> Column:
+    """Aggregate: the sketch of all values that went into the column's sketches."""
+    return F.theta_union_agg(column, _LOG_SIZE)
 
 
 def distinct_estimate(sketch: Column, rows: Column) -> Column:
     """The sketch's estimate, never more than the number of rows that went into it."""
-    return F.least(F.hll_sketch_estimate(sketch), rows)
+    return F.least(F.theta_sketch_estimate(sketch), rows)

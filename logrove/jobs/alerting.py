@@ -1,4 +1,4 @@
-"""Alerting with fixed models, for traffic that should be judged without being learnt from."""
+"""Alerting with fixed models, for traffic that should be scored without being learnt from."""
 
 from pyspark.sql import DataFrame
 

@@ -49,6 +49,8 @@ class Detector:
         self.models = Journal(state / "models", MODELS, _current_models, epoch_length)
         self.verdicts = Journal(state / "verdicts", VERDICTS, None, epoch_length)
         self._open_step = state / "open_step"
+        # A new state on an alert table that has rows may be going over the same traffic again.
+        self._is_rerun = self.verdicts.last_batch() < 0 and not self.alerts.location.is_empty()
 
     def restore(self, saved_models: DataFrame | None = None, saved_histories: DataFrame | None = None) -> None:
         """Seed the state with what an earlier detector saved, reporting what is unreadable.
@@ -107,8 +109,7 @@ class Detector:
         history = self.history.changes()
         with cached(cycles.unseen(vectors.select("service", "window_end", *FEATURES), history)) as fresh:
             self.history.write(cycles.number_cycles(fresh, history, self.models.changes(), self.settings), step)
-        # A new state may be pointed at an alert table that already covers its first vectors.
-        return self._finish(step, may_repeat=self.verdicts.last_batch() < 0)
+        return self._finish(step, may_repeat=self._is_rerun)
 
     def rolling_history(self) -> DataFrame:
         """The stored global history of each service, with ``recency`` from 1 for its last vector."""
@@ -153,7 +154,7 @@ class Detector:
         numbered = self.history.batch(step)
         due = due_training_sets(numbered, self.history.changes(before=step), self.settings)
         fitted = self._store_models(fit_forests(due, self.settings), step)
-        self.verdicts.write(cycles.judge_cycles(numbered, fitted, self.models.read(before=step), self.settings), step)
+        self.verdicts.write(cycles.score_cycles(numbered, fitted, self.models.read(before=step), self.settings), step)
         verdicts = self.verdicts.batch(step)
         together(
             self.state.spark,

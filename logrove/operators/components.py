@@ -4,7 +4,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logrove.sources.workspace import checkpointed
+from logrove.execution import checkpointed
 
 MAX_TASK_EDGES = 500_000
 

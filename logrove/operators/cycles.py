@@ -146,7 +146,7 @@ def per_history(history: DataFrame) -> DataFrame:
     return history.selectExpr(*others, f"{both} AS (hour_of_day, place, fit_cycle)").where("place IS NOT NULL")
 
 
-def judge_cycles(
+def score_cycles(
     cycles: DataFrame, fitted: DataFrame, carried: DataFrame, settings: DetectorSettings = DEFAULTS
 ) -> DataFrame:
     """A verdict for each numbered vector with a model: one ``fitted`` in its batch, else one ``carried`` into it."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrove.functions.clock import utc_day
-from logrove.functions.sketches import distinct_estimate, distinct_sketch
+from logrove.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from logrove.operators.rollups import is_error
 
 # With this many counters a message's count is off by less than 0.4% of its service's errors.
@@ -32,7 +32,7 @@ def service_variety(logs: DataFrame) -> DataFrame:
         .groupBy("service", "period")
         .agg(
             log_count.alias("log_count"),
-            *(distinct_estimate(F.hll_union_agg(name), log_count).alias(name) for name in counted),
+            *(distinct_estimate(merged_sketch(name), log_count).alias(name) for name in counted),
         )
     )
 

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logrove.execution import empty
+from logrove.execution import checkpointed, empty
 from logrove.jobs.detector import Detector
 from logrove.jobs.reports import report_problems
 from logrove.operators import cycles, history, refits, saved_state, scoring, training
@@ -13,7 +13,7 @@ from logrove.plans.features import minute_features
 from logrove.plans.moments import NOW
 from logrove.schemas import HISTORY, MODELS
 from logrove.sources.dataset import load
-from logrove.sources.workspace import checkpointed, scratch
+from logrove.sources.workspace import scratch
 
 _FIT_FIGURES = [
     "service", "hour_of_day", "n_points", "sample_size", "n_trees", "contamination", "mean_score", "score_offset"

@@ -4,13 +4,14 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logrove.execution import checkpointed
 from logrove.jobs.upkeep import expire
 from logrove.operators import inventory
 from logrove.plans.moments import NOW
 from logrove.schemas import LOGS
 from logrove.sources.dataset import load
 from logrove.sources.tables import ALERT_LAYOUT, LOG_LAYOUT, Table
-from logrove.sources.workspace import checkpointed, scratch
+from logrove.sources.workspace import scratch
 
 
 def _stored_logs(spark: SparkSession, data_dir: str) -> Table:

@@ -18,8 +18,9 @@ from logrove.sources.tables import ALERT_LAYOUT, Table
 from logrove.sources.workspace import scratch
 from logrove.streaming import detection, features, health, rollups
 from logrove.streaming.closing_rollups import ClosingRollups
+from logrove.streaming.live_tables import LiveTable
 from logrove.streaming.replay import Replay
-from logrove.streaming.runner import LiveTable, Run
+from logrove.streaming.runner import Run
 
 
 def _final_table(rows: DataFrame, start: Callable[[DataFrame, Location, Run], LiveTable]) -> DataFrame:

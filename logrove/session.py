@@ -1,5 +1,7 @@
 """Spark session settings that the library depends on."""
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Results are wrong without these: all clocks are UTC, the last of a repeated JSON key counts,
@@ -76,6 +78,18 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only on a single machine may a temporary one stand in."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path:
+        if not is_local(spark):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        path = tempfile.mkdtemp(prefix="logrove-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return path
+
+
 def compute_partitions(spark: SparkSession) -> int:
     """A partition count for stages whose cost is CPU time, which sizing by bytes would starve."""
     cores = spark.sparkContext.defaultParallelism

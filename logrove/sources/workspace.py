@@ -2,15 +2,15 @@
 
 import atexit
 import contextlib
-import tempfile
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from logrove.session import is_local
+from logrove.session import shared_folder
 from logrove.sources.location import Location
 
+# Set this to "true" to look at what a plan wrote after its process has ended.
 KEEP_SCRATCH = "spark.logrove.keepScratch"
 
 
@@ -39,21 +39,9 @@ class Workspace:
         self.remove(self.root)
 
 
-def shared_folder(spark: SparkSession) -> Location:
-    """The folder named by ``spark.checkpoint.dir``, which every executor can reach."""
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        if not is_local(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="logrove-")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return Location(spark, path)
-
-
 def scratch(spark: SparkSession, label: str) -> Workspace:
     """A workspace in the shared folder. It lasts until the process ends, as results read it lazily."""
-    workspace = Workspace(shared_folder(spark), f"logrove-{label}")
+    workspace = Workspace(Location(spark, shared_folder(spark)), f"logrove-{label}")
     if spark.conf.get(KEEP_SCRATCH, "false") != "true":
         atexit.register(_discard_if_reachable, workspace)
     return workspace
@@ -62,9 +50,3 @@ def scratch(spark: SparkSession, label: str) -> Workspace:
 def _discard_if_reachable(workspace: Workspace) -> None:
     with contextlib.suppress(Py4JError, OSError):
         workspace.discard()
-
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()

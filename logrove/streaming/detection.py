@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from logrove.execution import checkpointed
 from logrove.jobs.alerting import raise_alerts
 from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Processor
+from logrove.session import shared_folder
+from logrove.sources.location import Location
 from logrove.sources.tables import Table
-from logrove.sources.workspace import Workspace, checkpointed, shared_folder
+from logrove.sources.workspace import Workspace
 from logrove.streaming.features import NO_LATENESS, live_vectors
 from logrove.streaming.ingest import start_processor
-from logrove.streaming.runner import BatchHandler, Run, load_with
+from logrove.streaming.runner import BatchHandler, Run
 
 
 def start_alerting(vectors: DataFrame, models: DataFrame, alerts: Table, run: Run) -> StreamingQuery:
     """Score vectors with fixed models, which are loaded once, and store each alert exactly once."""
     models = checkpointed(models)
-    handler = load_with(lambda rows, may_repeat: raise_alerts(rows, models, alerts, may_repeat=may_repeat))
+    handler = run.loader(lambda rows, may_repeat: raise_alerts(rows, models, alerts, may_repeat=may_repeat), alerts)
     return run.start(vectors, _with_closed_windows(vectors.sparkSession, handler))
 
 
@@ -32,7 +35,7 @@ def start_detection(vectors: DataFrame, detector: Detector, run: Run) -> Streami
 def start_monitor(
     entries: DataFrame, processor: Processor, detector: Detector, run: Run, lateness: str = NO_LATENESS
 ) -> list[StreamingQuery]:
-    """The whole live system on one queue: store its logs, and judge every service every five seconds."""
+    """The whole live system on one queue: store its logs, and score every service every five seconds."""
     return [
         start_processor(entries, processor, run.stage("ingest")),
         start_detection(live_vectors(entries, lateness=lateness), detector, run.stage("detection")),
@@ -47,7 +50,7 @@ def _with_closed_windows(spark: SparkSession, handler: BatchHandler) -> BatchHan
     """
 
     def handle(vectors: DataFrame, batch: int) -> None:
-        workspace = Workspace(shared_folder(spark), "logrove-batch")
+        workspace = Workspace(Location(spark, shared_folder(spark)), "logrove-batch")
         try:
             vectors.write.parquet((workspace / "vectors").path)
             written = spark.read.schema(vectors.schema.toDDL()).parquet((workspace / "vectors").path)

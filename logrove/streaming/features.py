@@ -12,7 +12,8 @@ from logrove.operators import features
 from logrove.operators.entries import entries_to_logs
 from logrove.sources.location import Location
 from logrove.streaming.combining import combine_locally
-from logrove.streaming.runner import LiveTable, Run, keep_appending, keep_current
+from logrove.streaming.live_tables import LiveTable, keep_appending, keep_current
+from logrove.streaming.runner import Run
 
 NO_LATENESS = "0 seconds"
 

@@ -13,7 +13,8 @@ from logrove.schemas import LONG, STRING, struct
 from logrove.settings import HEALTH_SECONDS
 from logrove.sources.location import Location
 from logrove.streaming.combining import combine_locally
-from logrove.streaming.runner import LiveTable, Run, keep_appending
+from logrove.streaming.live_tables import LiveTable, keep_appending
+from logrove.streaming.runner import Run
 
 _SILENCE_MICROS = HEALTH_SECONDS * MICROS
 

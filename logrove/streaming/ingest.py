@@ -9,17 +9,17 @@ from logrove.functions.clock import as_utc, instant
 from logrove.jobs.ingest import Collector, Processor
 from logrove.sources.streams import read_stream
 from logrove.sources.tables import Table
-from logrove.streaming.runner import Run, load_with
+from logrove.streaming.runner import Run
 
 
 def start_collector(requests: DataFrame, collector: Collector, run: Run) -> StreamingQuery:
     """Validate a stream of requests and queue the valid ones."""
-    return run.start(requests, load_with(collector.load))
+    return run.start(requests, run.loader(collector.load, collector.queue))
 
 
 def start_processor(entries: DataFrame, processor: Processor, run: Run) -> StreamingQuery:
     """Store a stream of queue entries in the log table, each exactly once."""
-    return run.start(entries, load_with(processor.load))
+    return run.start(entries, run.loader(processor.load, processor.logs))
 
 
 def follow_queue(queue: Table, max_files: int | None = None) -> DataFrame:

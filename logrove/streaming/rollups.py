@@ -7,9 +7,9 @@ from logrove.operators import rollups
 from logrove.operators.alerts import hourly_alert_counts
 from logrove.operators.ranking import top_per_group
 from logrove.schemas import INT, LONG, STRING, TIMESTAMP, struct
-from logrove.sources.journal import Journal
 from logrove.sources.location import Location
-from logrove.streaming.runner import LiveTable, Run, keep_current, write_to
+from logrove.streaming.live_tables import LiveTable, declare, keep_current, write_to
+from logrove.streaming.runner import Run
 
 _RANKING = struct(hour_start=TIMESTAMP, row_no=INT, service=STRING, message=STRING, error_count=LONG)
 
@@ -35,7 +35,7 @@ def start_top_errors(logs: DataFrame, table: Location, run: Run, k: int = rollup
     Counts only grow, so a message can enter the top only in a batch that changes its count. Ranking
     the old top together with the changed counts is therefore enough.
     """
-    journal = Journal.keyed(table, _RANKING, ["hour_start", "row_no"])
+    journal = declare(table, _RANKING, ["hour_start", "row_no"])
 
     def rank(changed: DataFrame, batch: int) -> DataFrame:
         published = journal.read(before=batch).selectExpr("*", "row_no AS old_row_no", "error_count AS old_count")

@@ -1,13 +1,13 @@
-"""How streaming jobs read their input, start and publish."""
+"""How streaming jobs start, and how they tell a repeated batch from a new one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logrove.sources.journal import Journal
 from logrove.sources.location import Location
+from logrove.sources.tables import Table
 
 BatchHandler = Callable[[DataFrame, int], object]
 
@@ -32,58 +32,18 @@ class Run:
         writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", self.checkpoint.path)
         return writer.foreachBatch(handler).trigger(**trigger).start()
 
+    def loader(self, load: Callable[[DataFrame, bool], object], target: Table) -> BatchHandler:
+        """A handler for ``load(rows, may_repeat)`` that asks for a check against ``target`` only when needed.
 
-def write_to(journal: Journal, prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows) -> BatchHandler:
-    """A handler that stores each batch exactly once. The journal must stay with one checkpoint."""
+        After a restart only the first batch can be stored already. But a new checkpoint on a table
+        that has rows may be reading everything again, so then every batch of this run is checked.
+        """
+        rereading, loaded = self.checkpoint.is_empty() and not target.location.is_empty(), None
 
-    def handle(rows: DataFrame, batch: int) -> None:
-        if journal.write(prepare(rows, batch), batch):
-            return
-        if batch < journal.last_batch():
-            raise RuntimeError(f"{journal.location.path} is ahead of this stream: it belongs to another checkpoint")
-        # Spark saves a stream's state only as the batch is consumed.
-        rows.write.format("noop").mode("append").save()
+        def handle(rows: DataFrame, batch: int) -> None:
+            nonlocal loaded
+            may_repeat, loaded = rereading or loaded is None or batch <= loaded, None
+            load(rows, may_repeat)
+            loaded = batch
 
-    return handle
-
-
-def load_with(load: Callable[[DataFrame, bool], object]) -> BatchHandler:
-    """A handler for ``load(rows, may_repeat)``. A batch after one that it has loaded cannot be a repeat."""
-    loaded = None
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        nonlocal loaded
-        may_repeat, loaded = loaded is None or batch <= loaded, None
-        load(rows, may_repeat)
-        loaded = batch
-
-    return handle
-
-
-@dataclass(frozen=True)
-class LiveTable:
-    """A running stream and the journal that it publishes to."""
-
-    query: StreamingQuery
-    journal: Journal
-
-    def final(self) -> DataFrame:
-        """Wait for the stream to end and return the table."""
-        self.query.awaitTermination()
-        return self.journal.read()
-
-
-def keep_current(aggregate: DataFrame, key: Sequence[str], table: Location, run: Run) -> LiveTable:
-    """Upsert the changed rows of a streaming aggregate after every batch.
-
-    Without a watermark no row is ever too late, and the state keeps one entry per result row. Give
-    the input one to bound it: periods behind the watermark are then final, and their late rows dropped.
-    """
-    journal = Journal.keyed(table, aggregate.schema, key)
-    return LiveTable(run.start(aggregate, write_to(journal), "update"), journal)
-
-
-def keep_appending(events: DataFrame, table: Location, run: Run) -> LiveTable:
-    """Add the rows of a stream to a table, each exactly once."""
-    journal = Journal(table, events.schema)
-    return LiveTable(run.start(events, write_to(journal)), journal)
+        return handle

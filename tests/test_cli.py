@@ -8,6 +8,7 @@ from logrove.cli import main
 from logrove.jobs.detector import Detector
 from logrove.plans.plain_sql import sql_for
 from logrove.sources.location import Location
+from logrove.streaming.live_tables import read_live_table
 from tests.support import assert_same_rows, run_sql
 
 NOW = "2025-06-12T12:30"
@@ -64,3 +65,13 @@ def test_a_heartbeat_closes_the_monitors_last_windows(spark, run, tmp_path):
     assert_same_rows(live, replay)
     assert spark.read.parquet(str(tmp_path / "alerts")).count() == live.where("alerted").count() > 0
     assert spark.read.parquet(str(tmp_path / "bad")).count() == 0
+
+
+def test_a_live_table_can_be_read_without_its_stream(run, folder, small_data_dir, capsys):
+    follow = "follow --source {data}/stream_entries.parquet --table {out}/live --checkpoint {out}/position --view "
+    run(follow + "level_counts")
+    assert_same_rows(read_live_table(folder / "live"), run_sql(small_data_dir, sql_for("stream_level_counts")))
+    run("show --table {out}/live")
+    assert "|log_count|" in capsys.readouterr().out
+    with pytest.raises(ValueError, match="different table"):
+        run(follow + "top_errors")

@@ -42,6 +42,11 @@ def test_features_of_a_message_storm(storm):
     assert [is_close(hosts, 3001) for hosts in values(estimated, "unique_hosts")] == [True, True]
 
 
+@pytest.mark.parametrize("estimate", [features.estimated_minute_features, estimates.service_variety])
+def test_estimates_do_not_depend_on_row_order_or_partitioning(storm, estimate):
+    assert_same_rows(estimate(storm), estimate(storm.repartition(1).sortWithinPartitions("message")))
+
+
 def test_variety_counts_a_value_of_several_days_once(storm):
     (overall,) = records(estimates.service_variety(storm).where("period = 'all'"))
     assert overall["log_count"] == 300_000 and overall["unique_users"] == 0

@@ -143,6 +143,18 @@ def test_time_texts(spark):
     assert dict(values(texts.withColumn("time", parse_iso_time(F.col("text"))), "text", "time")) == expected
 
 
+def test_absurd_nesting_is_rejected_without_failing_the_job(spark):
+    nested = '{"level": "a", "service": "b", "message": "c", "extra": ' + "[" * 50_000 + "]" * 50_000 + "}"
+    requests = frame(spark, [{"body": nested}], schemas.REQUESTS)
+    assert values(submissions.validate_events(requests), "reject_reason") == ["not_json"]
+    assert values(entries.decode_entries(queue(spark, [nested])), "status") == ["not_json"]
+
+
+def test_a_very_long_message_is_stored_whole(spark):
+    logs = entries.entries_to_logs(queue(spark, [json.dumps({"message": "é" * 3_000_000 + "end"})]))
+    assert logs.selectExpr("length(message)", "right(message, 3)").first() == (3_000_003, "end")
+
+
 def test_defaults_and_conversions(spark):
     payloads = [
         "{}", '{"level":"x","level":"error","service":"","user_id":42,"message":{"a":[1, true]},"host":null,"Host":"h"}'

@@ -1,7 +1,6 @@
 import pytest
 
 from logrove import configure, session
-from logrove.sources import workspace
 
 
 def test_a_session_from_elsewhere_gets_utc_but_keeps_its_own_tuning(spark):
@@ -23,6 +22,6 @@ def test_a_cluster_gets_none_of_the_single_machine_tuning(spark, monkeypatch):
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
     monkeypatch.setattr(type(spark.sparkContext), "getCheckpointDir", lambda _: None)
-    monkeypatch.setattr(workspace, "is_local", lambda _: False)
+    monkeypatch.setattr(session, "is_local", lambda _: False)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        workspace.shared_folder(spark)
+        session.shared_folder(spark)

@@ -23,8 +23,9 @@ from logrove.sources.workspace import Workspace
 from logrove.streaming import detection, features, health, rollups
 from logrove.streaming.closing_rollups import ClosingRollups
 from logrove.streaming.ingest import start_processor
+from logrove.streaming.live_tables import keep_appending
 from logrove.streaming.replay import Replay
-from logrove.streaming.runner import Run, keep_appending
+from logrove.streaming.runner import Run
 from tests.support import arrow_table, assert_same_rows, at, frame, log, records, run_sql, values
 
 
@@ -84,6 +85,16 @@ def test_a_failed_write_stops_ingest_and_a_restart_stores_each_entry_once(folder
     assert sorted(values(processor.quarantine.read(), "entry_id")) == [3, 5]
 
 
+def test_ingest_that_lost_its_checkpoint_doubles_nothing(folder, workspace):
+    feed, processor = Feed(folder, ENTRIES), Processor.inside(workspace)
+    feed.send(entry(1, 0))
+    start_processor(feed.send(entry(2, 0)), processor, feed.run).awaitTermination()
+    feed.send(entry(3, 0))
+    file_by_file = read_stream(feed.source, ENTRIES, max_files=1)
+    start_processor(file_by_file, processor, Run(folder / "new checkpoint")).awaitTermination()
+    assert sorted(values(processor.logs.read(), "entry_id")) == [1, 2, 3]
+
+
 def test_rollups_publish_only_changes_and_count_a_repeated_batch_once(folder):
     feed = Feed(folder)
     feed.through(rollups.start_minute_rollups, log(at(0)), log(at(days=9)))
