@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -57,10 +57,8 @@ def publish_all(results: dict[str, DataFrame], folder: Location) -> dict[str, Da
 
 def report_problems(problems: DataFrame, location: Location) -> None:
     """Publish the list of what a job had to skip, and log a warning unless it is empty."""
-    counted = Observation()
-    publish(problems.observe(counted, F.count("*").alias("rows")), Table(location, Layout(problems.schema)))
-    if counted.get["rows"]:
-        log.warning("%d %s, listed in %s", counted.get["rows"], location.name.replace("_", " "), location.path)
+    if count := publish(problems, Table(location, Layout(problems.schema))).count():
+        log.warning("%d %s, listed in %s", count, location.name.replace("_", " "), location.path)
 
 
 def write_notices(notices: DataFrame, folder: Location, may_repeat: bool = True) -> None:

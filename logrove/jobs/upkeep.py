@@ -50,5 +50,5 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
 
 
 def _write_id(file: Location) -> str:
-    """Spark names a file ``part-TASK-WRITE.…``."""
+    """Spark names a file after its task number and then the id of the write."""
     return file.name.split("-", 2)[-1].partition(".")[0]

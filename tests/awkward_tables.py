@@ -18,7 +18,7 @@ MILLISECOND = timedelta(milliseconds=1)
 
 SERVICES = ["edge-gateway", "edge-gateway", "edge-gateway", "Edge-Gateway", "", " ", "a/b=c", "ｚ", "😀", "null"]
 LEVELS = ["INFO", "INFO", "ERROR", "ERROR", "WARN", "DEBUG", "error", "WARNING", "ERROR ", ""]
-MESSAGES = ["", "warm CACHE", "LOCK_WAIT\nagain", "locK_wait", "lock wait", "é", "é", "ｚ", "😀", "100%"]
+MESSAGES = ["", "warm CACHE", "LOCK_WAIT\nagain", "loc\u212a_wait", "lock wait", "é", "e\u0301", "ｚ", "😀", "100%"]
 
 BROKEN_JSON = [None, "", " ", "{", "{'level': 'INFO'}", "{} x", "{}{}", "{},{}", "{}]", '{"a":1,}', '{"a":NaN}']
 NO_OBJECTS = ["null", "[]", "1", '"{}"']

@@ -43,7 +43,7 @@ def queue(spark, payloads):
 def damaged_bodies():
     rng = random.Random(0)
     whole = '{"level": "a", "service": "\\u00e9", "message": "x\\n", "user_id": "7", "metadata": {"n": [-1.5e3, true]}}'
-    splinters = [*'{}[],:"\'\\ \t\n\x0c\x00/#.-+0e', "null", "NaN", " ", "﻿", ',"level":1', ",0]", "/**/", ""]
+    splinters = [*'{}[],:"\'\\ \t\n\x0c\x00/#.-+0e', "null", "NaN", "\u00a0", "\ufeff", ',"level":1', ",0]", "/**/", ""]
     bodies = []
     for _ in range(6000):
         body = whole

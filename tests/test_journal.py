@@ -60,6 +60,7 @@ def test_a_batch_is_stored_once(journal):
 def test_a_failed_attempt_is_ignored(spark, journal):
     with pytest.raises(Exception, match="lost"):
         journal.write(spark.range(1).select(F.lit("a").alias("key"), F.raise_error("lost").alias("value")), 0)
+    # A made-up leftover of the failed attempt.
     (next(Path(journal.location.path).glob("epoch-0/*")) / "part-0.parquet").write_text("deliberately half written")
     assert journal.last_batch() == -1
     assert write(journal, 0, a=1) and content(journal.read()) == [("a", 1)]

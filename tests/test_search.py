@@ -4,7 +4,9 @@ from logrove.operators import calls, rollups, search
 from logrove.schemas import ALERTS, CALLS, LOGS
 from tests.support import alert, at, frame, log, values
 
-MESSAGES = ["Lock_Wait", "lock wait", "locK_wait", "a\\Eb", "1+1 (x) [y]", "first\nsecond", "Échec", "échec", "😀 #1"]
+MESSAGES = [
+    "Lock_Wait", "lock wait", "loc\u212a_wait", "a\\Eb", "1+1 (x) [y]", "first\nsecond", "Échec", "échec", "😀 #1"
+]
 
 
 @pytest.mark.parametrize(

@@ -70,6 +70,7 @@ def test_files_are_split_by_day_sorted_and_indexed(table):
 
 
 def test_a_range_read_does_not_open_other_days(table):
+    # The damage is made up for the test: a read that opened these files would fail.
     for file in files(table):
         if "2024-01-02" not in file.parent.name:
             file.write_text("deliberately not Parquet")
