@@ -2,12 +2,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from logrove import schemas
+from logrove.jobs.alerting import raise_alerts
 from logrove.operators import saved_state, scoring
 from logrove.operators.history import service_contamination
 from logrove.plans import detection
+from logrove.plans.features import minute_features
 from logrove.plans.plain_sql import sql_for
 from logrove.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from logrove.sources.dataset import load
+from logrove.sources.tables import ALERT_LAYOUT, Table
 from tests.support import assert_same_rows, at, frame, records, run_sql, values
 
 SCORED = struct(
@@ -67,6 +70,14 @@ def test_there_is_one_notice_per_alert(spark, awkward_dir):
     assert_same_rows(detection.format_alerts(spark, awkward_dir).drop("alert_text"), run_sql(awkward_dir, query))
 
 
+def test_raising_alerts_again_adds_only_those_that_are_missing(spark, folder, awkward_dir):
+    vectors, alerts = minute_features(spark, awkward_dir), Table(folder, ALERT_LAYOUT)
+    models = saved_state.import_models(load(spark, awkward_dir, "saved_models"))
+    for scored in (vectors.where("hour(window_end) = 11"), vectors, vectors):
+        raise_alerts(scored, models, alerts)
+    assert_same_rows(alerts.read().select(schemas.ALERTS.names), run_sql(awkward_dir, sql_for("raise_alerts")))
+
+
 def test_contamination(spark):
     errors = {
         "few": [5] * 19, "quiet": [0] * 20, "steady": [10**9 + 1] * 21, "uneven": [5, 15] * 10, "wild": [0] * 19 + [100]
