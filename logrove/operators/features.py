@@ -148,12 +148,12 @@ def sliding_features(
         merged.groupBy("service", "block", "kind")
         .agg(F.expr(f"array({per_slot}) AS per_slot"))
         .groupBy("service", "block")
-        .agg(F.map_from_entries(F.collect_list(F.struct("kind", "per_slot"))).alias("by_kind"))
+        .agg(*(F.expr(f"first(per_slot) FILTER (WHERE kind = {kind}) AS kind_{kind}") for kind in _KINDS))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
         .selectExpr(
             "service",
             f"timestamp_seconds((block * {slots} + slot + 1) * {slide_seconds}) AS window_end",
-            *(f"coalesce(try_element_at(by_kind, {kind})[slot], 0) AS kind_{kind}" for kind in _KINDS),
+            *(f"coalesce(kind_{kind}[slot], 0) AS kind_{kind}" for kind in _KINDS),
         )
     )
     return _from_sums(sums.where(f"kind_{_HOST} > 0")).select("service", "window_end", *FEATURES)
