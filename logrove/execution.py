@@ -19,9 +19,6 @@ _FILE_THREADS = 8
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the block. Their lineage stays, so a lost executor only costs time."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows

@@ -8,11 +8,10 @@ WITH pieces AS (
     FROM $parsed_entries WHERE type = 'OBJECT'
 ), timed AS (
     SELECT *, CASE WHEN part.day >= '0001' THEN
-        try_cast(part.day || ' ' || coalesce(nullif(part.clock, ''), '00:00') || coalesce(nullif(part.seconds, ''),
-            ':00')
-                 || coalesce(part.millis, '') AS TIMESTAMP)
-        - to_minutes(coalesce(try_cast(part.sign || part.zone_hours AS INT) * 60
-            + try_cast(part.sign || part.zone_minutes AS INT), 0))
+        try_cast(part.day || ' ' || coalesce(nullif(part.clock, ''), '00:00')
+                 || coalesce(nullif(part.seconds, ''), ':00') || coalesce(part.millis, '') AS TIMESTAMP)
+        - to_hours(coalesce(try_cast(part.sign || part.zone_hours AS INT), 0))
+        - to_minutes(coalesce(try_cast(part.sign || part.zone_minutes AS INT), 0))
     END AS stated_at
     FROM pieces
 )

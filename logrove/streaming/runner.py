@@ -38,12 +38,12 @@ class Run:
         After a restart only the first batch can be stored already. But a new checkpoint on a table
         that has rows may be reading everything again, so then every batch of this run is checked.
         """
-        rereading, loaded = self.checkpoint.is_empty() and not target.location.is_empty(), None
+        rereading = self.checkpoint.is_empty() and not target.location.is_empty()
+        loaded = None
 
         def handle(rows: DataFrame, batch: int) -> None:
             nonlocal loaded
-            may_repeat, loaded = rereading or loaded is None or batch <= loaded, None
-            load(rows, may_repeat)
+            load(rows, rereading or loaded is None or batch <= loaded)
             loaded = batch
 
         return handle

@@ -5,10 +5,12 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from logrove import schemas
 from logrove.jobs.detector import Detector
+from logrove.operators import training
 from logrove.operators.evaluation import backtest
 from logrove.operators.features import bootstrap_features, minute_features
 from logrove.operators.saved_state import export_models
@@ -99,6 +101,23 @@ def test_a_step_that_fails_anywhere_is_finished_by_the_next_run(spark, folder, v
     assert_follows_the_loop(detector, vectors[:150])
 
 
+def test_tasks_that_die_halfway_through_fitting_change_nothing(spark, folder, vectors, monkeypatch):
+    fit_batches = training.fit_batches
+
+    def unreliable(batches):
+        for batch in fit_batches(batches):
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    calm, troubled = Detector(folder / "calm", settings=SMALL), Detector(folder / "troubled", settings=SMALL)
+    calm.detect(frame(spark, vectors, VECTORS))
+    monkeypatch.setattr(training, "fit_batches", unreliable)
+    troubled.detect(frame(spark, vectors, VECTORS))
+    assert_same_rows(troubled.models.all_versions(), calm.models.all_versions())
+    assert_same_rows(troubled.verdicts.read(), calm.verdicts.read())
+
+
 def test_resuming_from_saved_state(spark, folder, vectors):
     rng = random.Random(1)
     past = [naive.point(row) for row in vectors[:80]]
