@@ -1,5 +1,7 @@
 """64-bit hashing and hash lookups on NumPy arrays, for use inside tasks."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -28,15 +30,28 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
 
 def hash_slices(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The hash of each non-empty ``data[start:end]``, read eight bytes at a time."""
-    eight_from = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
     limbs = (ends - starts + 7) >> 3
     first = np.cumsum(limbs) - limbs
     at = np.repeat(starts - 8 * first, limbs) + 8 * np.arange(limbs.sum())
     left = np.repeat(ends, limbs) - at
-    values = eight_from[at] & _LOW_BYTES[np.minimum(left, 8)]
+    values = _eight_bytes(data, at) & _LOW_BYTES[np.minimum(left, 8)]
     return np.add.reduceat(mix(values ^ left.view(np.uint64) * GOLDEN), first)
 
 
+def hash_beginnings(
+    data: bytes, starts: np.ndarray, ends: np.ndarray, lengths: Iterable[int]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length of up to eight bytes, the slices that are so long and a hash of that much of them."""
+    leading, sizes = _eight_bytes(data, starts), ends - starts
+    for length in lengths:
+        long_enough = np.flatnonzero(sizes >= length)
+        yield long_enough, (leading[long_enough] & _LOW_BYTES[length]) * GOLDEN
+
+
+def _eight_bytes(data: bytes, starts: np.ndarray) -> np.ndarray:
+    return np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))[starts]
+
+
 class HashIndex:
     """An inverted index from hashes to their places in the array that it was built from."""
 
@@ -48,6 +63,9 @@ class HashIndex:
         self._shift, self._seen = 64 - bits, np.zeros(1 << bits, bool)
         self._seen[hashes >> self._shift] = True
 
+    def __len__(self) -> int:
+        return len(self._sorted)
+
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which probes are in the index, and the first place of each."""
         likely = np.flatnonzero(self._seen[(probes >> self._shift).view(np.int64)])
