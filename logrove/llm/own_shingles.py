@@ -1,0 +1,27 @@
+"""How much of each text occurs in no other text: an upper bound on its similarity with all of them."""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from logrove.llm.batches import chunks
+from logrove.llm.lsh_forest import shingle_sets
+
+
+def count_own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """Given distinct ``text_id`` and ``text``, the number of shingles that are a text's ``own``, if it has any."""
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in chunks(batch["text"]):
+                shingles, sizes = shingle_sets(batch["text"][rows], shingle_words)
+                distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+                owners = np.repeat(batch["text_id"][rows].to_numpy(), sizes)[first]
+                yield pa.record_batch({"shingle": distinct.view(np.int64), "holders": holders, "text_id": owners})
+
+    counted = texts.mapInArrow(count_holders, "shingle long, holders long, text_id long")
+    totals = counted.groupBy("shingle").agg(F.sum("holders").alias("holders"), F.min("text_id").alias("text_id"))
+    return totals.where("holders = 1").groupBy("text_id").agg(F.count("*").alias("own"))
