@@ -1,32 +1,22 @@
-"""Turn conversations into token ids with a loss mask.
-
-A conversation is rendered whole and encoded once, with offsets. Binary search then intersects the spans of the
-assistant's texts with those of the tokens. The template's markers are special tokens, so no token straddles the
-edge of a text and the mask covers exactly what the assistant said.
-"""
+"""Turn a table of turns into token ids with a loss mask, and read those back to audit them."""
 
 import hashlib
-import os
-from collections.abc import Iterable, Iterator
-from dataclasses import replace
-from itertools import chain, groupby, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
 from logrove.llm.batches import CHUNK_BYTES, chunks, text_function
-from logrove.llm.chat_template import ChatTemplate
+from logrove.llm.chat_encoder import ChatEncoder
 from logrove.llm.frames import stored
 from logrove.session import compute_partitions
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-
 _FORMATTED = pa.schema(
     [
         ("conv_id", pa.int64()),
@@ -51,107 +41,66 @@ _AUDIT = pa.schema(
 )
 
 
-def span_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
-    """Which tokens overlap any span. Both are sorted rows of a start and an end."""
-    mask = np.zeros(len(offsets), bool)
-    firsts, ends = offsets[:, 1].searchsorted(spans[:, 0], "right"), offsets[:, 0].searchsorted(spans[:, 1])
-    for first, end in zip(firsts, ends):
-        mask[first:end] = True
-    return mask
+def format_chats(turns: DataFrame, encoder: ChatEncoder, part_chars: int = 1 << 19) -> DataFrame:
+    """From ``conv_id``, ``turn``, ``role`` and ``text``: the rendered ``text``, ``input_ids`` and ``loss_mask``.
+
+    A conversation is one row that is marked ``whole``, unless it is longer than ``part_chars``. Then it is spread
+    over many tasks and cut between turns, and its rows in the order of ``part`` add up to the same text and tokens.
+
+    Turns are ordered by ``turn`` (null last), then role, then text. Repeated rows are repeated turns. A null role
+    or text is empty, and the rows with a null ``conv_id`` are one conversation.
+    """
+    role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, text)
+    rows = rows.withColumn("chars", F.length("role") + F.length("text") + len("".join(encoder.template.markers)))
+
+    def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _batched(_parts(encoder, _records(batches, "text"), part_chars), _FORMATTED)
+
+    spread = _with_sections(rows, part_chars).repartition(compute_partitions(rows.sparkSession), "conv_id", "section")
+    ordered = spread.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
+    return ordered.mapInArrow(format_parts, from_arrow_schema(_FORMATTED))
 
 
-class ChatFormatter:
-    """A template and a vocabulary of the ``tokenizers`` library, by default one in the folder ``TOKENIZER_DIR``.
+def audit_chats(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame:
+    """Read formatted rows back, and give counts and SHA-256 digests of each conversation to hold against its source.
 
-    The file is read where the job starts and travels with the tasks. With ``learn_turn_end`` the mask also covers the
-    marker after each text of the ``loss_roles``, which teaches a model to stop.
+    ``turns_sha256`` covers role, line break, text, line break of each turn parsed from the text. ``loss_sha256``
+    and ``loss_chars`` cover what the masked tokens decode to, unescaped. Whole conversations are digested in place.
+    Only the parts of longer ones stream through one task each, in constant memory, as a digest cannot be split.
     """
+    reading = text_function(partial(_read_back, encoder), _READING)("text", "input_ids", "loss_mask")
+    parts = formatted.select("*", F.inline(F.array(reading))).selectExpr(
+        "conv_id",
+        "part",
+        "whole",
+        "n_turns",
+        "length(loss) AS loss_chars",
+        "length(text) AS formatted_chars",
+        "size(input_ids) AS n_tokens",
+        *(f"if(whole, sha2({name}, 256), {name}) AS {name}" for name in ("turns", "loss")),
+    )
+    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return ordered.mapInArrow(
+        lambda batches: _batched(_digests(_records(batches, "turns")), _AUDIT), from_arrow_schema(_AUDIT)
+    )
+
+
+def _parts(encoder: ChatEncoder, rows: Iterable[dict], part_chars: int) -> Iterator[tuple]:
+    for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
+        for number, piece in enumerate(_cut(turns, itemgetter("chars"), part_chars)):
+            encoded = encoder.encode([(turn["role"], turn["text"]) for turn in piece])
+            yield conv_id, ((section or 0) << 32) + number, section is None, *encoded
+
 
-    def __init__(
-        self,
-        vocabulary_path: str | None = None,
-        template: ChatTemplate = ChatTemplate(),
-        loss_roles: tuple[str, ...] = ("assistant",),
-        learn_turn_end: bool = False,
-    ) -> None:
-        if not (vocabulary_path or os.environ.get("TOKENIZER_DIR")):
-            raise ValueError("pass vocabulary_path or set TOKENIZER_DIR")
-        tokenizer = Tokenizer.from_file(vocabulary_path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
-        special = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
-        tokenizer.add_special_tokens(list(template.markers))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A post-processor may add tokens, and trim white space off the offsets.
-        tokenizer.post_processor = None
-        self.tokenizer, self.template = tokenizer, replace(template, reserved=(*template.reserved, *special))
-        self._loss_roles, self._overhang = loss_roles, len(template.turn_end) * learn_turn_end
-
-    def format(self, turns: DataFrame, part_chars: int = 1 << 19) -> DataFrame:
-        """From ``conv_id``, ``turn``, ``role`` and ``text``: the rendered ``text``, ``input_ids`` and ``loss_mask``.
-
-        A conversation is one row that is marked ``whole``, unless it is longer than ``part_chars``. Then it is spread
-        over many tasks and cut between turns, and its rows in the order of ``part`` add up to the same text and tokens.
-
-        Turns are ordered by ``turn`` (null last), then role, then text. Repeated rows are repeated turns. A null role
-        or text is empty, and the rows with a null ``conv_id`` are one conversation.
-        """
-        role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-        rows = turns.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), role, text)
-        rows = rows.withColumn("chars", F.length("role") + F.length("text") + len("".join(self.template.markers)))
-
-        def format_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return _batched(self._parts(_records(batches, "text"), part_chars), _FORMATTED)
-
-        spread = _with_sections(rows, part_chars).repartition(compute_partitions(rows.sparkSession), "conv_id", "section")
-        ordered = spread.sortWithinPartitions("conv_id", "section", F.asc_nulls_last("turn"), "role", "text")
-        return ordered.mapInArrow(format_parts, from_arrow_schema(_FORMATTED))
-
-    def audit(self, formatted: DataFrame) -> DataFrame:
-        """Read formatted rows back, and give counts and SHA-256 digests of each conversation to hold against its source.
-
-        ``turns_sha256`` covers role, line break, text, line break of each turn parsed from the text. ``loss_sha256``
-        and ``loss_chars`` cover what the masked tokens decode to, unescaped. Whole conversations are digested in place.
-        Only the parts of longer ones stream through one task each, in constant memory, as a digest cannot be split.
-        """
-        reading = F.inline(F.array(text_function(self._read_back, _READING)("text", "input_ids", "loss_mask")))
-        parts = formatted.select("*", reading).selectExpr(
-            "conv_id",
-            "part",
-            "whole",
-            "n_turns",
-            "length(loss) AS loss_chars",
-            "length(text) AS formatted_chars",
-            "size(input_ids) AS n_tokens",
-            *(f"if(whole, sha2({name}, 256), {name}) AS {name}" for name in ("turns", "loss")),
-        )
-        ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-        return ordered.mapInArrow(
-            lambda batches: _batched(_digests(_records(batches, "turns")), _AUDIT), from_arrow_schema(_AUDIT)
-        )
-
-    def encode(self, turns: list[tuple[str, str]]) -> tuple[str, list[int], np.ndarray]:
-        """The text, token ids and loss mask of one list of roles and texts."""
-        text, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
-        learned = np.array([span for span, (role, _) in zip(spans, turns) if role in self._loss_roles], np.int64)
-        return text, encoding.ids, span_mask(offsets, learned.reshape(-1, 2) + [0, self._overhang])
-
-    def _parts(self, rows: Iterable[dict], part_chars: int) -> Iterator[tuple]:
-        for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
-            for number, piece in enumerate(_cut(turns, itemgetter("chars"), part_chars)):
-                encoded = self.encode([(turn["role"], turn["text"]) for turn in piece])
-                yield conv_id, ((section or 0) << 32) + number, section is None, *encoded
-
-    def _read_back(self, texts: pa.Array, input_ids: pa.ListArray, loss_mask: pa.ListArray) -> pa.Array:
-        ids, mask = input_ids.flatten().to_numpy(), loss_mask.flatten().to_numpy(zero_copy_only=False)
-        bounds, readings = np.append(0, np.cumsum(input_ids.value_lengths())), []
-        for text, (first, end) in zip(texts.to_pylist(), pairwise(bounds)):
-            turns = self.template.parse(text)
-            learned = self.tokenizer.decode(ids[first:end][mask[first:end]].tolist(), skip_special_tokens=False)
-            transcript = "".join(f"{role}\n{said}\n" for role, said in turns)
-            readings.append((len(turns), transcript, self.template.unescape(learned)))
-        return pa.array(readings, _READING)
+def _read_back(encoder: ChatEncoder, texts: pa.Array, input_ids: pa.ListArray, loss_mask: pa.ListArray) -> pa.Array:
+    ids, mask = input_ids.flatten().to_numpy(), loss_mask.flatten().to_numpy(zero_copy_only=False)
+    bounds, readings = np.append(0, np.cumsum(input_ids.value_lengths())), []
+    for text, (first, end) in zip(texts.to_pylist(), pairwise(bounds)):
+        turns = encoder.template.parse(text)
+        transcript = "".join(f"{role}\n{said}\n" for role, said in turns)
+        readings.append((len(turns), transcript, encoder.learned_text(ids[first:end], mask[first:end])))
+    return pa.array(readings, _READING)
 
 
 def _with_sections(rows: DataFrame, part_chars: int) -> DataFrame:
@@ -187,7 +136,7 @@ def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.record_batch([list(column) for column in zip(*piece)], schema=schema)
 
 
-def _cut(items: Iterable, size_of, limit: int) -> Iterator[list]:
+def _cut(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
     """Consecutive items whose sizes add up to at most ``limit``. A larger item is alone."""
     piece, total = [], 0
     for item in items:
