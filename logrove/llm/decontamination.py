@@ -23,7 +23,7 @@ from logrove.llm.words import Words
 INDEX_TEXT_BYTES = 16 << 20
 
 _SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-_OVERLAP = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", _SPANS)])
+_OVERLAP = pa.struct({"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "spans": _SPANS})
 
 
 class WindowIndex:

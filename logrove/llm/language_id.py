@@ -134,7 +134,7 @@ def _sum_by_language(
 
 
 def _bit_weights(counts: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """For each bucket and bit, the log ratio of its rates on the two sides. Each language counts equally in its side."""
+    """For each bucket and bit, the log ratio of its rates on the two sides, in which all languages count equally."""
     totals = counts.sum(axis=1, keepdims=True)
     rates = counts / totals + _SMOOTHING / totals.min(initial=np.inf)
     ones, others = (rates.T @ (side / side.sum(axis=0)) for side in (code > 0, code < 0))

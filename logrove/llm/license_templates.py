@@ -57,8 +57,10 @@ _WORDINGS = [
     ),
 ]
 
+_IDENTIFIERS = sorted({wording.license for wording in _WORDINGS})
+
 NOTICES = [
     *_WORDINGS,
-    *(Template(name, f"SPDX-License-Identifier: {name}", name) for name in sorted({each.license for each in _WORDINGS})),
+    *(Template(name, f"SPDX-License-Identifier: {name}", name) for name in _IDENTIFIERS),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved"),
 ]

@@ -24,7 +24,8 @@ def drop_repeated_lines(
     Lines travel as 128-bit hashes. A text is shuffled at most once, to meet the positions that it loses.
     """
     totals = {"documents": (F.count_distinct("doc_id"), F.sum), "last_id": (F.max("doc_id"), F.max)}
-    counted = with_group_totals(stored(_hashed_lines(docs, min_chars), "lines"), ["hash_a", "hash_b"], "doc_id", **totals)
+    hashed = stored(_hashed_lines(docs, min_chars), "lines")
+    counted = with_group_totals(hashed, ["hash_a", "hash_b"], "doc_id", **totals)
     repeated = counted.where(F.col("documents") >= min_documents)
     if keep_in_last:
         repeated = repeated.where("doc_id IS DISTINCT FROM last_id")

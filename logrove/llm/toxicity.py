@@ -112,9 +112,8 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     verdicts = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     verdicts = verdicts.join(docs.select("doc_id"), "doc_id", "left_semi")
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
-    clean, toxic = (
-        verdicts.where(F.col("toxic") == label).orderBy(draw, "doc_id").limit(training.max_per_label) for label in (0, 1)
-    )
+    by_label = (verdicts.where(F.col("toxic") == label) for label in (0, 1))
+    clean, toxic = (rows.orderBy(draw, "doc_id").limit(training.max_per_label) for rows in by_label)
     texts = docs.select("doc_id", "text").join(F.broadcast(clean.union(toxic)), "doc_id")
     return first_per_group(texts, ["doc_id"], [text_version()])
 

@@ -19,7 +19,7 @@ _IP_ADDRESS = r"^(\[.*|[0-9.]+)$"
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
-    """Each entry as a normalised ``rule`` that holds from ``valid_from`` up to ``valid_to``, or for good if that is null.
+    """Each entry as a normalised ``rule`` that holds from ``valid_from`` up to ``valid_to``, where null is never.
 
     An entry ends when it expires or at its pattern's next entry, whichever is first. Entries without a host, a time
     or a known action are ignored. No task orders more than one day of a rule's entries, or one row for each day.

@@ -110,7 +110,8 @@ class ApproximationFile:
         shard, block = f"pmod(xxhash64(vec_id), {shards})", f"pmod(xxhash64(query_id), {blocks})"
         file_side = by_tile(self.rows, f"sequence({shard} * {blocks}, ({shard} + 1) * {blocks} - 1)")
         query_side = by_tile(queries, f"sequence({block}, {shards * blocks - 1}, {blocks})")
-        found = file_side.cogroup(query_side).applyInArrow(search_tile, f"query_id long, vec_id long, cost {score_type}")
+        columns = f"query_id long, vec_id long, cost {score_type}"
+        found = file_side.cogroup(query_side).applyInArrow(search_tile, columns)
         score = -F.col("cost") if metric == "inner_product" else F.col("cost")
         best = top_per_group(found, ["query_id"], ["cost", "vec_id"], k, "rank")
         return best.select("query_id", "rank", "vec_id", score.alias("score"))
