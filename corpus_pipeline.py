@@ -29,8 +29,9 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Take repeated lines out of the texts. A document that is left blank by this goes."""
     configure(spark)
     counts = spare_name(docs, "line_counts")
-    kept = drop_repeated_lines(docs, column=counts).where(F.expr(f"{counts}.n_dropped = 0") | F.col("text").rlike(r"\S"))
-    return _recount(kept, changed=F.expr(f"{counts}.n_dropped > 0")).drop(counts)
+    changed = F.col(f"{counts}.n_dropped") > 0
+    kept = drop_repeated_lines(docs, column=counts).where(~changed | F.col("text").rlike(r"\S"))
+    return _recount(kept, changed).drop(counts)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
