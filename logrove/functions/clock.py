@@ -22,6 +22,11 @@ def as_utc(moment: datetime | None = None) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def whole_minute(moment: datetime) -> datetime:
+    """The start of the moment's clock minute."""
+    return moment.replace(second=0, microsecond=0)
+
+
 def epoch_micros(moment: datetime) -> int:
     """The moment in microseconds since 1970."""
     return (as_utc(moment) - _EPOCH) // timedelta(microseconds=1)

@@ -1,25 +1,35 @@
-"""Strict JSON parsing with Spark's built-in parsers.
+"""Strict JSON parsing that accepts every valid text.
 
-Both of them stop after the first value and ignore what follows. So a text is parsed as the array
+Spark's built-in parsers stop after the first value and ignore what follows. So a text is parsed as the array
 ``[text, its own hash]``, which has that hash in second place only if nothing trails the value.
 
+They also refuse valid texts that are very deep or hold a very long string, key or number. So whatever they
+refuse is read again by ``json_scan``, which has the last word. Only those texts leave the JVM.
+
 Each parse sits in a generator, because a filter on a plain projection would run it a second time.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+from logrove.functions.json_scan import as_text, raw_members
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# A number that a variant would round: too long for a decimal, or too long or too large for a double.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?+(?=[0-9])(?:[0-9.]{38}|[0-9.]{16,}+[eE]|[0-9.]++[eE][-+]?+[0-9]{3})"
 
-def _once(value: Column) -> Column:
-    return F.explode(F.array(value))
+_BY_KEY = pa.map_(pa.string(), pa.string())
+_REREAD = pa.struct([("is_object", pa.bool_()), ("size", pa.int32()), ("texts", _BY_KEY), ("types", _BY_KEY)])
+_TYPE_BY_FIRST_CHARACTER = {'"': "STRING", "n": "VOID", "{": "OBJECT"}
 
 
-def with_json_fields(rows: DataFrame, text: str, name: str, keys: Iterable[str]) -> DataFrame:
-    """Add the struct ``name`` with the given keys of the JSON object in ``text``, or null if it holds anything else.
+def with_json_fields(rows: DataFrame, text: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add the struct ``name``: whether ``text`` ``is_json``, whether it ``is_object``, and that object's ``keys``.
 
     Strings come verbatim and other values as compact JSON. This is about twice as fast as ``with_json``,
     but cannot tell ``1`` from ``"1"`` or an absent key from a null one.
@@ -28,52 +38,84 @@ def with_json_fields(rows: DataFrame, text: str, name: str, keys: Iterable[str])
     sealed = F.expr(f"""concat('{{"pair":[', {text}, ',{{"_seal":"', xxhash64({text}), '"}}]}}')""")
     parsed = F.from_json(sealed, f"pair array<struct<{fields}>>, corrupt string", _STRICT)
     intact = f"_parsed.corrupt IS NULL AND get(_parsed.pair, 1)._seal = string(xxhash64({text}))"
+    result = F.struct(
+        F.expr("_fields IS NOT NULL OR _reread IS NOT NULL AS is_json"),
+        F.expr("_fields IS NOT NULL OR _reread.is_object <=> true AS is_object"),
+        *(F.coalesce(F.col("_fields")[key], F.col("_reread.texts")[key]).alias(key) for key in keys),
+    )
     return (
         rows.withColumn("_parsed", _once(parsed))
-        .withColumn(name, F.expr(f"if({intact}, get(_parsed.pair, 0), NULL)"))
-        .drop("_parsed")
+        .withColumn("_fields", F.expr(f"if({intact}, get(_parsed.pair, 0), NULL)"))
+        .withColumn("_reread", _once(_reread(F.when(F.isnull("_fields"), F.col(text)), keys)))
+        .withColumn(name, result)
+        .drop("_parsed", "_fields", "_reread")
+    )
+
+
+def with_json(rows: DataFrame, text: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Add ``name``: ``text`` parsed with its types and exact numbers, for the functions below to read ``keys`` from."""
+    sealed = F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+    is_exact = (F.try_variant_get("_sealed", "$[1]", "long") == F.xxhash64(text)) & ~F.col(text).rlike(_INEXACT_NUMBER)
+    return (
+        rows.withColumn("_sealed", _once(sealed))
+        .withColumn("_value", _once(F.when(is_exact, F.try_variant_get("_sealed", "$[0]", "variant"))))
+        .withColumn("_reread", _once(_reread(F.when(F.isnull("_value"), F.col(text)), keys)))
+        .withColumn(name, F.expr("named_struct('value', _value, 'reread', _reread)"))
+        .drop("_sealed", "_value", "_reread")
     )
 
 
-def _sealed_variant(text: str) -> Column:
-    return F.expr(f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))")
+def is_json(name: str) -> Column:
+    """Whether the text was exactly one JSON value."""
+    return F.isnotnull(f"{name}.value") | F.isnotnull(f"{name}.reread")
+
 
+def is_object(name: str) -> Column:
+    """Whether the text was a JSON object."""
+    return _either(name, F.col(f"{name}.reread.is_object"), _get(name, "$", "struct<>").isNotNull())
 
-def _is_intact(sealed: Column | str, text: str) -> Column:
-    return F.try_variant_get(sealed, "$[1]", "long").eqNullSafe(F.xxhash64(text))
 
+def member_text(name: str, key: str) -> Column:
+    """An object's member as text: strings verbatim, null as null, anything else as compact JSON."""
+    return _either(name, F.col(f"{name}.reread.texts")[key], _get(name, f"$.{key}", "string"))
 
-def is_json(text: str) -> Column:
-    """Whether the column holds exactly one JSON value."""
-    return _is_intact(_sealed_variant(text), text)
 
+def member_type(name: str, key: str) -> Column:
+    """``STRING``, ``VOID`` for JSON null, a name that starts with ``OBJECT``, or another. Null if the key is absent."""
+    return _either(name, F.col(f"{name}.reread.types")[key], F.schema_of_variant(_get(name, f"$.{key}", "variant")))
 
-def with_json(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the variant ``name``: the one JSON value in ``text`` with its types, or null if it holds anything else."""
-    value = F.when(_is_intact("_sealed", text), F.try_variant_get("_sealed", "$[0]", "variant"))
-    return rows.withColumn("_sealed", _once(_sealed_variant(text))).withColumn(name, _once(value)).drop("_sealed")
 
+def member_count(name: str) -> Column:
+    """How many different keys an object has."""
+    return _either(name, F.col(f"{name}.reread.size"), F.size(_get(name, "$", "map<string, variant>")))
 
-def member(value: Column | str, key: str) -> Column:
-    """An object's member as a variant. It is SQL null only if the key is absent."""
-    return F.try_variant_get(value, f"$.{key}", "variant")
 
+def _get(name: str, path: str, data_type: str) -> Column:
+    return F.try_variant_get(f"{name}.value", path, data_type)
 
-def member_text(value: Column | str, key: str) -> Column:
-    """An object's member as text: strings verbatim, null as null, anything else as compact JSON."""
-    return F.try_variant_get(value, f"$.{key}", "string")
 
+def _either(name: str, reread: Column, parsed: Column) -> Column:
+    return F.when(F.isnull(f"{name}.reread"), parsed).otherwise(reread)
+
+
+def _once(value: Column) -> Column:
+    return F.explode(F.array(value))
 
-def member_type(value: Column | str, key: str) -> Column:
-    """The SQL type of an object's member: ``STRING``, ``VOID`` for JSON null, and so on. Null if absent."""
-    return F.schema_of_variant(member(value, key))
 
+def _reread(text: Column, keys: Sequence[str]) -> Column:
+    """Some members of each text that is not null, by ``json_scan``. The result is null where that finds no JSON."""
 
-def members(value: Column | str) -> Column:
-    """An object as a map from key to variant, or null for any other value."""
-    return F.try_variant_get(value, "$", "map<string, variant>")
+    def describe(whole: str) -> tuple | None:
+        try:
+            members = raw_members(whole)
+        except ValueError:
+            return None
+        wanted = [(key, raw) for key, raw in (members or {}).items() if key in keys]
+        types = [(key, _TYPE_BY_FIRST_CHARACTER.get(raw[0], "OTHER")) for key, raw in wanted]
+        return members is not None, len(members or {}), [(key, as_text(raw)) for key, raw in wanted], types
 
+    @F.arrow_udf(from_arrow_type(_REREAD))
+    def reread_json(texts: pa.Array) -> pa.Array:
+        return pa.array([None if whole is None else describe(whole) for whole in texts.to_numpy(False)], _REREAD)
 
-def is_object(value: Column | str) -> Column:
-    """Whether the variant is a JSON object; false for SQL null."""
-    return F.try_variant_get(value, "$", "struct<>").isNotNull()
+    return reread_json(text)

@@ -11,7 +11,7 @@ from logrove.operators import entries as processing
 from logrove.operators import submissions
 from logrove.sources.location import Location
 from logrove.sources.tables import LOG_LAYOUT, QUEUE_LAYOUT, REJECTED_LAYOUT, UNDECODABLE_LAYOUT, Layout, Table
-from logrove.sources.workspace import Workspace
+from logrove.sources.workspace import Workspace, stored
 
 BAD_LINE_LAYOUT = Layout(schemas.struct(file=schemas.STRING, body=schemas.STRING, reject_reason=schemas.STRING))
 
@@ -33,8 +33,7 @@ class Collector:
 
     def load(self, requests: DataFrame, may_repeat: bool = True) -> None:
         """Take in requests. Unless they are known to be new, those already taken in are skipped."""
-        body_if_rejected = F.when(F.isnotnull("reject_reason"), F.col("body"))
-        with cached(submissions.validate_events(requests).withColumn("body", body_if_rejected)) as validated:
+        with cached(_validated(requests)) as validated:
             accepted = submissions.accepted_events(validated)
             enriched = submissions.enrich_events(accepted, F.col("received_at"), self.host, self.environment)
             together(
@@ -77,8 +76,17 @@ class Processor:
 
 
 def read_event_files(source: Location, quarantine: Table) -> DataFrame:
-    """The valid events in a folder of JSON-lines files. Invalid lines go to ``quarantine`` with their file."""
+    """The valid events in a folder of JSON-lines files. Invalid lines go to ``quarantine`` with their file.
+
+    Each line is parsed once. Reading a file again quarantines none of its lines a second time.
+    """
     lines = source.spark.read.schema(schemas.struct(body=schemas.STRING)).text(source.path)
-    validated = submissions.validate_events(lines.withColumn("file", F.col("_metadata.file_path")))
-    quarantine.append(submissions.rejected_events(validated))
-    return submissions.accepted_events(validated)
+    validated = stored(_validated(lines.withColumn("file", F.col("_metadata.file_path"))), "event-files")
+    rejected = submissions.rejected_events(validated).select(quarantine.layout.schema.names)
+    quarantine.append(rejected.exceptAll(quarantine.read()))
+    return submissions.accepted_events(validated).drop("body")
+
+
+def _validated(requests: DataFrame) -> DataFrame:
+    """Only a rejected request still needs its body."""
+    return submissions.validate_events(requests).withColumn("body", F.when(F.isnotnull("reject_reason"), F.col("body")))

@@ -1,9 +1,11 @@
 """The processor's side of ingest: turn queue entries into log rows. Works on batches and streams alike."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrove.functions.clock import MINUTE
+from logrove.functions.clock import MINUTE, instant
 from logrove.functions.iso_time import parse_iso_time
 from logrove.functions.strict_json import is_json, is_object, member_type, with_json, with_json_fields
 from logrove.schemas import UNDECODABLE_ENTRIES
@@ -27,7 +29,7 @@ def decode_entries(entries: DataFrame) -> DataFrame:
     a usable time takes that of its arrival, which a replay can repeat while the wall clock cannot.
     Only undecodable entries keep their payload.
     """
-    is_ok = F.isnotnull("event")
+    is_ok = F.col("event.is_object")
     fields = (F.coalesce(f"event.{key}", F.lit(default)).alias(key) for key, default in FIELD_DEFAULTS.items())
     return (
         with_json_fields(entries, "payload", "event", ["timestamp", *FIELD_DEFAULTS])
@@ -36,7 +38,7 @@ def decode_entries(entries: DataFrame) -> DataFrame:
             "entry_id",
             "enqueued_at",
             F.when(~is_ok, F.col("payload")).alias("payload"),
-            _status(is_ok, is_json("payload")),
+            _status(is_ok, F.col("event.is_json")),
             is_ok.alias("is_ok"),
             F.coalesce("stated_at", "enqueued_at").alias("timestamp"),
             *fields,
@@ -70,6 +72,11 @@ def entries_to_logs(entries: DataFrame) -> DataFrame:
     return decoded_logs(decode_entries(entries))
 
 
+def known_at(started: datetime | None = None) -> Column:
+    """From when a monitor knows an entry: its arrival, or the moment the monitor ``started`` if that is later."""
+    return F.greatest("enqueued_at", instant(started)) if started else F.col("enqueued_at")
+
+
 def audit_entries(entries: DataFrame) -> DataFrame:
     """Per entry, its status and the fields that need a default or a conversion to text."""
 
@@ -79,8 +86,8 @@ def audit_entries(entries: DataFrame) -> DataFrame:
 
     types = (F.coalesce(member_type("event", key), F.lit("VOID")).alias(key) for key in FIELD_DEFAULTS)
     return (
-        with_json(entries, "payload", "event")
-        .select("entry_id", _status(is_object("event"), F.isnotnull("event")), *types)
+        with_json(entries, "payload", "event", list(FIELD_DEFAULTS))
+        .select("entry_id", _status(is_object("event"), is_json("event")), *types)
         .selectExpr(
             "entry_id",
             "status",

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrove.functions.iso_time import format_iso_time
-from logrove.functions.strict_json import is_object, member, member_text, member_type, members, with_json
+from logrove.functions.strict_json import is_json, is_object, member_count, member_text, member_type, with_json
 
 REQUIRED_TEXTS = ("level", "service", "message")
 OPTIONAL_TEXTS = ("trace_id", "user_id")
+_SUBMITTED_KEYS = (*REQUIRED_TEXTS, *OPTIONAL_TEXTS, "metadata")
 
 DEFAULT_HOST = "collector-01"
 DEFAULT_ENVIRONMENT = "dev"
@@ -19,20 +20,19 @@ def validate_events(requests: DataFrame, body: str = "body") -> DataFrame:
     The reason is ``not_json``, ``not_object`` or the first offending key. Optional keys may be absent,
     but when present they need the right type, so an explicit null is rejected.
     """
-    reason = F.when(F.isnull("event"), "not_json").when(~is_object("event"), "not_object")
+    reason = F.when(~is_json("event"), "not_json").when(~is_object("event"), "not_object")
     for key in REQUIRED_TEXTS:
         reason = reason.when(~member_type("event", key).eqNullSafe("STRING"), key)
     for key in OPTIONAL_TEXTS:
         reason = reason.when(member_type("event", key) != "STRING", key)
-    metadata = member("event", "metadata")
-    reason = reason.when(metadata.isNotNull() & ~is_object(metadata), "metadata")
-    return with_json(requests, body, "event").withColumn("reject_reason", reason)
+    reason = reason.when(~member_type("event", "metadata").startswith("OBJECT"), "metadata")
+    return with_json(requests, body, "event", _SUBMITTED_KEYS).withColumn("reject_reason", reason)
 
 
 def accepted_events(validated: DataFrame) -> DataFrame:
-    """The valid submissions with their fields as columns. ``metadata`` stays a variant."""
-    fields = {key: member_text("event", key) for key in REQUIRED_TEXTS + OPTIONAL_TEXTS}
-    fields["metadata"] = F.coalesce(member("event", "metadata"), F.parse_json(F.lit("{}")))
+    """The valid submissions with their fields as columns. ``metadata`` is JSON text with its values unchanged."""
+    fields = {key: member_text("event", key) for key in _SUBMITTED_KEYS}
+    fields["metadata"] = F.coalesce(fields["metadata"], F.lit("{}"))
     return validated.where("reject_reason IS NULL").withColumns(fields).drop("event", "reject_reason")
 
 
@@ -43,7 +43,8 @@ def rejected_events(validated: DataFrame) -> DataFrame:
 
 def describe_events(events: DataFrame) -> DataFrame:
     """Accepted events as plain columns, with the number of top-level keys in their metadata."""
-    return events.select(*REQUIRED_TEXTS, *OPTIONAL_TEXTS, F.size(members("metadata")).alias("metadata_keys"))
+    parsed = with_json(events, "metadata", "metadata", ())
+    return parsed.select(*REQUIRED_TEXTS, *OPTIONAL_TEXTS, member_count("metadata").alias("metadata_keys"))
 
 
 def enrich_events(
@@ -61,24 +62,21 @@ def enrich_events(
 def encode_events(events: DataFrame, entry_id: str = "request_id") -> DataFrame:
     """Enriched events as queue entries whose payload is one JSON object, nulls included."""
     record = F.struct(
-        format_iso_time("timestamp").alias("timestamp"),
-        *REQUIRED_TEXTS,
-        *OPTIONAL_TEXTS,
-        "host",
-        "environment",
-        "metadata",
+        format_iso_time("timestamp").alias("timestamp"), *REQUIRED_TEXTS, *OPTIONAL_TEXTS, "host", "environment"
     )
-    return events.select(
+    # The metadata is JSON already, and is spliced in as text so that nothing in it can change.
+    payload = F.expr("""concat(left(record, length(record) - 1), ',"metadata":', metadata, '}')""")
+    return events.withColumn("record", F.to_json(record, {"ignoreNullFields": "false"})).select(
         F.col(entry_id).alias("entry_id"),
         F.timestamp_millis(F.unix_millis("timestamp")).alias("enqueued_at"),
-        F.to_json(record, {"ignoreNullFields": "false"}).alias("payload"),
+        payload.alias("payload"),
     )
 
 
 def encoded_events(entries: DataFrame) -> DataFrame:
     """The inverse of ``encode_events``: the collector's own records at full precision, metadata as JSON text."""
     texts = (*REQUIRED_TEXTS, *OPTIONAL_TEXTS, "host", "environment", "metadata")
-    return with_json(entries, "payload", "event").select(
+    return with_json(entries, "payload", "event", ("timestamp", *texts)).select(
         F.col("entry_id").alias("request_id"),
         member_text("event", "timestamp").cast("timestamp").alias("timestamp"),
         *(member_text("event", key).alias(key) for key in texts),

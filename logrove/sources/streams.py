@@ -6,13 +6,22 @@ from pyspark.sql.types import StructType
 from logrove.session import configure
 from logrove.sources.location import Location
 
+# By default a JSON file's line that holds a string of over 20 million characters reads as a row of nulls.
+READ_OPTIONS = {"maxStringLen": str(2**31 - 1)}
+
 
 def read_stream(
-    source: Location, schema: StructType, file_format: str = "parquet", max_files: int | None = None
+    source: Location,
+    schema: StructType,
+    file_format: str = "parquet",
+    max_files: int | None = None,
+    max_bytes: int | None = None,
 ) -> DataFrame:
-    """A folder, or a single file, as a stream from its start: oldest files first, ``max_files`` per batch."""
-    reader = configure(source.spark).readStream.format(file_format).schema(schema)
+    """A folder, or a single file, as a stream from its start: oldest files first, in bounded batches if asked."""
+    reader = configure(source.spark).readStream.format(file_format).schema(schema).options(**READ_OPTIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # Spark takes a plain path for a folder, so a single file has to be named by a pattern.
     return reader.load(f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path)

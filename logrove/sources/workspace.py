@@ -5,7 +5,7 @@ import contextlib
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from logrove.session import shared_folder
 from logrove.sources.location import Location
@@ -47,6 +47,16 @@ def scratch(spark: SparkSession, label: str) -> Workspace:
     return workspace
 
 
+def stored(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once into a Parquet table in a ``scratch`` folder, and read them from there.
+
+    Unlike a checkpoint, the table is compressed, can be read by column, and tells the planner its true size.
+    """
+    path = (scratch(rows.sparkSession, label) / "rows").path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _discard_if_reachable(workspace: Workspace) -> None:
     with contextlib.suppress(Py4JError, OSError):
         workspace.discard()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logrove import schemas
 from logrove.functions.iso_time import parse_iso_time
+from logrove.functions.json_scan import raw_members
 from logrove.jobs.ingest import BAD_LINE_LAYOUT, Collector, Processor, read_event_files
 from logrove.operators import entries, submissions
 from logrove.plans import ingest
@@ -143,11 +144,46 @@ def test_time_texts(spark):
     assert dict(values(texts.withColumn("time", parse_iso_time(F.col("text"))), "text", "time")) == expected
 
 
-def test_absurd_nesting_is_rejected_without_failing_the_job(spark):
-    nested = '{"level": "a", "service": "b", "message": "c", "extra": ' + "[" * 50_000 + "]" * 50_000 + "}"
-    requests = frame(spark, [{"body": nested}], schemas.REQUESTS)
-    assert values(submissions.validate_events(requests), "reject_reason") == ["not_json"]
-    assert values(entries.decode_entries(queue(spark, [nested])), "status") == ["not_json"]
+def with_metadata(metadata, message="c"):
+    return f'{{"level": "a", "service": "b", "message": "{message}", "metadata": {metadata}}}'
+
+
+def test_valid_events_beyond_the_limits_of_the_built_in_parsers_are_stored_unchanged(spark, workspace):
+    extremes = [f'{{"deep":{"[" * depth}{"]" * depth}}}' for depth in (995, 996, 997, 998, 1100, 50_000)]
+    extremes += [f'{{"{"k" * 60_000}":1}}', f'{{"n":{"7" * 1200}}}', f'{{"n":{"7" * 41}}}', '{"n":[1e999,-1E-999]}']
+    extremes += ['{"n":1.23456789012345678901e5}', "{}"]
+    long_message = "m" * 21_000_000
+    bodies = [*map(with_metadata, extremes[:-1]), with_metadata("{}", long_message)]
+    rows = ({"request_id": number, "received_at": at(), "body": body} for number, body in enumerate(bodies))
+    collector, processor = Collector.inside(workspace), Processor.inside(workspace)
+    collector.load(frame(spark, rows, schemas.REQUESTS))
+    processor.load(collector.queue.read())
+    assert collector.quarantine.read().isEmpty() and processor.quarantine.read().isEmpty()
+    queued = submissions.encoded_events(collector.queue.read())
+    assert sorted(values(queued, "request_id", "metadata")) == list(enumerate(extremes))
+    stored = processor.logs.read().selectExpr("level", "length(message) AS length")
+    assert sorted(values(stored, "level", "length")) == [("A", 1)] * (len(bodies) - 1) + [("A", len(long_message))]
+
+
+def test_deep_texts_that_are_not_events_get_their_true_reason(spark):
+    deep = "[" * 5000 + "]" * 5000
+    bodies = {deep: "not_object", deep[:-1]: "not_json"}
+    bodies |= {with_metadata(deep): "metadata", with_metadata(deep + "]"): "not_json"}
+    requests = frame(spark, ({"body": body} for body in bodies), schemas.REQUESTS)
+    assert dict(values(submissions.validate_events(requests), "body", "reject_reason")) == bodies
+    statuses = values(entries.decode_entries(queue(spark, bodies)).orderBy("entry_id"), "status")
+    assert statuses == ["not_object", "not_json", "ok", "not_json"]
+
+
+def test_the_scanner_agrees_with_a_strict_parser(damaged_bodies):
+    for body in damaged_bodies:
+        if reject_reason(body) == "not_json":
+            with pytest.raises(ValueError):
+                raw_members(body)
+        elif reject_reason(body) == "not_object":
+            assert raw_members(body) is None
+        else:
+            assert {key: json.loads(raw) for key, raw in raw_members(body).items()} == json.loads(body)
 
 
 def test_a_very_long_message_is_stored_whole(spark):
@@ -207,3 +243,5 @@ def test_a_bad_line_in_a_file_does_not_affect_its_neighbours(workspace, folder,
     events = submissions.describe_events(read_event_files(folder / "events", quarantine))
     assert values(events, *events.columns) == [("warn", "ü", "", None, None, 2)] * 2
     assert sorted(values(quarantine.read(), "body")) == ["", '{"level": "cut']
+    read_event_files(folder / "events", quarantine)
+    assert quarantine.read().count() == 2
