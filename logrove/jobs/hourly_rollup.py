@@ -14,7 +14,7 @@ from logrove.sources.tables import Layout, Table
 _KEY = ["hour_start", "service", "level"]
 
 HOURLY_LAYOUT = Layout(
-    struct(hour_start=TIMESTAMP, service=STRING, level=STRING, log_count=LONG, last_load=LONG),
+    struct(hour_start=TIMESTAMP, service=STRING, level=STRING, log_count=LONG),
     time_column="hour_start",
     order=("service", "level", "hour_start"),
 )
@@ -22,26 +22,21 @@ HOURLY_LAYOUT = Layout(
 
 @dataclass(frozen=True)
 class HourlyRollup:
-    """Each count remembers the last load that it includes, so submitting a load again adds nothing."""
+    """The table keeps a receipt for each load that it includes, so submitting a load again adds nothing."""
 
     table: Table
 
     def merge(self, logs: DataFrame, load: int) -> None:
-        """Add the logs of a load, rewriting only the days that change. Each new load needs a higher number."""
+        """Add the logs of a load, wholly or not at all, rewriting only the days that change. Any order will do."""
         self.table.recover()
-        counts = hourly_counts(logs, "service", "level").withColumn("last_load", F.lit(load).cast("long"))
-        if self.table.location.is_empty():
-            self.table.append(counts)
+        receipt = f"load-{load:d}"
+        if self.table.has_receipt(receipt):
             return
-        included = self.table.read().where(F.col("last_load") >= load)
-        with cached(counts.join(included, _KEY, "left_anti")) as increments:
+        with cached(hourly_counts(logs, "service", "level")) as increments:
             days = increments.select(utc_day("hour_start").cast("string")).distinct().collect()
-            if not days:
-                return
-            files = [file for (day,) in days for file in (self.table.location / f"{DAY_COLUMN}={day}").children()]
+            files = self.table.files_of(day for (day,) in days)
             rows = self.table.read_files(files).drop(DAY_COLUMN).unionByName(increments)
-            totals = F.sum("log_count").alias("log_count"), F.max("last_load").alias("last_load")
-            self.table.replace(files, rows.groupBy(_KEY).agg(*totals))
+            self.table.replace(files, rows.groupBy(_KEY).agg(F.sum("log_count").alias("log_count")), receipt=receipt)
 
     def read(self) -> DataFrame:
         """The current counts."""

@@ -1,19 +1,61 @@
 """Retention and compaction of day tables. Run one at a time per table; ingest can carry on meanwhile."""
 
+import logging
 import math
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logrove.execution import together
 from logrove.functions.clock import as_utc, instant
+from logrove.jobs.ingest import Processor
+from logrove.operators.inventory import day_files
 from logrove.settings import RETENTION_DAYS
-from logrove.sources.location import Location
-from logrove.sources.tables import Table
+from logrove.sources.tables import TARGET_FILE_BYTES, Table
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+log = logging.getLogger(__name__)
 
-# A table too small to fill its files still gets up to this many tasks, one per megabyte.
-_MIN_TASKS = 8
+# A table too small to fill its files still gets up to this many tasks, of so many rows each.
+_MIN_TASKS, _MIN_TASK_ROWS = 8, 50_000
+
+_ACCOUNTS = """table_name string, event_date string, rows_added long, rows_expired long, rows_kept long,
+    bytes_before long, bytes_after long"""
+
+
+@dataclass(frozen=True)
+class Stock:
+    """What one day of a table holds."""
+
+    rows: int = 0
+    files: int = 0
+    bytes: int = 0
+    writes: int = 0
+
+    def is_fragmented(self, target_file_bytes: int) -> bool:
+        """Whether its files may overlap in their order, or are far more than its bytes need."""
+        return self.writes > 1 or self.files > 2 * _tasks_for([self], target_file_bytes)
+
+
+def take_stock(table: Table) -> dict[str, Stock]:
+    """Each day with rows, by its ISO date. The executors read it from the files' footers."""
+    if table.location.is_empty():
+        return {}
+    days = day_files(table.read()).withColumn("event_date", F.col("event_date").cast("string"))
+    return {day: Stock(*figures) for day, *figures in days.collect()}
+
+
+def data_bytes(table: Table) -> int:
+    """The size of all day folders."""
+    return sum(folder.total_bytes() for folder in table.days())
+
+
+def space_report(table: Table, bytes_before: int) -> str:
+    """How much a table has shrunk, and how much space its superseded files still take, and where."""
+    shrunk = f"{table.location.path} is {bytes_before - data_bytes(table)} bytes smaller"
+    return f"{shrunk}; {table.retired.total_bytes()} bytes of superseded files are in {table.retired.path}"
 
 
 def expire(table: Table, now: datetime | None = None, days: int = RETENTION_DAYS) -> None:
@@ -36,19 +78,51 @@ def expire(table: Table, now: datetime | None = None, days: int = RETENTION_DAYS
 
 
 def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Merge and sort the small files of every day that got some from several writes. Large files stay."""
+    """Rewrite every day that has files of several writes, or too many, as few files in one order."""
     table.recover()
-    merging = []
-    for folder in table.days():
-        small = [(file, size) for file, size in folder.sizes() if size < target_file_bytes / 2]
-        if len({_write_id(file) for file, _ in small}) > 1:
-            merging += small
-    if merging:
-        files, total = [file for file, _ in merging], sum(size for _, size in merging)
-        tasks = max(math.ceil(total / target_file_bytes), min(_MIN_TASKS, total >> 20))
-        table.replace(files, table.read_files(files), tasks)
-
-
-def _write_id(file: Location) -> str:
-    """Spark names a file after its task number and then the id of the write."""
-    return file.name.split("-", 2)[-1].partition(".")[0]
+    _compact_days(table, take_stock(table).items(), target_file_bytes)
+
+
+def nightly_upkeep(
+    entries: DataFrame, processor: Processor, alerts: Table, now: datetime | None = None, days: int = RETENTION_DAYS
+) -> DataFrame:
+    """Load the entries that are new, expire both tables and compact the log days that gained rows.
+
+    Returns what happened to each day's rows and bytes. Days without new or expired rows are not touched, and
+    a run that is repeated after an interruption finishes the work without doubling a row.
+    """
+    now, spark, tables = as_utc(now), entries.sparkSession, {"logs": processor.logs, "alerts": alerts}
+
+    def keep_in_shape(name: str) -> list[tuple]:
+        table = tables[name]
+        table.recover()
+        found = loaded = take_stock(table)
+        if table is processor.logs:
+            processor.load(entries)
+            loaded = take_stock(table)
+        added = {day: stock.rows - found.get(day, Stock()).rows for day, stock in loaded.items()}
+        bytes_loaded = data_bytes(table)
+        expire(table, now, days)
+        if table is processor.logs:
+            _compact_days(table, ((day, stock) for day, stock in loaded.items() if added[day] or stock.writes > 1))
+        log.info(space_report(table, bytes_loaded))
+        kept = dict.fromkeys(loaded, Stock()) | take_stock(table)
+        return [
+            (name, day, added[day], stock.rows - kept[day].rows, kept[day].rows, stock.bytes, kept[day].bytes)
+            for day, stock in loaded.items()
+        ]
+
+    of_logs, of_alerts = together(spark, lambda: keep_in_shape("logs"), lambda: keep_in_shape("alerts"))
+    accounts = spark.createDataFrame(of_logs + of_alerts, _ACCOUNTS).withColumn("event_date", F.to_date("event_date"))
+    return accounts.select(instant(now).alias("run_at"), "*")
+
+
+def _compact_days(table: Table, days: Iterable[tuple[str, Stock]], target_file_bytes: int = TARGET_FILE_BYTES) -> None:
+    merging = {day: stock for day, stock in days if stock.is_fragmented(target_file_bytes)}
+    if files := table.files_of(merging):
+        table.replace(files, table.read_files(files), _tasks_for(merging.values(), target_file_bytes))
+
+
+def _tasks_for(days: Collection[Stock], target_file_bytes: int) -> int:
+    size, rows = sum(day.bytes for day in days), sum(day.rows for day in days)
+    return max(math.ceil(size / target_file_bytes), min(_MIN_TASKS, rows // _MIN_TASK_ROWS))

@@ -39,3 +39,16 @@ def losses(before: DataFrame, after: DataFrame) -> DataFrame:
     return days.fillna(0, ["rows_kept"]).selectExpr(
         "event_date", "rows_before", "rows_kept", "rows_before - rows_kept AS rows_expired", "oldest_kept"
     )
+
+
+def day_files(stored: DataFrame) -> DataFrame:
+    """Per day of a table read from its files: its ``rows``, ``files``, ``bytes`` and the ``writes`` that made them."""
+    files = stored.groupBy("event_date", "_metadata.file_name", "_metadata.file_size").count()
+    # Spark names a file after its task number and then the id of the write.
+    write_id = F.regexp_extract("file_name", r"^part-\d+-(.{36})|", 1)
+    return files.groupBy("event_date").agg(
+        F.sum("count").alias("rows"),
+        F.count("*").alias("files"),
+        F.sum("file_size").alias("bytes"),
+        F.count_distinct(F.coalesce(F.nullif(write_id, F.lit("")), "file_name")).alias("writes"),
+    )

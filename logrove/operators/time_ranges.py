@@ -1,24 +1,35 @@
 """Filters on time. On a day table they also name the days, since Spark does not derive those by itself."""
 
+from collections.abc import Iterable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from logrove.functions.clock import DAY, MICROS, as_utc, epoch_micros
+from logrove.functions.clock import DAY, MICROS, as_utc, epoch_micros, period_number
 from logrove.schemas import DAY_COLUMN
 
 
 def in_range(rows: DataFrame, time: str, from_micros: int | None, until_micros: int | None) -> DataFrame:
     """Rows from one epoch microsecond, inclusive, until another, exclusive. A missing end is open."""
-    is_day_table, day_micros = DAY_COLUMN in rows.columns, DAY * MICROS
-    if from_micros is not None:
-        rows = rows.where(f"{time} >= timestamp_micros({from_micros})")
-        if is_day_table:
-            rows = rows.where(f"{DAY_COLUMN} >= date_from_unix_date({from_micros // day_micros})")
-    if until_micros is not None:
-        rows = rows.where(f"{time} < timestamp_micros({until_micros})")
-        if is_day_table:
-            rows = rows.where(f"{DAY_COLUMN} <= date_from_unix_date({(until_micros - 1) // day_micros})")
+    return in_ranges(rows, time, [(from_micros, until_micros)])
+
+
+def in_ranges(rows: DataFrame, time: str, ranges: Iterable[tuple[int | None, int | None]]) -> DataFrame:
+    """Rows that are ``in_range`` of any of the given pairs."""
+
+    def within(column: str, literal: str, unit: int, low: int | None, high: int | None) -> str:
+        above = "true" if low is None else f"{column} >= {literal}({low // unit})"
+        below = "true" if high is None else f"{column} < {literal}({(high - 1) // unit + 1})"
+        return f"{above} AND {below}"
+
+    ranges, scales = list(ranges), [(time, "timestamp_micros", 1)]
+    if ranges == [(None, None)]:
+        return rows
+    if DAY_COLUMN in rows.columns:
+        scales.append((DAY_COLUMN, "date_from_unix_date", DAY * MICROS))
+    for scale in scales:
+        rows = rows.where(" OR ".join(within(*scale, *pair) for pair in ranges))
     return rows
 
 
@@ -31,3 +42,14 @@ def before(rows: DataFrame, now: datetime | None, span: timedelta | None = None,
     """Rows up to ``now``, exclusive: all of them, or from ``span`` earlier, inclusive."""
     now = as_utc(now)
     return in_range(rows, time, None if span is None else epoch_micros(now - span), epoch_micros(now))
+
+
+def day_numbers(time: Column | str) -> Column:
+    """Aggregate: the UTC days that the rows fall on, counted from 1970."""
+    return F.collect_set(period_number(time, DAY))
+
+
+def on_days(rows: DataFrame, days: Iterable[int]) -> DataFrame:
+    """The rows of a day table that lie on the given ``day_numbers``."""
+    dates = "".join(f"date_from_unix_date({day}), " for day in sorted(days))
+    return rows.where(f"{DAY_COLUMN} IN ({dates}NULL)")

@@ -3,10 +3,13 @@
 from collections.abc import Iterator
 from contextlib import closing
 from copy import copy
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_RENAMING_FOLDER = Lock()
+
 
 class Location:
     """A file or folder. Only a ``Workspace`` deletes, and only what it made."""
@@ -48,15 +51,11 @@ class Location:
 
     def children(self) -> list["Location"]:
         """The folder's entries in name order, without those that Spark treats as hidden."""
-        return [self / name for name in sorted(name for name, _ in self._entries())]
-
-    def sizes(self) -> list[tuple["Location", int]]:
-        """Each of the folder's ``children`` with its size in bytes."""
-        return [(self / name, status.getLen()) for name, status in self._entries()]
+        return [self / name for name in sorted(self._entries())]
 
     def total_bytes(self) -> int:
-        """The size of everything in the folder."""
-        return self.file_system.getContentSummary(self.hadoop_path).getLength()
+        """The size of everything in the folder, or 0 if there is none."""
+        return self.file_system.getContentSummary(self.hadoop_path).getLength() if self.exists() else 0
 
     def make_folder(self) -> "Location":
         """Create the folder and its parents if they are missing."""
@@ -65,10 +64,16 @@ class Location:
         return self
 
     def move_to(self, target: "Location") -> None:
-        """Rename to ``target``, which must not exist yet and whose parent must."""
-        destination = target.hadoop_path
-        if self.file_system.exists(destination) or not self.file_system.rename(self.hadoop_path, destination):
-            raise OSError(f"could not move {self.path} to {target.path}")
+        """Rename to ``target``, whose parent must exist. A folder joins one that is there; a file replaces nothing."""
+        if self.is_file():
+            if not self._rename(target):
+                raise OSError(f"could not move {self.path} to {target.path}")
+            return
+        with _RENAMING_FOLDER:
+            # If another process makes the target at this very moment, the rename puts the folder inside it.
+            rest = target / self.name if self._rename(target) else self
+        if rest is self or rest.exists():
+            rest._merge_into(target)
 
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time, by which a file stream orders its input."""
@@ -86,8 +91,21 @@ class Location:
         with closing(self.file_system.open(self.hadoop_path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def _entries(self) -> Iterator[tuple]:
+    def _rename(self, target: "Location") -> bool:
+        return not target.exists() and self.file_system.rename(self.hadoop_path, target.hadoop_path)
+
+    def _merge_into(self, target: "Location") -> None:
+        """Have Spark's own output committer move all the files, in one call, as if a task had written them."""
+        jvm, mapreduce = self.spark._jvm, "org.apache.hadoop.mapreduce"
+        settings = getattr(jvm, "org.apache.hadoop.conf.Configuration")(self.spark._jsc.hadoopConfiguration())
+        settings.set("mapreduce.fileoutputcommitter.algorithm.version", "2")
+        attempt = getattr(jvm, f"{mapreduce}.TaskAttemptID")()
+        task = getattr(jvm, f"{mapreduce}.task.TaskAttemptContextImpl")(settings, attempt)
+        committer = getattr(jvm, f"{mapreduce}.lib.output.FileOutputCommitter")(target.hadoop_path, task)
+        committer.commitTask(task, self.hadoop_path)
+
+    def _entries(self) -> Iterator[str]:
         for status in self.file_system.listStatus(self.hadoop_path) if self.exists() else []:
             name = status.getPath().getName()
             if not name.startswith(("_", ".")):
-                yield name, status
+                yield name

@@ -1,6 +1,6 @@
 """Stored tables: plain files in one folder per UTC day, which any Spark or Parquet reader can open.
 
-Spark writes into a private staging folder and the finished files are then moved in. Appends can
+Spark writes into a private staging folder, which is then moved in day by day. Appends can
 therefore run side by side, and a failed job leaves nothing behind that a later one could pick up.
 """
 
@@ -14,18 +14,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from logrove import schemas
-from logrove.execution import empty, for_each
+from logrove.execution import empty, estimated_bytes, for_each
 from logrove.functions.clock import utc_day
-from logrove.operators.time_ranges import between
+from logrove.operators.time_ranges import between, day_numbers, on_days
 from logrove.schemas import DAY_COLUMN
 from logrove.sources.location import Location
+from logrove.sources.streams import READ_OPTIONS
 from logrove.sources.workspace import Workspace
 
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+# However large the planner takes the input to be, no task is started for fewer rows than this.
+_MIN_TASK_ROWS = 100_000
+
 _WRITE_OPTIONS = {
     # Bounds the size of a file when the shuffle has too few partitions for its input.
     "maxRecordsPerFile": "10000000",
     # Sizes each Bloom filter to its values instead of spending a megabyte on the smallest file.
     "parquet.bloom.filter.adaptive.enabled": "true",
+    # A staging folder is moved in whole, and must hold nothing but data.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     # JSON keeps its nulls and microseconds.
     "ignoreNullFields": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -97,8 +105,17 @@ class Table:
             schema = StructType([*schema, StructField(DAY_COLUMN, DateType())])
         if not parts:
             return empty(spark, schema)
-        reader = spark.read.format(self.layout.format).schema(schema).option("basePath", self.location.path)
-        return reader.load([part.path for part in parts])
+        reader = spark.read.format(self.layout.format).schema(schema).options(**READ_OPTIONS)
+        return reader.load([part.path for part in parts], basePath=self.location.path)
+
+    def files_of(self, days: Iterable[str]) -> list[Location]:
+        """The data files of the days with the given ISO dates."""
+        return [file for day in days for file in (self.location / f"{DAY_COLUMN}={day}").children()]
+
+    @property
+    def retired(self) -> Location:
+        """The folder for files that have left the table but may not be deleted."""
+        return self.location / "_retired"
 
     def days(self) -> dict[Location, date]:
         """Each day folder with its date. Days beyond Python's calendar count as its first or last."""
@@ -118,20 +135,26 @@ class Table:
         self._move_in(staging.root)
         staging.discard()
 
-    def replace(self, old_parts: Iterable[Location], rows: DataFrame | None, tasks: int | None = None) -> None:
+    def replace(
+        self, old_parts: Iterable[Location], rows: DataFrame | None, tasks: int | None = None, receipt: str = ""
+    ) -> None:
         """Exchange some files or day folders for ``rows``. Files appended meanwhile are unaffected.
 
         The exchange is noted before anything moves, so ``recover`` can finish an interrupted one.
         New files arrive before old ones leave: a reader may briefly see a row twice but never miss one.
-        Without a number of ``tasks``, Spark sizes the write by itself.
+        Its last step leaves the ``receipt``, if one is named. Without ``tasks``, the rows' size decides.
         """
         prefix = (self.location / "").path
         names = [part.path.removeprefix(prefix) for part in old_parts]
         staging = self._stage(rows, tasks)
-        (staging / "pending").write_text(json.dumps(names))
+        (staging / "pending").write_text(json.dumps({"leaving": names, "receipt": receipt}))
         self._exchange(staging.root)
         staging.discard()
 
+    def has_receipt(self, receipt: str) -> bool:
+        """Whether the exchange that named this receipt is finished."""
+        return (self.location / "_receipts" / receipt).exists()
+
     def recover(self) -> None:
         """Finish interrupted exchanges. Call it before choosing what to ``replace``."""
         for staging in (self.location / "_staging").children():
@@ -139,11 +162,12 @@ class Table:
                 self._exchange(staging)
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the key range of ``rows``. File statistics skip the rest."""
-        column = self.layout.key[-1]
-        data_type = self.layout.schema[column].dataType
-        low, high = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-        return self.read().where(F.col(column).between(F.lit(low).cast(data_type), F.lit(high).cast(data_type)))
+        """The stored rows on the days and within the key range of ``rows``. No other day is opened."""
+        column, time = self.layout.key[-1], self.layout.time_column
+        ends = (extreme(column).cast("string") for extreme in (F.min, F.max))
+        *ends, days = rows.agg(*ends, day_numbers(time) if time else F.lit(None)).first()
+        low, high = (F.lit(end).cast(self.layout.schema[column].dataType) for end in ends)
+        return (on_days(self.read(), days) if time else self.read()).where(F.col(column).between(low, high))
 
     def _stage(self, rows: DataFrame | None, tasks: int | None = None) -> Workspace:
         staging = Workspace(self.location / "_staging", "write")
@@ -157,20 +181,17 @@ class Table:
 
     def _exchange(self, staging: Location) -> None:
         self._move_in(staging)
-        retired = self.location / "_retired" / staging.name
-        for_each(json.loads((staging / "pending").read_text()), lambda name: self._take_out(name, retired))
-        (staging / "pending").move_to(staging / "done")
+        note = json.loads((staging / "pending").read_text())
+        for_each(note["leaving"], lambda name: self._take_out(name, self.retired / staging.name))
+        receipts = self.location / "_receipts"
+        (staging / "pending").move_to(receipts.make_folder() / note["receipt"] if note["receipt"] else staging / "done")
 
     def _move_in(self, staging: Location) -> None:
-        def move(part: Location) -> None:
-            if not self.layout.time_column:
-                part.move_to(self.location / part.name)
-                return
-            day = (self.location / part.name).make_folder()
-            for file in part.children():
-                file.move_to(day / file.name)
-
-        for_each((staging / "data").children(), move)
+        """A new day takes one rename, and a day that exists one call, however many files it gains."""
+        if self.layout.time_column:
+            for_each((staging / "data").children(), lambda day: day.move_to(self.location / day.name))
+        else:
+            (staging / "data").move_to(self.location)
 
     def _take_out(self, name: str, retired: Location) -> None:
         part = self.location / name
@@ -214,5 +235,15 @@ def _sorted_by_day(rows: DataFrame, layout: Layout, tasks: int | None) -> DataFr
     """Ranges split a busy day or service over many tasks. Rows that tie, even exact copies, split by origin."""
     dated = rows.withColumns({DAY_COLUMN: utc_day(layout.time_column), "_origin": F.spark_partition_id()})
     ranges = [DAY_COLUMN, *layout.order, "_origin"]
+    tasks = tasks or _bulk_tasks(rows)
     spread = dated.repartitionByRange(tasks, *ranges) if tasks else dated.repartitionByRange(*ranges)
     return spread.drop("_origin").sortWithinPartitions(DAY_COLUMN, *layout.order)
+
+
+def _bulk_tasks(rows: DataFrame) -> int | None:
+    """One task per full file, if that is more than the shuffle has. Otherwise Spark merges its partitions to fit."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = estimated_bytes(rows) // TARGET_FILE_BYTES
+    if tasks > usual:
+        tasks = min(tasks, rows.count() // _MIN_TASK_ROWS)
+    return tasks if tasks > usual else None

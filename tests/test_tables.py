@@ -12,6 +12,7 @@ from logrove.jobs.upkeep import compact, expire
 from logrove.operators.rollups import hourly_counts, hourly_level_counts
 from logrove.operators.search import search_logs
 from logrove.schemas import LOGS
+from logrove.sources import tables
 from logrove.sources.location import Location
 from logrove.sources.tables import LOG_LAYOUT, Layout, Table
 from tests.support import assert_same_rows, at, frame, log, values
@@ -108,6 +109,44 @@ def test_compaction_leaves_one_file_a_day_and_then_nothing_to_do(table):
     assert_same_rows(stored(table), ROWS * 2)
 
 
+def test_compaction_orders_a_day_however_large_its_files_are(table):
+    compact(table, target_file_bytes=1000)
+    for day in table.days():
+        own = [pq.ParquetFile(file).read().to_pylist() for file in files(table) if file.parent.name == day.name]
+        keys = sum(sorted([(row["service"], row["level"], row["timestamp"]) for row in rows] for rows in own), [])
+        assert len(own) > 1 and keys == sorted(keys)
+
+
+def test_compaction_merges_the_many_small_files_of_one_write(spark, folder):
+    table = Table(folder / "logs", LOG_LAYOUT)
+    table.replace([], frame(spark, ROWS, LOGS), tasks=40)
+    assert len(files(table)) >= 40
+    compact(table)
+    assert len(files(table)) == 3
+    assert_same_rows(stored(table), ROWS)
+
+
+def test_a_bulk_append_takes_tasks_by_its_bytes_and_one_move_a_day(spark, folder, table, monkeypatch):
+    frame(spark, ROWS, LOGS).coalesce(1).write.parquet((folder / "input").path)
+    before, moved, move_to = files(table), [], Location.move_to
+    monkeypatch.setattr(tables, "TARGET_FILE_BYTES", 100)
+    monkeypatch.setattr(tables, "_MIN_TASK_ROWS", 3)
+    monkeypatch.setattr(Location, "move_to", lambda source, target: (moved.append(source), move_to(source, target)))
+    table.append(spark.read.parquet((folder / "input").path))
+    assert len(files(table) - before) >= 20 and len(moved) == 3
+    assert_same_rows(stored(table), ROWS * 3)
+
+
+def test_the_check_for_stored_entries_opens_no_other_day(spark, table):
+    # The damage is made up for the test: a check that opened these files would fail.
+    for file in files(table):
+        if "2024-01-02" not in file.parent.name:
+            file.write_text("deliberately not Parquet")
+    for _ in range(2):
+        table.append(frame(spark, [log(at(hours=30), entry_id=5)], LOG_LAYOUT.schema), skip_stored=True)
+    assert table.read(at(hours=24), at(hours=47)).where("entry_id = 5").count() == 1
+
+
 @pytest.mark.parametrize("moves", [0, 1, 3, 6, 10])
 def test_an_interrupted_compaction_can_be_repeated(table, monkeypatch, moves):
     with monkeypatch.context() as patch, pytest.raises(OSError, match="interrupted"):
@@ -210,3 +249,10 @@ def test_a_load_counts_once_in_the_rollup_and_touches_only_its_days(spark, folde
     rollup.merge(frame(spark, ROWS, LOGS), 0)
     assert untouched < merged == files(rollup.table)
     assert_same_rows(rollup.read(), hourly_counts(frame(spark, ROWS + late, LOGS), "service", "level"))
+
+
+def test_loads_count_once_in_any_order(spark, folder):
+    rollup = HourlyRollup(Table(folder / "hourly", HOURLY_LAYOUT))
+    for load in (0, 2, 1, 2, 1):
+        rollup.merge(frame(spark, [log(at()), log(at(), f"only in {load}")], LOGS), load)
+    assert values(rollup.read().orderBy("service"), "log_count") == [3, 1, 1, 1]
