@@ -1,16 +1,86 @@
-"""Alerting with fixed models, for traffic that should be scored without being learnt from."""
+"""Storing alerts, and alerting with fixed models for traffic that should be scored without being learnt from."""
+
+import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from logrove.execution import cached
-from logrove.operators.scoring import alert_rows, combine_scores, score_features
+from logrove.execution import cached, together
+from logrove.functions.clock import MINUTE, period_end, shifted, utc_day
+from logrove.jobs.ingest import Processor
+from logrove.operators.entries import decode_entries, decoded_logs
+from logrove.operators.features import window_features, with_fingerprints, with_minute
+from logrove.operators.scoring import alert_rows, clamped_alerts, combine_scores, score_features
+from logrove.operators.time_ranges import day_numbers, on_days
+from logrove.schemas import ALERTS
 from logrove.settings import DEFAULTS, DetectorSettings
-from logrove.sources.tables import Table
+from logrove.sources.tables import Layout, Table
+from logrove.sources.workspace import stored
+
+log = logging.getLogger(__name__)
+
+_KEY = ["service", "detected_at"]
+
+
+def store_alerts(verdicts: DataFrame, alerts: Table, may_repeat: bool = True) -> None:
+    """Append the alerted ones of cached or stored verdicts. With ``may_repeat``, stored alerts are skipped."""
+    together(
+        verdicts.sparkSession,
+        lambda: alerts.append(alert_rows(verdicts), skip_stored=may_repeat),
+        lambda: _report_clamped(verdicts, alerts),
+    )
 
 
 def raise_alerts(
     vectors: DataFrame, models: DataFrame, alerts: Table, settings: DetectorSettings = DEFAULTS, may_repeat: bool = True
 ) -> None:
     """Score the vectors and store the confident anomalies. A service and time that is stored already is skipped."""
-    with cached(alert_rows(combine_scores(score_features(vectors, models), settings))) as raised:
-        alerts.append(raised, skip_stored=may_repeat)
+    with cached(combine_scores(score_features(vectors, models), settings).where("alerted")) as verdicts:
+        store_alerts(verdicts, alerts, may_repeat)
+
+
+def rescore_backfill(
+    entries: DataFrame, processor: Processor, models: DataFrame, alerts: Table, settings: DetectorSettings = DEFAULTS
+) -> DataFrame:
+    """Load late entries, judge their minutes again on all their logs, and correct the stored alerts.
+
+    Returns each of those minutes that has or had an alert, with the load's ``added_logs``, both raw scores and an
+    ``outcome``: ``raised``, ``withdrawn`` or ``revised``. Only days whose alerts change are rewritten, so repeating
+    a load changes nothing, unless it was interrupted, and then it finishes the work.
+    """
+    with cached(decode_entries(entries)) as decoded:
+        processor.store(decoded)
+        minutes = decoded_logs(decoded).groupBy("service", period_end("timestamp", MINUTE).alias("detected_at"))
+        minutes = stored(minutes.agg(F.count("*").alias("added_logs")), "backfilled-minutes")
+    log_days, alert_days = minutes.agg(day_numbers(shifted("detected_at", -MINUTE)), day_numbers("detected_at")).first()
+
+    logs = with_minute(with_fingerprints(on_days(processor.logs.read(), log_days)))
+    affected = logs.join(minutes.withColumnRenamed("detected_at", "window_end"), ["service", "window_end"], "left_semi")
+    verdicts = stored(combine_scores(score_features(window_features(affected), models), settings), "verdicts")
+
+    alerts.recover()
+    before, after = on_days(alerts.read(), alert_days).select(ALERTS.names), alert_rows(verdicts)
+    old, new = (rows.select(*_KEY, F.struct("*").alias(name)) for name, rows in (("old", before), ("new", after)))
+    compared = minutes.join(old, _KEY, "left").join(new, _KEY, "left")
+    compared = stored(compared.where("old IS NOT NULL OR new IS NOT NULL"), "rescored-alerts")
+    changed = compared.where("old IS DISTINCT FROM new")
+    if days := changed.select(utc_day("detected_at").cast("string")).distinct().collect():
+        _report_clamped(verdicts, alerts)
+        files = alerts.files_of(day for (day,) in days)
+        unchanged = alerts.read_files(files).join(changed, _KEY, "left_anti").select(ALERTS.names)
+        alerts.replace(files, unchanged.unionByName(after.join(changed, _KEY, "left_semi")))
+    return compared.selectExpr(
+        *_KEY,
+        "CASE WHEN old IS NULL THEN 'raised' WHEN new IS NULL THEN 'withdrawn' ELSE 'revised' END AS outcome",
+        "added_logs",
+        "old.raw_score AS old_raw_score",
+        "new.raw_score AS new_raw_score",
+    )
+
+
+def _report_clamped(verdicts: DataFrame, alerts: Table) -> None:
+    clamped = clamped_alerts(verdicts)
+    if count := clamped.count():
+        true_counts = Table(alerts.location / "_clamped", Layout(clamped.schema, key=tuple(clamped.columns)))
+        true_counts.append(clamped, skip_stored=True)
+        log.warning("%d alerts have counts beyond 32 bits, listed in %s", count, true_counts.location.path)

@@ -6,17 +6,19 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logrove.execution import cached, together
-from logrove.functions.clock import as_utc, instant
+from logrove.execution import cached, empty, together
+from logrove.functions.clock import DAY, MICROS, as_utc, instant
+from logrove.jobs.alerting import store_alerts
 from logrove.jobs.reports import publish_all, report_problems, write_notices
 from logrove.operators import cycles, saved_state
-from logrove.operators.features import bootstrap_features
+from logrove.operators.features import bootstrap_features, with_minute
 from logrove.operators.history import in_both_histories, rolling_history, training_sets
 from logrove.operators.ranking import first_per_group, top_per_group
 from logrove.operators.refits import due_training_sets
-from logrove.operators.scoring import MODEL_KEY, alert_rows, format_alerts
+from logrove.operators.scoring import MODEL_KEY, format_alerts
+from logrove.operators.time_ranges import in_range
 from logrove.operators.training import fit_forests
-from logrove.schemas import FEATURES, GLOBAL, HISTORY, MODELS, VERDICTS
+from logrove.schemas import FEATURES, GLOBAL, HISTORY, MODELS, START_UP, VERDICTS
 from logrove.settings import DEFAULTS, DetectorSettings
 from logrove.sources.journal import BATCH, EPOCH_LENGTH, Journal
 from logrove.sources.location import Location
@@ -80,6 +82,22 @@ class Detector:
         histories = in_both_histories(history.join(learning.distinct(), "service", "left_semi"))
         return self._store_models(self._fit_at(histories.where("hour_of_day IS NOT NULL"), now), step)
 
+    def start_up(
+        self,
+        logs: DataFrame,
+        saved_models: DataFrame | None = None,
+        saved_histories: DataFrame | None = None,
+        now: datetime | None = None,
+    ) -> DataFrame:
+        """``restore`` and ``bootstrap``, unless this state was started before. Returns that start's ``overview``."""
+        started = Journal(self.state / "start_up", START_UP)
+        if started.last_batch() < 0:
+            self.restore(saved_models, saved_histories)
+            self.bootstrap(logs, now)
+            # Only models fitted here have a mean score, including those of a start that was interrupted.
+            started.write(self.overview(self.models.read().where("mean_score IS NOT NULL")), 0)
+        return started.read()
+
     def refit(self, logs: DataFrame, now: datetime | None = None) -> DataFrame:
         """Replace every model that the last day of logs is enough to train. Returns the new models."""
         now = as_utc(now)
@@ -111,19 +129,28 @@ class Detector:
             self.history.write(cycles.number_cycles(fresh, history, self.models.changes(), self.settings), step)
         return self._finish(step, may_repeat=self._is_rerun)
 
+    def unseen_logs(self, logs: DataFrame) -> DataFrame:
+        """The logs of the minutes that ``detect`` would still take, from a day before the newest it has seen."""
+        history = self.history.changes()
+        (newest,) = history.agg(F.unix_seconds(F.date_trunc("minute", F.max("window_end")))).first()
+        if newest is None:
+            return logs
+        recent = in_range(logs, "timestamp", (newest - DAY) * MICROS, None)
+        return cycles.unseen(with_minute(recent), history).drop("window_end")
+
     def rolling_history(self) -> DataFrame:
         """The stored global history of each service, with ``recency`` from 1 for its last vector."""
-        size = self.settings.history_size
-        newest = top_per_group(self.history.changes(), ["service"], [F.desc("position")], size, "recency")
-        return newest.select("service", "recency", "window_end", *FEATURES)
+        return self._newest(self.history.changes()).select("service", "recency", "window_end", *FEATURES)
 
     def export(self, folder: Location, now: datetime | None = None) -> list[DataFrame]:
         """Publish the current models and histories in the form that ``restore`` takes, and return those two tables."""
-        saves = {
-            "saved_models": saved_state.export_models(self.models.read()),
-            "saved_histories": saved_state.export_histories(self.rolling_history(), as_utc(now)),
-        }
-        return list(publish_all(saves, folder).values())
+        return self._publish_saves(self.rolling_history().withColumn("saved_at", instant(as_utc(now))), folder)
+
+    def hand_over(self, folder: Location) -> list[DataFrame]:
+        """Like ``export``, but each history is exactly what its service's global model was trained on, and as old."""
+        fits = self.models.read().where(F.col("hour_of_day") == GLOBAL).selectExpr("service", "trained_at AS saved_at")
+        learnt = self.history.changes().join(fits, "service").where("window_end IS NULL OR window_end <= saved_at")
+        return self._publish_saves(self._newest(learnt), folder)
 
     def overview(self, bootstrapped: DataFrame) -> DataFrame:
         """Per known service, where its global model comes from, given the models that ``bootstrap`` returned."""
@@ -144,6 +171,16 @@ class Detector:
             )
         )
 
+    def _newest(self, history: DataFrame) -> DataFrame:
+        return top_per_group(history, ["service"], [F.desc("position")], self.settings.history_size, "recency")
+
+    def _publish_saves(self, history: DataFrame, folder: Location) -> list[DataFrame]:
+        saves = {
+            "saved_models": saved_state.export_models(self.models.read()),
+            "saved_histories": saved_state.export_histories(history),
+        }
+        return list(publish_all(saves, folder).values())
+
     def _next_step(self) -> int:
         if self._open_step.exists():
             raise RuntimeError(f"{self.state.path} has an interrupted detection step: run detect again first")
@@ -152,13 +189,16 @@ class Detector:
     def _finish(self, step: int, may_repeat: bool) -> DataFrame:
         """Everything here follows from the step's stored vectors, so an interrupted step just runs again."""
         numbered = self.history.batch(step)
-        due = due_training_sets(numbered, self.history.changes(before=step), self.settings)
-        fitted = self._store_models(fit_forests(due, self.settings), step)
+        if numbered.where("global_fit = cycle").count():
+            due = due_training_sets(numbered, self.history.changes(before=step), self.settings)
+            fitted = self._store_models(fit_forests(due, self.settings), step)
+        else:
+            fitted = empty(self.state.spark, MODELS)
         self.verdicts.write(cycles.score_cycles(numbered, fitted, self.models.read(before=step), self.settings), step)
         verdicts = self.verdicts.batch(step)
         together(
             self.state.spark,
-            lambda: self.alerts.append(alert_rows(verdicts), skip_stored=may_repeat),
+            lambda: store_alerts(verdicts, self.alerts, may_repeat),
             lambda: write_notices(format_alerts(verdicts), self.state / "notices", may_repeat),
         )
         self._open_step.move_to((self.state / "finished_steps").make_folder() / str(step))

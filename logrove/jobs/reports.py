@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 
 from logrove.execution import together
 from logrove.functions.iso_time import format_iso_time
-from logrove.operators.evaluation import grade_incidents, run_reports
+from logrove.operators.evaluation import by_scenario, grade_incidents, healthy_traffic, live_backtest, run_reports
 from logrove.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from logrove.sources.location import Location
 from logrove.sources.tables import Layout, Table
@@ -71,3 +71,10 @@ def write_notices(notices: DataFrame, folder: Location, may_repeat: bool = True)
 def save_run_reports(incidents: DataFrame, alerts: DataFrame, folder: Location) -> DataFrame:
     """Grade the alerts, publish one JSON record per test run and return the records as they read back."""
     return publish(run_reports(grade_incidents(incidents, alerts)), Table(folder, RUN_REPORT_LAYOUT))
+
+
+def save_backtest(incidents: DataFrame, verdicts: DataFrame, folder: Location) -> DataFrame:
+    """Publish detections and false alarms per incident, scenario and service, and return those per incident."""
+    (backtested,) = publish_all({"incidents": live_backtest(incidents, verdicts)}, folder).values()
+    publish_all({"scenarios": by_scenario(backtested), "services": healthy_traffic(incidents, verdicts)}, folder)
+    return backtested

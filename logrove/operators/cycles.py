@@ -49,8 +49,8 @@ def unseen(vectors: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def trim_history(history: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """The stored vectors that are still in their global or their seasonal history."""
-    in_global = f"position > last_position - {settings.history_size}"
+    """The stored vectors that are still in a history, or that the current global model was trained on."""
+    in_global = f"position > last_position - last_cycle % {settings.refit_every} - {settings.history_size}"
     in_seasonal = f"season_position > last_season_position - {settings.seasonal_history_size}"
     return _with_progress(history, history).where(f"{in_global} OR {in_seasonal}").select(history.columns)
 

@@ -20,6 +20,7 @@ from logrove.functions.clock import (
     shifted,
     utc_day,
     utc_hour,
+    whole_minute,
 )
 from logrove.functions.numbers import deviation, round_even
 from logrove.functions.sketches import distinct_estimate, distinct_sketch
@@ -33,6 +34,9 @@ WINDOW_SECONDS = MINUTE
 BURST_SECONDS = 10
 LIVE_SLIDE_SECONDS = 5
 
+# All that features need of a log.
+LOG_COLUMNS = ("timestamp", "service", "level", "host", "message")
+
 # A window touches at most seven burst buckets, so a bucket's number modulo seven tells them apart.
 # Those remainders are the kinds of error facts; the other kinds follow.
 _BUCKETS = WINDOW_SECONDS // BURST_SECONDS + 1
@@ -55,6 +59,11 @@ def _tally_kind() -> Column:
     return F.when(is_error(), bucket).when(F.col("level") == WARN, _WARN).otherwise(_OTHER)
 
 
+def with_fingerprints(logs: DataFrame) -> DataFrame:
+    """Put 16-byte stand-ins in place of ``host`` and ``message``. They give the same features in far less space."""
+    return logs.withColumns({name: F.struct(*fingerprint(name)) for name in ("host", "message")})
+
+
 def facts(logs: DataFrame, *keep: Column | str) -> DataFrame:
     """The three facts of each log, as the ``FACT`` columns after the ``keep`` columns."""
     tally = (_tally_kind(), F.expr("0L"), F.expr("0L"))
@@ -110,6 +119,11 @@ def minute_features(logs: DataFrame) -> DataFrame:
     return window_features(with_minute(logs))
 
 
+def finished_minute_features(logs: DataFrame, now: datetime | None = None) -> DataFrame:
+    """The ``minute_features`` of the minutes that have ended by ``now``."""
+    return minute_features(before(logs, whole_minute(as_utc(now))))
+
+
 def current_features(logs: DataFrame, now: datetime | None = None) -> DataFrame:
     """One vector per service that logged in the minute before ``now``."""
     now = as_utc(now)

@@ -3,12 +3,9 @@
 Unreadable versions are skipped before the newest is chosen, so a bad save never hides a good one.
 """
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logrove.functions.clock import instant
 from logrove.functions.forest_udfs import pack_trees, unpack_trees
 from logrove.operators.history import feature_array
 from logrove.operators.ranking import first_per_group
@@ -107,13 +104,17 @@ def import_histories(saved: DataFrame) -> DataFrame:
     return vectors.selectExpr("service", "vector_no AS position", "0 AS cycle", *FEATURES).to(HISTORY)
 
 
-def export_histories(history: DataFrame, saved_at: datetime) -> DataFrame:
-    """Rolling histories, with their ``recency``, in exchange form: one JSON list per service, oldest first."""
+def export_histories(history: DataFrame) -> DataFrame:
+    """Histories, with ``recency`` and ``saved_at``, in exchange form: one JSON list per service, oldest first.
+
+    No save is stamped earlier than its newest vector, or a reader would add that vector a second time.
+    """
     newest_last = F.sort_array(F.collect_list(F.struct("recency", feature_array().alias("vector"))), asc=False)
+    stamp = F.max(F.greatest("saved_at", "window_end"))
     return (
         history.groupBy("service")
-        .agg(F.to_json(newest_last["vector"]).alias("vectors_json"))
-        .withColumns({"saved_at": instant(saved_at), "save_id": F.xxhash64("service", instant(saved_at))})
+        .agg(F.to_json(newest_last["vector"]).alias("vectors_json"), stamp.alias("saved_at"))
+        .withColumn("save_id", F.xxhash64("service", "saved_at"))
         .select(SAVED_HISTORIES.names)
     )
 

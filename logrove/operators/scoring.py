@@ -15,6 +15,9 @@ from logrove.settings import DEFAULTS, DetectorSettings
 # A raw score this far from the threshold counts as 100% confidence.
 FULL_CONFIDENCE_SCORE = 0.1
 
+# The alert table holds counts in 32 bits.
+MAX_STORED_COUNT = 2**31 - 1
+
 MODEL_KEY = ["service", "hour_of_day"]
 
 _BUNDLE_SECONDS = 7 * DAY
@@ -60,9 +63,9 @@ def score_vectors(vectors: DataFrame, models: DataFrame, key: list[str], keep: S
     )
 
 
-def score_features(vectors: DataFrame, models: DataFrame) -> DataFrame:
+def score_features(vectors: DataFrame, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score each vector with the global ``model`` of its service and the seasonal one of its hour, if they exist."""
-    scored = score_vectors(in_both_histories(with_hour_of_day(vectors)), models, MODEL_KEY)
+    scored = score_vectors(in_both_histories(with_hour_of_day(vectors)), models, MODEL_KEY, keep)
     model = F.when(F.col("hour_of_day") == GLOBAL, "global").otherwise("seasonal")
     return scored.withColumns({"model": model, "flagged": F.col("raw_score") < 0})
 
@@ -72,15 +75,20 @@ def alert_confidence(raw_score: Column) -> Column:
     return F.least(round_even(F.abs(raw_score) / FULL_CONFIDENCE_SCORE * 100, 1), F.lit(100.0))
 
 
-def combine_scores(scored: DataFrame, settings: DetectorSettings = DEFAULTS, keep: Sequence[str] = ()) -> DataFrame:
-    """One verdict per vector. The lower raw score decides, the seasonal one on a tie. There is no cool-down."""
+def combine_scores(
+    scored: DataFrame, settings: DetectorSettings = DEFAULTS, keep: Sequence[str] = (), variant: Sequence[str] = ()
+) -> DataFrame:
+    """One verdict per vector. The lower raw score decides, the seasonal one on a tie. There is no cool-down.
+
+    The ``variant`` columns tell apart several vectors of one service and window.
+    """
     per_model = [
         F.expr(f"min(if(hour_of_day {test} {GLOBAL}, {column}, NULL)) AS {model}_{column}")
         for model, test in (("global", "="), ("seasonal", "!="))
         for column in ("raw_score", "trained_at")
     ]
     return (
-        scored.groupBy("service", "window_end")
+        scored.groupBy("service", "window_end", *variant)
         .agg(*per_model, *(F.expr(f"min({name}) AS {name}") for name in (*FEATURES, *keep)))
         .withColumn("raw_score", F.least("global_raw_score", "seasonal_raw_score"))
         .withColumn("confidence", alert_confidence(F.col("raw_score")))
@@ -98,10 +106,11 @@ def alert_rows(verdicts: DataFrame) -> DataFrame:
     """The alerted verdicts as rows of the alert table, narrowed to 32 bits only now that the decision is made.
 
     A count beyond that range is stored as the largest possible, so the worst storm cannot stop the alerting.
+    ``clamped_alerts`` has its true value.
     """
 
     def narrowed(count: str) -> Column:
-        return F.least(count, F.lit(2**31 - 1)).cast("int").alias(count)
+        return F.least(count, F.lit(MAX_STORED_COUNT)).cast("int").alias(count)
 
     return verdicts.where("alerted").select(
         F.col("window_end").alias("detected_at"),
@@ -116,6 +125,13 @@ def alert_rows(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def clamped_alerts(verdicts: DataFrame) -> DataFrame:
+    """The true counts of the alerts that are too large for ``alert_rows``. No count exceeds ``total_logs``."""
+    return verdicts.where(f"alerted AND total_logs > {MAX_STORED_COUNT}").selectExpr(
+        "window_end AS detected_at", "service", "error_count", "warn_count", "total_logs", "unique_hosts"
+    )
+
+
 def format_alerts(verdicts: DataFrame) -> DataFrame:
     """The alerted verdicts with a readable ``alert_text`` that shows the model, all features and the score."""
     figures = [F.col(name) * 100 if name == "error_ratio" else name for name in FEATURES]

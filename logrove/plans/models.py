@@ -8,7 +8,7 @@ from logrove.execution import checkpointed, empty
 from logrove.jobs.detector import Detector
 from logrove.jobs.reports import report_problems
 from logrove.operators import cycles, history, refits, saved_state, scoring, training
-from logrove.operators.features import counted_minute_features
+from logrove.operators.features import counted_minute_features, finished_minute_features
 from logrove.plans.features import minute_features
 from logrove.plans.moments import NOW
 from logrove.schemas import HISTORY, MODELS
@@ -82,9 +82,9 @@ def merge_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_detector_state(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
-    """Train global models, hand them and their histories on in exchange form, and list what a reader restores."""
+    """Train on the traffic up to ``now``, export the global models and histories, and list what a reader restores."""
     detector = _new_detector(spark)
-    detector.extend_history(minute_features(spark, data_dir))
+    detector.extend_history(finished_minute_features(load(spark, data_dir, "service_logs"), now))
     detector.add_models(training.fit_global_models(detector.rolling_history()))
     saved_models, saved_histories = detector.export(detector.state / "export", now)
     vectors = saved_state.current_saves(saved_histories).selectExpr("service", "size(vectors) AS n_vectors")

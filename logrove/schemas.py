@@ -141,6 +141,9 @@ HISTORY = struct(
     **dict.fromkeys(FEATURES, DOUBLE),
 )
 
+# Where each service's global model came from when the detector first started.
+START_UP = struct(service=STRING, source=STRING, history_points=LONG, global_trained_at=TIMESTAMP, seasonal_hours=INT)
+
 VERDICTS = struct(
     service=STRING,
     window_end=TIMESTAMP,

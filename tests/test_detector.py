@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from logrove import schemas
 from logrove.jobs.detector import Detector
+from logrove.jobs.reports import save_backtest
 from logrove.operators import training
 from logrove.operators.evaluation import backtest
-from logrove.operators.features import bootstrap_features, minute_features
-from logrove.operators.saved_state import export_models
+from logrove.operators.features import bootstrap_features, minute_features, sliding_features
+from logrove.operators.saved_state import after_saves, current_saves, export_models
 from logrove.settings import DetectorSettings
 from logrove.sources.journal import Journal
 from logrove.sources.tables import Table
@@ -189,6 +190,35 @@ def test_an_exported_state_restores_to_the_same_models_and_histories(spark, fold
     assert content(second) == content(first)
 
 
+def test_an_export_is_never_stamped_before_its_vectors_so_a_merge_adds_none_twice(spark, folder, vectors):
+    detector, rows = Detector(folder / "first", settings=SMALL), frame(spark, vectors, VECTORS)
+    detector.extend_history(rows)
+    _, histories = detector.export(folder / "export", now=at(days=2))
+    assert after_saves(rows, current_saves(histories)).isEmpty()
+
+
+def test_a_handover_holds_exactly_what_each_global_model_was_trained_on(spark, folder, vectors):
+    detector = Detector(folder / "first", settings=SMALL, epoch_length=1)
+    for rows in (vectors[:-1], vectors[-1:]):
+        detector.detect(frame(spark, rows, VECTORS))
+    saves = {row["service"]: row for row in records(current_saves(detector.hand_over(folder / "export")[1]))}
+    assert saves.keys() == {"busy", "", "constant"}
+    for service, save in saves.items():
+        own = [row for row in vectors if row["service"] == service]
+        learnt = own[: len(own) // SMALL.refit_every * SMALL.refit_every][-SMALL.history_size :]
+        assert save["vectors"] == [list(naive.point(row)) for row in learnt]
+        assert save["saved_at"] == learnt[-1]["window_end"]
+
+
+def test_a_second_start_up_reads_no_logs_and_fits_nothing(spark, folder):
+    logs = frame(spark, [log(at(minutes=minute)) for minute in range(30)], schemas.LOGS)
+    first = records(Detector(folder).start_up(logs, now=at(hours=1)))
+    steps = Detector(folder).models.last_batch()
+    assert [row["source"] for row in first] == ["bootstrap"]
+    assert records(Detector(folder).start_up(None, now=at(hours=2))) == first
+    assert Detector(folder).models.last_batch() == steps
+
+
 def test_settings_that_cannot_work_are_refused():
     with pytest.raises(ValueError, match="min_points"):
         DetectorSettings(min_points=100)
@@ -228,3 +258,33 @@ def test_every_kind_of_fault_is_found_and_healthy_traffic_is_mostly_left_alone(s
     verdicts = Detector(folder).detect(minute_features(frame(spark, rows, schemas.LOGS)))
     assert values(backtest(frame(spark, drills, schemas.INCIDENTS), verdicts), "detected") == [True] * 6
     assert verdicts.where("service = 'healthy'").agg(F.avg(F.col("alerted").cast("int"))).first()[0] < 0.1
+
+
+def test_total_silence_is_found_at_the_live_cadence_and_false_alarms_are_counted(spark, folder):
+    rng, outage = random.Random(4), range(1800, 1944)
+    rows = [
+        log(at(second), service, rng.choices(["ERROR", "WARN", "INFO"], [5, 15, 80])[0], message=str(rng.randrange(9)))
+        for service in ("silenced", "healthy")
+        for second in rng.choices(range(2100), k=2100)
+        if service == "healthy" or second not in outage
+    ]
+    starts = [("silenced", outage.start), ("healthy", 1000), ("healthy", 1100), ("absent", 0)]
+    drills = [
+        {"incident_id": number, "scenario": service, "target_service": service, "scenario_start": at(second)}
+        | {"cycle_seconds": 12, "total_cycles": 12}
+        for number, (service, second) in enumerate(starts)
+    ]
+    verdicts = Detector(folder / "detector").detect(sliding_features(frame(spark, rows, schemas.LOGS)))
+    graded = records(save_backtest(frame(spark, drills, schemas.INCIDENTS), verdicts, folder).orderBy("incident_id"))
+    assert (graded[0]["detected"], graded[0]["scored_vectors"]) == (True, 12)
+    assert [row["baseline_vectors"] for row in graded] == [54, 54, 34, 0]
+    assert (graded[3]["detected"], graded[3]["min_raw_score"]) == (False, None)
+
+    control = values(verdicts.where("service = 'healthy'"), "window_end", "alerted")
+    assert graded[2]["false_alarms"] == sum(alerted for end, alerted in control if at(830) <= end < at(1000))
+    calm = [alerted for end, alerted in control if not at(1000) <= end < at(1244)]
+    reported = spark.read.parquet((folder / "services").path).where("service = 'healthy'")
+    assert values(reported, "healthy_vectors", "false_alarms") == [(len(calm), sum(calm))]
+    assert sum(calm) < 0.25 * len(calm)
+    scenarios = spark.read.parquet((folder / "scenarios").path).orderBy("scenario")
+    assert values(scenarios, "incidents", "scored_incidents") == [(1, 0), (2, 2), (1, 1)]

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from logrove import schemas
 from logrove.jobs.alerting import raise_alerts
+from logrove.jobs.alerting import store_alerts
 from logrove.operators import saved_state, scoring
 from logrove.operators.history import service_contamination
 from logrove.plans import detection
@@ -11,6 +12,7 @@ from logrove.plans.plain_sql import sql_for
 from logrove.schemas import DOUBLE, INT, LONG, STRING, TIMESTAMP, struct
 from logrove.sources.dataset import load
 from logrove.sources.tables import ALERT_LAYOUT, Table
+from logrove.sources.tables import ALERT_LAYOUT, Table
 from tests.support import assert_same_rows, at, frame, records, run_sql, values
 
 SCORED = struct(
@@ -65,6 +67,15 @@ def test_a_count_beyond_32_bits_does_not_lose_the_alert(spark):
     assert values(scoring.alert_rows(storm), "total_logs", "error_count") == [(2**31 - 1, 1234)]
 
 
+def test_the_true_counts_of_a_clamped_alert_are_reported_once(spark, folder, caplog):
+    storm = verdicts(spark, {"a": {-1: -0.2}}).withColumn("total_logs", F.lit(10**11))
+    for _ in range(2):
+        store_alerts(storm, Table(folder, ALERT_LAYOUT))
+    assert "1 alerts have counts beyond 32 bits" in caplog.text
+    assert values(spark.read.parquet((folder / "_clamped").path), "total_logs") == [10**11]
+    assert values(Table(folder, ALERT_LAYOUT).read(), "total_logs") == [2**31 - 1]
+
+
 def test_there_is_one_notice_per_alert(spark, awkward_dir):
     query = f"SELECT service, window_end, model_used, confidence FROM ({sql_for('combine_scores')}) WHERE alerted"
     assert_same_rows(detection.format_alerts(spark, awkward_dir).drop("alert_text"), run_sql(awkward_dir, query))
