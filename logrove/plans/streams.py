@@ -1,17 +1,19 @@
 """The streaming jobs, run to completion on a replay of the exported tables."""
 
-from collections.abc import Callable
-from datetime import datetime
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logrove.jobs.detector import Detector
+from logrove.jobs.ingest import Processor
 from logrove.operators.entries import entries_to_logs
+from logrove.operators.features import LOG_COLUMNS
 from logrove.operators.saved_state import import_models
 from logrove.operators.time_ranges import before
-from logrove.plans.detection import VERDICT_COLUMNS
+from logrove.plans.detection import RESUMED_COLUMNS, VERDICT_COLUMNS
 from logrove.plans.moments import NOW
-from logrove.schemas import ALERTS
+from logrove.schemas import ALERTS, ENTRIES
 from logrove.sources.dataset import load
 from logrove.sources.location import Location
 from logrove.sources.tables import ALERT_LAYOUT, Table
@@ -19,55 +21,70 @@ from logrove.sources.workspace import scratch
 from logrove.streaming import detection, features, health, rollups
 from logrove.streaming.closing_rollups import ClosingRollups
 from logrove.streaming.live_tables import LiveTable
-from logrove.streaming.replay import Replay
-from logrove.streaming.runner import Run
+from logrove.streaming.replay import Replay, in_any_order
+from logrove.streaming.runner import Run, await_all
 
+_Job = Callable[[DataFrame, Location, Run], LiveTable]
 
-def _final_table(rows: DataFrame, start: Callable[[DataFrame, Location, Run], LiveTable]) -> DataFrame:
-    workspace = scratch(rows.sparkSession, "stream")
-    stream = Replay(rows, workspace.root).release().stream()
+
+def _final_table(spark: SparkSession, data_dir: str, table: str, columns: Sequence[str], start: _Job) -> DataFrame:
+    workspace, schema = scratch(spark, "stream"), load(spark, data_dir, table).select(*columns).schema
+    stream = in_any_order(Location(spark, data_dir) / f"{table}.parquet", schema, workspace.root)
     return start(stream, workspace / "result", Run(workspace / "checkpoint")).final()
 
 
 def stream_minute_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The volume and error rate charts, kept current as logs arrive in any order."""
-    return _final_table(load(spark, data_dir, "service_logs"), rollups.start_minute_rollups)
+    columns = ("timestamp", "service", "level")
+    return _final_table(spark, data_dir, "service_logs", columns, rollups.start_minute_rollups)
 
 
 def stream_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts per service and level, kept current straight from the raw queue."""
-    return _final_table(
-        load(spark, data_dir, "stream_entries"),
-        lambda entries, table, run: rollups.start_level_counts(entries_to_logs(entries), table, run),
-    )
+
+    def start(entries: DataFrame, table: Location, run: Run) -> LiveTable:
+        return rollups.start_level_counts(entries_to_logs(entries), table, run)
+
+    return _final_table(spark, data_dir, "stream_entries", ENTRIES.names, start)
 
 
 def stream_top_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's most frequent error messages, kept current as logs arrive in any order."""
-    return _final_table(load(spark, data_dir, "service_logs"), rollups.start_top_errors)
+    columns = ("timestamp", "service", "level", "message")
+    return _final_table(spark, data_dir, "service_logs", columns, rollups.start_top_errors)
 
 
 def stream_anomaly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly alert counts and mean confidence, kept current as alerts arrive in any order."""
-    return _final_table(load(spark, data_dir, "anomalies"), rollups.start_anomaly_stats)
+    columns = ("detected_at", "service", "confidence")
+    return _final_table(spark, data_dir, "anomalies", columns, rollups.start_anomaly_stats)
 
 
 def stream_minute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact minute vectors, corrected whenever a late log arrives."""
-    return _final_table(load(spark, data_dir, "service_logs"), features.start_minute_features)
+    return _final_table(spark, data_dir, "service_logs", LOG_COLUMNS, features.start_minute_features)
 
 
 def stream_approx_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minute vectors with estimated distinct counts and bounded state per minute."""
-    return _final_table(load(spark, data_dir, "service_logs"), features.start_estimated_features)
+    return _final_table(spark, data_dir, "service_logs", LOG_COLUMNS, features.start_estimated_features)
 
 
 def stream_rollups_late_cutoff(spark: SparkSession, data_dir: str, *, lateness_minutes: int = 10) -> DataFrame:
-    """Minute roll-ups with bounded state over the logs in stored order, with the rows that came too late."""
+    """Minute roll-ups with bounded state over the stored logs, which have no arrival time and so come in time order."""
+    workspace = scratch(spark, "stream")
+    closing = ClosingRollups(workspace / "result", lateness_minutes)
+    logs = Replay(load(spark, data_dir, "service_logs"), workspace.root, "timestamp").release().stream()
+    closing.start(logs, Run(workspace / "checkpoint"), clock="timestamp").awaitTermination()
+    return closing.read()
+
+
+def queue_rollups_late_cutoff(spark: SparkSession, data_dir: str, *, lateness_minutes: int = 10) -> DataFrame:
+    """Minute roll-ups with bounded state over the queue as it arrived, with the entries that really came too late."""
     workspace = scratch(spark, "stream")
     closing = ClosingRollups(workspace / "result", lateness_minutes)
-    logs = Replay(load(spark, data_dir, "service_logs"), workspace.root).release().stream()
-    closing.start(logs, Run(workspace / "checkpoint")).awaitTermination()
+    entries = Replay(load(spark, data_dir, "stream_entries"), workspace.root, "enqueued_at").release().stream()
+    closing.start(entries_to_logs(entries), Run(workspace / "checkpoint")).awaitTermination()
     return closing.read()
 
 
@@ -83,16 +100,16 @@ def stream_service_health(spark: SparkSession, data_dir: str, *, now: datetime =
     workspace = scratch(spark, "stream")
     past = before(load(spark, data_dir, "service_logs"), now).select("timestamp", "service")
     logs = Replay(past, workspace.root, "timestamp").finish(now).stream()
-    return health.start_health_watch(logs, workspace / "result", Run(workspace / "checkpoint")).final()
+    return health.start_health_watch(logs, workspace / "result", Run(workspace / "checkpoint"), "timestamp").final()
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each minute with the saved models as it closes, and return the alert table."""
     workspace = scratch(spark, "stream")
     alerts = Table.inside(workspace, "alerts", ALERT_LAYOUT)
-    logs = Replay(load(spark, data_dir, "service_logs"), workspace.root, "timestamp").finish().stream()
+    replay = Replay(load(spark, data_dir, "service_logs").select(*LOG_COLUMNS), workspace.root, "timestamp")
     models = import_models(load(spark, data_dir, "saved_models"))
-    vectors = features.closed_windows(logs)
+    vectors = features.closed_windows(replay.finish().stream(), clock="timestamp")
     detection.start_alerting(vectors, models, alerts, Run(workspace / "checkpoint")).awaitTermination()
     return alerts.read().select(ALERTS.names)
 
@@ -100,11 +117,11 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the detector on the log stream in two sittings, the second from the saved state alone."""
     workspace = scratch(spark, "stream")
-    replay = Replay(load(spark, data_dir, "service_logs"), workspace.root, "timestamp")
+    replay = Replay(load(spark, data_dir, "service_logs").select(*LOG_COLUMNS), workspace.root, "timestamp")
 
     def catch_up() -> Detector:
         detector = Detector(workspace / "detector")
-        vectors = features.closed_windows(replay.stream())
+        vectors = features.closed_windows(replay.stream(), clock="timestamp")
         detection.start_detection(vectors, detector, Run(workspace / "checkpoint")).awaitTermination()
         return detector
 
@@ -112,3 +129,15 @@ def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     catch_up()
     replay.finish()
     return catch_up().verdicts.read().select(VERDICT_COLUMNS)
+
+
+def warm_start_monitor(spark: SparkSession, data_dir: str, *, start: datetime = NOW - timedelta(days=1)) -> DataFrame:
+    """Restore what was saved, bootstrap the rest from the stored logs, then score the queue every five seconds."""
+    workspace = scratch(spark, "monitor")
+    processor, detector = Processor.inside(workspace), Detector(workspace / "detector")
+    known = (load(spark, data_dir, table) for table in ("service_logs", "saved_models", "saved_histories"))
+    sources = detector.start_up(*known, start).select("service", "source")
+    entries = Replay(load(spark, data_dir, "stream_entries"), workspace.root, "enqueued_at", 2).finish().stream()
+    await_all(detection.start_monitor(entries, processor, detector, Run(workspace / "checkpoint"), after=start))
+    verdicts = detector.verdicts.read().join(sources, "service", "left").fillna("waiting", ["source"])
+    return verdicts.select(*RESUMED_COLUMNS[:2], "source", *RESUMED_COLUMNS[2:])

@@ -14,6 +14,8 @@ from logrove.operators.rollups import minute_counts, with_error_rate
 from logrove.schemas import LOGS, LONG, STRING, TIMESTAMP, struct
 from logrove.sources.journal import Journal
 from logrove.sources.location import Location
+from logrove.streaming.carried import CarriedRows
+from logrove.streaming.clocks import stream_clock
 from logrove.streaming.runner import Run
 
 _KEY = ["minute_start", "service"]
@@ -21,23 +23,23 @@ _COUNTS = {"minute_start": TIMESTAMP, "service": STRING, "volume": LONG, "error_
 
 
 class ClosingRollups:
-    """A minute closes once the logs have moved more than ``lateness_minutes`` past it.
+    """A minute closes once the ``stream_clock`` is more than ``lateness_minutes`` past it.
 
-    The only state is the counts of the open minutes. A log stamped in the future closes nothing that
-    the wall clock would not.
+    The only state is the counts of the open minutes. A log stamped in the future waits in a minute of its own.
     """
 
     def __init__(self, folder: Location, lateness_minutes: int = 10) -> None:
         if lateness_minutes < 0:
             raise ValueError("the allowed lateness cannot be negative")
         self._lateness_seconds = lateness_minutes * MINUTE
-        self._open = Journal(folder / "open", struct(**_COUNTS, closed_before=LONG))
+        self._open = CarriedRows(folder / "open", struct(**_COUNTS, closed_before=LONG))
         self._closed = Journal(folder / "closed", struct(**_COUNTS))
         self._late = Journal(folder / "late", LOGS)
 
-    def start(self, logs: DataFrame, run: Run) -> StreamingQuery:
-        """Follow a log stream. Spark stores each batch's wall clock time, so a repeated batch decides alike."""
-        return run.start(logs.withColumn("batch_time", F.current_timestamp()), self._add_batch)
+    def start(self, logs: DataFrame, run: Run, clock: str | None = None) -> StreamingQuery:
+        """Follow a log stream. If it comes in the order of its clock, the result does not depend on its batches."""
+        reached = F.unix_seconds(period_start(stream_clock(logs, clock), MINUTE)) - self._lateness_seconds
+        return run.start(logs.select(*LOGS.names, reached.alias("reached")), self._add_batch)
 
     def late_rows(self) -> DataFrame:
         """The logs that came after their minute had closed, unchanged."""
@@ -48,32 +50,35 @@ class ClosingRollups:
         counts = (
             self._closed.read()
             .selectExpr(*_COUNTS, "true AS closed", "0L AS late_count")
-            .union(self._open.batch(self._open.last_batch()).selectExpr(*_COUNTS, "false", "0L"))
+            .union(self._open.read().where("service IS NOT NULL").selectExpr(*_COUNTS, "false", "0L"))
             .union(minute_counts(self.late_rows()).selectExpr(*_KEY, "0L", "0L", "true", "volume"))
         )
         sums = (F.sum(name).alias(name) for name in ("volume", "error_count", "late_count"))
         totals = counts.groupBy(_KEY).agg(*sums, F.every("closed").alias("closed"))
         return with_error_rate(totals).select(*_COUNTS, "error_rate", "closed", "late_count")
 
-    def _add_batch(self, logs: DataFrame, batch: int) -> None:
-        was_open = self._open.batch(batch - 1)
-        reached = F.unix_seconds(period_start(F.least("timestamp", "batch_time"), MINUTE)) - self._lateness_seconds
-        clocks = logs.select(reached.alias("reached")).unionByName(was_open, allowMissingColumns=True)
-        old_cutoff, cutoff = clocks.agg(F.max("closed_before"), F.max(F.greatest("closed_before", "reached"))).first()
-
-        is_late = F.lit(False) if old_cutoff is None else F.unix_seconds("timestamp") < old_cutoff
-        counts = (
-            minute_counts(logs.where(~is_late))
-            .unionByName(was_open.drop("closed_before"))
-            .groupBy(_KEY)
-            .agg(F.sum("volume").alias("volume"), F.sum("error_count").alias("error_count"))
-            .withColumn("closed_before", F.lit(cutoff).cast("long"))
-        )
-        is_closed = F.unix_seconds("minute_start") < F.col("closed_before")
-        with cached(counts):
-            together(
-                logs.sparkSession,
-                lambda: self._late.write(logs.where(is_late), batch),
-                lambda: self._closed.write(counts.where(is_closed), batch),
-                lambda: self._open.write(counts.where(~is_closed), batch),
+    def _add_batch(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            was_open = self._open.read(before=batch)
+            clocks = rows.select("reached").unionByName(was_open, allowMissingColumns=True)
+            cutoffs = clocks.agg(F.max("closed_before"), F.max(F.greatest("closed_before", "reached"))).first()
+            old_cutoff, cutoff = (F.lit(seconds).cast("long") for seconds in cutoffs)
+            logs = rows.where("service IS NOT NULL")
+            is_late = (F.unix_seconds("timestamp") < F.greatest(old_cutoff, "reached")).eqNullSafe(True)
+            counts = (
+                minute_counts(logs.where(~is_late))
+                .unionByName(was_open.where("service IS NOT NULL").drop("closed_before"))
+                .groupBy(_KEY)
+                .agg(F.sum("volume").alias("volume"), F.sum("error_count").alias("error_count"))
             )
+            is_closed = (F.unix_seconds("minute_start") < cutoff).eqNullSafe(True)
+            # An empty row keeps the cutoff known when no minute is open.
+            blank = rows.sparkSession.range(1, numPartitions=1).select()
+            with cached(counts):
+                still_open = counts.where(~is_closed).unionByName(blank, allowMissingColumns=True)
+                together(
+                    rows.sparkSession,
+                    lambda: self._late.write(logs.where(is_late), batch),
+                    lambda: self._closed.write(counts.where(is_closed), batch),
+                    lambda: self._open.write(still_open.withColumn("closed_before", cutoff), batch),
+                )

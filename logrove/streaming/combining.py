@@ -6,16 +6,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
+from logrove.schemas import LONG
+
 
 def combine_locally(rows: DataFrame, keys: Sequence[str], extremes_of: Sequence[str] = ()) -> DataFrame:
-    """Merge rows with equal keys inside each task, keeping ``NAME_min`` and ``NAME_max`` of the given columns.
+    """Merge rows with equal keys inside each task into ``NAME_min``, ``NAME_max`` and ``NAME_count`` of some columns.
 
     Deduplication and custom state send every row of a key to one task, and a stream allows no real
     aggregation before them. This stateless step cuts a hot key down to one row in thousands.
     """
-    aggregates = [(name, extreme) for name in extremes_of for extreme in ("min", "max")]
-    extremes = [StructField(f"{name}_{extreme}", rows.schema[name].dataType) for name, extreme in aggregates]
-    schema = StructType([*(rows.schema[key] for key in keys), *extremes])
+    aggregates = [(name, kind) for name in extremes_of for kind in ("min", "max", "count")]
+    figures = (
+        StructField(f"{name}_{kind}", LONG if kind == "count" else rows.schema[name].dataType)
+        for name, kind in aggregates
+    )
+    schema = StructType([*(rows.schema[key] for key in keys), *figures])
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

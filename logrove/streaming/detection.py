@@ -1,62 +1,50 @@
-"""Anomaly detection on streams of closed feature vectors."""
+"""Anomaly detection on feature vectors as their windows close."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logrove.execution import checkpointed
 from logrove.jobs.alerting import raise_alerts
 from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Processor
-from logrove.session import shared_folder
-from logrove.sources.location import Location
 from logrove.sources.tables import Table
-from logrove.sources.workspace import Workspace
 from logrove.streaming.features import NO_LATENESS, live_vectors
 from logrove.streaming.ingest import start_processor
-from logrove.streaming.runner import BatchHandler, Run
+from logrove.streaming.runner import Run
+from logrove.streaming.windows import ClosingWindows
 
 
-def start_alerting(vectors: DataFrame, models: DataFrame, alerts: Table, run: Run) -> StreamingQuery:
+def start_alerting(vectors: ClosingWindows, models: DataFrame, alerts: Table, run: Run) -> StreamingQuery:
     """Score vectors with fixed models, which are loaded once, and store each alert exactly once."""
     models = checkpointed(models)
     handler = run.loader(lambda rows, may_repeat: raise_alerts(rows, models, alerts, may_repeat=may_repeat), alerts)
-    return run.start(vectors, _with_closed_windows(vectors.sparkSession, handler))
+    return vectors.start(run, handler)
 
 
-def start_detection(vectors: DataFrame, detector: Detector, run: Run) -> StreamingQuery:
+def start_detection(vectors: ClosingWindows, detector: Detector, run: Run) -> StreamingQuery:
     """Run the detector's loop on vectors as they close.
 
     Forests are too large to rewrite into a state store at every trigger, so the state stays in the
     detector's tables. It ignores vectors that it has seen, which makes a repeated batch harmless.
     """
-    return run.start(vectors, _with_closed_windows(vectors.sparkSession, lambda rows, _: detector.detect(rows)))
+    return vectors.start(run, lambda rows, _: detector.detect(rows))
 
 
 def start_monitor(
-    entries: DataFrame, processor: Processor, detector: Detector, run: Run, lateness: str = NO_LATENESS
+    entries: DataFrame,
+    processor: Processor,
+    detector: Detector,
+    run: Run,
+    lateness: str = NO_LATENESS,
+    after: datetime | None = None,
 ) -> list[StreamingQuery]:
-    """The whole live system on one queue: store its logs, and score every service every five seconds."""
+    """The whole live system on one queue: store all its logs, and score every service every five seconds.
+
+    A detector that has learnt the traffic up to some moment should score only the cycles ``after`` it.
+    """
     return [
         start_processor(entries, processor, run.stage("ingest")),
-        start_detection(live_vectors(entries, lateness=lateness), detector, run.stage("detection")),
+        start_detection(live_vectors(entries, lateness=lateness, after=after), detector, run.stage("detection")),
     ]
-
-
-def _with_closed_windows(spark: SparkSession, handler: BatchHandler) -> BatchHandler:
-    """Write each batch to the shared folder once, and skip the many in which no window closes.
-
-    The handler then works on plain files in the caller's session. It can read them as often as it likes
-    without touching the stream's state, and it gets the adaptive execution that streams turn off.
-    """
-
-    def handle(vectors: DataFrame, batch: int) -> None:
-        workspace = Workspace(Location(spark, shared_folder(spark)), "logrove-batch")
-        try:
-            vectors.write.parquet((workspace / "vectors").path)
-            written = spark.read.schema(vectors.schema.toDDL()).parquet((workspace / "vectors").path)
-            if written.count():
-                handler(written, batch)
-        finally:
-            workspace.discard()
-
-    return handle

@@ -1,19 +1,18 @@
-"""Feature vectors from a log stream.
+"""Feature vectors from a log stream: final ones as their windows close, or current ones that late logs correct."""
 
-Windows close by watermark, which only rows can advance. A source that falls quiet therefore sends
-*heartbeats*: rows that carry nothing but a time. They count in no window.
-"""
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logrove.functions.clock import after_epoch, on_clock_of, period_number
 from logrove.operators import features
-from logrove.operators.entries import entries_to_logs
+from logrove.operators.entries import decode_entries, known_at
 from logrove.sources.location import Location
+from logrove.streaming.clocks import ARRIVAL, stream_clock
 from logrove.streaming.combining import combine_locally
-from logrove.streaming.live_tables import LiveTable, keep_appending, keep_current
+from logrove.streaming.live_tables import LiveTable, keep_current
 from logrove.streaming.runner import Run
+from logrove.streaming.windows import ClosingWindows
 
 NO_LATENESS = "0 seconds"
 
@@ -21,39 +20,31 @@ _KEY = ["service", "window_end"]
 
 
 def closed_windows(
-    logs: DataFrame, slide_seconds: int = features.WINDOW_SECONDS, lateness: str = NO_LATENESS
-) -> DataFrame:
-    """Each service's exact vectors, by default per clock minute, once the logs are ``lateness`` past their end."""
-    return _closed_vectors(logs.withWatermark("timestamp", lateness), slide_seconds, "timestamp")
+    logs: DataFrame, slide_seconds: int = features.WINDOW_SECONDS, lateness: str = NO_LATENESS, clock: str | None = None
+) -> ClosingWindows:
+    """Each service's exact vectors, by default per clock minute, once the ``stream_clock`` has passed them."""
+    timed = logs.withColumns({"clock": stream_clock(logs, clock), "known_at": F.col("timestamp")})
+    return ClosingWindows(timed, slide_seconds, lateness)
 
 
 def live_vectors(
-    entries: DataFrame, slide_seconds: int = features.LIVE_SLIDE_SECONDS, lateness: str = NO_LATENESS
-) -> DataFrame:
-    """Every few seconds, each service's trailing minute as the queue had it at that moment.
+    entries: DataFrame,
+    slide_seconds: int = features.LIVE_SLIDE_SECONDS,
+    lateness: str = NO_LATENESS,
+    after: datetime | None = None,
+) -> ClosingWindows:
+    """Every few seconds ``after`` a start, if one is given, each service's trailing minute as the queue had it then.
 
     The clock is the time of arrival. A log counts only in windows that end after it arrived, and one
     stamped in the future waits for its windows without making others late.
     """
-    logs = entries_to_logs(entries.withWatermark("enqueued_at", lateness))
-    return _closed_vectors(logs, slide_seconds, "enqueued_at")
-
-
-def _closed_vectors(logs: DataFrame, slide_seconds: int, clock: str) -> DataFrame:
-    own = period_number("timestamp", slide_seconds)
-    first = F.greatest(own, period_number(clock, slide_seconds)) + 1
-    last = own + features.windows_per_log(slide_seconds)
-    cycles = F.when(F.isnotnull("service") & (first <= last), F.sequence(first, last))
-    window_end = F.timestamp_seconds(F.col("cycle") * slide_seconds)
-    windowed = logs.withColumn("cycle", F.explode(cycles)).select(
-        "*", window_end.alias("window_end"), on_clock_of(logs, clock, after_epoch(window_end), "closes_at")
-    )
-    return features.window_features(windowed, "closes_at").drop("closes_at")
+    timing = {"service": F.when(F.col("is_ok"), F.col("service")), "clock": F.col(ARRIVAL), "known_at": known_at(after)}
+    return ClosingWindows(decode_entries(entries).withColumns(timing), slide_seconds, lateness)
 
 
 def start_live_features(entries: DataFrame, table: Location, run: Run) -> LiveTable:
     """Append ``live_vectors`` to a table as their cycles close."""
-    return keep_appending(live_vectors(entries), table, run)
+    return live_vectors(entries).keep_appending(table, run)
 
 
 def start_minute_features(logs: DataFrame, table: Location, run: Run) -> LiveTable:

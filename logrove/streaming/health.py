@@ -1,5 +1,6 @@
 """An event whenever a service falls silent or comes back."""
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -8,74 +9,106 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from logrove.functions.clock import MICROS, after_epoch, period_number
+from logrove.execution import cached
+from logrove.functions.clock import MICROS, after_epoch, on_clock_of, period_number
 from logrove.schemas import LONG, STRING, struct
 from logrove.settings import HEALTH_SECONDS
+from logrove.sources.journal import Journal
 from logrove.sources.location import Location
+from logrove.streaming.clocks import stream_clock
 from logrove.streaming.combining import combine_locally
-from logrove.streaming.live_tables import LiveTable, keep_appending
+from logrove.streaming.live_tables import LiveTable, declare, write_to
 from logrove.streaming.runner import Run
 
+log = logging.getLogger(__name__)
+
 _SILENCE_MICROS = HEALTH_SECONDS * MICROS
 
+# Nearly the latest time that pandas can hold.
+_NEVER_SECONDS = 9 * 10**9
+
 _STATE = struct(last_micros=LONG)
-_CHANGES = struct(service=STRING, micros=LONG, status=STRING)
+_EVENTS = struct(service=STRING, micros=LONG, status=STRING, late_logs=LONG)
 
 
-def health_changes(logs: DataFrame) -> DataFrame:
-    """``UP`` at a service's first log after a silence, ``DOWN`` five minutes after its last one before it.
+def start_health_watch(logs: DataFrame, table: Location, run: Run, clock: str | None = None) -> LiveTable:
+    """Append ``UP`` at a service's first log after a silence, and ``DOWN`` five minutes after its last one before it.
 
-    Logs must arrive in time order. ``DOWN`` is emitted as soon as any later log or heartbeat shows that
-    the five minutes have passed. Each task first reduces its logs to short spans of activity, so a
-    busy service sends few rows to the one task that holds its state.
+    ``DOWN`` is emitted as soon as the ``stream_clock`` shows that the five minutes have passed. Logs that come
+    later than that cannot change the past, and are counted in ``late_counts``.
     """
-    slot = period_number("timestamp", HEALTH_SECONDS).alias("slot")
-    times = logs.select("service", slot, F.unix_micros("timestamp").alias("micros"))
-    # Spark also drops rows that lie exactly on the watermark, so it has to trail logs with equal times.
+    events = _health_events(logs, clock).withColumn("changed_at", F.timestamp_micros("micros"))
+    journal = declare(table, events.select("service", "changed_at", "status").schema)
+
+    def publish(rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            write_to(journal)(rows.where("late_logs = 0"), batch)
+            if late := rows.agg(F.sum("late_logs")).first()[0]:
+                late_counts(run).write(rows.where("late_logs > 0"), batch)
+                log.warning("%d logs came too late for the health watch, see %s", late, late_counts(run).location.path)
+
+    return LiveTable(run.start(events, publish), journal)
+
+
+def late_counts(run: Run) -> Journal:
+    """For each batch of a health watch, how many logs of which service came too late."""
+    return declare(run.checkpoint / "late", struct(service=STRING, late_logs=LONG))
+
+
+def _health_events(logs: DataFrame, clock: str | None) -> DataFrame:
+    """Each task first reduces its logs to short spans of activity, so a busy service sends few rows to its state."""
+    times = logs.select(
+        "service",
+        period_number("timestamp", HEALTH_SECONDS).alias("slot"),
+        F.unix_micros("timestamp").alias("micros"),
+        F.unix_micros(after_epoch(stream_clock(logs, clock))).alias("clock"),
+    )
+    spans = combine_locally(times, ["service", "slot"], extremes_of=["micros", "clock"])
+    spans = spans.withColumn("clock", F.timestamp_micros("clock_max")).withWatermark("clock", "1 millisecond")
+    # Spark would drop the spans behind its watermark unseen. Under this time it passes them all on.
+    never_late = on_clock_of(spans, "clock", F.timestamp_seconds(F.lit(_NEVER_SECONDS)), "due")
     return (
-        combine_locally(times, ["service", "slot"], extremes_of=["micros"])
-        .withColumn("clock", after_epoch(F.timestamp_micros("micros_max")))
-        .withWatermark("clock", "1 millisecond")
+        spans.select("service", "micros_min", "micros_max", "micros_count", never_late)
         .groupBy("service")
-        .applyInPandasWithState(_track, _CHANGES, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
-        .select("service", F.timestamp_micros("micros").alias("changed_at"), "status")
+        .applyInPandasWithState(_track, _EVENTS, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
     )
 
 
-def start_health_watch(logs: DataFrame, table: Location, run: Run) -> LiveTable:
-    """Append ``health_changes`` to a table."""
-    return keep_appending(health_changes(logs), table, run)
-
-
 def _track(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """A service has state, the time of its last log, exactly while it is up."""
-    (service,) = key
+    (service,), ups, downs, late = key, [], [], 0
     if state.hasTimedOut:
-        ups, downs = np.empty(0, np.int64), np.array(state.get) + _SILENCE_MICROS
+        downs = [state.get[0] + _SILENCE_MICROS]
         state.remove()
     else:
-        times = _slot_extremes(frames)
+        times, late = _slot_extremes(frames, state.getCurrentWatermarkMs())
         if service is None:
             return
-        was_up = state.exists
-        if was_up:
+        if state.exists:
             times = np.r_[state.get, times[times > state.get[0]]]
         before_gap = np.flatnonzero(np.diff(times) > _SILENCE_MICROS)
-        ups = times[before_gap + 1] if was_up else np.r_[times[0], times[before_gap + 1]]
+        ups = [*([] if state.exists else times[:1]), *times[before_gap + 1]]
         downs = times[before_gap] + _SILENCE_MICROS
-        last = int(times[-1])
-        state.update((last,))
-        # Timeouts fire once they lie before the watermark, which trails the clock by a millisecond.
-        state.setTimeoutTimestamp(max((last + _SILENCE_MICROS) // 1000 - 1, state.getCurrentWatermarkMs(), 1000))
-    statuses = np.repeat(["UP", "DOWN"], [len(ups), len(downs)])
-    yield pd.DataFrame({"service": service, "micros": np.r_[ups, downs], "status": statuses})
+        if len(times):
+            last = int(times[-1])
+            state.update((last,))
+            # Timeouts fire once they lie before the watermark, which trails the clock by a millisecond.
+            state.setTimeoutTimestamp(max((last + _SILENCE_MICROS) // 1000 - 1, state.getCurrentWatermarkMs(), 1000))
+    changes = [(service, micros, status, 0) for status, each in (("UP", ups), ("DOWN", downs)) for micros in each]
+    if events := changes + [(service, 0, None, late)] * bool(late):
+        yield pd.DataFrame(events, columns=_EVENTS.names)
+
 
+def _slot_extremes(frames: Iterator[pd.DataFrame], watermark_millis: int) -> tuple[np.ndarray, int]:
+    """The first and last log time of each five-minute slot, sorted, and how many logs were too late for that.
 
-def _slot_extremes(frames: Iterator[pd.DataFrame]) -> np.ndarray:
-    """The first and last log time of each five-minute slot, sorted. No silence fits between those two."""
-    times = np.empty(0, np.int64)
+    No silence fits between those two times.
+    """
+    times, late = np.empty(0, np.int64), 0
     for frame in frames:
-        times = np.union1d(times, frame[["micros_min", "micros_max"]])
-        slot_changes = np.diff(times // _SILENCE_MICROS) > 0
-        times = times[np.r_[True, slot_changes] | np.r_[slot_changes, True]]
-    return times
+        is_late = (frame["micros_max"] + _SILENCE_MICROS < watermark_millis * 1000) & (watermark_millis > 1000)
+        late += int(frame["micros_count"][is_late].sum())
+        times = np.union1d(times, frame[~is_late][["micros_min", "micros_max"]])
+        slots = times // _SILENCE_MICROS
+        times = np.delete(times, np.flatnonzero(slots[:-2] == slots[2:]) + 1)
+    return times, late

@@ -1,7 +1,7 @@
 """Tables that a stream keeps current and that any other process can read."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,12 +38,6 @@ def keep_current(aggregate: DataFrame, key: Sequence[str], table: Location, run:
     return LiveTable(run.start(aggregate, write_to(journal), "update"), journal)
 
 
-def keep_appending(events: DataFrame, table: Location, run: Run) -> LiveTable:
-    """Add the rows of a stream to a table, each exactly once."""
-    journal = declare(table, events.schema)
-    return LiveTable(run.start(events, write_to(journal)), journal)
-
-
 def read_live_table(table: Location) -> DataFrame:
     """The table as of its last finished batch."""
     description = json.loads((table / _DESCRIPTION).read_text())
@@ -60,11 +54,11 @@ def declare(table: Location, schema: StructType, key: Sequence[str] = ()) -> Jou
     return _journal(table, schema, key)
 
 
-def write_to(journal: Journal, prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows) -> BatchHandler:
+def write_to(journal: Journal) -> BatchHandler:
     """A handler that stores each batch exactly once. The journal must stay with one checkpoint."""
 
     def handle(rows: DataFrame, batch: int) -> None:
-        if journal.write(prepare(rows, batch), batch):
+        if journal.write(rows, batch):
             return
         if batch < journal.last_batch():
             raise RuntimeError(f"{journal.location.path} is ahead of this stream: it belongs to another checkpoint")

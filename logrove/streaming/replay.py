@@ -7,18 +7,26 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from logrove.execution import estimated_bytes
 from logrove.functions.clock import instant
 from logrove.sources.location import Location
 from logrove.sources.streams import read_stream
 from logrove.sources.workspace import Workspace
 
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+
 # Later than any time that an event can state.
 _END_OF_TIME_SECONDS = 10**12
 
 
 class Replay:
-    """Copies rows unchanged into files and releases them batch by batch, sorted by ``clock`` or else as stored."""
+    """Copies rows unchanged into files and releases them batch by batch, sorted by ``clock`` or else as stored.
+
+    There are at least ``batches``, and more if a core would get over ``BATCH_BYTES_PER_CORE`` of one. Select
+    the columns that the job needs first.
+    """
 
     def __init__(self, rows: DataFrame, parent: Location, clock: str | None = None, batches: int = 3) -> None:
         self._schema, self._clock = rows.schema, clock
@@ -28,8 +36,11 @@ class Replay:
         self._started_millis = int(time.time() * 1000)
 
         waiting = self._workspace / "waiting"
+        cores = max(2, rows.sparkSession.sparkContext.defaultParallelism)
+        if rows.inputFiles():
+            batches = max(batches, math.ceil(estimated_bytes(rows) / (cores * BATCH_BYTES_PER_CORE)))
         # One file short, so that the closing heartbeat can travel with the last batch.
-        files = batches * max(2, rows.sparkSession.sparkContext.defaultParallelism) - 1
+        files = batches * cores - 1
         if clock:
             in_order = rows.repartitionByRange(files, clock, F.spark_partition_id()).write
         else:
@@ -66,6 +77,18 @@ class Replay:
         file.move_to(self._feed / f"{self._released:09d}.parquet")
 
 
+def in_any_order(source: Location, schema: StructType, parent: Location, batches: int = 3) -> DataFrame:
+    """Some columns of a Parquet table as a stream of several batches of bounded size.
+
+    A table with enough files is read where it lies. Only one with fewer is copied, to cut it up.
+    """
+    rows = source.spark.read.schema(schema).parquet(source.path)
+    if len(rows.inputFiles()) < batches:
+        return Replay(rows, parent, batches=batches).release().stream()
+    full_batch = source.spark.sparkContext.defaultParallelism * BATCH_BYTES_PER_CORE
+    return read_stream(source, schema, max_bytes=min(math.ceil(estimated_bytes(rows) / batches), full_batch))
+
+
 def _write_order(file: Location) -> list[int]:
     """Spark numbers its files by task and within each task."""
     return [int(number) for number in re.match(r"part-(\d+)-.*c(\d+)\.", file.name).groups()]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logrove.execution import cached
 from logrove.operators import rollups
 from logrove.operators.alerts import hourly_alert_counts
 from logrove.operators.ranking import top_per_group
@@ -33,12 +34,15 @@ def start_top_errors(logs: DataFrame, table: Location, run: Run, k: int = rollup
     """Each hour's ``k`` most frequent error messages, with exact counts.
 
     Counts only grow, so a message can enter the top only in a batch that changes its count. Ranking
-    the old top together with the changed counts is therefore enough.
+    the changed counts together with the old top of their own hours is therefore enough.
     """
     journal = declare(table, _RANKING, ["hour_start", "row_no"])
 
     def rank(changed: DataFrame, batch: int) -> DataFrame:
-        published = journal.read(before=batch).selectExpr("*", "row_no AS old_row_no", "error_count AS old_count")
+        hours = changed.select(F.unix_seconds("hour_start")).distinct().collect()
+        in_changed_hour = f"hour_start IN ({''.join(f'timestamp_seconds({hour}), ' for (hour,) in hours)}NULL)"
+        published = journal.read(before=batch).where(in_changed_hour)
+        published = published.selectExpr("*", "row_no AS old_row_no", "error_count AS old_count")
         contenders = (
             changed.unionByName(published, allowMissingColumns=True)
             .groupBy("hour_start", "service", "message")
@@ -47,5 +51,9 @@ def start_top_errors(logs: DataFrame, table: Location, run: Run, k: int = rollup
         ranked = top_per_group(contenders, ["hour_start"], rollups.most_frequent_first(), k)
         return ranked.where("NOT (row_no <=> old_row_no AND error_count <=> old_count)")
 
+    def publish(changed: DataFrame, batch: int) -> None:
+        with cached(changed):
+            write_to(journal)(rank(changed, batch), batch)
+
     counts = rollups.hourly_counts(logs.where(rollups.is_error()), "service", "message", name="error_count")
-    return LiveTable(run.start(counts, write_to(journal, rank), "update"), journal)
+    return LiveTable(run.start(counts, publish, "update"), journal)

@@ -47,3 +47,13 @@ class Run:
             loaded = batch
 
         return handle
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for all streams to end. If one fails, stop the others, so that a job does not run on half-blind."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()

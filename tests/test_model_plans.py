@@ -1,15 +1,20 @@
 """Plans with random draws: what is fixed is compared with SQL, and the rest with forests grown independently."""
 
 import random
-from collections import defaultdict
+import statistics
+from collections import Counter, defaultdict
+from datetime import datetime
 from operator import itemgetter
 
 import pytest
 
+from logrove.operators.features import bootstrap_features
 from logrove.plans import detection, evaluation, models, streams
 from logrove.plans.moments import NOW
 from logrove.plans.plain_sql import sql_for
+from logrove.schemas import FEATURES
 from logrove.settings import DEFAULTS
+from logrove.sources.dataset import load
 from tests import naive
 from tests.support import assert_same_rows, records, run_sql
 
@@ -71,11 +76,11 @@ def test_refreshing_the_store_replaces_adds_and_keeps(spark, awkward_dir):
     assert_same_rows(result, [{name: row[name] for name in result.columns} for row in expected.values()])
 
 
-def test_an_export_holds_every_history_and_a_model_for_each_that_is_long_enough(spark, small_data_dir):
-    histories = histories_of(small_data_dir, "rolling_history", seasonal=False)
+def test_an_export_holds_every_history_up_to_now_and_a_model_for_each_that_is_long_enough(spark, small_data_dir):
+    finished = run_sql(small_data_dir, sql_for("minute_features") + " WHERE window_end <= '2025-06-12 12:30:00'")
     expected = [
-        {"service": service, "n_vectors": len(vectors), "n_trees": 150 if len(vectors) >= 20 else None}
-        for (service, _), vectors in histories.items()
+        {"service": service, "n_vectors": count, "n_trees": 150 if count >= 20 else None}
+        for service, count in Counter(row["service"] for row in finished).items()
     ]
     assert_same_rows(models.export_detector_state(spark, small_data_dir).select(*expected[0]), expected)
 
@@ -110,6 +115,59 @@ def test_replay_from_saved_state(spark, awkward_dir):
     )
 
 
+def test_a_successor_scores_like_its_predecessor_until_it_refits(spark, small_data_dir):
+    handover, fits = datetime(2025, 6, 11, 12, 30), ["global_trained_at", "seasonal_trained_at"]
+    successor = records(detection.hand_over_detector(spark, small_data_dir))
+    key = itemgetter("service", "window_end")
+    unbroken = {key(row): row for row in records(detection.detect_anomalies(spark, small_data_dir))}
+    pairs = [(row, unbroken[key(row)]) for row in successor if row["global_trained_at"] <= handover]
+    inherited = [(row, other) for row, other in pairs if all(row[name] == other[name] for name in fits)]
+    assert min(row["window_end"] for row in successor) > handover
+    assert inherited and all(row["raw_score"] == other["raw_score"] for row, other in inherited)
+
+
+def test_a_warm_start_follows_the_loop_from_saved_and_bootstrapped_state(spark, small_data_dir):
+    start, histories, rng = datetime(2025, 6, 11, 12, 30), defaultdict(list), random.Random(1)
+    for row in run_sql(small_data_dir, sql_for("load_histories") + " ORDER BY vector_no"):
+        histories[row["service"], -1].append(naive.point(row))
+    known = {(row["service"], row["hour_of_day"]): row for row in run_sql(small_data_dir, sql_for("current_models"))}
+    sources = {service: "saved" for service, hour in known if hour == -1}
+    last_day = bootstrap_features(load(spark, small_data_dir, "service_logs"), start).orderBy("window_end")
+    gained = [row for row in records(last_day) if row["service"] not in sources]
+    for row in gained:
+        for hour in (-1, row["hour_of_day"]):
+            histories[row["service"], hour].append(naive.point(row))
+    for (service, hour), vectors in histories.items():
+        if service in {row["service"] for row in gained} and len(vectors) >= 20:
+            share, sources[service] = naive.contamination(histories[service, -1]), "bootstrap"
+            known[service, hour] = naive.fit(vectors, 150 if hour == -1 else 100, share, rng) | {"trained_at": start}
+    result = streams.warm_start_monitor(spark, small_data_dir)
+    vectors = [row for row in run_sql(small_data_dir, sql_for("stream_features")) if row["window_end"] > start]
+    assert_near_an_independent_replay(result, vectors, histories=histories, models=known)
+    assert all(row["source"] == sources.get(row["service"], "waiting") for row in records(result))
+
+
+def test_explanations_equal_scoring_each_changed_vector_by_hand(spark, small_data_dir):
+    saved = {(row["service"], row["hour_of_day"]): row for row in run_sql(small_data_dir, sql_for("current_models"))}
+    vectors, expected = run_sql(small_data_dir, sql_for("minute_features")), []
+
+    def raw_score(row):
+        own = (saved.get((row["service"], hour)) for hour in (-1, row["window_end"].hour))
+        return min((naive.score(model, naive.point(row)) - model["score_offset"] for model in own if model), default=0)
+
+    for row in (row for row in vectors if round(-raw_score(row) * 1000, 1) >= 25):
+        for name in FEATURES:
+            usual = statistics.median_low(other[name] for other in vectors if other["service"] == row["service"])
+            changed = raw_score(row | {name: usual})
+            expected.append(
+                {"service": row["service"], "window_end": row["window_end"], "feature": name}
+                | {"observed": float(row[name]), "usual": float(usual), "raw_score": raw_score(row)}
+                | {"raw_score_if_usual": changed, "clears": round(-changed * 1000, 1) < 25}
+            )
+    assert {row["clears"] for row in expected} == {True, False}
+    assert_same_rows(detection.explain_alerts(spark, small_data_dir), expected)
+
+
 def test_monitor(spark, small_data_dir):
     result = detection.monitor_end_to_end(spark, small_data_dir)
     assert_near_an_independent_replay(result, run_sql(small_data_dir, sql_for("stream_features")))

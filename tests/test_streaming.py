@@ -20,12 +20,12 @@ from logrove.sources.dataset import load
 from logrove.sources.streams import read_stream
 from logrove.sources.tables import ALERT_LAYOUT, Table
 from logrove.sources.workspace import Workspace
-from logrove.streaming import detection, features, health, rollups
+from logrove.streaming import detection, features, health, replay, rollups
 from logrove.streaming.closing_rollups import ClosingRollups
 from logrove.streaming.ingest import start_processor
-from logrove.streaming.live_tables import keep_appending
-from logrove.streaming.replay import Replay
-from logrove.streaming.runner import Run
+from logrove.streaming.replay import Replay, in_any_order
+from logrove.streaming.runner import Run, await_all
+from logrove.streaming.windows import late_logs
 from tests.support import arrow_table, assert_same_rows, at, frame, log, records, run_sql, values
 
 
@@ -67,6 +67,22 @@ def test_a_replay_delivers_every_row_once_in_order_and_in_several_batches(spark,
     assert [number for batch in batches[:: -1 if clock else 1] for number in sorted(batch)] == list(range(1000))
 
 
+def test_a_large_replay_takes_more_batches(spark, folder, data_dir, monkeypatch):
+    monkeypatch.setattr(replay, "BATCH_BYTES_PER_CORE", 30_000)
+    logs, sizes = load(spark, data_dir, "service_logs"), []
+    stream = Replay(logs, folder, "timestamp").release().stream()
+    Run(folder / "checkpoint").start(stream, lambda rows, _: sizes.append(rows.count())).awaitTermination()
+    assert len(sizes) > 3 and sum(sizes) == logs.count()
+
+
+def test_a_table_of_many_files_is_streamed_in_several_batches_without_a_copy(spark, folder):
+    spark.range(900, numPartitions=9).selectExpr("id", "'unused' AS other").write.parquet((folder / "table").path)
+    stream, batches = in_any_order(folder / "table", spark.range(0).schema, folder / "copies"), []
+    Run(folder / "checkpoint").start(stream, lambda rows, _: batches.append(values(rows, "id"))).awaitTermination()
+    assert len(batches) >= 3 and sorted(sum(batches, [])) == list(range(900))
+    assert stream.columns == ["id"] and not (folder / "copies").exists()
+
+
 def test_a_failed_write_stops_ingest_and_a_restart_stores_each_entry_once(folder, workspace, monkeypatch):
     feed, processor, append = Feed(folder, ENTRIES), Processor.inside(workspace), Table.append
 
@@ -129,10 +145,36 @@ def test_closed_windows_equal_the_batch_features_even_before_1970(spark, folder)
     rows = [log(datetime(1969, 12, 31, 19)), log(datetime(1970, 1, 1)), log(at(7), level="ERROR"), log(at(31))]
     logs = frame(spark, rows, LOGS)
     vectors = features.closed_windows(Replay(logs, folder, "timestamp").finish().stream(), slide_seconds=20)
-    streamed = keep_appending(vectors, folder / "result", Run(folder / "checkpoint")).final()
+    streamed = vectors.keep_appending(folder / "result", Run(folder / "checkpoint")).final()
     assert_same_rows(streamed, sliding_features(logs, 20))
 
 
+def test_a_future_clock_closes_no_window_and_a_late_log_is_kept(spark, folder, caplog):
+    feed = Feed(folder)
+
+    def start(logs, table, run):
+        return features.closed_windows(logs).keep_appending(table, run)
+
+    early, late = [log(at()), log(at(hours=5), "hasty")], log(at(30), message="late")
+    punctual = [log(at(minutes=minute)) for minute in range(1, 30)]
+    feed.through(start, *early, {"timestamp": at(minutes=1)})
+    vectors = feed.through(start, *punctual, late, {"timestamp": at(hours=6)})
+    assert_same_rows(vectors, minute_features(frame(spark, early + punctual, LOGS)))
+    assert_same_rows(late_logs(feed.run).read(), [late])
+    assert "1 logs missed a closed window" in caplog.text
+
+
+def test_live_cycles_hold_one_row_per_log_and_only_while_its_windows_are_open(spark, folder):
+    feed = Feed(folder, ENTRIES)
+    for batch in range(4):
+        feed.send(*(entry(number, 100 * batch, message=f"m{number}") for number in range(20)))
+    features.start_live_features(read_stream(feed.source, ENTRIES, max_files=1), feed.result, feed.run).final()
+    copies = (feed.run.checkpoint / "open").children()
+    assert len(copies) == 2
+    held = spark.read.parquet((copies[-1] / "rows").path).where("service IS NOT NULL")
+    assert sorted(values(held, "timestamp")) == [at(200)] * 20 + [at(300)] * 20
+
+
 def test_a_result_of_another_checkpoint_is_not_silently_kept(folder):
     feed = Feed(folder)
     for _ in range(2):
@@ -166,6 +208,20 @@ def test_a_message_that_enters_the_top_late_brings_its_whole_count(folder):
     assert top_two("ccd") == [(1, "c", 4), (2, "a", 3)]
 
 
+def test_only_changed_hours_are_ranked_again(folder, monkeypatch):
+    feed, hours, rank = Feed(folder), [], rollups.top_per_group
+
+    def noting_hours(rows, *arguments):
+        hours.append(set(values(rows, "hour_start")))
+        return rank(rows, *arguments)
+
+    monkeypatch.setattr(rollups, "top_per_group", noting_hours)
+    feed.through(rollups.start_top_errors, log(at(), level="ERROR"), log(at(hours=1), level="ERROR"))
+    table = feed.through(rollups.start_top_errors, log(at(), level="ERROR"))
+    assert hours[-1] == {at()}
+    assert sorted(values(table, "hour_start", "error_count")) == [(at(), 2), (at(hours=1), 1)]
+
+
 def test_a_cycle_is_emitted_when_it_closes_and_never_revised(folder):
     feed = Feed(folder, ENTRIES)
 
@@ -192,13 +248,25 @@ def test_a_service_goes_down_without_logging_again_and_is_remembered_across_rest
     assert changes(log(at(700))) == [(at(0), "UP"), (at(600), "DOWN"), (at(700), "UP")]
 
 
+def test_the_health_watch_ignores_a_future_clock_and_counts_late_logs(folder):
+    feed = Feed(folder)
+    feed.through(health.start_health_watch, log(at(hours=5), "hasty"), {"timestamp": at(1000)})
+    changes = feed.through(health.start_health_watch, log(at(1001)), log(at(1), "slow"), log(at(2), "slow"))
+    assert sorted(values(changes, "service", "status")) == [("a", "UP"), ("hasty", "UP")]
+    assert records(health.late_counts(feed.run).read()) == [{"service": "slow", "late_logs": 2}]
+
+
 def test_old_minutes_close_and_their_late_rows_are_set_aside(folder):
     feed, closing = Feed(folder), ClosingRollups(folder / "result", lateness_minutes=2)
-    closing.start(feed.send(log(at(0)), log(at(minutes=8)), log(at(minutes=10))), feed.run).awaitTermination()
+
+    def send(*rows):
+        closing.start(feed.send(*rows), feed.run, clock="timestamp").awaitTermination()
+
+    send(log(at(0)), log(at(minutes=8)), log(at(minutes=10)))
     too_late = [log(at(1), level="ERROR"), log(at(minutes=7))]
-    closing.start(feed.send(*too_late, log(at(minutes=8)), log(at(minutes=11))), feed.run).awaitTermination()
+    send(*too_late, log(at(minutes=8)), log(at(minutes=11)))
     feed.crash()
-    closing.start(feed.send(), feed.run).awaitTermination()
+    send()
     assert_same_rows(closing.late_rows(), too_late)
     assert values(closing.read().orderBy("minute_start"), "volume", "closed", "late_count") == [
         (1, True, 1),
@@ -209,11 +277,22 @@ def test_old_minutes_close_and_their_late_rows_are_set_aside(folder):
     ]
 
 
-def test_closing_rollups_account_for_every_row(spark, data_dir):
-    result = streams.stream_rollups_late_cutoff(spark, data_dir)
-    assert not result.where("late_count > 0").isEmpty()
-    totals = result.selectExpr("minute_start", "service", "volume + late_count AS volume")
-    assert_same_rows(totals, run_sql(data_dir, sql_for("volume_per_minute")))
+def test_a_future_clock_makes_no_row_late_and_old_copies_of_the_open_minutes_go(folder):
+    feed, closing = Feed(folder), ClosingRollups(folder / "result", lateness_minutes=2)
+    feed.send(log(at(hours=5), "hasty"))
+    for minute in (0, 5, 10):
+        feed.send(log(at(minutes=minute)), {"timestamp": at(minutes=minute)})
+    closing.start(read_stream(feed.source, LOGS, max_files=1), feed.run).awaitTermination()
+    minutes = values(closing.read().orderBy("minute_start"), "volume", "closed", "late_count")
+    assert minutes == [(1, True, 0), (1, True, 0), (1, False, 0), (1, False, 0)]
+    assert len((folder / "result/open").children()) == 2
+
+
+def test_closing_rollups_account_for_every_entry_and_set_few_aside(spark, small_data_dir):
+    result = streams.queue_rollups_late_cutoff(spark, small_data_dir)
+    counted, late = result.selectExpr("sum(volume)", "sum(late_count)").first()
+    assert counted + late == len(run_sql(small_data_dir, sql_for("stream_ingest")))
+    assert 0 < late < 0.06 * counted
 
 
 def test_alerts_are_not_repeated_after_a_crash(spark, folder, awkward_dir):
@@ -221,19 +300,24 @@ def test_alerts_are_not_repeated_after_a_crash(spark, folder, awkward_dir):
     models = import_models(load(spark, awkward_dir, "saved_models"))
     logs = records(load(spark, awkward_dir, "service_logs").orderBy("timestamp"))
     for rows in (logs[:900], logs[900:]):
-        detection.start_alerting(features.closed_windows(feed.send(*rows)), models, alerts, feed.run).awaitTermination()
+        vectors = features.closed_windows(feed.send(*rows), clock="timestamp")
+        detection.start_alerting(vectors, models, alerts, feed.run).awaitTermination()
         feed.crash()
     assert_same_rows(alerts.read().select(ALERTS.names), run_sql(awkward_dir, sql_for("raise_alerts")))
 
 
-def test_the_live_monitor_agrees_with_its_replay(spark, folder, awkward_dir):
+def test_the_live_monitor_agrees_with_its_replay_across_a_restart_and_a_repeated_batch(spark, folder, awkward_dir):
     entries = load(spark, awkward_dir, "stream_entries")
     live, replayed = Workspace(folder, "live"), Workspace(folder, "replayed")
-    stream = Replay(entries, folder, "enqueued_at", batches=2).finish().stream()
+    queue, run = Replay(entries, folder, "enqueued_at", batches=2), Run(live / "checkpoint")
+    first_sitting = Processor.inside(live), Detector(live / "detector")
+    await_all(detection.start_monitor(queue.release(1).stream(), *first_sitting, run))
+    for stage in run.checkpoint.children():
+        live.remove(stage / "commits/0")
     processor, detector = Processor.inside(live), Detector(live / "detector")
-    for query in detection.start_monitor(stream, processor, detector, Run(live / "checkpoint")):
-        query.awaitTermination()
+    await_all(detection.start_monitor(queue.finish().stream(), processor, detector, run))
     verdicts = replay_monitor(entries, Processor.inside(replayed), Detector(replayed / "detector"))
     assert_same_rows(detector.verdicts.read(), verdicts.drop("incident_type"))
     assert_same_rows(processor.logs.read(), Processor.inside(replayed).logs.read())
     assert_same_rows(processor.quarantine.read(), Processor.inside(replayed).quarantine.read())
+    assert_same_rows(detector.alerts.read(), Detector(replayed / "detector").alerts.read())
