@@ -1,10 +1,14 @@
 """Answer many recorded calls to the query service at once, instead of scanning once per call."""
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrove import schemas
-from logrove.functions.clock import DAY, HOUR, MICROS, period_start
+from logrove.execution import checkpointed
+from logrove.functions.clock import DAY, HOUR, MICROS, MINUTE, period_number, period_start
 from logrove.functions.text import fold_ascii
 from logrove.operators.intervals import OPEN_END, IntervalGrid
 from logrove.operators.ranking import top_per_group
@@ -25,6 +29,9 @@ _HOUR_MICROS = HOUR * MICROS
 # Each age group is about 3% older than the one before.
 _AGE_GROUPS_PER_UNIT = 32
 
+# Searches without a text count their matches in a roll-up of such periods, which they all share.
+_SHARED_COUNT_SECONDS = 5 * MINUTE
+
 # Into how many parts one call's candidates are split before the final ranking.
 _RANKING_PARTS = 64
 
@@ -55,13 +62,43 @@ def answer_log_searches(calls: DataFrame, logs: DataFrame) -> DataFrame:
         F.expr("upper(coalesce(level, '')) AS wanted_level"),
         fold_ascii(F.expr("coalesce(search_text, '')")).alias("wanted_text"),
     )
-    has_text = (F.col("wanted_text") == "") | F.contains(fold_ascii("message"), "wanted_text")
-    return _newest_per_call(searches, logs, SEARCH_COLUMNS, F.expr("wanted_level IN ('', level)") & has_text)
+    textless = searches.where("wanted_text = ''")
+    has_level, has_text = F.expr("wanted_level IN ('', level)"), F.expr("contains(folded, wanted_text)")
+
+    def folded(rows: DataFrame) -> DataFrame:
+        # If this could be null, the optimizer would fold each message once more just to test for that.
+        return rows.withColumn("folded", F.coalesce(fold_ascii("message"), F.lit("")))
+
+    def count_matches(grid: IntervalGrid) -> DataFrame:
+        reached = grid.in_reach(logs, "timestamp")
+        shared = reached.groupBy(period_number("timestamp", _SHARED_COUNT_SECONDS), "service", "level").agg(
+            F.count("*").alias("matches"), F.min("timestamp").alias("timestamp"), F.max("timestamp").alias("newest")
+        )
+        plain = _join_calls(grid, shared, "timestamp", grid.spread(textless))
+        worded = _join_calls(grid, folded(logs), "timestamp", grid.spread(searches.where("wanted_text != ''")))
+        parts = (
+            plain.where(has_level).where("unix_micros(newest) < until_micros"),
+            # Periods that stick out of a search are not counted, so one that stays short must go back to its start.
+            textless.selectExpr("*", "timestamp_micros(from_micros) AS timestamp", "0 AS matches"),
+            worded.where(has_level & has_text).withColumn("matches", F.lit(1)),
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    def fetch(grid: IntervalGrid, needs: DataFrame) -> DataFrame:
+        needed = folded(grid.in_cells_of(needs, logs, "timestamp"))
+        return _join_calls(grid, needed, "timestamp", grid.spread(needs)).where(has_level & has_text)
+
+    return _newest_per_call(searches, SEARCH_COLUMNS, count_matches, fetch)
 
 
 def answer_anomaly_calls(calls: DataFrame, alerts: DataFrame) -> DataFrame:
     """The newest alerts of each ``anomalies`` call, numbered by ``row_no``."""
-    return _newest_per_call(_lookback_calls(calls, ANOMALIES), alerts, schemas.ALERTS.names, F.lit(True))
+    feeds = _lookback_calls(calls, ANOMALIES)
+
+    def fetch(grid: IntervalGrid, needs: DataFrame = feeds) -> DataFrame:
+        return _join_calls(grid, alerts, "detected_at", grid.spread(needs)).withColumn("matches", F.lit(1))
+
+    return _newest_per_call(feeds, schemas.ALERTS.names, fetch, fetch)
 
 
 def answer_stats_calls(calls: DataFrame, logs: DataFrame) -> DataFrame:
@@ -112,33 +149,35 @@ def _join_calls(grid: IntervalGrid, rows: DataFrame, time: str, call_cells: Data
     return grid.join(probes, time, call_cells, F.expr("scope = wanted_service"))
 
 
-def _newest_per_call(calls: DataFrame, rows: DataFrame, columns: list[str], matches: Column) -> DataFrame:
+def _newest_per_call(
+    calls: DataFrame,
+    columns: list[str],
+    count_matches: Callable[[IntervalGrid], DataFrame],
+    fetch: Callable[[IntervalGrid, DataFrame], DataFrame],
+) -> DataFrame:
     """A broad call may match most of the table, yet returns at most a thousand rows.
 
-    So a first pass only counts matches by age, to find how far back each call has to go, and a second
-    one fetches and ranks just those rows. Ages are grouped on a logarithmic scale: finely where a busy
-    call finds all it needs, and in few groups however long the range is.
+    So a first pass only counts ``matches`` by age, to find how far back each call has to go, and a second
+    one fetches and ranks just those rows. The first may count too few, which only makes the second go further.
+    Ages are grouped on a logarithmic scale: finely where a busy call finds all it needs, and in few groups
+    however long the range is.
     """
     time = columns[0]
     grid = IntervalGrid.measure(calls, HOUR, "called_micros", RETENTION_DAYS * DAY)
-
-    def matching(intervals: DataFrame) -> DataFrame:
-        return _join_calls(grid, rows, time, grid.spread(intervals)).where(matches)
-
     age = f"((least(called_micros, until_micros) - unix_micros({time})) / 1000)"
     age_group = F.expr(f"floor(signum({age}) * ln(1 + abs({age})) * {_AGE_GROUPS_PER_UNIT}) AS age_group")
     so_far = F.sum("matches").over(Window.partitionBy("call_id").orderBy("age_group"))
     oldest_needed = (
-        matching(calls)
+        count_matches(grid)
         .groupBy("call_id", "row_limit", age_group)
-        .agg(F.count("*").alias("matches"), F.min(time).alias("oldest"))
+        .agg(F.sum("matches").alias("matches"), F.min(time).alias("oldest"))
         .withColumn("newer_matches", so_far - F.col("matches"))
         .where("newer_matches < row_limit")
         .groupBy("call_id")
         .agg(F.expr("unix_micros(min(oldest)) AS needed_from"))
     )
-    narrowed = calls.join(oldest_needed, "call_id").withColumn("from_micros", F.greatest("from_micros", "needed_from"))
-    candidates = matching(narrowed).withColumn("part", F.spark_partition_id() % _RANKING_PARTS)
+    needs = calls.join(oldest_needed, "call_id").withColumn("from_micros", F.greatest("from_micros", "needed_from"))
+    candidates = fetch(grid, checkpointed(needs)).withColumn("part", F.spark_partition_id() % _RANKING_PARTS)
     order = newest_first(columns)
     finalists = top_per_group(candidates, ["call_id", "part"], order, MAX_ROW_LIMIT).where("row_no <= row_limit")
     ranked = top_per_group(finalists, ["call_id"], order, MAX_ROW_LIMIT).where("row_no <= row_limit")

@@ -14,33 +14,29 @@ from logrove.operators.rollups import is_error
 
 def failed_traces(logs: DataFrame) -> DataFrame:
     """Every trace with an error: its size, its reach and where it first failed."""
-    traced = logs.where("trace_id != ''")
-    first_error = F.min(F.struct("timestamp", "service", "message"))
-    failures = (
-        traced.where(is_error())
-        .groupBy("trace_id")
+    error = F.when(is_error(), F.struct("timestamp", "service", "message"))
+    visits = (
+        logs.where("trace_id != ''")
+        .select("trace_id", "service", "timestamp", error.alias("error"))
+        .groupBy("trace_id", "service")
         .agg(
-            F.count("*").alias("error_count"),
-            first_error["service"].alias("first_error_service"),
-            first_error["message"].alias("first_error_message"),
+            F.count("*").alias("log_count"),
+            F.count("error").alias("error_count"),
+            F.min("timestamp").alias("first_at"),
+            F.max("timestamp").alias("last_at"),
+            F.min("error").alias("error"),
         )
     )
-    extents = traced.groupBy("trace_id").agg(
-        F.count("*").alias("log_count"),
-        F.count_distinct("service").alias("service_count"),
-        F.min("timestamp").alias("first_at"),
-        F.max("timestamp").alias("last_at"),
-    )
-    return extents.join(failures, "trace_id").select(
-        "trace_id",
-        "log_count",
-        "error_count",
-        "service_count",
-        "first_at",
-        "last_at",
-        "first_error_service",
-        "first_error_message",
+    traces = visits.groupBy("trace_id").agg(
+        F.sum("log_count").alias("log_count"),
+        F.sum("error_count").alias("error_count"),
+        F.count("*").alias("service_count"),
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.min("error")["service"].alias("first_error_service"),
+        F.min("error")["message"].alias("first_error_message"),
     )
+    return traces.where("error_count > 0")
 
 
 def cascade_groups(logs: DataFrame) -> DataFrame:

@@ -2,15 +2,19 @@
 
 import random
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from logrove.operators import features, intervals
+from logrove.operators.calls import answer_log_searches
 from logrove.operators.components import connected_components
 from logrove.plans.catalog import PLANS
+from logrove.plans.moments import NOW
 from logrove.plans.plain_sql import sql_for
-from logrove.schemas import LONG, STRING, struct
+from logrove.schemas import CALLS, LONG, STRING, struct
+from logrove.sources.dataset import load
 from tests.support import assert_same_rows, frame, run_sql, values
 
 
@@ -51,8 +55,8 @@ def test_json_is_parsed_once(spark, small_data_dir, plan_of, name):
     assert len(re.findall("parseJson|from_json", plan_of(PLANS[name](spark, small_data_dir)))) == 1
 
 
-@pytest.mark.parametrize("name", ["minute_features", "sliding_features"])
-def test_features_take_one_scan_and_no_python(spark, small_data_dir, plan_of, name):
+@pytest.mark.parametrize("name", ["minute_features", "sliding_features", "failed_traces"])
+def test_aggregates_take_one_scan_and_no_python(spark, small_data_dir, plan_of, name):
     plan = plan_of(PLANS[name](spark, small_data_dir))
     assert plan.count("ReadSchema") == 1 and not re.search("Python|Arrow|collect_", plan)
 
@@ -69,6 +73,18 @@ def test_intervals_too_large_to_broadcast_are_joined_by_shuffle(spark, awkward_d
     assert_same_rows(result, run_sql(awkward_dir, sql_for(name)))
 
 
+def test_searches_fetch_in_one_scan_of_the_needed_hours_and_fold_each_message_before_the_join(spark, data_dir, plan_of):
+    spans = [(NOW - timedelta(days=days, minutes=20), NOW - timedelta(days=days)) for days in (0, 2)]
+    rows = [
+        {"call_id": number, "endpoint": "logs", "called_at": NOW, "start_at": start, "end_at": end}
+        for number, (start, end) in enumerate(spans)
+    ]
+    plan = plan_of(answer_log_searches(frame(spark, rows, CALLS), load(spark, data_dir, "service_logs")))
+    (pushed,) = re.findall(r"PushedFilters: .*", plan)
+    assert "LessThan(timestamp,2025-06-10 13:00" in pushed and "GreaterThanOrEqual(timestamp,2025-06-12 12:00" in pushed
+    assert plan.count("translate(message") == 1 and not re.search("Join condition: .*translate", plan)
+
+
 def test_the_facts_of_one_overwhelming_minute_spread_evenly(spark):
     logs = spark.range(40_000).selectExpr(
         "timestamp_seconds(0) AS timestamp",
