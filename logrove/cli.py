@@ -8,19 +8,23 @@ from datetime import datetime, timedelta
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from logrove import schemas
-from logrove.functions.clock import as_utc
+from logrove.functions.clock import as_utc, whole_minute
 from logrove.jobs import upkeep
+from logrove.jobs.alerting import rescore_backfill
 from logrove.jobs.dashboard import refresh_dashboard
 from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Collector, Processor
 from logrove.jobs.monitor import replay_monitor
-from logrove.jobs.reports import save_run_reports
+from logrove.jobs.reports import publish_all, save_backtest, save_run_reports
+from logrove.jobs.viewer import View, refresh_viewer
+from logrove.operators.alerts import hourly_anomaly_stats
 from logrove.operators.entries import entries_to_logs
-from logrove.operators.features import minute_features
+from logrove.operators.explanations import explain_alerts
+from logrove.operators.features import finished_minute_features, sliding_features
+from logrove.operators.rollups import hourly_level_counts, list_services
 from logrove.operators.search import recent_anomalies, search_logs
 from logrove.operators.submissions import DEFAULT_ENVIRONMENT, DEFAULT_HOST
 from logrove.operators.time_ranges import before, between
@@ -29,13 +33,14 @@ from logrove.session import build_session
 from logrove.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ROW_LIMIT, RETENTION_DAYS
 from logrove.sources import tables
 from logrove.sources.location import Location
-from logrove.sources.streams import read_stream
+from logrove.sources.streams import READ_OPTIONS, read_stream
 from logrove.sources.tables import ALERT_LAYOUT, LOG_LAYOUT, Layout, Table
+from logrove.sources.workspace import stored
 from logrove.streaming import features, rollups
 from logrove.streaming.detection import start_monitor
 from logrove.streaming.ingest import send_heartbeat, start_collector, start_processor
 from logrove.streaming.live_tables import read_live_table
-from logrove.streaming.runner import Run
+from logrove.streaming.runner import Run, await_all
 
 _DAY_TABLES = {"logs": LOG_LAYOUT, "alerts": ALERT_LAYOUT}
 _VIEWS = {
@@ -63,7 +68,7 @@ def collect(
     collector = Collector(*outputs, environment, host)
     if checkpoint:
         requests = read_stream(source, schemas.REQUESTS, source_format)
-        _await([start_collector(requests, collector, Run(checkpoint, interval))])
+        await_all([start_collector(requests, collector, Run(checkpoint, interval))])
     else:
         collector.load(_read(source, schemas.REQUESTS, source_format))
 
@@ -81,19 +86,55 @@ def ingest(
     processor = _processor(logs, quarantine)
     if checkpoint:
         entries = read_stream(source, schemas.ENTRIES, source_format, max_files)
-        _await([start_processor(entries, processor, Run(checkpoint, interval))])
+        await_all([start_processor(entries, processor, Run(checkpoint, interval))])
     else:
         processor.load(_read(source, schemas.ENTRIES, source_format))
 
 
+def backfill(
+    source: Location,
+    logs: Location,
+    quarantine: Location,
+    state: Location,
+    alerts: Location,
+    source_format: str = "parquet",
+) -> None:
+    """Store late queue entries, and correct the minute alerts that they affect with the detector's current models."""
+    entries, models = _read(source, schemas.ENTRIES, source_format), Detector(state).models.read()
+    outcomes = rescore_backfill(entries, _processor(logs, quarantine), models, Table(alerts, ALERT_LAYOUT))
+    outcomes.groupBy("outcome").count().show()
+
+
 def expire(table: Location, kind: str, days: int = RETENTION_DAYS, now: datetime | None = None) -> None:
-    """Take rows that are past their retention out of a day table."""
-    upkeep.expire(Table(table, _DAY_TABLES[kind]), now, days)
+    """Take rows that are past their retention out of a day table, and report the space."""
+    target = Table(table, _DAY_TABLES[kind])
+    bytes_before = upkeep.data_bytes(target)
+    upkeep.expire(target, now, days)
+    print(upkeep.space_report(target, bytes_before))
 
 
 def compact(table: Location, kind: str) -> None:
-    """Merge the small files of a day table."""
-    upkeep.compact(Table(table, _DAY_TABLES[kind]))
+    """Leave each day of a table in few, ordered files, and report the space."""
+    target = Table(table, _DAY_TABLES[kind])
+    bytes_before = upkeep.data_bytes(target)
+    upkeep.compact(target)
+    print(upkeep.space_report(target, bytes_before))
+
+
+def nightly(
+    source: Location,
+    logs: Location,
+    quarantine: Location,
+    alerts: Location,
+    source_format: str = "parquet",
+    days: int = RETENTION_DAYS,
+    now: datetime | None = None,
+) -> None:
+    """Load the queue entries that have arrived, expire and compact, and print what happened to each day."""
+    now = as_utc(now)
+    entries = before(_read(source, schemas.ENTRIES, source_format), now, time="enqueued_at")
+    accounts = upkeep.nightly_upkeep(entries, _processor(logs, quarantine), Table(alerts, ALERT_LAYOUT), now, days)
+    _print_all(accounts.orderBy("table_name", "event_date"))
 
 
 def search(
@@ -122,10 +163,40 @@ def feed(
     recent_anomalies(rows, service=service, hours=hours, limit=limit, now=now).show(limit, False)
 
 
+def services(logs: Location) -> None:
+    """Print every service that has logs."""
+    _print_all(list_services(_read_table(logs, LOG_LAYOUT)))
+
+
+def stats(logs: Location, service: str = "", hours: int = DEFAULT_LOOKBACK_HOURS, now: datetime | None = None) -> None:
+    """Print the recent logs per hour and level."""
+    _print_all(hourly_level_counts(_read_table(logs, LOG_LAYOUT), service=service, hours=hours, now=now))
+
+
+def alert_stats(alerts: Location, hours: int = DEFAULT_LOOKBACK_HOURS, now: datetime | None = None) -> None:
+    """Print the recent alerts and their mean confidence per hour and service."""
+    _print_all(hourly_anomaly_stats(_read_table(alerts, ALERT_LAYOUT), hours, now))
+
+
+def viewer(
+    logs: Location,
+    alerts: Location,
+    output: Location,
+    service: str = "",
+    level: str = "",
+    text: str = "",
+    hours: int = 1,
+    now: datetime | None = None,
+) -> None:
+    """Publish all panels of the log viewer for one choice of filters."""
+    rows = _read_table(logs, LOG_LAYOUT), _read_table(alerts, ALERT_LAYOUT)
+    refresh_viewer(*rows, output, View(service, level, text, hours), now)
+
+
 def dashboard(logs: Location, alerts: Location, output: Location, hours: int = 1, now: datetime | None = None) -> None:
     """Publish the six dashboard panels."""
-    stored = _read_table(logs, LOG_LAYOUT), _read_table(alerts, ALERT_LAYOUT)
-    refresh_dashboard(*stored, output, now, timedelta(hours=hours))
+    rows = _read_table(logs, LOG_LAYOUT), _read_table(alerts, ALERT_LAYOUT)
+    refresh_dashboard(*rows, output, now, timedelta(hours=hours))
 
 
 def follow(
@@ -138,7 +209,7 @@ def follow(
 ) -> None:
     """Keep a roll-up of the queue current in a live table."""
     logs = entries_to_logs(read_stream(source, schemas.ENTRIES, source_format))
-    _await([_VIEWS[view](logs, table, Run(checkpoint, interval)).query])
+    await_all([_VIEWS[view](logs, table, Run(checkpoint, interval)).query])
 
 
 def show(table: Location, limit: int = DEFAULT_ROW_LIMIT) -> None:
@@ -155,20 +226,23 @@ def bootstrap(
 ) -> None:
     """Prepare the detector: restore what was saved, and train services without a model on the last day."""
     detector = Detector(state)
-    detector.restore(
-        _read(saved_models, schemas.SAVED_MODELS) if saved_models else None,
-        _read(saved_histories, schemas.SAVED_HISTORIES) if saved_histories else None,
-    )
+    detector.restore(*_read_saves(saved_models, saved_histories))
     detector.overview(detector.bootstrap(_read_table(logs, LOG_LAYOUT), now)).groupBy("source").count().show()
 
 
 def detect(
     logs: Location, state: Location, alerts: Location, start: datetime | None = None, now: datetime | None = None
 ) -> None:
-    """Run the detector on the finished minutes that it has not seen yet."""
-    finished = before(_read_table(logs, LOG_LAYOUT), _whole_minute(as_utc(now)))
-    rows = between(finished, _whole_minute(start), None) if start else finished
-    Detector(state, Table(alerts, ALERT_LAYOUT)).detect(minute_features(rows))
+    """Run the detector on the finished minutes that it has not seen: from the start, or the day before its newest."""
+    detector, rows = Detector(state, Table(alerts, ALERT_LAYOUT)), _read_table(logs, LOG_LAYOUT)
+    rows = between(rows, whole_minute(start), None) if start else detector.unseen_logs(rows)
+    detector.detect(finished_minute_features(rows, now))
+
+
+def explain(logs: Location, state: Location, output: Location, now: datetime | None = None) -> None:
+    """Publish, for each minute that the detector's current models alert on, which features the alert depends on."""
+    vectors = stored(finished_minute_features(_read_table(logs, LOG_LAYOUT), now), "vectors")
+    publish_all({"explanations": explain_alerts(vectors, Detector(state).models.read())}, output)
 
 
 def export(state: Location, output: Location) -> None:
@@ -176,6 +250,11 @@ def export(state: Location, output: Location) -> None:
     Detector(state).export(output)
 
 
+def hand_over(state: Location, output: Location) -> None:
+    """Like export, with exactly the vectors that each global model was trained on."""
+    Detector(state).hand_over(output)
+
+
 def monitor(
     source: Location,
     logs: Location,
@@ -186,14 +265,22 @@ def monitor(
     checkpoint: Location | None = None,
     interval: str | None = None,
     lateness: str = features.NO_LATENESS,
+    warm_start: datetime | None = None,
+    saved_models: Location | None = None,
+    saved_histories: Location | None = None,
 ) -> None:
     """Store queue entries and score every service every five seconds: live with a checkpoint, else as a replay."""
-    stages = _processor(logs, quarantine), Detector(state, Table(alerts, ALERT_LAYOUT))
+    processor, detector = _processor(logs, quarantine), Detector(state, Table(alerts, ALERT_LAYOUT))
+    saves = _read_saves(saved_models, saved_histories)
+    if warm_start:
+        detector.start_up(processor.logs.read(), *saves, warm_start)
+    else:
+        detector.restore(*saves)
     if checkpoint:
         entries = read_stream(source, schemas.ENTRIES, source_format)
-        _await(start_monitor(entries, *stages, Run(checkpoint, interval), lateness))
+        await_all(start_monitor(entries, processor, detector, Run(checkpoint, interval), lateness, warm_start))
     else:
-        replay_monitor(_read(source, schemas.ENTRIES, source_format), *stages)
+        replay_monitor(_read(source, schemas.ENTRIES, source_format), processor, detector, after=warm_start)
 
 
 def heartbeat(queue: Location, now: datetime | None = None) -> None:
@@ -206,15 +293,30 @@ def grade(incidents: Location, alerts: Location, output: Location) -> None:
     save_run_reports(_read(incidents, schemas.INCIDENTS), _read_table(alerts, ALERT_LAYOUT), output)
 
 
+def backtest(incidents: Location, logs: Location, output: Location) -> None:
+    """Replay a new detector every five seconds, and publish its detections and false alarms."""
+    detector = Detector(output / "detector")
+    detector.detect(sliding_features(_read_table(logs, LOG_LAYOUT)))
+    save_backtest(_read(incidents, schemas.INCIDENTS), detector.verdicts.read(), output)
+
+
 def plans() -> None:
     """List the ready-made plans."""
     for name, function in PLANS.items():
         print(f"{name:28}{function.__doc__}")
 
 
-def plan(name: str, data: Location, output: Location | None = None) -> None:
+def plan(
+    name: str,
+    data: Location,
+    output: Location | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    now: datetime | None = None,
+) -> None:
     """Run a ready-made plan on a folder of exported tables. Print its first rows, or save all to a new folder."""
-    result = PLANS[name](data.spark, data.path)
+    moments = {key: moment for key, moment in (("start", start), ("end", end), ("now", now)) if moment}
+    result = PLANS[name](data.spark, data.path, **moments)
     if output:
         result.write.parquet(output.path)
     else:
@@ -222,23 +324,10 @@ def plan(name: str, data: Location, output: Location | None = None) -> None:
 
 
 JOBS = (
-    collect,
-    ingest,
-    expire,
-    compact,
-    search,
-    feed,
-    dashboard,
-    follow,
-    show,
-    bootstrap,
-    detect,
-    export,
-    monitor,
-    heartbeat,
-    grade,
-    plans,
-    plan,
+    *(collect, ingest, backfill, expire, compact, nightly),
+    *(search, feed, services, stats, alert_stats, viewer, dashboard, follow, show),
+    *(bootstrap, detect, explain, export, hand_over, monitor, heartbeat, grade, backtest),
+    *(plans, plan),
 )
 
 
@@ -247,6 +336,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     options = vars(_parser().parse_args(argv))
     job = options.pop("job")
     logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     for name, parameter in inspect.signature(job).parameters.items():
         if _type_of(parameter) is Location and options[name] is not None:
             spark = spark or build_session()
@@ -259,7 +349,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="JOB")
     readers = {Location: (str, "PATH"), datetime: (datetime.fromisoformat, "TIME"), int: (int, "N"), str: (str, None)}
     for job in JOBS:
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
         for name, parameter in inspect.signature(job).parameters.items():
             reader, metavar = readers[_type_of(parameter)]
@@ -278,7 +368,7 @@ def _processor(logs: Location, quarantine: Location) -> Processor:
 
 
 def _read(location: Location, schema: StructType, file_format: str = "parquet") -> DataFrame:
-    return location.spark.read.format(file_format).schema(schema).load(location.path)
+    return location.spark.read.format(file_format).schema(schema).load(location.path, **READ_OPTIONS)
 
 
 def _read_table(location: Location, layout: Layout) -> DataFrame:
@@ -287,15 +377,11 @@ def _read_table(location: Location, layout: Layout) -> DataFrame:
     return table.read() if table.days() else _read(location, layout.schema)
 
 
-def _whole_minute(moment: datetime) -> datetime:
-    return moment.replace(second=0, microsecond=0)
+def _read_saves(models: Location | None, histories: Location | None) -> tuple[DataFrame | None, DataFrame | None]:
+    return models and _read(models, schemas.SAVED_MODELS), histories and _read(histories, schemas.SAVED_HISTORIES)
 
 
-def _await(queries: list[StreamingQuery]) -> None:
-    """Wait for all streams to end. If one fails, stop the others, so that the job does not run on half-blind."""
-    try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+def _print_all(rows: DataFrame) -> None:
+    """One JSON object per row, fetched a partition at a time."""
+    for (line,) in rows.selectExpr("to_json(struct(*))").toLocalIterator():
+        print(line)

@@ -6,25 +6,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logrove.jobs.dashboard import plotted_points, refresh_dashboard
 from logrove.operators import alerts, rollups
+from logrove.operators.time_ranges import between
 from logrove.plans.moments import NOW
 from logrove.settings import MAX_LOOKBACK_HOURS
 from logrove.sources.dataset import load
 from logrove.sources.workspace import scratch
 
+# One end of a panel's time range. Both are inclusive, and a missing one is open.
+_Bound = datetime | None
 
-def volume_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def _logs(spark: SparkSession, data_dir: str, start: _Bound, end: _Bound) -> DataFrame:
+    return between(load(spark, data_dir, "service_logs"), start, end)
+
+
+def _alerts(spark: SparkSession, data_dir: str, start: _Bound, end: _Bound) -> DataFrame:
+    return between(load(spark, data_dir, "anomalies"), start, end, "detected_at")
+
+
+def volume_per_minute(spark: SparkSession, data_dir: str, *, start: _Bound = None, end: _Bound = None) -> DataFrame:
     """Logs per minute and service."""
-    return rollups.volume_per_minute(load(spark, data_dir, "service_logs"))
+    return rollups.volume_per_minute(_logs(spark, data_dir, start, end))
 
 
-def error_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+def error_rate_per_minute(spark: SparkSession, data_dir: str, *, start: _Bound = None, end: _Bound = None) -> DataFrame:
     """The percentage of errors per minute and service."""
-    return rollups.error_rate_per_minute(load(spark, data_dir, "service_logs"))
+    return rollups.error_rate_per_minute(_logs(spark, data_dir, start, end))
 
 
-def confidence_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def confidence_series(spark: SparkSession, data_dir: str, *, start: _Bound = None, end: _Bound = None) -> DataFrame:
     """Every alert's confidence over time."""
-    return alerts.confidence_series(load(spark, data_dir, "anomalies"))
+    return alerts.confidence_series(_alerts(spark, data_dir, start, end))
 
 
 def service_health(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
@@ -32,14 +44,16 @@ def service_health(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -
     return rollups.service_health(load(spark, data_dir, "service_logs"), now)
 
 
-def top_error_messages(spark: SparkSession, data_dir: str, *, k: int = rollups.TOP_ERRORS) -> DataFrame:
+def top_error_messages(
+    spark: SparkSession, data_dir: str, *, k: int = rollups.TOP_ERRORS, start: _Bound = None, end: _Bound = None
+) -> DataFrame:
     """The most frequent error messages."""
-    return rollups.top_error_messages(load(spark, data_dir, "service_logs"), k)
+    return rollups.top_error_messages(_logs(spark, data_dir, start, end), k)
 
 
-def incident_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+def incident_timeline(spark: SparkSession, data_dir: str, *, start: _Bound = None, end: _Bound = None) -> DataFrame:
     """The newest alerts with their incident type."""
-    return alerts.incident_timeline(load(spark, data_dir, "anomalies"))
+    return alerts.incident_timeline(_alerts(spark, data_dir, start, end))
 
 
 def classify_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

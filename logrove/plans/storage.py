@@ -1,17 +1,34 @@
 """Storing the day tables, reading them by range and expiring them."""
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from logrove.execution import checkpointed
-from logrove.jobs.upkeep import expire
+from logrove.execution import checkpointed, together
+from logrove.jobs import upkeep
+from logrove.jobs.ingest import Processor
+from logrove.jobs.viewer import View, refresh_viewer, shown_rows
 from logrove.operators import inventory
-from logrove.plans.moments import NOW
+from logrove.operators.time_ranges import before
+from logrove.plans.moments import NOW, TODAY
 from logrove.schemas import LOGS
+from logrove.settings import MAX_LOOKBACK_HOURS
 from logrove.sources.dataset import load
 from logrove.sources.tables import ALERT_LAYOUT, LOG_LAYOUT, Table
-from logrove.sources.workspace import scratch
+from logrove.sources.workspace import Workspace, scratch
+
+NIGHTS = tuple(TODAY + timedelta(days=days) for days in (-1, 0, 1))
+VIEWS = {"default": View(), "filtered": View("edge-gateway", "error", "deadline", MAX_LOOKBACK_HOURS)}
+
+
+def _installation(spark: SparkSession, data_dir: str, workspace: Workspace) -> tuple[Processor, Table]:
+    processor, alerts = Processor.inside(workspace), Table.inside(workspace, "alerts", ALERT_LAYOUT)
+    logs, anomalies = load(spark, data_dir, "service_logs"), load(spark, data_dir, "anomalies")
+    together(spark, lambda: processor.logs.append(logs), lambda: alerts.append(anomalies))
+    return processor, alerts
 
 
 def _stored_logs(spark: SparkSession, data_dir: str) -> Table:
@@ -39,14 +56,32 @@ def scan_time_range(
 def expire_logs(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Store the logs, enforce the retention and report what each day lost."""
     table = _stored_logs(spark, data_dir)
-    before = checkpointed(inventory.by_day(table.read()))
-    expire(table, now)
-    return inventory.losses(before, inventory.by_day(table.read()))
+    at_first = checkpointed(inventory.by_day(table.read()))
+    upkeep.expire(table, now)
+    return inventory.losses(at_first, inventory.by_day(table.read()))
 
 
 def expire_anomalies(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Store the alerts, enforce the retention and return those that remain."""
     table = Table.inside(scratch(spark, "storage"), "alerts", ALERT_LAYOUT)
     table.append(load(spark, data_dir, "anomalies"))
-    expire(table, now)
+    upkeep.expire(table, now)
     return table.read()
+
+
+def nightly_upkeep(spark: SparkSession, data_dir: str, *, nights: Sequence[datetime] = NIGHTS) -> DataFrame:
+    """Store both tables, then load, expire and compact them night after night, accounting for rows and bytes."""
+    processor, alerts = _installation(spark, data_dir, scratch(spark, "storage"))
+    queue = load(spark, data_dir, "stream_entries")
+    loads = [*(before(queue, night, time="enqueued_at") for night in nights[:-1]), queue]
+    accounts = [upkeep.nightly_upkeep(entries, processor, alerts, night) for entries, night in zip(loads, nights)]
+    return reduce(DataFrame.union, accounts)
+
+
+def viewer_refresh(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Store both tables, publish all the log viewer's panels from them for two views, and return what they show."""
+    workspace = scratch(spark, "viewer")
+    processor, alerts = _installation(spark, data_dir, workspace)
+    tables = processor.logs.read(), alerts.read()
+    shown = {name: shown_rows(refresh_viewer(*tables, workspace / name, view, now)) for name, view in VIEWS.items()}
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("view_name"), "*") for name, rows in shown.items()))

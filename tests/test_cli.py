@@ -7,9 +7,10 @@ import pytest
 from logrove.cli import main
 from logrove.jobs.detector import Detector
 from logrove.plans.plain_sql import sql_for
+from logrove.sources.dataset import load
 from logrove.sources.location import Location
 from logrove.streaming.live_tables import read_live_table
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, values
 
 NOW = "2025-06-12T12:30"
 
@@ -27,6 +28,7 @@ def test_from_requests_to_a_maintained_table(spark, run, tmp_path, small_data_di
     run("ingest --logs {out}/logs --quarantine {out}/bad --checkpoint {out}/position " + queue)
     run("compact --table {out}/logs --kind logs")
     run("expire --table {out}/logs --kind logs --now {now}")
+    assert f"bytes of superseded files are in {tmp_path}/logs/_retired" in capsys.readouterr().out
     expected = [row | {"environment": "qa"} for row in run_sql(small_data_dir, sql_for("ingest_end_to_end"))]
     assert_same_rows(spark.read.parquet(str(tmp_path / "logs")).drop("entry_id", "event_date"), expected)
 
@@ -50,6 +52,47 @@ def test_from_logs_to_graded_alerts(spark, run, tmp_path, capsys):
     assert report["summary"]["total_scenarios"] == len(report["scenarios"]) == 6 and report["cycle_settings"]
 
 
+@pytest.mark.parametrize(
+    ("command", "plan", "column"),
+    [
+        ("services --logs {data}/service_logs.parquet", "list_services", "service"),
+        ("stats --logs {data}/service_logs.parquet --now {now}", "hourly_level_counts", "log_count"),
+        ("alert-stats --alerts {data}/anomalies.parquet --now {now}", "hourly_anomaly_stats", "avg_confidence"),
+    ],
+)
+def test_single_panels_are_printed_whole(run, small_data_dir, capsys, command, plan, column):
+    run(command)
+    printed = [json.loads(line)[column] for line in capsys.readouterr().out.splitlines()]
+    assert sorted(printed) == sorted(row[column] for row in run_sql(small_data_dir, sql_for(plan)))
+
+
+def test_a_view_replaces_its_last_refresh_unless_it_is_refused(spark, run, tmp_path):
+    viewer = "viewer --logs {data}/service_logs.parquet --alerts {data}/anomalies.parquet --output {out} --now {now}"
+    run(viewer)
+    run(viewer + " --service edge-gateway")
+    with pytest.raises(ValueError, match="at most 168 hours"):
+        run(viewer + " --hours 169")
+    assert set(values(spark.read.parquet(str(tmp_path / "logs")), "service")) == {"edge-gateway"}
+
+
+def test_detection_without_a_start_carries_on_from_its_progress(spark, run, folder, small_data_dir):
+    detect = "detect --logs {data}/service_logs.parquet --state {out}/state --alerts {out}/alerts --now "
+    run(detect + "2025-06-12T12:00")
+    detector, logs = Detector(folder / "state"), load(spark, small_data_dir, "service_logs")
+    assert_same_rows(detector.unseen_logs(logs), logs.where("timestamp >= '2025-06-12 12:00'"))
+    run(detect + "2025-06-13")
+    assert detector.history.all_versions().count() == len(run_sql(small_data_dir, sql_for("minute_features")))
+
+
+def test_a_panel_for_a_time_range(spark, run, tmp_path, small_data_dir):
+    time_range = "--start 2025-06-12T12:00 --end 2025-06-12T12:09:59.999"
+    run("plan --name volume_per_minute --data {data} --output {out}/p " + time_range)
+    minutes = run_sql(small_data_dir, sql_for("volume_per_minute"))
+    minutes = [row for row in minutes if "06-12 12:0" in str(row["minute_start"])]
+    assert minutes
+    assert_same_rows(spark.read.parquet(str(tmp_path / "p")), minutes)
+
+
 def test_a_plan_by_name(spark, run, tmp_path, small_data_dir):
     run("plan --name list_services --data {data} --output {out}/services")
     assert_same_rows(spark.read.parquet(str(tmp_path / "services")), run_sql(small_data_dir, sql_for("list_services")))
