@@ -10,6 +10,9 @@ from logrove.sources.workspace import scratch
 
 SALTS = 1024
 
+# A sieve has at most this many words of 64 bits, whatever the number of ids in it.
+_SIEVE_WORDS = 1 << 20
+
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The folder's ``TABLE.parquet`` with all its columns, in a session that is ready for the library."""
@@ -45,6 +48,23 @@ def attach(rows: DataFrame, key: Column, findings: DataFrame, name: str, how: st
     return rows.drop(name).join(findings.toDF(key_name, name), key == F.col(key_name), how).drop(key_name)
 
 
+def split_by_ids(docs: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` is in ``listed``, and all other rows, without shuffling most of the others.
+
+    A bit set of bounded size is broadcast first, and only the rows that hit it go into the exact join. It spares
+    nearly all others for up to some millions of listed ids, and ever fewer beyond that. Results never depend on it.
+    """
+    spot, bits = F.xxhash64(F.col("doc_id").cast("long")), spare_name(docs, "bits")
+    word, bit = F.pmod(spot, _SIEVE_WORDS), F.shiftrightunsigned(spot, 58).cast("int")
+    sieve = listed.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)))
+    sifted, hits = attach(docs, word, F.broadcast(sieve), bits), F.getbit(bits, bit).eqNullSafe(1)
+    inside, near_misses = (
+        attach(sifted.where(hits), F.col("doc_id"), listed.select("doc_id", F.lit(0)), bits, how)
+        for how in ("left_semi", "left_anti")
+    )
+    return inside, sifted.where(~hits).drop(bits).union(near_misses)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[Column, Callable[[str], Column]]
 ) -> DataFrame:

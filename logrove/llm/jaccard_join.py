@@ -14,7 +14,7 @@ A null or wordless text is similar to nothing. Rows with a null ``doc_id`` take
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from logrove.llm.frames import attach, spare_name, stored, text_version, with_group_totals
+from logrove.llm.frames import split_by_ids, stored, text_version, with_group_totals
 from logrove.llm.graph import smallest_connected
 from logrove.llm.jaccard_tiles import link_summary, verified_pairs
 from logrove.llm.lsh_forest import Forest
@@ -35,10 +35,10 @@ class JaccardJoin:
         sketches = rows.select("doc_id", "version", F.inline(F.array(forest.sketch("text"))))
         sketches = stored(first_per_group(sketches, ["doc_id"], ["version"]), "sketches")
         self._members = stored(_group_copies(sketches), "copies")
-        originals = self._members.where("doc_id = text_id")
-        nodes = forest.shared_nodes(originals.join(sketches.select("doc_id", "paths"), "doc_id"))
-        cells = stored(self._with_blocks(_merge_nodes(stored(nodes, "nodes")).join(originals, "text_id")), "cells")
-        needed = rows.join(cells, ["doc_id", "version"], "left_semi").dropDuplicates(["doc_id", "version"])
+        originals = self._members.where("doc_id = text_id AND size > 0")
+        cells = _merge_nodes(stored(forest.shared_nodes(originals), "nodes")).join(originals.drop("paths"), "text_id")
+        cells = stored(self._with_blocks(cells), "cells")
+        needed = first_per_group(split_by_ids(rows, cells)[0], ["doc_id"], ["version"])
         texts = stored(needed.select(F.col("doc_id").alias("text_id"), "text"), "candidates")
         self._tiles = _tiles(self._thin_crowds(cells, texts), texts)
 
@@ -72,8 +72,7 @@ class JaccardJoin:
 
     def representatives(self) -> DataFrame:
         """The input rows, with all their columns, less those that have a smaller ``doc_id`` in their class."""
-        repeats = self.classes().where("class_id != doc_id").select("doc_id", "class_id")
-        return attach(self._docs, F.col("doc_id"), repeats, spare_name(self._docs, "class_id"), "left_anti")
+        return split_by_ids(self._docs, stored(self.classes().where("class_id != doc_id"), "repeats"))[1]
 
     def _with_blocks(self, cells: DataFrame) -> DataFrame:
         slots = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_SLOT)))
@@ -97,8 +96,9 @@ class JaccardJoin:
 
 def _group_copies(sketches: DataFrame) -> DataFrame:
     totals = {"text_id": (F.min("doc_id"), F.min), "copies": (F.count("*"), F.sum)}
-    sets = sketches.drop("paths").withColumn("set_a", F.expr("if(size = 0, doc_id, set_a)"))
-    return with_group_totals(sets, ["set_a", "set_b"], "doc_id", **totals).drop("set_a", "set_b")
+    sets = sketches.withColumn("set_a", F.expr("if(size = 0, doc_id, set_a)"))
+    members = with_group_totals(sets, ["set_a", "set_b"], "doc_id", **totals).drop("set_a", "set_b")
+    return members.withColumn("paths", F.expr("if(doc_id = text_id, paths, NULL)"))
 
 
 def _merge_nodes(nodes: DataFrame) -> DataFrame:
