@@ -77,6 +77,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_days(time: Column | str) -> Column:
+    """Aggregate: the different UTC dates of the times, as ISO text."""
+    return F.collect_set(utc_day(time)).cast("array<string>")
+
+
 def utc_hour(time: Column | str) -> Column:
     """The UTC hour of day of the time, 0 to 23."""
     return F.pmod(period_number(time, HOUR), F.lit(24)).cast("int")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrove.execution import cached, together
-from logrove.functions.clock import MINUTE, period_end, shifted, utc_day
+from logrove.functions.clock import MINUTE, period_end, shifted, utc_days
 from logrove.jobs.ingest import Processor
 from logrove.operators.entries import decode_entries, decoded_logs
 from logrove.operators.features import window_features, with_fingerprints, with_minute
 from logrove.operators.scoring import alert_rows, clamped_alerts, combine_scores, score_features
-from logrove.operators.time_ranges import day_numbers, on_days
 from logrove.schemas import ALERTS
 from logrove.settings import DEFAULTS, DetectorSettings
 from logrove.sources.tables import Layout, Table
@@ -52,21 +51,21 @@ def rescore_backfill(
         processor.store(decoded)
         minutes = decoded_logs(decoded).groupBy("service", period_end("timestamp", MINUTE).alias("detected_at"))
         minutes = stored(minutes.agg(F.count("*").alias("added_logs")), "backfilled-minutes")
-    log_days, alert_days = minutes.agg(day_numbers(shifted("detected_at", -MINUTE)), day_numbers("detected_at")).first()
+    log_days, alert_days = minutes.agg(utc_days(shifted("detected_at", -MINUTE)), utc_days("detected_at")).first()
 
-    logs = with_minute(with_fingerprints(on_days(processor.logs.read(), log_days)))
+    logs = with_minute(with_fingerprints(processor.logs.read_days(log_days)))
     affected = logs.join(minutes.withColumnRenamed("detected_at", "window_end"), ["service", "window_end"], "left_semi")
     verdicts = stored(combine_scores(score_features(window_features(affected), models), settings), "verdicts")
 
     alerts.recover()
-    before, after = on_days(alerts.read(), alert_days).select(ALERTS.names), alert_rows(verdicts)
+    before, after = alerts.read_days(alert_days).select(ALERTS.names), alert_rows(verdicts)
     old, new = (rows.select(*_KEY, F.struct("*").alias(name)) for name, rows in (("old", before), ("new", after)))
     compared = minutes.join(old, _KEY, "left").join(new, _KEY, "left")
     compared = stored(compared.where("old IS NOT NULL OR new IS NOT NULL"), "rescored-alerts")
     changed = compared.where("old IS DISTINCT FROM new")
-    if days := changed.select(utc_day("detected_at").cast("string")).distinct().collect():
+    if days := changed.agg(utc_days("detected_at")).first()[0]:
         _report_clamped(verdicts, alerts)
-        files = alerts.files_of(day for (day,) in days)
+        files = alerts.files_of(days)
         unchanged = alerts.read_files(files).join(changed, _KEY, "left_anti").select(ALERTS.names)
         alerts.replace(files, unchanged.unionByName(after.join(changed, _KEY, "left_semi")))
     return compared.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrove.execution import cached
-from logrove.functions.clock import utc_day
+from logrove.functions.clock import utc_days
 from logrove.operators.rollups import hourly_counts
 from logrove.schemas import DAY_COLUMN, LONG, STRING, TIMESTAMP, struct
 from logrove.sources.tables import Layout, Table
@@ -33,8 +33,7 @@ class HourlyRollup:
         if self.table.has_receipt(receipt):
             return
         with cached(hourly_counts(logs, "service", "level")) as increments:
-            days = increments.select(utc_day("hour_start").cast("string")).distinct().collect()
-            files = self.table.files_of(day for (day,) in days)
+            files = self.table.files_of(increments.agg(utc_days("hour_start")).first()[0])
             rows = self.table.read_files(files).drop(DAY_COLUMN).unionByName(increments)
             self.table.replace(files, rows.groupBy(_KEY).agg(F.sum("log_count").alias("log_count")), receipt=receipt)
 

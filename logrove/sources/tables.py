@@ -15,8 +15,8 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from logrove import schemas
 from logrove.execution import empty, estimated_bytes, for_each
-from logrove.functions.clock import utc_day
-from logrove.operators.time_ranges import between, day_numbers, on_days
+from logrove.functions.clock import utc_day, utc_days
+from logrove.operators.time_ranges import between
 from logrove.schemas import DAY_COLUMN
 from logrove.sources.location import Location
 from logrove.sources.streams import READ_OPTIONS
@@ -108,6 +108,11 @@ class Table:
         reader = spark.read.format(self.layout.format).schema(schema).options(**READ_OPTIONS)
         return reader.load([part.path for part in parts], basePath=self.location.path)
 
+    def read_days(self, days: Iterable[str]) -> DataFrame:
+        """The rows of the days with the given ISO dates. No other day is even listed."""
+        folders = (self.location / f"{DAY_COLUMN}={day}" for day in days)
+        return self.read_files([folder for folder in folders if folder.exists()])
+
     def files_of(self, days: Iterable[str]) -> list[Location]:
         """The data files of the days with the given ISO dates."""
         return [file for day in days for file in (self.location / f"{DAY_COLUMN}={day}").children()]
@@ -165,9 +170,9 @@ class Table:
         """The stored rows on the days and within the key range of ``rows``. No other day is opened."""
         column, time = self.layout.key[-1], self.layout.time_column
         ends = (extreme(column).cast("string") for extreme in (F.min, F.max))
-        *ends, days = rows.agg(*ends, day_numbers(time) if time else F.lit(None)).first()
+        *ends, days = rows.agg(*ends, utc_days(time) if time else F.lit(None)).first()
         low, high = (F.lit(end).cast(self.layout.schema[column].dataType) for end in ends)
-        return (on_days(self.read(), days) if time else self.read()).where(F.col(column).between(low, high))
+        return (self.read_days(days) if time else self.read()).where(F.col(column).between(low, high))
 
     def _stage(self, rows: DataFrame | None, tasks: int | None = None) -> Workspace:
         staging = Workspace(self.location / "_staging", "write")
