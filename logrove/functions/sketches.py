@@ -4,17 +4,21 @@ A theta sketch keeps the smallest hashes that it has seen. Unlike HyperLogLog's,
 therefore depends neither on the order of the rows nor on how they were split into tasks or batches.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Keeps 2^13 hashes: exact up to that many values, and a standard error of 1.1% beyond.
 _LOG_SIZE = 13
 
 
-def distinct_sketch(column: str, where: Column | None = None) -> Column:
-    """Aggregate: a sketch of the column's values. They are hashed first, or the empty string would be skipped."""
-    value = F.xxhash64(column)
-    return F.theta_sketch_agg(value if where is None else F.when(where, value), _LOG_SIZE)
+def hashed(rows: DataFrame, *columns: str) -> DataFrame:
+    """Replace texts by hashes, so that an aggregate neither buffers whole texts nor skips the empty one."""
+    return rows.withColumns({name: F.when(F.isnotnull(name), F.xxhash64(name)) for name in columns})
+
+
+def distinct_sketch(column: str) -> Column:
+    """Aggregate: a sketch of the values of a ``hashed`` column."""
+    return F.theta_sketch_agg(column, _LOG_SIZE)
 
 
 def merged_sketch(column: str) -> Column:

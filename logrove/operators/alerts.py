@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logrove import schemas
-from logrove.functions.clock import HOUR, MINUTE, on_clock_of, period_number, period_start, shifted, utc_day
+from logrove.functions.clock import HOUR, MICROS, MINUTE, on_clock_of, period_number, period_start, shifted, utc_day
 from logrove.functions.numbers import CONFIDENCE_BANDS, SEVERITY_BANDS, round_even
+from logrove.operators.intervals import IntervalGrid
 from logrove.operators.rollups import is_error
 from logrove.operators.search import filter_lookback, newest
 from logrove.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ROW_LIMIT
@@ -145,6 +146,7 @@ def alert_log_context(alerts: DataFrame, logs: DataFrame) -> DataFrame:
         F.count("*").alias("alert_count")
     )
     wanted = alerted.selectExpr("service", "alert_minute", "explode(array(alert_minute - 1, alert_minute)) AS minute")
+    logs = _near(alerted, logs)
     error_message = F.when(is_error(), F.col("message")).alias("error_message")
     by_message = (
         logs.groupBy("service", period_number("timestamp", MINUTE).alias("minute"), error_message)
@@ -166,3 +168,16 @@ def alert_log_context(alerts: DataFrame, logs: DataFrame) -> DataFrame:
             F.max(errors).alias("top_count"),
         )
     )
+
+
+def _near(alerted: DataFrame, logs: DataFrame) -> DataFrame:
+    """Leave out, before any shuffle, the logs that no alerted minute needs: all of them if those minutes are few."""
+    spans = alerted.selectExpr(
+        "service AS alerted_service",
+        f"(alert_minute - 1) * {MINUTE * MICROS} AS from_micros",
+        f"(alert_minute + 1) * {MINUTE * MICROS} AS until_micros",
+    )
+    grid = IntervalGrid.measure(spans, MINUTE, "from_micros")
+    if not grid.fits_broadcast:
+        return grid.in_reach(logs, "timestamp")
+    return grid.join(logs, "timestamp", grid.spread(spans), F.expr("service = alerted_service"), "left_semi")

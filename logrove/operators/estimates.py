@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrove.functions.clock import utc_day
-from logrove.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
+from logrove.functions.sketches import distinct_estimate, distinct_sketch, hashed, merged_sketch
 from logrove.operators.rollups import is_error
 
 # With this many counters a message's count is off by less than 0.4% of its service's errors.
@@ -18,14 +18,14 @@ def service_variety(logs: DataFrame) -> DataFrame:
     The logs are read once: the overall figures are unions of the daily sketches.
     """
     counted = {
-        "unique_hosts": distinct_sketch("host"),
-        "unique_messages": distinct_sketch("message"),
-        "unique_traces": distinct_sketch("trace_id", F.col("trace_id") != ""),
-        "unique_users": distinct_sketch("user_id", F.col("user_id") != ""),
+        "unique_hosts": "host",
+        "unique_messages": "message",
+        "unique_traces": "trace_id",
+        "unique_users": "user_id",
     }
-    daily = logs.groupBy("service", utc_day("timestamp").alias("day")).agg(
-        F.count("*").alias("log_count"), *(sketch.alias(name) for name, sketch in counted.items())
-    )
+    known_ids = logs.withColumns({name: F.nullif(name, F.lit("")) for name in ("trace_id", "user_id")})
+    days = hashed(known_ids, *counted.values()).groupBy("service", utc_day("timestamp").alias("day"))
+    daily = days.agg(F.count("*").alias("log_count"), *(distinct_sketch(counted[name]).alias(name) for name in counted))
     log_count = F.sum("log_count")
     return (
         daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))

@@ -23,7 +23,7 @@ from logrove.functions.clock import (
     whole_minute,
 )
 from logrove.functions.numbers import deviation, round_even
-from logrove.functions.sketches import distinct_estimate, distinct_sketch
+from logrove.functions.sketches import distinct_estimate, distinct_sketch, hashed
 from logrove.functions.text import fingerprint
 from logrove.operators.rollups import WARN, is_error
 from logrove.operators.time_ranges import before
@@ -192,7 +192,8 @@ def estimated_minute_features(logs: DataFrame) -> DataFrame:
     It is a single aggregation whose size per service and minute is bounded, so it suits streams.
     """
     hosts, messages = (distinct_estimate(distinct_sketch(column), F.count("*")) for column in ("host", "message"))
-    return _in_one_step(logs, hosts, messages).select("service", "window_end", *FEATURES, "unique_messages")
+    minutes = _in_one_step(hashed(logs, "host", "message"), hosts, messages)
+    return minutes.select("service", "window_end", *FEATURES, "unique_messages")
 
 
 def counted_minute_features(logs: DataFrame) -> DataFrame:
