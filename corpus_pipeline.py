@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from logrove import configure
 from logrove.llm import mixing
 from logrove.llm.decontamination import drop_contaminated
-from logrove.llm.frames import load, spare_name, stored
+from logrove.llm.frames import load, spare_name
 from logrove.llm.jaccard_join import JaccardJoin
 from logrove.llm.line_dedup import drop_repeated_lines
 from logrove.llm.plans import cycled_weights
 from logrove.llm.toxicity import drop_toxic, fit_toxicity_model
+from logrove.sources.workspace import stored
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
