@@ -1,6 +1,6 @@
 """Running vectorised Python over Arrow batches of text in bounded memory."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import Generic, TypeVar
 
@@ -26,6 +26,19 @@ def chunks(texts: pa.Array) -> list[slice]:
     return [slice(*pair) for pair in pairwise(run_bounds(np.cumsum(sizes) // CHUNK_BYTES))]
 
 
+def pack(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Consecutive items whose sizes add up to at most ``limit``. A larger item is alone."""
+    piece, total = [], 0
+    for item in items:
+        if piece and total + size_of(item) > limit:
+            yield piece
+            piece, total = [], 0
+        piece.append(item)
+        total += size_of(item)
+    if piece:
+        yield piece
+
+
 def text_function(function: Callable[..., pa.Array], result_type: pa.DataType) -> Callable[..., Column]:
     """A column function that calls ``function`` on the ``chunks`` of its arguments, the first of which is text.
 

@@ -1,7 +1,7 @@
 """Turn a table of turns into token ids with a loss mask, and read those back to audit them."""
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from logrove.llm.batches import CHUNK_BYTES, chunks, text_function
+from logrove.llm.batches import CHUNK_BYTES, chunks, pack, text_function
 from logrove.llm.chat_encoder import ChatEncoder
-from logrove.llm.frames import stored
 from logrove.session import compute_partitions
+from logrove.sources.workspace import stored
 
 _FORMATTED = pa.schema(
     [
@@ -88,7 +88,7 @@ def audit_chats(formatted: DataFrame, encoder: ChatEncoder) -> DataFrame:
 
 def _parts(encoder: ChatEncoder, rows: Iterable[dict], part_chars: int) -> Iterator[tuple]:
     for (conv_id, section), turns in groupby(rows, itemgetter("conv_id", "section")):
-        for number, piece in enumerate(_cut(turns, itemgetter("chars"), part_chars)):
+        for number, piece in enumerate(pack(turns, itemgetter("chars"), part_chars)):
             encoded = encoder.encode([(turn["role"], turn["text"]) for turn in piece])
             yield conv_id, ((section or 0) << 32) + number, section is None, *encoded
 
@@ -132,18 +132,5 @@ def _records(batches: Iterable[pa.RecordBatch], text_column: str) -> Iterator[di
 
 
 def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for piece in _cut(rows, lambda row: sum(len(value) for value in row if isinstance(value, str)), CHUNK_BYTES):
+    for piece in pack(rows, lambda row: sum(len(value) for value in row if isinstance(value, str)), CHUNK_BYTES):
         yield pa.record_batch([list(column) for column in zip(*piece)], schema=schema)
-
-
-def _cut(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
-    """Consecutive items whose sizes add up to at most ``limit``. A larger item is alone."""
-    piece, total = [], 0
-    for item in items:
-        if piece and total + size_of(item) > limit:
-            yield piece
-            piece, total = [], 0
-        piece.append(item)
-        total += size_of(item)
-    if piece:
-        yield piece

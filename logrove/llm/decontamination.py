@@ -7,6 +7,8 @@ Items with a null ``item_id`` are ignored, and repeated items change nothing. Ea
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrove.functions.text import fingerprint
-from logrove.llm.batches import Shared, text_function
-from logrove.llm.frames import attach, spare_name, stored
+from logrove.llm.batches import Shared, pack, text_function
+from logrove.llm.frames import attach, spare_name
 from logrove.llm.hashing import HashIndex
 from logrove.llm.words import Words
+from logrove.sources.workspace import stored
 
 # An index takes about four times the bytes of the benchmark text that it is built from.
 INDEX_TEXT_BYTES = 16 << 20
@@ -101,15 +104,16 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_word
 
 
 def _parts(benchmark: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """Deal the items out by hash to ever more parts, until each is within the bound or is a single item."""
+    """Hash the items into ever more buckets until each is within the bound or a single item, then pack the buckets."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").dropna().distinct()
-    size, count = F.octet_length("text") + F.octet_length("item_id"), 1
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), count)
-        sizes = items.groupBy(part).agg(F.sum(size), F.count("*")).collect()
-        if all(total <= max_bytes or members == 1 for _, total, members in sizes):
-            return [items.where(part == number) for number, _, _ in sorted(sizes)] or [items]
-        count *= 2
+    size = F.octet_length("text") + F.octet_length("item_id")
+    for bits in count(step=4):
+        bucket = F.pmod(F.xxhash64("item_id", "text"), 1 << bits)
+        buckets = items.groupBy(bucket).agg(F.sum(size), F.count("*")).collect()
+        if all(total <= max_bytes or members == 1 for _, total, members in buckets):
+            break
+    parts = list(pack(sorted(buckets), itemgetter(1), max_bytes))
+    return [items.where(bucket.isin([row[0] for row in part])) for part in parts] if len(parts) > 1 else [items]
 
 
 def _overlaps(index: Shared[WindowIndex], texts: pa.Array, known: pa.Array | None = None) -> pa.Array:

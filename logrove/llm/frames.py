@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logrove.session import configure
-from logrove.sources.workspace import scratch
 
 SALTS = 1024
 
@@ -19,16 +18,6 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return configure(spark).read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def stored(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a Parquet table in the shared folder, and read them from there.
-
-    Unlike a checkpoint, the table is compressed, can be read by column, and tells the planner its true size.
-    """
-    path = (scratch(rows.sparkSession, label) / "rows").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name like ``name`` that no column of ``rows`` has."""
     taken = {column.lower() for column in rows.columns}

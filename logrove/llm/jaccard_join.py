@@ -14,13 +14,14 @@ A null or wordless text is similar to nothing. Rows with a null ``doc_id`` take
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from logrove.llm.frames import split_by_ids, stored, text_version, with_group_totals
+from logrove.llm.frames import split_by_ids, text_version, with_group_totals
 from logrove.llm.graph import smallest_connected
 from logrove.llm.jaccard_tiles import link_summary, verified_pairs
 from logrove.llm.lsh_forest import Forest
 from logrove.llm.own_shingles import count_own_shingles
 from logrove.operators.ranking import first_per_group
 from logrove.session import compute_partitions
+from logrove.sources.workspace import stored
 
 # A block is sized for this many shingles per text, so that long texts make smaller blocks.
 _SHINGLES_PER_SLOT = 512

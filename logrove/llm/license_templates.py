@@ -30,14 +30,17 @@ _GNU = [
     ("AGPL-3.0", "Affero General", "3"),
 ]
 
-# Customary one-line notices, by SPDX identifier.
+# Customary notices and telling phrases, by SPDX identifier.
 _WORDINGS = [
     Template("MIT", "Released under the MIT License", "MIT"),
     Template("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy", "free charge"),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0", "Apache 2"),
     Template("BSD-2-Clause", "Licensed under the BSD 2-Clause License", "BSD 2"),
+    Template("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification"),
+    Template("BSD-3-Clause", "nor the names of its contributors may be used to endorse or promote products"),
     Template("BSD-3-Clause", "Licensed under the BSD 3-Clause License", "BSD 3"),
     Template("ISC", "Released under the ISC License", "ISC"),
+    Template("ISC", "distribute this software for any purpose with or without fee is hereby granted", "fee"),
     Template("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0", "Mozilla 2"),
     Template("CC0-1.0", "Dedicated to the public domain under CC0 1.0", "CC0"),
     Template("Unlicense", "free and unencumbered software released into the public domain", "unencumbered"),

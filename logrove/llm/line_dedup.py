@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logrove.functions.text import fingerprint, fold_ascii
-from logrove.llm.frames import attach, spare_name, stored, text_version, with_group_totals
+from logrove.llm.frames import attach, spare_name, text_version, with_group_totals
+from logrove.sources.workspace import stored
 
 WHITESPACE = " \t\n\v\f\r"
 

@@ -15,8 +15,9 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logrove.llm.frames import attach, spare_name, stored, text_version
+from logrove.llm.frames import attach, spare_name, text_version
 from logrove.operators.ranking import first_per_group
+from logrove.sources.workspace import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACE = r"[\x20\x09-\x0D]*"
@@ -54,6 +55,7 @@ def source_targets(sizes: DataFrame, weights: DataFrame, recipe: Recipe = Recipe
     Sources share the volume by their ``weight``. One whose weight is missing, null or not positive gets nothing,
     and repeated weights add up. What a source cannot supply is shared among the others, again by weight. The
     outcome has a closed form: try each number of exhausted sources, and the highest level is the right one.
+    That last step sees one row per source, all in one task.
     """
     stated = weights.groupBy(F.col("source").alias("named")).agg(F.sum("weight").alias("weight"))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from logrove.llm.batches import chunks, lists, structs, text_function
 from logrove.llm.counterfactuals import IDENTITY_TERMS, swapped_sentences
-from logrove.llm.frames import stored, text_version
+from logrove.llm.frames import text_version
 from logrove.llm.hashing import HashIndex, hash_beginnings, run_bounds
 from logrove.llm.paired_logistic import SparseRows, fit_paired, sigmoid
 from logrove.llm.words import Words
 from logrove.operators.ranking import first_per_group
+from logrove.sources.workspace import stored
 
 _STEM_BYTES = range(3, 9)
 # Texts are cut into equal passages of at least this many words. Very short ones count as padded.

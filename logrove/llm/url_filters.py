@@ -9,7 +9,8 @@ host are ignored on both sides. An IP address matches only itself.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logrove.llm.frames import attach, spare_name, stored
+from logrove.llm.frames import attach, spare_name
+from logrove.sources.workspace import stored
 
 # Of a pattern's entries with the same time, the one furthest down this list counts.
 ACTIONS = ("remove", "allow", "block")

@@ -11,18 +11,21 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from logrove.llm.frames import stored
 from logrove.operators.ranking import first_per_group, top_per_group
+from logrove.session import compute_partitions
+from logrove.sources.workspace import stored
 
 METRICS = ("inner_product", "squared_distance")
 
 # Bounds are widened by this share of the values involved, which is far more than rounding can move them.
 _ROUNDING = 1e-6
 _BOUNDS_AT_ONCE = 1 << 20
+# Tiles beyond this many per core take turns within tasks.
+_TASKS_PER_CORE = 16
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ class ApproximationFile:
         """For each ``query_id`` and ``vector``, the best ``k`` rows: ``rank`` from 1, ``vec_id`` and ``score``.
 
         Ties go to the smaller ``vec_id``. Integer vectors get exact integer scores if those are sure to fit a long,
-        and all others doubles. Both sides are cut into pieces of about ``shard_values`` components. Each task
+        and all others doubles. Both sides are cut into pieces of about ``shard_values`` components. A tile
         searches one shard of the file for one block of queries, so neither side has to fit anywhere as a whole.
         """
         if metric not in METRICS or k < 1:
@@ -99,13 +102,14 @@ class ApproximationFile:
         queries = stored(first_per_group(_usable(queries, "query_id"), ["query_id"], ["vector"]), "queries")
         grid, score_type = self.grid, self._score_type(queries)
         shards, blocks = (max(ceil(side.count() * len(grid.lows) / shard_values), 1) for side in (self.rows, queries))
+        tasks = min(shards * blocks, _TASKS_PER_CORE * compute_partitions(queries.sparkSession))
 
         def search_tile(rows: pa.Table, asked: pa.Table) -> pa.Table:
             return _search_tile(grid, rows, asked, k, metric, skip_own_id, np.dtype(score_type))
 
-        def by_tile(side: DataFrame, tiles: str):
+        def by_tile(side: DataFrame, tiles: str) -> GroupedData:
             dealt = side.withColumn("tile", F.expr(f"explode(cast({tiles} AS array<int>))"))
-            return dealt.repartitionById(shards * blocks, "tile").groupBy("tile")
+            return dealt.repartitionById(tasks, "tile").groupBy("tile")
 
         shard, block = f"pmod(xxhash64(vec_id), {shards})", f"pmod(xxhash64(query_id), {blocks})"
         file_side = by_tile(self.rows, f"sequence({shard} * {blocks}, ({shard} + 1) * {blocks} - 1)")
