@@ -4,7 +4,8 @@
 2. An LSH forest brings texts that may be similar into shared nodes.
 3. Nodes with the same smallest member merge into a *cell*. Near copies meet in most trees but in few cells,
    so their texts are shipped a few times instead of once per tree.
-4. Cells are cut into blocks of bounded size, and each pair of blocks is a *tile* that one task verifies exactly.
+4. Large cells are thinned out by the exact shortcuts of ``crowds``.
+5. Cells are cut into blocks of bounded size, and each pair of blocks is a *tile* that one task verifies exactly.
 
 Words are cut at ASCII whitespace, and A to Z are lower-cased. A text shorter than a shingle is one shingle.
 A null or wordless text is similar to nothing. Rows with a null ``doc_id`` take no part. Rows with the same
@@ -14,11 +15,12 @@ A null or wordless text is similar to nothing. Rows with a null ``doc_id`` take
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from logrove.execution import empty
+from logrove.llm.crowds import CROWD, profile_crowds
 from logrove.llm.frames import split_by_ids, text_version, with_group_totals
 from logrove.llm.graph import smallest_connected
 from logrove.llm.jaccard_tiles import link_summary, verified_pairs
 from logrove.llm.lsh_forest import Forest
-from logrove.llm.own_shingles import count_own_shingles
 from logrove.operators.ranking import first_per_group
 from logrove.session import compute_partitions
 from logrove.sources.workspace import stored
@@ -38,10 +40,12 @@ class JaccardJoin:
         self._members = stored(_group_copies(sketches), "copies")
         originals = self._members.where("doc_id = text_id AND size > 0")
         cells = _merge_nodes(stored(forest.shared_nodes(originals), "nodes")).join(originals.drop("paths"), "text_id")
-        cells = stored(self._with_blocks(cells), "cells")
-        needed = first_per_group(split_by_ids(rows, cells)[0], ["doc_id"], ["version"])
-        texts = stored(needed.select(F.col("doc_id").alias("text_id"), "text"), "candidates")
-        self._tiles = _tiles(self._thin_crowds(cells, texts), texts)
+        self._cells = stored(self._with_blocks(cells), "cells")
+        needed = first_per_group(split_by_ids(rows, self._cells)[0], ["doc_id"], ["version"])
+        self._texts = stored(needed.select(F.col("doc_id").alias("text_id"), "text"), "candidates")
+        self._is_crowded = not self._cells.where("blocks > 1").isEmpty()
+        no_crowd = empty(docs.sparkSession, CROWD)
+        self._crowd = profile_crowds(self._cells, self._texts, forest) if self._is_crowded else no_crowd
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with the ``text_id`` that stands for it in ``pairs``."""
@@ -50,7 +54,7 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between two different texts, once: ``left_id`` < ``right_id`` and their ``similarity``."""
         forest, columns = self._forest, "left_id long, right_id long, similarity double"
-        return self._tiles.applyInArrow(lambda tile: verified_pairs(tile, forest), columns)
+        return self._tiles(merge_twins=False).applyInArrow(lambda tile: verified_pairs(tile, forest), columns)
 
     def classes(self) -> DataFrame:
         """One row per document, without ever listing pairs.
@@ -59,15 +63,18 @@ class JaccardJoin:
         other documents that reach the threshold with it, and ``n_copies`` those of them with the very same shingles.
         """
         forest, columns = self._forest, "text_id long, links long, least long"
-        found = stored(self._tiles.applyInArrow(lambda tile: link_summary(tile, forest), columns), "links")
+        tiles = self._tiles(merge_twins=True)
+        found = stored(tiles.applyInArrow(lambda tile: link_summary(tile, forest), columns), "links")
         edges = found.where("least < text_id").selectExpr("text_id AS node", "least AS parent")
         roots = smallest_connected(edges).toDF("text_id", "class_id")
         links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
-        linked = stored(links.join(roots, "text_id", "left"), "classes")
-        return self._members.join(linked, "text_id", "left").selectExpr(
+        linked = stored(links.join(roots, "text_id", "left"), "classes").withColumnRenamed("text_id", "compared")
+        members = self._members.join(self._crowd, "text_id", "left")
+        members = members.withColumn("compared", F.coalesce("first_twin", "text_id"))
+        return members.join(linked, "compared", "left").selectExpr(
             "doc_id",
-            "coalesce(class_id, text_id) AS class_id",
-            "coalesce(links, 0) + copies - 1 AS n_links",
+            "if(links > 0 OR twins_link, coalesce(class_id, compared), text_id) AS class_id",
+            "coalesce(links, 0) + if(twins_link, twin_copies, copies) - 1 AS n_links",
             "copies - 1 AS n_copies",
         )
 
@@ -80,25 +87,20 @@ class JaccardJoin:
         cells = with_group_totals(cells, ["cell"], "text_id", load=(slots, F.sum))
         return cells.withColumn("blocks", F.ceil(F.col("load") / (self._block_texts * _SHINGLES_PER_SLOT))).drop("load")
 
-    def _thin_crowds(self, cells: DataFrame, texts: DataFrame) -> DataFrame:
-        """Take out of large cells the texts that provably have no link there.
-
-        A passage that many documents quote draws them into one cell. If too many of a text's shingles occur in
-        no other text of any large cell, it cannot reach the threshold, and finding that out takes linear time.
-        """
-        crowded = cells.where("blocks > 1")
-        if crowded.isEmpty():
-            return cells
-        own = count_own_shingles(texts.join(crowded, "text_id", "left_semi"), self._forest.shingle_words)
-        best_case = (F.col("size") - F.coalesce("own", F.lit(0))) / F.col("size")
-        hopeful = crowded.join(own, "text_id", "left").where(best_case >= self._forest.threshold).drop("own")
-        return cells.where("blocks = 1").unionByName(self._with_blocks(stored(hopeful, "crowds")))
+    def _tiles(self, merge_twins: bool) -> GroupedData:
+        if not self._is_crowded:
+            return _deal_to_tiles(self._cells, self._texts)
+        cells = self._cells.join(self._crowd, "text_id", "left").where("hopeful IS DISTINCT FROM false")
+        if merge_twins:
+            cells = cells.where("first_twin IS NULL OR first_twin = text_id")
+            cells = cells.withColumn("copies", F.coalesce("twin_copies", "copies"))
+        return _deal_to_tiles(self._with_blocks(stored(cells, "thinned-cells")), self._texts)
 
 
 def _group_copies(sketches: DataFrame) -> DataFrame:
     totals = {"text_id": (F.min("doc_id"), F.min), "copies": (F.count("*"), F.sum)}
     sets = sketches.withColumn("set_a", F.expr("if(size = 0, doc_id, set_a)"))
-    members = with_group_totals(sets, ["set_a", "set_b"], "doc_id", **totals).drop("set_a", "set_b")
+    members = with_group_totals(sets, ["set_a", "set_b"], "doc_id", **totals)
     return members.withColumn("paths", F.expr("if(doc_id = text_id, paths, NULL)"))
 
 
@@ -108,7 +110,7 @@ def _merge_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.where("cell != last").select("cell", "text_id").distinct()
 
 
-def _tiles(cells: DataFrame, texts: DataFrame) -> GroupedData:
+def _deal_to_tiles(cells: DataFrame, texts: DataFrame) -> GroupedData:
     """Send each text to the tiles of its block. A pair that shares several cells counts in the first of them."""
     homes = cells.groupBy("text_id").agg(
         F.max("copies").alias("copies"), F.collect_list(F.struct("cell", "blocks")).alias("homes")

@@ -84,9 +84,9 @@ class Forest:
         shingles, sizes = shingle_sets(texts, self.shingle_words)
         filled = sizes > 0
         starts = (np.cumsum(sizes) - sizes)[filled]
-        sums = np.zeros((2, len(texts)), np.uint64)
-        sums[:, filled] = np.add.reduceat(shingles, starts), np.add.reduceat(mix(shingles), starts)
-        set_a, set_b = sums.view(np.int64)
+        fingerprints = np.zeros((2, len(texts)), np.uint64)
+        fingerprints[:, filled] = [np.bitwise_xor.reduceat(half, starts) for half in (shingles, mix(shingles))]
+        set_a, set_b = fingerprints.view(np.int64)
         paths = lists(np.append(0, np.cumsum(filled)) * self.trees, self._paths(shingles, starts).T.ravel())
         return structs(size=sizes, set_a=set_a, set_b=set_b, paths=paths)
 

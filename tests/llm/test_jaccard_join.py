@@ -7,7 +7,6 @@ import pytest
 from logrove.llm import plans
 from logrove.llm.jaccard_join import JaccardJoin
 from logrove.llm.lsh_forest import Forest
-from logrove.llm.own_shingles import count_own_shingles
 from logrove.llm.plain_sql import JACCARD_CLASSES_SQL
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -104,9 +103,19 @@ def test_a_recall_out_of_reach_is_refused():
         Forest(threshold=0.1, trees=4)
 
 
-def test_own_shingles_are_those_of_no_other_text(spark):
-    texts = table(spark, [(1, "a b c d e f g"), (2, "a b c d e f"), (3, "x y")], "text_id long, text string")
-    assert by_id(count_own_shingles(texts, 5), "own", "text_id") == {1: 1, 3: 1}
+def test_twins_stand_in_for_each_other_whether_or_not_they_link(spark):
+    page, bridged, lonely = prose(1, 100), prose(2, 44), prose(3, 44)
+    texts = [f"{page} visit{number % 50}" for number in range(70)] + [edited(page, 0, 1)]
+    texts += [f"{bridged} {prose(100 + seed, 6)}" for seed in range(60)] + [bridged]
+    texts += [f"{lonely} {prose(200 + seed, 6)}" for seed in range(60)]
+    assert classes_of(JaccardJoin(documents(spark, texts), block_texts=8)) == all_classes(texts)
+
+
+def test_a_huge_group_that_differs_in_a_counter_is_linked_without_comparing_its_pairs(spark):
+    pages = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{prose(1, 40)} visit', id) AS text")
+    join = JaccardJoin(pages)
+    assert sum(values(join._tiles(merge_twins=True).count(), "count")) < 1000
+    assert values(join.classes().drop("doc_id").distinct(), "class_id", "n_links", "n_copies") == [(0, 29_999, 0)]
 
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
