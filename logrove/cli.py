@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logrove import schemas
-from logrove.functions.clock import as_utc, whole_minute
+from logrove.functions.clock import whole_minute
 from logrove.jobs import upkeep
 from logrove.jobs.alerting import rescore_backfill
 from logrove.jobs.dashboard import refresh_dashboard
@@ -27,7 +27,7 @@ from logrove.operators.features import finished_minute_features, sliding_feature
 from logrove.operators.rollups import hourly_level_counts, list_services
 from logrove.operators.search import recent_anomalies, search_logs
 from logrove.operators.submissions import DEFAULT_ENVIRONMENT, DEFAULT_HOST
-from logrove.operators.time_ranges import before, between
+from logrove.operators.time_ranges import between
 from logrove.plans.catalog import PLANS
 from logrove.session import build_session
 from logrove.settings import DEFAULT_LOOKBACK_HOURS, DEFAULT_ROW_LIMIT, RETENTION_DAYS
@@ -131,9 +131,8 @@ def nightly(
     now: datetime | None = None,
 ) -> None:
     """Load the queue entries that have arrived, expire and compact, and print what happened to each day."""
-    now = as_utc(now)
-    entries = before(_read(source, schemas.ENTRIES, source_format), now, time="enqueued_at")
-    accounts = upkeep.nightly_upkeep(entries, _processor(logs, quarantine), Table(alerts, ALERT_LAYOUT), now, days)
+    queue = _read(source, schemas.ENTRIES, source_format)
+    accounts = upkeep.nightly_upkeep(queue, _processor(logs, quarantine), Table(alerts, ALERT_LAYOUT), now, days)
     _print_all(accounts.orderBy("table_name", "event_date"))
 
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logrove.execution import together
-from logrove.functions.clock import as_utc, instant
+from logrove.functions.clock import as_utc, epoch_micros, instant
 from logrove.jobs.ingest import Processor
 from logrove.operators.inventory import day_files
+from logrove.operators.time_ranges import in_range
 from logrove.settings import RETENTION_DAYS
 from logrove.sources.tables import TARGET_FILE_BYTES, Table
 
@@ -84,21 +85,27 @@ def compact(table: Table, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
 
 
 def nightly_upkeep(
-    entries: DataFrame, processor: Processor, alerts: Table, now: datetime | None = None, days: int = RETENTION_DAYS
+    queue: DataFrame,
+    processor: Processor,
+    alerts: Table,
+    now: datetime | None = None,
+    days: int = RETENTION_DAYS,
+    load_until: datetime | None = None,
 ) -> DataFrame:
-    """Load the entries that are new, expire both tables and compact the log days that gained rows.
+    """Load what has arrived since the last run, expire both tables and compact the log days that gained rows.
 
+    The queue must be complete up to ``load_until``, which is exclusive and by default ``now``.
     Returns what happened to each day's rows and bytes. Days without new or expired rows are not touched, and
     a run that is repeated after an interruption finishes the work without doubling a row.
     """
-    now, spark, tables = as_utc(now), entries.sparkSession, {"logs": processor.logs, "alerts": alerts}
+    now, spark, tables = as_utc(now), queue.sparkSession, {"logs": processor.logs, "alerts": alerts}
 
     def keep_in_shape(name: str) -> list[tuple]:
         table = tables[name]
         table.recover()
         found = loaded = take_stock(table)
         if table is processor.logs:
-            processor.load(entries)
+            _load_arrivals(queue, processor, load_until or now)
             loaded = take_stock(table)
         added = {day: stock.rows - found.get(day, Stock()).rows for day, stock in loaded.items()}
         bytes_loaded = data_bytes(table)
@@ -117,6 +124,17 @@ def nightly_upkeep(
     return accounts.select(instant(now).alias("run_at"), "*")
 
 
+def _load_arrivals(queue: DataFrame, processor: Processor, until: datetime) -> None:
+    """The table notes how far it is loaded, since it cannot recognise an entry whose log has already expired."""
+    marks = processor.logs.location / "_loaded_until"
+    since = max((int(mark.name) for mark in marks.children()), default=None)
+    arrivals = in_range(queue, "enqueued_at", since, epoch_micros(until))
+    (newest,) = arrivals.agg(F.unix_micros(F.max("enqueued_at"))).first()
+    if newest is not None:
+        processor.load(arrivals)
+        (marks / str(newest + 1)).make_folder()
+
+
 def _compact_days(table: Table, days: Iterable[tuple[str, Stock]], target_file_bytes: int = TARGET_FILE_BYTES) -> None:
     merging = {day: stock for day, stock in days if stock.is_fragmented(target_file_bytes)}
     if files := table.files_of(merging):

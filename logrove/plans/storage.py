@@ -12,7 +12,6 @@ from logrove.jobs import upkeep
 from logrove.jobs.ingest import Processor
 from logrove.jobs.viewer import View, refresh_viewer, shown_rows
 from logrove.operators import inventory
-from logrove.operators.time_ranges import before
 from logrove.plans.moments import NOW, TODAY
 from logrove.schemas import LOGS
 from logrove.settings import MAX_LOOKBACK_HOURS
@@ -70,11 +69,11 @@ def expire_anomalies(spark: SparkSession, data_dir: str, *, now: datetime = NOW)
 
 
 def nightly_upkeep(spark: SparkSession, data_dir: str, *, nights: Sequence[datetime] = NIGHTS) -> DataFrame:
-    """Store both tables, then load, expire and compact them night after night, accounting for rows and bytes."""
+    """Store both tables, then load, expire and compact them night by night. The last night empties the queue."""
     processor, alerts = _installation(spark, data_dir, scratch(spark, "storage"))
     queue = load(spark, data_dir, "stream_entries")
-    loads = [*(before(queue, night, time="enqueued_at") for night in nights[:-1]), queue]
-    accounts = [upkeep.nightly_upkeep(entries, processor, alerts, night) for entries, night in zip(loads, nights)]
+    accounts = [upkeep.nightly_upkeep(queue, processor, alerts, night) for night in nights[:-1]]
+    accounts.append(upkeep.nightly_upkeep(queue, processor, alerts, nights[-1], load_until=datetime.max))
     return reduce(DataFrame.union, accounts)
 
 
