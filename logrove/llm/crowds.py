@@ -29,9 +29,9 @@ def profile_crowds(cells: DataFrame, texts: DataFrame, forest: Forest) -> DataFr
     It says whether the text is ``hopeful`` of any link, which is its ``first_twin``, for how many documents all its
     twins stand, and whether the twins reach the threshold with each other.
     """
-    crowd = cells.where("blocks > 1").select("text_id", "size", "copies", "set_a", "set_b").distinct()
-    their_cells = cells.join(crowd, "text_id", "left_semi").select("cell").distinct()
-    candidates = cells.join(stored(their_cells, "crowd-cells"), "cell", "left_semi")
+    large, small = cells.where("blocks > 1"), cells.where("blocks = 1")
+    crowd = large.select("text_id", "size", "copies", "set_a", "set_b").distinct()
+    candidates = large.unionByName(small.join(small.join(crowd, "text_id", "left_semi"), "cell", "left_semi"))
     own = _own_shingles(texts.join(candidates, "text_id", "left_semi"), forest.shingle_words)
     shared = crowd.join(own, "text_id", "left").fillna(0).withColumns(
         {name: F.col(name).bitwiseXOR(F.col(f"own_{name}")) for name in ("set_a", "set_b")}
