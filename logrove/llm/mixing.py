@@ -121,7 +121,8 @@ def select_spans(sizes: DataFrame, quotas: DataFrame, recipe: Recipe = Recipe())
         f" AND greatest(offset, low) DIV {_CELL_TOKENS} = cell"
     )
     uses = uses.withColumn("cell", _cells("offset", "offset + size"))
-    draws = draws.withColumn("draw_cell", _cells("low", "high"))
+    # The planner takes the draws for as small as the table of sources that they come from, and would broadcast them.
+    draws = draws.withColumn("draw_cell", _cells("low", "high")).hint("merge")
     span = ("greatest(low - offset, 0) AS start", "least(high - offset, size) AS end")
     return uses.join(draws, meeting).selectExpr("doc_id", "version", "source", "size", "shard", "epoch", *span)
 
