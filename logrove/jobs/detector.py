@@ -184,7 +184,7 @@ class Detector:
     def _next_step(self) -> int:
         if self._open_step.exists():
             raise RuntimeError(f"{self.state.path} has an interrupted detection step: run detect again first")
-        return max(self.history.last_batch(), self.models.last_batch()) + 1
+        return max(journal.last_batch() for journal in (self.history, self.models, self.verdicts)) + 1
 
     def _finish(self, step: int, may_repeat: bool) -> DataFrame:
         """Everything here follows from the step's stored vectors, so an interrupted step just runs again."""
