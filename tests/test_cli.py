@@ -84,6 +84,21 @@ def test_detection_without_a_start_carries_on_from_its_progress(spark, run, fold
     assert detector.history.all_versions().count() == len(run_sql(small_data_dir, sql_for("minute_features")))
 
 
+def test_from_a_warm_start_through_upkeep_to_a_handover(spark, run, tmp_path, capsys):
+    queue = "--source {data}/stream_entries.parquet --logs {out}/logs --quarantine {out}/bad --alerts {out}/alerts"
+    run(f"nightly {queue} --now 2025-06-12")
+    accounts = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert sum(day["rows_kept"] for day in accounts) == spark.read.parquet(str(tmp_path / "logs")).count() > 0
+    run(f"monitor {queue} --state {{out}}/state --warm-start 2025-06-12 --saved-models {{data}}/saved_models.parquet")
+    assert {time.day for time in values(spark.read.parquet(str(tmp_path / "alerts")), "detected_at")} == {12}
+    run(f"backfill {queue} --state {{out}}/state")
+    assert "|outcome|" in capsys.readouterr().out.replace(" ", "")
+    run("explain --logs {out}/logs --state {out}/state --output {out}/why")
+    assert spark.read.parquet(str(tmp_path / "why/explanations")).count() % 7 == 0
+    run("hand-over --state {out}/state --output {out}/export")
+    assert not spark.read.parquet(str(tmp_path / "export/saved_histories")).isEmpty()
+
+
 def test_a_panel_for_a_time_range(spark, run, tmp_path, small_data_dir):
     time_range = "--start 2025-06-12T12:00 --end 2025-06-12T12:09:59.999"
     run("plan --name volume_per_minute --data {data} --output {out}/p " + time_range)
