@@ -7,10 +7,12 @@ A null or empty text passes every filter and gives the mix nothing. So does a nu
 toxic or leaked. Repeated rows stay or go together and enter the mix once.
 """
 
+import argparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logrove import configure
+from logrove import build_session, configure
 from logrove.llm import mixing
 from logrove.llm.decontamination import drop_contaminated
 from logrove.llm.frames import load, spare_name
@@ -78,3 +80,11 @@ def _recount(docs: DataFrame, changed: Column) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a corpus into a training mix with one folder per shard.")
+    parser.add_argument("corpus", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).repartition("shard").write.partitionBy("shard").parquet(options.output)
