@@ -60,7 +60,7 @@ def with_group_totals(
     """Add totals of each row's group, as a window would, without bringing any group together in one task.
 
     Groups are salted by ``spread_by``. Each total is given as an aggregate of one salted part and the function
-    that merges the parts, so only ``SALTS`` rows of a group ever meet.
+    that merges the parts, so only ``SALTS`` rows of a group ever meet. Keys must not be null.
     """
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), SALTS).cast("short"))
     parts = salted.groupBy(*keys, "salt").agg(*(part.alias(name) for name, (part, _) in totals.items()))
