@@ -13,36 +13,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logrove.execution import checkpointed
 from logrove.llm.batches import chunks
 from logrove.llm.frames import with_group_totals
 from logrove.llm.hashing import mix
 from logrove.llm.lsh_forest import Forest, shingle_sets
 from logrove.schemas import BOOLEAN, LONG, struct
-from logrove.sources.workspace import stored
 
 CROWD = struct(text_id=LONG, hopeful=BOOLEAN, first_twin=LONG, twin_copies=LONG, twins_link=BOOLEAN)
 
 
-def profile_crowds(cells: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """One row for each text in a cell of several blocks.
+def profile_crowds(cells: DataFrame, large_cells: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """One row for each text in one of the large cells.
 
     It says whether the text is ``hopeful`` of any link, which is its ``first_twin``, for how many documents all its
     twins stand, and whether the twins reach the threshold with each other.
     """
-    large, small = cells.where("blocks > 1"), cells.where("blocks = 1")
-    crowd = large.select("text_id", "size", "copies", "set_a", "set_b").distinct()
-    candidates = large.unionByName(small.join(small.join(crowd, "text_id", "left_semi"), "cell", "left_semi"))
+    large, small = (cells.join(large_cells, "cell", how) for how in ("left_semi", "left_anti"))
+    crowd = checkpointed(large.select("text_id", "size", "copies", "set_a", "set_b").distinct())
+    others = small.join(small.join(crowd, "text_id", "left_semi"), "cell", "left_semi")
+    candidates = crowd.select("text_id").union(others.select("text_id"))
     own = _own_shingles(texts.join(candidates, "text_id", "left_semi"), forest.shingle_words)
     shared = crowd.join(own, "text_id", "left").fillna(0).withColumns(
         {name: F.col(name).bitwiseXOR(F.col(f"own_{name}")) for name in ("set_a", "set_b")}
     )
     totals = {"first_twin": (F.min("text_id"), F.min), "twin_copies": (F.sum("copies"), F.sum)}
-    twins = with_group_totals(stored(shared, "crowds"), ["set_a", "set_b", "size"], "text_id", **totals)
+    twins = with_group_totals(checkpointed(shared), ["set_a", "set_b", "size"], "text_id", **totals)
     prospects = {
         "hopeful": F.expr("(size - own) / size") >= forest.threshold,
         "twins_link": F.expr("(size - own) / (size + own)") >= forest.threshold,
     }
-    return stored(twins.withColumns(prospects).select(CROWD.names), "twins")
+    return checkpointed(twins.withColumns(prospects).select(CROWD.names))
 
 
 def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:

@@ -12,17 +12,19 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Alternates the small-star and large-star steps of Kiveris et al. (SoCC 2014), which need few rounds even on a
     long chain. Both sides of every join are materialised, so adaptive execution can split a hub's edges.
     """
-    edges = checkpointed(edges.distinct())
-    while not _is_stars(edges):
-        least = checkpointed(edges.groupBy("node").agg(F.min("parent").alias("least")))
+    while True:
+        edges = checkpointed(edges.distinct())
+        children = checkpointed(_children(edges))
+        if not children.where("NOT is_leaf").count():
+            return edges
+        least = children.select("node", "least")
         siblings = edges.join(least, "node").where("parent != least").select("parent", "least")
-        edges = siblings.union(least).toDF("node", "parent")
-        above = edges.join(least.toDF("parent", "grandparent"), "parent", "left")
-        edges = checkpointed(above.select("node", F.coalesce("grandparent", "parent").alias("parent")).distinct())
-    return edges
+        above = siblings.union(least).toDF("node", "parent").join(least.toDF("parent", "grandparent"), "parent", "left")
+        edges = above.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
-def _is_stars(edges: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and children."""
-    ends = edges.selectExpr("stack(2, node, 1, 0, parent, 0, 1) AS (node, up, down)")
-    return ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles")).where("roles > 1").isEmpty()
+def _children(edges: DataFrame) -> DataFrame:
+    """Each node with a parent: the ``least`` of them, and whether it has just one and no children."""
+    ends = edges.selectExpr("stack(2, node, parent, parent, NULL) AS (node, parent)")
+    nodes = ends.groupBy("node").agg(F.min("parent").alias("least"), (F.count("*") == 1).alias("is_leaf"))
+    return nodes.where("least IS NOT NULL")

@@ -15,7 +15,7 @@ A null or wordless text is similar to nothing. Rows with a null ``doc_id`` take
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from logrove.execution import empty
+from logrove.execution import checkpointed, empty
 from logrove.llm.crowds import CROWD, profile_crowds
 from logrove.llm.frames import split_by_ids, text_version, with_group_totals
 from logrove.llm.graph import smallest_connected
@@ -40,12 +40,13 @@ class JaccardJoin:
         self._members = stored(_group_copies(sketches), "copies")
         originals = self._members.where("doc_id = text_id AND size > 0")
         cells = _merge_nodes(stored(forest.shared_nodes(originals), "nodes")).join(originals.drop("paths"), "text_id")
-        self._cells = stored(self._with_blocks(cells), "cells")
+        self._cells = stored(cells, "cells")
         needed = first_per_group(split_by_ids(rows, self._cells)[0], ["doc_id"], ["version"])
         self._texts = stored(needed.select(F.col("doc_id").alias("text_id"), "text"), "candidates")
-        self._is_crowded = not self._cells.where("blocks > 1").isEmpty()
+        large = self._large_cells(self._cells)
+        self._is_crowded = large.count() > 0
         no_crowd = empty(docs.sparkSession, CROWD)
-        self._crowd = profile_crowds(self._cells, self._texts, forest) if self._is_crowded else no_crowd
+        self._crowd = profile_crowds(self._cells, large, self._texts, forest) if self._is_crowded else no_crowd
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with the ``text_id`` that stands for it in ``pairs``."""
@@ -68,7 +69,7 @@ class JaccardJoin:
         edges = found.where("least < text_id").selectExpr("text_id AS node", "least AS parent")
         roots = smallest_connected(edges).toDF("text_id", "class_id")
         links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
-        linked = stored(links.join(roots, "text_id", "left"), "classes").withColumnRenamed("text_id", "compared")
+        linked = checkpointed(links.join(roots, "text_id", "left")).withColumnRenamed("text_id", "compared")
         members = self._members.join(self._crowd, "text_id", "left")
         members = members.withColumn("compared", F.coalesce("first_twin", "text_id"))
         return members.join(linked, "compared", "left").selectExpr(
@@ -82,19 +83,21 @@ class JaccardJoin:
         """The input rows, with all their columns, less those that have a smaller ``doc_id`` in their class."""
         return split_by_ids(self._docs, stored(self.classes().where("class_id != doc_id"), "repeats"))[1]
 
-    def _with_blocks(self, cells: DataFrame) -> DataFrame:
-        slots = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_SLOT)))
-        cells = with_group_totals(cells, ["cell"], "text_id", load=(slots, F.sum))
-        return cells.withColumn("blocks", F.ceil(F.col("load") / (self._block_texts * _SHINGLES_PER_SLOT))).drop("load")
+    def _large_cells(self, cells: DataFrame) -> DataFrame:
+        """The cells that need several ``blocks``. Joins with them are left in a form that Spark can split if skewed."""
+        slots = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_SLOT))) / _SHINGLES_PER_SLOT
+        blocks = F.ceil(slots / self._block_texts).alias("blocks")
+        return checkpointed(cells.groupBy("cell").agg(blocks).where("blocks > 1"))
 
     def _tiles(self, merge_twins: bool) -> GroupedData:
         if not self._is_crowded:
-            return _deal_to_tiles(self._cells, self._texts)
+            return _deal_to_tiles(self._cells.withColumn("blocks", F.lit(1)), self._texts)
         cells = self._cells.join(self._crowd, "text_id", "left").where("hopeful IS DISTINCT FROM false")
         if merge_twins:
             cells = cells.where("first_twin IS NULL OR first_twin = text_id")
             cells = cells.withColumn("copies", F.coalesce("twin_copies", "copies"))
-        return _deal_to_tiles(self._with_blocks(stored(cells, "thinned-cells")), self._texts)
+        cells = checkpointed(cells.select("cell", "text_id", "size", "copies"))
+        return _deal_to_tiles(cells.join(self._large_cells(cells), "cell", "left").fillna(1, ["blocks"]), self._texts)
 
 
 def _group_copies(sketches: DataFrame) -> DataFrame:
