@@ -21,6 +21,7 @@ from logrove.sources.workspace import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SPACE = r"[\x20\x09-\x0D]*"
+_IDENTITY = "struct<doc_id: long, version: long, source: string>"
 
 # Blocks shrink until the smallest target is worth this many, which bounds every source's rounding error.
 _BLOCKS_PER_TARGET = 64
@@ -130,8 +131,10 @@ def select_spans(sizes: DataFrame, quotas: DataFrame, recipe: Recipe = Recipe())
 def mixed_documents(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """The mix itself: a document's row for each of its spans, with ``shard``, ``epoch`` and the span's ``text``."""
     key, span = spare_name(docs, "key"), spare_name(docs, "span")
-    wanted = spans.select(F.struct("doc_id", "version", "source"), F.struct("shard", "epoch", "start", "end", "size"))
-    distinct = docs.withColumn(key, F.struct("doc_id", text_version(), "source")).dropDuplicates([key])
+    # With one type on both sides, the join reuses the shuffle that removes repeated rows.
+    identity = F.struct("doc_id", "version", "source").cast(_IDENTITY)
+    wanted = spans.select(identity, F.struct("shard", "epoch", "start", "end", "size"))
+    distinct = docs.withColumn(key, F.struct("doc_id", text_version(), "source").cast(_IDENTITY)).dropDuplicates([key])
     start, end, size = (F.col(span)[name] for name in ("start", "end", "size"))
     words = F.slice(F.regexp_extract_all("text", F.lit(_WORD + _SPACE), 0), start + 1, end - start)
     text = F.when(end - start == size, F.col("text")).otherwise(F.array_join(words, ""))
