@@ -7,15 +7,13 @@ edge of a text and the mask covers exactly what the assistant said.
 
 import os
 from dataclasses import replace
-from itertools import chain
-from pathlib import Path
 
 import numpy as np
-from tokenizers import Tokenizer
 
 from logrove.llm.chat_template import ChatTemplate
+from logrove.llm.vocabularies import SPLIT_PATTERN, open_vocabulary
 
-DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
 def span_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
@@ -28,10 +26,10 @@ def span_mask(offsets: np.ndarray, spans: np.ndarray) -> np.ndarray:
 
 
 class ChatEncoder:
-    """A template and a vocabulary of the ``tokenizers`` library, by default one in the folder ``TOKENIZER_DIR``.
+    """A template and a vocabulary: a ``.tiktoken`` or ``tokenizers`` file, by default one in ``TOKENIZER_DIR``.
 
-    The file is read where the job starts and travels with the tasks. With ``learn_turn_end`` the mask also covers the
-    marker after each text of the ``loss_roles``, which teaches a model to stop.
+    With ``learn_turn_end`` the mask also covers the marker after each text of the ``loss_roles``, which teaches a
+    model to stop. ``split_pattern`` is the pattern that a ``.tiktoken`` file was made with.
     """
 
     def __init__(
@@ -40,27 +38,23 @@ class ChatEncoder:
         template: ChatTemplate = ChatTemplate(),
         loss_roles: tuple[str, ...] = ("assistant",),
         learn_turn_end: bool = False,
+        split_pattern: str = SPLIT_PATTERN,
     ) -> None:
         if not (vocabulary_path or os.environ.get("TOKENIZER_DIR")):
             raise ValueError("pass vocabulary_path or set TOKENIZER_DIR")
-        tokenizer = Tokenizer.from_file(vocabulary_path or str(Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)))
-        special = [token.content for token in tokenizer.get_added_tokens_decoder().values() if token.special]
-        tokenizer.add_special_tokens(list(template.markers))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        # A post-processor may add tokens, and trim white space off the offsets.
-        tokenizer.post_processor = None
-        self.tokenizer, self.template = tokenizer, replace(template, reserved=(*template.reserved, *special))
+        path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        self.vocabulary = open_vocabulary(path, template.markers, split_pattern)
+        special = [control for control in self.vocabulary.special if control not in template.markers]
+        self.template = replace(template, reserved=(*template.reserved, *special))
         self._loss_roles, self._overhang = loss_roles, len(template.turn_end) * learn_turn_end
 
-    def encode(self, turns: list[tuple[str, str]]) -> tuple[str, list[int], np.ndarray]:
+    def encode(self, turns: list[tuple[str, str]]) -> tuple[str, np.ndarray, np.ndarray]:
         """The text, token ids and loss mask of one list of roles and texts."""
         text, spans = self.template.render(turns)
-        encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        offsets = np.fromiter(chain.from_iterable(encoding.offsets), np.int64).reshape(-1, 2)
+        input_ids, offsets = self.vocabulary.encode(text)
         learned = np.array([span for span, (role, _) in zip(spans, turns) if role in self._loss_roles], np.int64)
-        return text, encoding.ids, span_mask(offsets, learned.reshape(-1, 2) + [0, self._overhang])
+        return text, input_ids, span_mask(offsets, learned.reshape(-1, 2) + [0, self._overhang])
 
     def learned_text(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> str:
         """What the masked tokens decode to, unescaped."""
-        return self.template.unescape(self.tokenizer.decode(input_ids[loss_mask].tolist(), skip_special_tokens=False))
+        return self.template.unescape(self.vocabulary.decode(input_ids[loss_mask]))

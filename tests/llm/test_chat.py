@@ -5,7 +5,7 @@ import os
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
 from logrove.llm.chat import audit_chats, format_chats
@@ -27,6 +27,12 @@ def encoder():
     return ChatEncoder()
 
 
+@pytest.fixture(scope="module")
+def other_encoder(encoder):
+    """The default vocabulary as a file of the ``tokenizers`` library, which reports offsets itself."""
+    return ChatEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def digest(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
@@ -49,8 +55,24 @@ def test_any_conversation_reads_back_and_its_mask_holds_exactly_the_assistant(en
     assert encoder.template.parse(text) == turns
     learned = encoder.learned_text(np.array(input_ids, int), mask)
     assert learned == "".join(said for role, said in turns if role == "assistant")
-    special = encoder.tokenizer.get_added_tokens_decoder()
-    assert [special[each].content for each in input_ids if each in special] == [*encoder.template.markers] * len(turns)
+    special = {number: control for control, number in encoder.vocabulary.special.items()}
+    assert [special[each] for each in input_ids if each in special] == [*encoder.template.markers] * len(turns)
+
+
+@settings(deadline=None)
+@given(CONVERSATIONS)
+@example([("assistant", "a" + " \n" * 5000 + "b" + " " * 4097), ("user", " " * 4097 + "c")])
+def test_both_kinds_of_vocabulary_give_the_same_tokens_offsets_and_mask(encoder, other_encoder, turns):
+    encoded = encoder.encode(turns)
+    np.testing.assert_equal(encoded, other_encoder.encode(turns))
+    np.testing.assert_equal(encoder.vocabulary.encode(encoded[0]), other_encoder.vocabulary.encode(encoded[0]))
+    assert encoder.learned_text(*encoded[1:]) == other_encoder.learned_text(*encoded[1:])
+
+
+@pytest.mark.parametrize("character", " \nx")
+def test_a_run_of_over_a_million_equal_characters_is_encoded_whole(encoder, character):
+    said = character * 1_200_000 + "."
+    assert encoder.learned_text(*encoder.encode([("assistant", said)])[1:]) == said
 
 
 def test_a_token_that_overlaps_a_span_is_masked_and_one_that_touches_it_is_not():
@@ -61,7 +83,7 @@ def test_a_token_that_overlaps_a_span_is_masked_and_one_that_touches_it_is_not()
 def test_the_mask_can_teach_the_end_of_a_turn(encoder):
     stopping = ChatEncoder(learn_turn_end=True)
     _, input_ids, mask = stopping.encode([("user", "Hi"), ("assistant", "Hello")])
-    assert stopping.tokenizer.decode(np.array(input_ids)[mask].tolist(), skip_special_tokens=False) == "Hello</turn>"
+    assert stopping.vocabulary.decode(input_ids[mask]) == "Hello</turn>"
 
 
 def test_markers_that_a_text_could_extend_are_refused():
