@@ -5,35 +5,44 @@
 3. Nodes with the same smallest member merge into a *cell*. Near copies meet in most trees but in few cells,
    so their texts are shipped a few times instead of once per tree.
 4. Large cells are thinned out by the exact shortcuts of ``crowds``.
-5. Cells are cut into blocks of bounded size, and each pair of blocks is a *tile* that one task verifies exactly.
+5. In those that are still large, one pass finds *groups* whose inner pairs need no comparison: ``cliques`` where
+   links are to be counted, and any connected texts where only the classes matter.
+6. Cells are cut into blocks of bounded size, and each pair of blocks that is left is a *tile* that one task
+   verifies exactly.
 
 Words are cut at ASCII whitespace, and A to Z are lower-cased. A text shorter than a shingle is one shingle.
 A null or wordless text is similar to nothing. Rows with a null ``doc_id`` take no part. Rows with the same
 ``doc_id`` are one document, and if their texts differ, a hash of the text picks the one that stands for it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logrove.execution import checkpointed, empty
+from logrove.llm.cliques import find_cliques
 from logrove.llm.crowds import CROWD, profile_crowds
 from logrove.llm.frames import split_by_ids, text_version, with_group_totals
 from logrove.llm.graph import smallest_connected
 from logrove.llm.jaccard_tiles import link_summary, verified_pairs
 from logrove.llm.lsh_forest import Forest
+from logrove.llm.tiling import Tiling
 from logrove.operators.ranking import first_per_group
-from logrove.session import compute_partitions
+from logrove.schemas import LONG, struct
 from logrove.sources.workspace import stored
 
-# A block is sized for this many shingles per text, so that long texts make smaller blocks.
-_SHINGLES_PER_SLOT = 512
+# A linked text, how many documents it is known to link to, and the least text it is known to be connected with.
+_LINKED = struct(text_id=LONG, links=LONG, least=LONG)
+
+_GroupFinder = Callable[[DataFrame], DataFrame]
 
 
 class JaccardJoin:
     """The candidates of one corpus, found when the object is made, and three ways to read their verified links."""
 
     def __init__(self, docs: DataFrame, forest: Forest = Forest(), block_texts: int = 1024) -> None:
-        self._docs, self._forest, self._block_texts = docs, forest, block_texts
+        self._docs, self._forest, self._no_groups = docs, forest, empty(docs.sparkSession, _LINKED)
         rows = docs.select(F.col("doc_id").cast("long"), text_version(), "text").where("doc_id IS NOT NULL")
         sketches = rows.select("doc_id", "version", F.inline(F.array(forest.sketch("text"))))
         sketches = stored(first_per_group(sketches, ["doc_id"], ["version"]), "sketches")
@@ -42,11 +51,12 @@ class JaccardJoin:
         cells = _merge_nodes(stored(forest.shared_nodes(originals), "nodes")).join(originals.drop("paths"), "text_id")
         self._cells = stored(cells, "cells")
         needed = first_per_group(split_by_ids(rows, self._cells)[0], ["doc_id"], ["version"])
-        self._texts = stored(needed.select(F.col("doc_id").alias("text_id"), "text"), "candidates")
-        large = self._large_cells(self._cells)
+        texts = stored(needed.select(F.col("doc_id").alias("text_id"), "text"), "candidates")
+        self._tiling = Tiling(texts, block_texts)
+        large = self._tiling.large_cells(self._cells)
         self._is_crowded = large.count() > 0
         no_crowd = empty(docs.sparkSession, CROWD)
-        self._crowd = profile_crowds(self._cells, large, self._texts, forest) if self._is_crowded else no_crowd
+        self._crowd = profile_crowds(self._cells, large, texts, forest) if self._is_crowded else no_crowd
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with the ``text_id`` that stands for it in ``pairs``."""
@@ -55,7 +65,8 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between two different texts, once: ``left_id`` < ``right_id`` and their ``similarity``."""
         forest, columns = self._forest, "left_id long, right_id long, similarity double"
-        return self._tiles(merge_twins=False).applyInArrow(lambda tile: verified_pairs(tile, forest), columns)
+        tiles = self._tiling.across(self._hopeful_cells().select("cell", "text_id", "size", "copies"), self._no_groups)
+        return tiles.applyInArrow(lambda tile: verified_pairs(tile, forest), columns)
 
     def classes(self) -> DataFrame:
         """One row per document, without ever listing pairs.
@@ -63,41 +74,50 @@ class JaccardJoin:
         ``class_id`` is the smallest ``doc_id`` that it is connected with through links. ``n_links`` counts the
         other documents that reach the threshold with it, and ``n_copies`` those of them with the very same shingles.
         """
-        forest, columns = self._forest, "text_id long, links long, least long"
-        tiles = self._tiles(merge_twins=True)
-        found = stored(tiles.applyInArrow(lambda tile: link_summary(tile, forest), columns), "links")
-        edges = found.where("least < text_id").selectExpr("text_id AS node", "least AS parent")
-        roots = smallest_connected(edges).toDF("text_id", "class_id")
-        links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
-        linked = checkpointed(links.join(roots, "text_id", "left")).withColumnRenamed("text_id", "compared")
-        members = self._members.join(self._crowd, "text_id", "left")
-        members = members.withColumn("compared", F.coalesce("first_twin", "text_id"))
-        return members.join(linked, "compared", "left").selectExpr(
+        return self._classified(self._cliques).selectExpr(
             "doc_id",
-            "if(links > 0 OR twins_link, coalesce(class_id, compared), text_id) AS class_id",
+            "class_id",
             "coalesce(links, 0) + if(twins_link, twin_copies, copies) - 1 AS n_links",
             "copies - 1 AS n_copies",
         )
 
     def representatives(self) -> DataFrame:
         """The input rows, with all their columns, less those that have a smaller ``doc_id`` in their class."""
-        return split_by_ids(self._docs, stored(self.classes().where("class_id != doc_id"), "repeats"))[1]
+        repeats = self._classified(self._connected_texts).where("class_id != doc_id").select("doc_id")
+        return split_by_ids(self._docs, stored(repeats, "repeats"))[1]
 
-    def _large_cells(self, cells: DataFrame) -> DataFrame:
-        """The cells that need several ``blocks``. Joins with them are left in a form that Spark can split if skewed."""
-        slots = F.sum(F.greatest("size", F.lit(_SHINGLES_PER_SLOT))) / _SHINGLES_PER_SLOT
-        blocks = F.ceil(slots / self._block_texts).alias("blocks")
-        return checkpointed(cells.groupBy("cell").agg(blocks).where("blocks > 1"))
+    def _classified(self, find_groups: _GroupFinder) -> DataFrame:
+        """Each document with its ``class_id`` and all that is known about its text."""
+        groups, tiles = self._groups_and_tiles(find_groups)
+        linked = _connect(self._verify(tiles).unionByName(groups)).withColumnRenamed("text_id", "compared")
+        members = self._members.join(self._crowd, "text_id", "left")
+        members = members.withColumn("compared", F.coalesce("first_twin", "text_id")).join(linked, "compared", "left")
+        return members.withColumn("class_id", F.expr("coalesce(least, if(twins_link, compared, text_id))"))
 
-    def _tiles(self, merge_twins: bool) -> GroupedData:
+    def _groups_and_tiles(self, find_groups: _GroupFinder) -> tuple[DataFrame, GroupedData]:
+        """The groups in the large cells, and the tiles that hold all other candidate pairs."""
         if not self._is_crowded:
-            return _deal_to_tiles(self._cells.withColumn("blocks", F.lit(1)), self._texts)
-        cells = self._cells.join(self._crowd, "text_id", "left").where("hopeful IS DISTINCT FROM false")
-        if merge_twins:
-            cells = cells.where("first_twin IS NULL OR first_twin = text_id")
-            cells = cells.withColumn("copies", F.coalesce("twin_copies", "copies"))
-        cells = checkpointed(cells.select("cell", "text_id", "size", "copies"))
-        return _deal_to_tiles(cells.join(self._large_cells(cells), "cell", "left").fillna(1, ["blocks"]), self._texts)
+            return self._no_groups, self._tiling.whole(self._cells)
+        cells = self._hopeful_cells().where("first_twin IS NULL OR first_twin = text_id")
+        cells = checkpointed(cells.selectExpr("cell", "text_id", "size", "coalesce(twin_copies, copies) AS copies"))
+        homes = self._tiling.homes(cells)
+        if not homes.count():
+            return self._no_groups, self._tiling.whole(cells)
+        groups = find_groups(homes)
+        return groups, self._tiling.across(cells, groups)
+
+    def _hopeful_cells(self) -> DataFrame:
+        return self._cells.join(self._crowd, "text_id", "left").where("hopeful IS DISTINCT FROM false")
+
+    def _cliques(self, homes: DataFrame) -> DataFrame:
+        return find_cliques(homes, self._tiling.texts, self._forest)
+
+    def _connected_texts(self, homes: DataFrame) -> DataFrame:
+        return _connect(self._verify(self._tiling.against_first_block(homes)))
+
+    def _verify(self, tiles: GroupedData) -> DataFrame:
+        forest = self._forest
+        return tiles.applyInArrow(lambda tile: link_summary(tile, forest), _LINKED)
 
 
 def _group_copies(sketches: DataFrame) -> DataFrame:
@@ -113,20 +133,10 @@ def _merge_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.where("cell != last").select("cell", "text_id").distinct()
 
 
-def _deal_to_tiles(cells: DataFrame, texts: DataFrame) -> GroupedData:
-    """Send each text to the tiles of its block. A pair that shares several cells counts in the first of them."""
-    homes = cells.groupBy("text_id").agg(
-        F.max("copies").alias("copies"), F.collect_list(F.struct("cell", "blocks")).alias("homes")
-    )
-    visits = homes.join(texts, "text_id").select("*", F.inline("homes"))
-    visits = visits.withColumns(
-        {
-            "earlier": F.expr("filter(homes.cell, other -> other < cell)"),
-            "block": F.pmod(F.xxhash64("text_id"), "blocks"),
-        }
-    )
-    rows = visits.withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-    rows = rows.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    tile = ("cell", "low", "high")
-    rows = rows.select(*tile, "block", "text_id", "text", "copies", "earlier")
-    return rows.repartition(compute_partitions(cells.sparkSession), *tile).groupBy(*tile)
+def _connect(findings: DataFrame) -> DataFrame:
+    """Merge what several tiles and groups found about each text: add up its links, and follow them to the least."""
+    found = stored(findings, "links")
+    edges = found.where("least < text_id").selectExpr("text_id AS node", "least AS parent")
+    roots = smallest_connected(edges).toDF("text_id", "least")
+    links = found.groupBy("text_id").agg(F.sum("links").alias("links"))
+    return checkpointed(links.join(roots, "text_id", "left").withColumn("least", F.coalesce("least", "text_id")))

@@ -1,7 +1,7 @@
 """Exact Jaccard similarity inside one tile: a block of texts against itself or against another block.
 
-A tile's rows have ``text_id``, ``text``, ``copies``, the ``earlier`` cells that the text is also in, its own
-``block``, and the tile's two blocks ``low`` and ``high``.
+A tile's rows have ``text_id``, ``text``, ``copies``, the text's ``group``, the ``earlier`` cells that it is also in,
+its own ``block``, and the tile's two blocks ``low`` and ``high``.
 """
 
 import numpy as np
@@ -32,7 +32,7 @@ def link_summary(tile: pa.Table, forest: Forest) -> pa.Table:
 
 
 def _links(tile: pa.Table, forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows and similarity of the pairs that reach the threshold, without those that an earlier cell holds."""
+    """Rows and similarity of the pairs that reach the threshold, without those of one group or an earlier cell."""
     low, high, blocks = tile["low"][0].as_py(), tile["high"][0].as_py(), tile["block"].to_numpy()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
     shingles, sizes = shingle_sets(tile["text"].combine_chunks(), forest.shingle_words)
@@ -40,7 +40,8 @@ def _links(tile: pa.Table, forest: Forest) -> tuple[np.ndarray, np.ndarray, np.n
     similarity = common / (sizes[left, None] + sizes[right] - common)
     earlier = tile["earlier"].combine_chunks()
     met_before = _intersections(earlier.flatten().to_numpy(), np.diff(earlier.offsets), left, right)
-    linked = (similarity >= forest.threshold) & (met_before == 0)
+    groups = tile["group"].to_numpy()
+    linked = (similarity >= forest.threshold) & (met_before == 0) & (groups[left, None] != groups[right])
     rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
     return left[rows], right[columns], similarity[rows, columns]
 

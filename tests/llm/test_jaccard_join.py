@@ -1,3 +1,4 @@
+import random
 from itertools import combinations
 
 import numpy as np
@@ -47,6 +48,18 @@ def classes_of(join):
     return sorted(values(join.classes(), "doc_id", "class_id", "n_links"))
 
 
+def texts_in_tiles(join, find_groups):
+    return sum(values(join._groups_and_tiles(find_groups)[1].count(), "count"))
+
+
+def reworded(text, seed, changes):
+    """The text with some words replaced by one of three, so that no copy in a large group has shingles of its own."""
+    draw, words = random.Random(seed), text.split()
+    for place in draw.sample(range(len(words)), changes):
+        words[place] = draw.choice("xyz")
+    return " ".join(words)
+
+
 @pytest.fixture(scope="module")
 def corpus():
     """Groups on both sides of the threshold, a chain that drifts apart, a shared passage and odd texts."""
@@ -68,6 +81,7 @@ def corpus():
 def test_classes_and_pairs_equal_brute_force_whatever_the_block_size(spark, corpus, block_texts):
     join = JaccardJoin(documents(spark, corpus), block_texts=block_texts)
     assert classes_of(join) == all_classes(corpus)
+    assert ids(join.representatives()) == sorted({class_id for _, class_id, _ in all_classes(corpus)})
     text_of = by_id(join.membership(), "text_id")
     between_texts = [(a, b, score) for (a, b), score in all_links(corpus).items() if (text_of[a], text_of[b]) == (a, b)]
     assert sorted(values(join.pairs(), "left_id", "right_id", "similarity")) == between_texts
@@ -114,10 +128,27 @@ def test_twins_stand_in_for_each_other_whether_or_not_they_link(spark):
 def test_a_huge_group_that_differs_in_a_counter_is_linked_without_comparing_its_pairs(spark):
     pages = spark.range(30_000).selectExpr("id AS doc_id", f"concat('{prose(1, 40)} visit', id) AS text")
     join = JaccardJoin(pages)
-    assert sum(values(join._tiles(merge_twins=True).count(), "count")) < 1000
+    assert texts_in_tiles(join, join._cliques) < 1000
     assert values(join.classes().drop("doc_id").distinct(), "class_id", "n_links", "n_copies") == [(0, 29_999, 0)]
 
 
+def test_the_links_of_a_tight_group_are_counted_without_comparing_its_pairs(spark):
+    page = prose(1, 300)
+    join = JaccardJoin(documents(spark, [reworded(page, seed, 3) for seed in range(3000)]), block_texts=64)
+    assert texts_in_tiles(join, join._cliques) == 0
+    assert classes_of(join) == [(number, 0, 2999) for number in range(3000)]
+
+
+def test_a_loose_group_is_deduplicated_without_comparing_its_pairs(spark):
+    page = prose(1, 130)
+    texts = [reworded(page, seed, 2) for seed in range(2000)] + [f"{page} {prose(2, 31)}", f"{page} {prose(2, 30)}"]
+    assert len(all_links(texts[:100])) < 100 * 99 / 4
+    join = JaccardJoin(documents(spark, texts), block_texts=128)
+    every_pair = sum(values(join._tiling.across(join._cells, join._no_groups).count(), "count"))
+    assert texts_in_tiles(join, join._connected_texts) < every_pair / 3
+    assert ids(join.representatives()) == [0, 2000]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     text = prose(1, 100)
     rows = [(1, text), (1, text), (2, edited(text, 0, 1)), (2, edited(text, 0, 1)), (None, text), (3, "a"), (3, "b")]
