@@ -37,6 +37,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
+    """Shuffle the rows by their keys, into so many ``tasks`` if that is more than the cluster has cores.
+
+    It suits an aggregation that merges few rows. That then runs wholly after the shuffle, on a bounded share,
+    instead of first holding all that a well-compressed input split unpacks to.
+    """
+    is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *keys) if is_large else rows.repartition(*keys)
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions they take part in."""
     columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)

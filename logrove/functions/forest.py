@@ -8,6 +8,8 @@ then the children of every split, left before right. The k-th split therefore ha
 """
 
 import math
+import struct
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -20,6 +22,9 @@ _EULER_GAMMA = 0.5772156649
 # Points times trees walked at once, few enough to stay in the processor's cache.
 _WALK_CELLS = 32_768
 
+# What leads a recipe: the seed, the number of points and the checksum of the trees.
+_RECIPE_HEAD = "<QII"
+
 
 class Forest(NamedTuple):
     """Trees in level order: a feature per node, a threshold per split and a size per leaf."""
@@ -40,9 +45,25 @@ class Forest(NamedTuple):
             "leaf_sizes": self.leaf_sizes.astype("<i4").tobytes(),
         }
 
+    def to_archived_row(self, points: np.ndarray, copies: np.ndarray, seed: int) -> dict:
+        """A far smaller value of ``schemas.FOREST`` that takes longer to read, given what the forest grew from.
+
+        Random thresholds do not compress, but the points and the seed determine every one of them.
+        """
+        columns = np.vstack([points.T, copies]).astype("<f8").tobytes()
+        recipe = struct.pack(_RECIPE_HEAD, seed, len(points), self.checksum()) + zlib.compress(columns, 3)
+        return {"n_trees": self.n_trees, "sample_size": self.sample_size, "recipe": recipe}
+
+    def checksum(self) -> int:
+        """A 32-bit digest of all nodes."""
+        row = self.to_row()
+        return zlib.crc32(row["features"] + row["thresholds"] + row["leaf_sizes"])
+
     @classmethod
     def from_row(cls, row: dict) -> "Forest":
-        """The inverse of ``to_row``."""
+        """The inverse of ``to_row`` and of ``to_archived_row``."""
+        if row.get("recipe"):
+            return _regrow(row["recipe"], row["n_trees"])
         return cls(
             row["n_trees"],
             row["sample_size"],
@@ -98,6 +119,15 @@ def grow(points: np.ndarray, copies: np.ndarray, n_trees: int, rng: np.random.Ge
     return Forest(n_trees, sample_size, *map(np.concatenate, (features, thresholds, leaf_sizes)))
 
 
+def _regrow(recipe: bytes, n_trees: int) -> Forest:
+    seed, n_points, checksum = struct.unpack_from(_RECIPE_HEAD, recipe)
+    columns = np.frombuffer(zlib.decompress(recipe[struct.calcsize(_RECIPE_HEAD) :]), "<f8").reshape(-1, n_points)
+    forest = grow(columns[:-1].T.copy(), columns[-1].astype(np.int64), n_trees, np.random.default_rng(seed))
+    if forest.checksum() != checksum:
+        raise ValueError("an archived forest is damaged, or was grown by a NumPy that draws other random numbers")
+    return forest
+
+
 def _gather(values: np.ndarray, places: np.ndarray, axis: int | None = None) -> np.ndarray:
     """Indexing for places known to be in range. NumPy's wrapping mode is by far its fastest."""
     return values.take(places, axis, mode="wrap")

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from logrove import schemas
@@ -28,25 +28,35 @@ def _forest(value: pa.StructScalar) -> Forest:
 
 
 def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each row's ``vectors``, ``n_trees`` and ``seed`` by ``mean_score``, ``score_offset`` and ``forest``."""
+    """Turn training sets into rows of ``schemas.MODELS``, or of ``schemas.FITS`` if they bring ``served`` vectors."""
     for batch in batches:
+        schema = to_arrow_schema(schemas.FITS if "served" in batch.schema.names else schemas.MODELS)
         for start in range(0, len(batch), _MODELS_PER_BATCH):
-            rows = batch.slice(start, _MODELS_PER_BATCH)
-            arguments = (rows[name].to_pylist() for name in ("n_trees", "contamination", "seed"))
-            means, offsets, forests = zip(*map(_fit, map(_matrix, rows["vectors"]), *arguments))
-            yield (
-                rows.drop_columns(["vectors", "n_trees", "seed"])
-                .append_column("mean_score", pa.array(means, pa.float64()))
-                .append_column("score_offset", pa.array(offsets, pa.float64()))
-                .append_column("forest", pa.array(forests, _FOREST_TYPE))
-            )
-
-
-def _fit(vectors: np.ndarray, n_trees: int, contamination: float, seed: int) -> tuple[float, float, dict]:
+            given = dict(zip(batch.schema.names, batch.slice(start, _MODELS_PER_BATCH).columns))
+            fits = [_fit(dict(zip(given, row))) for row in zip(*given.values())]
+            columns = [
+                given[name] if name in given else pa.array([fit[name] for fit in fits], data_type)
+                for name, data_type in zip(schema.names, schema.types)
+            ]
+            yield pa.RecordBatch.from_arrays(columns, schema.names)
+
+
+def _fit(row: dict[str, pa.Scalar]) -> dict:
+    vectors, seed = _matrix(row["vectors"]), row["seed"].as_py() % 2**64
     points, place = distinct_points(vectors)
-    forest = grow(points, np.bincount(place), n_trees, np.random.default_rng(seed % 2**64))
-    scores = np.sort(score(forest, points)[place])
-    return scores.mean(), np.quantile(scores, contamination), forest.to_row()
+    copies = np.bincount(place)
+    forest = grow(points, copies, row["n_trees"].as_py(), np.random.default_rng(seed))
+    served = _matrix(row["served"]["vectors"]) if "served" in row else vectors[:0]
+    probes, probe = distinct_points(np.vstack([points, served]))
+    scores = score(forest, probes)[probe]
+    own_scores = np.sort(scores[place])
+    is_superseded = "is_superseded" in row and row["is_superseded"].as_py()
+    return {
+        "mean_score": own_scores.mean(),
+        "score_offset": np.quantile(own_scores, row["contamination"].as_py()),
+        "forest": forest.to_archived_row(points, copies, seed) if is_superseded else forest.to_row(),
+        "scores": scores[len(points) :],
+    }
 
 
 @F.arrow_udf(ArrayType(schemas.DOUBLE))

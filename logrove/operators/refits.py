@@ -1,83 +1,142 @@
-"""The training sets of the fits that fall due in a batch of cycles.
+"""The training sets of the fits that fall due in a batch of cycles, and the vectors that each fit scores.
 
 Successive fits share nearly all their vectors: each one is in two dozen global training sets. So the
-histories are packed into blocks once, and each fit joins the few blocks it needs and slices them.
+histories are packed into blocks once, and a *stretch* of successive fits fetches its blocks together.
+Each training set is sliced out of them only after the last shuffle and sort, on its way to being fitted.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logrove.operators.cycles import per_history
+from logrove.execution import spread
+from logrove.operators.cycles import per_history, with_history_points
 from logrove.operators.history import contamination, feature_array, history_size, share_global_contamination
+from logrove.operators.scoring import MODEL_KEY
 from logrove.schemas import FEATURES, HISTORY
 from logrove.session import compute_partitions
 from logrove.settings import DEFAULTS, DetectorSettings
 
 _BLOCK_SIZE = 60
-_BLOCK_KEY = ["service", "hour_of_day", "block"]
-_FIT_KEY = ["service", "fit_cycle", "hour_of_day", "trained_at"]
+_FITS_PER_STRETCH = 48
+_BLOCK_KEY = [*MODEL_KEY, "block"]
+_STRETCH_KEY = [*MODEL_KEY, "stretch"]
+_ARRAYS = ("places", "ends", "cycles", "history_points", "errors", "vectors")
 
 
-def due_training_sets(cycles: DataFrame, earlier: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
-    """One row for ``fit_forests``, plus ``oldest_at``, per fit that is due in the numbered ``cycles``."""
+def due_training_sets(
+    cycles: DataFrame, earlier: DataFrame, settings: DetectorSettings = DEFAULTS, tasks: int = 1
+) -> DataFrame:
+    """One row for ``fit_and_score``, plus ``oldest_at``, per fit that is due in the numbered ``cycles``.
+
+    The fits are spread over all cores, in at least so many ``tasks``.
+    """
     refitted = cycles.where("global_fit = cycle").select("service")
     history = earlier.join(refitted, "service", "left_semi").select(HISTORY.names).unionByName(cycles)
-    slices = (
-        _wanted_slices(cycles, settings)
-        .join(_blocks(history).hint("merge"), _BLOCK_KEY)
-        .selectExpr("*", "int(array_position(places, first)) AS start", "int(last - first + 1) AS length")
-        .selectExpr(
-            *_FIT_KEY,
-            "length",
-            "element_at(ends, start) AS oldest_at",
-            "aggregate(slice(errors, start, length), 0D, (total, x) -> total + x) AS error_sum",
-            "aggregate(slice(errors, start, length), 0D, (total, x) -> total + x * x) AS error_squares",
-            f"slice(vectors, (start - 1) * {len(FEATURES)} + 1, length * {len(FEATURES)}) AS vectors",
+    stretches = (
+        _wanted_blocks(cycles, settings)
+        .join(_blocks(history, settings, tasks).hint("merge"), _BLOCK_KEY)
+        .repartition(max(tasks, compute_partitions(cycles.sparkSession)), "service", "stretch")
+        .groupBy(_STRETCH_KEY)
+        .agg(
+            F.flatten(F.collect_list("fits")).alias("fits"),
+            F.sort_array(F.collect_list(F.struct("block", *_ARRAYS))).alias("blocks"),
         )
+        .select(*_STRETCH_KEY, "fits", *(F.flatten(f"blocks.{name}").alias(name) for name in _ARRAYS))
+        .withColumn("fits", _located_fits(settings))
+        .withColumn("contamination", _contamination_by_cycle(settings))
     )
-    sets = (
-        slices.repartition(compute_partitions(cycles.sparkSession), "service", "fit_cycle")
-        .groupBy(_FIT_KEY)
-        .agg(
-            F.sum("length").cast("int").alias("n_points"),
-            F.min("oldest_at").alias("oldest_at"),
-            contamination(F.sum("length"), F.sum("error_sum"), F.sum("error_squares"), settings).alias("contamination"),
-            F.flatten(F.collect_list("vectors")).alias("vectors"),
+    width = len(FEATURES)
+    return (
+        share_global_contamination(stretches, "service", "stretch")
+        .withColumn("contamination", F.map_from_entries("contamination"))
+        .selectExpr("*", "inline(fits)")
+        .selectExpr(
+            "service",
+            "fit_cycle",
+            "hour_of_day",
+            "element_at(ends, own) AS trained_at",
+            "n_points",
+            "element_at(ends, own - n_points + 1) AS oldest_at",
+            "contamination[fit_cycle] AS contamination",
+            f"slice(vectors, (own - n_points) * {width} + 1, n_points * {width}) AS vectors",
+            "is_superseded",
+            f"""struct(
+                slice(ends, own, n_served) AS ends,
+                slice(cycles, own, n_served) AS cycles,
+                slice(history_points, own, n_served) AS history_points,
+                slice(vectors, (own - 1) * {width} + 1, n_served * {width}) AS vectors
+            ) AS served""",
         )
     )
-    return share_global_contamination(sets, "service", "fit_cycle")
 
 
-def _blocks(history: DataFrame) -> DataFrame:
+def _blocks(history: DataFrame, settings: DetectorSettings, tasks: int) -> DataFrame:
     """Each history in runs of consecutive places, as parallel arrays."""
-    row = F.struct("place", "window_end", "error_count", feature_array().alias("vector"))
+    row = F.struct("place", "window_end", "cycle", "history_points", "error_count", feature_array().alias("vector"))
+    placed = with_history_points(per_history(history), settings).withColumn("block", F.expr(f"place div {_BLOCK_SIZE}"))
     return (
-        per_history(history)
-        .withColumn("block", F.expr(f"place div {_BLOCK_SIZE}"))
+        spread(placed, tasks, *_BLOCK_KEY)
         .groupBy(_BLOCK_KEY)
         .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         .selectExpr(
             *_BLOCK_KEY,
             "rows.place AS places",
             "rows.window_end AS ends",
+            "rows.cycle AS cycles",
+            "rows.history_points AS history_points",
             "rows.error_count AS errors",
             "flatten(rows.vector) AS vectors",
         )
     )
 
 
-def _wanted_slices(cycles: DataFrame, settings: DetectorSettings) -> DataFrame:
-    """For each due fit and each block that its history reaches into, the ``first`` and ``last`` place needed."""
-    return (
+def _wanted_blocks(cycles: DataFrame, settings: DetectorSettings) -> DataFrame:
+    """The blocks that each stretch learns from or scores. The last of them carries the stretch's ``fits``.
+
+    A fit serves a run of consecutive places, from that of its own cycle until the next fit.
+    """
+    next_fit = F.lead("fit_cycle").over(Window.partitionBy(MODEL_KEY).orderBy("place"))
+    fits = (
         per_history(cycles)
-        .where("fit_cycle = cycle")
-        .withColumn("oldest", F.greatest(F.col("place") - history_size(settings) + 1, F.lit(1)))
-        .withColumn("block", F.expr(f"explode(sequence(oldest div {_BLOCK_SIZE}, place div {_BLOCK_SIZE}))"))
-        .selectExpr(
-            *_BLOCK_KEY,
-            "fit_cycle",
-            "window_end AS trained_at",
-            f"greatest(oldest, block * {_BLOCK_SIZE}) AS first",
-            f"least(place, (block + 1) * {_BLOCK_SIZE} - 1) AS last",
+        .where("fit_cycle IS NOT NULL")
+        .groupBy(*MODEL_KEY, "fit_cycle")
+        .agg(F.min("place").alias("place"), F.count("*").cast("int").alias("n_served"))
+        .withColumn("is_superseded", next_fit.isNotNull())
+        .withColumn("stretch", F.expr(f"fit_cycle div {settings.refit_every * _FITS_PER_STRETCH}"))
+    )
+    return (
+        fits.groupBy(_STRETCH_KEY)
+        .agg(
+            F.greatest(F.min(F.col("place") - history_size(settings) + 1), F.lit(1)).alias("first"),
+            F.expr("max(place + n_served - 1) AS last"),
+            F.sort_array(F.collect_list(F.struct("fit_cycle", "place", "n_served", "is_superseded"))).alias("fits"),
         )
+        .withColumn("block", F.expr(f"explode(sequence(first div {_BLOCK_SIZE}, last div {_BLOCK_SIZE}))"))
+        .selectExpr(*_BLOCK_KEY, "stretch", f"if(block = last div {_BLOCK_SIZE}, fits, NULL) AS fits")
     )
+
+
+def _located_fits(settings: DetectorSettings) -> Column:
+    """A stretch's fits, each with the index of its ``own`` vector in the arrays and the ``n_points`` that end there."""
+
+    def located(fit: Column) -> Column:
+        own = F.array_position("places", fit["place"]).cast("int")
+        return fit.withField("own", own).withField("n_points", F.least(own, history_size(settings)))
+
+    return F.transform("fits", located)
+
+
+def _contamination_by_cycle(settings: DetectorSettings) -> Column:
+    """For each located fit of a stretch, its cycle and the contamination of its own training set."""
+
+    def with_sums(fit: Column) -> Column:
+        errors = F.slice("errors", fit["own"] - fit["n_points"] + 1, fit["n_points"])
+        total = F.aggregate(errors, F.lit(0.0), lambda so_far, x: so_far + x)
+        squares = F.aggregate(errors, F.lit(0.0), lambda so_far, x: so_far + x * x)
+        return fit.withField("total", total).withField("squares", squares)
+
+    def entry(fit: Column) -> Column:
+        n_points = fit["n_points"].cast("long")
+        return F.struct(fit["fit_cycle"], contamination(n_points, fit["total"], fit["squares"], settings))
+
+    return F.transform(F.transform("fits", with_sums), entry)

@@ -63,6 +63,23 @@ def score_vectors(vectors: DataFrame, models: DataFrame, key: list[str], keep: S
     )
 
 
+def served_scores(fits: DataFrame) -> DataFrame:
+    """The rows that ``score_vectors`` would give for the vectors that models scored as they were fitted."""
+    features = (
+        f"CAST(served.vectors[place * {len(FEATURES)} + {feature}] AS {data_type.simpleString()}) AS {name}"
+        for feature, (name, data_type) in enumerate(FEATURE_TYPES.items())
+    )
+    return fits.selectExpr("*", "posexplode(scores) AS (place, score)").selectExpr(
+        *fits.drop("forest", "served", "scores").columns,
+        "served.ends[place] AS window_end",
+        "served.cycles[place] AS cycle",
+        "served.history_points[place] AS history_points",
+        *features,
+        "score",
+        "score - score_offset AS raw_score",
+    )
+
+
 def score_features(vectors: DataFrame, models: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Score each vector with the global ``model`` of its service and the seasonal one of its hour, if they exist."""
     scored = score_vectors(in_both_histories(with_hour_of_day(vectors)), models, MODEL_KEY, keep)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logrove.functions.forest_udfs import fit_batches
 from logrove.operators.history import all_histories, rolling_history, training_sets
-from logrove.schemas import GLOBAL, MODELS
+from logrove.schemas import FITS, GLOBAL, MODELS
 from logrove.settings import DEFAULTS, DetectorSettings
 
 
@@ -15,7 +15,20 @@ def fit_forests(sets: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataF
     Each model's random draws are seeded by its identity and ignore the order of its vectors, so a
     retried task, another cluster or other batch boundaries all give the same trees.
     """
-    arguments = sets.select(
+    return _arguments(sets, settings).mapInArrow(fit_batches, MODELS)
+
+
+def fit_and_score(sets: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:
+    """Like ``fit_forests``, with each model's ``scores`` for the vectors that its set says it has ``served``.
+
+    A forest is many times larger than those vectors, so it scores them where it grows. One that ``is_superseded``
+    has no more to score and leaves in archived form.
+    """
+    return _arguments(sets, settings, "served", "is_superseded").mapInArrow(fit_batches, FITS)
+
+
+def _arguments(sets: DataFrame, settings: DetectorSettings, *more: str) -> DataFrame:
+    return sets.select(
         "service",
         "hour_of_day",
         "fit_cycle",
@@ -25,8 +38,8 @@ def fit_forests(sets: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataF
         "vectors",
         F.expr(f"if(hour_of_day = {GLOBAL}, {settings.global_trees}, {settings.seasonal_trees}) AS n_trees"),
         F.xxhash64(F.lit(settings.seed), "service", "hour_of_day", "fit_cycle").alias("seed"),
+        *more,
     )
-    return arguments.mapInArrow(fit_batches, MODELS)
 
 
 def fit_global_models(vectors: DataFrame, settings: DetectorSettings = DEFAULTS) -> DataFrame:

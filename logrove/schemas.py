@@ -99,7 +99,8 @@ CALLS = struct(
 TREES = ArrayType(ArrayType(struct(feature=INT, threshold=DOUBLE, left_node=INT, right_node=INT, size=INT)))
 
 # The working form of the same trees, several times smaller. See logrove.functions.forest.
-FOREST = struct(n_trees=INT, sample_size=INT, features=BINARY, thresholds=BINARY, leaf_sizes=BINARY)
+# An archived forest has a recipe in place of the three arrays, and reads back as the same trees.
+FOREST = struct(n_trees=INT, sample_size=INT, features=BINARY, thresholds=BINARY, leaf_sizes=BINARY, recipe=BINARY)
 
 SAVED_MODELS = struct(
     model_id=LONG,
@@ -128,6 +129,12 @@ MODELS = struct(
     forest=FOREST,
 )
 
+# A model that the detection loop fitted, with the vectors that it scored in the same step, as parallel arrays.
+_SERVED = struct(
+    ends=ArrayType(TIMESTAMP), cycles=ArrayType(LONG), history_points=ArrayType(INT), vectors=ArrayType(DOUBLE)
+)
+FITS = StructType([*MODELS, *struct(served=_SERVED, scores=ArrayType(DOUBLE))])
+
 # A vector in the detector's store. The counters are explained in logrove.operators.cycles.
 HISTORY = struct(
     service=STRING,

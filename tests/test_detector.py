@@ -288,3 +288,13 @@ def test_total_silence_is_found_at_the_live_cadence_and_false_alarms_are_counted
     assert sum(calm) < 0.25 * len(calm)
     scenarios = spark.read.parquet((folder / "scenarios").path).orderBy("scenario")
     assert values(scenarios, "incidents", "scored_incidents") == [(1, 0), (2, 2), (1, 1)]
+
+
+def test_a_replay_stores_whole_trees_only_for_the_current_models(spark, folder, vectors):
+    detector = Detector(folder, settings=SMALL)
+    detector.detect(frame(spark, vectors, VECTORS))
+    versions, key = detector.models.all_versions(), ["service", "hour_of_day", "fit_cycle"]
+    newest = versions.groupBy(key[:2]).agg(F.max("fit_cycle").alias("fit_cycle"))
+    assert versions.count() > 2 * newest.count()
+    assert_same_rows(versions.where("forest.thresholds IS NOT NULL").select(key), newest)
+    assert_same_rows(detector.models.read().select(key), newest)
