@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logrove import schemas
 from logrove.jobs.detector import Detector
 from logrove.jobs.reports import save_backtest
-from logrove.operators import training
+from logrove.operators import refits, training
 from logrove.operators.evaluation import backtest
 from logrove.operators.features import bootstrap_features, minute_features, sliding_features
 from logrove.operators.saved_state import after_saves, current_saves, export_models
@@ -298,3 +298,12 @@ def test_a_replay_stores_whole_trees_only_for_the_current_models(spark, folder,
     assert versions.count() > 2 * newest.count()
     assert_same_rows(versions.where("forest.thresholds IS NOT NULL").select(key), newest)
     assert_same_rows(detector.models.read().select(key), newest)
+
+
+def test_a_replay_cut_into_many_stretches_and_tasks_follows_the_loop(spark, folder, vectors, monkeypatch):
+    monkeypatch.setattr(refits, "_FITS_PER_STRETCH", 2)
+    monkeypatch.setattr(refits, "_BLOCK_SIZE", 7)
+    monkeypatch.setattr("logrove.jobs.detector._TASK_VECTORS", 50)
+    detector = Detector(folder, settings=SMALL)
+    assert len(detector.detect(frame(spark, vectors, VECTORS)).inputFiles()) > 4
+    assert_follows_the_loop(detector, vectors)
