@@ -31,6 +31,7 @@ _WRITE_OPTIONS = {
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
     "parquet.block.size": str(16 * 1024 * 1024),
     "parquet.page.size.row.check.min": "10",
+    "compression": "zstd",
 }
 
 
@@ -46,6 +47,7 @@ class Journal:
     schema: StructType
     fold: Callable[[DataFrame], DataFrame] | None = None
     epoch_length: int = EPOCH_LENGTH
+    min_epoch_length: int = 1  # so many batches stay in one epoch whatever they weigh
 
     @classmethod
     def keyed(cls, location: Location, schema: StructType, key: Sequence[str], **options) -> "Journal":
@@ -103,9 +105,10 @@ class Journal:
         return 0, {}
 
     def _is_full(self, epoch: int, parts: dict[str, Location]) -> bool:
-        if len(parts.keys() - {_BASE}) >= self.epoch_length:
+        batches = len(parts.keys() - {_BASE})
+        if batches >= self.epoch_length:
             return True
-        if not (self.fold and parts):
+        if not self.fold or batches < self.min_epoch_length:
             return False
         base_bytes = parts[_BASE].total_bytes() if _BASE in parts else 0
         return (self.location / f"epoch-{epoch}").total_bytes() - base_bytes > max(base_bytes, EPOCH_BYTES)

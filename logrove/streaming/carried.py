@@ -23,7 +23,7 @@ class CarriedRows:
             self._own[batch] = Workspace(self._folder, str(batch))
             writer = rows.select(self._schema.names).write
             writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet((self._own[batch] / "rows").path)
+            writer.parquet((self._own[batch] / "rows").path, compression="zstd")
         for superseded in [number for number in self._own if number < batch - 1]:
             self._own.pop(superseded).discard()
         return self.read()

@@ -15,6 +15,7 @@ from logrove.plans.moments import NOW
 from logrove.plans.plain_sql import sql_for
 from logrove.schemas import CALLS, LONG, STRING, struct
 from logrove.sources.dataset import load
+from logrove.sources.journal import Journal
 from tests.support import assert_same_rows, frame, run_sql, values
 
 
@@ -109,3 +110,12 @@ def test_components_are_the_same_however_far_the_graphs_are_contracted(spark, ma
     groups = labels.groupBy("hour", "component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     expected = [(0, sorted(chain)), (0, sorted(star)), (0, sorted(pair)), (1, sorted([chain[0], star[0]]))]
     assert sorted(values(groups, "hour", "nodes")) == sorted(expected)
+
+
+def test_heavy_batches_do_not_end_an_epoch_before_its_least_length(spark, folder, monkeypatch):
+    monkeypatch.setattr("logrove.sources.journal.EPOCH_BYTES", 0)
+    journal = Journal.keyed(folder, struct(id=LONG), ["id"], min_epoch_length=3)
+    for batch in range(4):
+        journal.write(spark.range(batch + 1), batch)
+    assert [epoch.name for epoch in folder.children()] == ["epoch-0", "epoch-3"]
+    assert sorted(values(journal.read(), "id")) == [0, 1, 2, 3]
