@@ -150,9 +150,12 @@ def sliding_features(
     a fact reaches at most two blocks, and a bit mask says which windows of each it counts in.
     """
     slots = windows_per_log(slide_seconds)
+    placed = _with_blocks(logs, slide_seconds, arrived_at)
+    if slots == 1:
+        return window_features(placed.withColumn("window_end", period_end("timestamp", WINDOW_SECONDS)))
     # Sightings of one value pool their windows. Tallies add up only where their windows are the same.
     merged = (
-        facts(_with_blocks(logs, slide_seconds, arrived_at), "service", "block", "mask")
+        facts(placed, "service", "block", "mask")
         .withColumn("high", F.expr(f"if({IS_SIGHTING}, high, mask)"))
         .groupBy("service", "block", *FACT)
         .agg(F.bit_or("mask").alias("mask"), _weight())

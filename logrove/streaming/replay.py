@@ -45,7 +45,7 @@ class Replay:
             in_order = rows.repartitionByRange(files, clock, F.spark_partition_id()).write
         else:
             in_order = rows.write.option("maxRecordsPerFile", rows.count() // files + 1)
-        in_order.parquet(waiting.path)
+        in_order.parquet(waiting.path, compression="zstd")
         self._waiting = sorted(waiting.children(), key=_write_order)
         self._files_per_batch = max(1, math.ceil(len(self._waiting) / batches))
 

@@ -119,3 +119,8 @@ def test_heavy_batches_do_not_end_an_epoch_before_its_least_length(spark, folder
         journal.write(spark.range(batch + 1), batch)
     assert [epoch.name for epoch in folder.children()] == ["epoch-0", "epoch-3"]
     assert sorted(values(journal.read(), "id")) == [0, 1, 2, 3]
+
+
+def test_windows_that_do_not_overlap_take_two_shuffles_and_no_sort(spark, small_data_dir, plan_of):
+    plan = plan_of(features.sliding_features(load(spark, small_data_dir, "service_logs"), 60))
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2 and "Sort" not in plan
