@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from logrove.operators import features, intervals
+from logrove.operators import features, intervals, saved_state
 from logrove.operators.calls import answer_log_searches
 from logrove.operators.components import connected_components
 from logrove.plans.catalog import PLANS
@@ -124,3 +124,11 @@ def test_heavy_batches_do_not_end_an_epoch_before_its_least_length(spark, folder
 def test_windows_that_do_not_overlap_take_two_shuffles_and_no_sort(spark, small_data_dir, plan_of):
     plan = plan_of(features.sliding_features(load(spark, small_data_dir, "service_logs"), 60))
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 2 and "Sort" not in plan
+
+
+def test_models_saved_in_one_version_each_are_imported_without_a_shuffle(spark, small_data_dir, folder, plan_of):
+    saved, path = load(spark, small_data_dir, "saved_models"), (folder / "current").path
+    saved_state.current_saved_models(saved).write.parquet(path)
+    imported = saved_state.import_models(spark.read.parquet(path))
+    assert "Exchange" not in plan_of(imported)
+    assert_same_rows(imported, saved_state.import_models(saved))
