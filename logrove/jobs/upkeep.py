@@ -15,7 +15,7 @@ from logrove.jobs.ingest import Processor
 from logrove.operators.inventory import day_files
 from logrove.operators.time_ranges import in_range
 from logrove.settings import RETENTION_DAYS
-from logrove.sources.tables import TARGET_FILE_BYTES, Table
+from logrove.sources.tables import MAX_TASK_ROWS, TARGET_FILE_BYTES, Table
 
 log = logging.getLogger(__name__)
 
@@ -143,4 +143,5 @@ def _compact_days(table: Table, days: Iterable[tuple[str, Stock]], target_file_b
 
 def _tasks_for(days: Collection[Stock], target_file_bytes: int) -> int:
     size, rows = sum(day.bytes for day in days), sum(day.rows for day in days)
-    return max(math.ceil(size / target_file_bytes), min(_MIN_TASKS, rows // _MIN_TASK_ROWS))
+    needed = math.ceil(max(size / target_file_bytes, rows / MAX_TASK_ROWS))
+    return max(needed, min(_MIN_TASKS, rows // _MIN_TASK_ROWS))

@@ -3,8 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logrove.execution import spread
 from logrove.schemas import LOGS
 
+# Telling lines apart holds each of them whole in a task's memory.
+_TASK_LINES = 400_000
+
 
 def _message_chars() -> Column:
     return F.sum(F.length("message")).alias("message_chars")
@@ -22,7 +26,8 @@ def by_level(stored: DataFrame) -> DataFrame:
 
 def by_service(stored: DataFrame) -> DataFrame:
     """Rows, different rows and amount of text per day and service."""
-    return stored.groupBy("event_date", "service").agg(
+    lines = spread(stored, stored.count() // _TASK_LINES, *LOGS.names)
+    return lines.groupBy("event_date", "service").agg(
         F.count("*").alias("log_count"), F.count_distinct(*LOGS.names).alias("distinct_lines"), _message_chars()
     )
 

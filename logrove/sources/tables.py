@@ -27,6 +27,9 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 # However large the planner takes the input to be, no task is started for fewer rows than this.
 _MIN_TASK_ROWS = 100_000
 
+# A task sorts its rows unpacked, at over ten times their stored size, so their number is bounded too.
+MAX_TASK_ROWS = 1_500_000
+
 _WRITE_OPTIONS = {
     # Bounds the size of a file when the shuffle has too few partitions for its input.
     "maxRecordsPerFile": "10000000",

@@ -256,3 +256,13 @@ def test_loads_count_once_in_any_order(spark, folder):
     for load in (0, 2, 1, 2, 1):
         rollup.merge(frame(spark, [log(at()), log(at(), f"only in {load}")], LOGS), load)
     assert values(rollup.read().orderBy("service"), "log_count") == [3, 1, 1, 1]
+
+
+def test_compaction_bounds_the_rows_of_a_task_however_well_they_compress(table, monkeypatch):
+    monkeypatch.setattr("logrove.jobs.upkeep.MAX_TASK_ROWS", 12)
+    compact(table)
+    merged = files(table)
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in merged) <= 2 * 12
+    assert_same_rows(stored(table), ROWS * 2)
+    compact(table)
+    assert files(table) == merged
