@@ -5,6 +5,7 @@ therefore run side by side, and a failed job leaves nothing behind that a later
 """
 
 import json
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -30,6 +31,9 @@ _MIN_TASK_ROWS = 100_000
 # A task sorts its rows unpacked, at over ten times their stored size, so their number is bounded too.
 MAX_TASK_ROWS = 1_500_000
 
+# Input too small to hold more rows than the tasks can take, even at so few bytes each, is not counted.
+_MIN_ROW_BYTES = 2
+
 _WRITE_OPTIONS = {
     # Bounds the size of a file when the shuffle has too few partitions for its input.
     "maxRecordsPerFile": "10000000",
@@ -249,9 +253,13 @@ def _sorted_by_day(rows: DataFrame, layout: Layout, tasks: int | None) -> DataFr
 
 
 def _bulk_tasks(rows: DataFrame) -> int | None:
-    """One task per full file, if that is more than the shuffle has. Otherwise Spark merges its partitions to fit."""
-    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = estimated_bytes(rows) // TARGET_FILE_BYTES
-    if tasks > usual:
-        tasks = min(tasks, rows.count() // _MIN_TASK_ROWS)
+    """One task per full file or ``MAX_TASK_ROWS``, if that is more than the shuffle has.
+
+    Otherwise Spark merges its partitions to fit.
+    """
+    usual, size = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), estimated_bytes(rows)
+    tasks = size // TARGET_FILE_BYTES
+    if tasks > usual or size > usual * MAX_TASK_ROWS * _MIN_ROW_BYTES:
+        count = rows.count()
+        tasks = max(min(tasks, count // _MIN_TASK_ROWS), math.ceil(count / MAX_TASK_ROWS))
     return tasks if tasks > usual else None

@@ -266,3 +266,12 @@ def test_compaction_bounds_the_rows_of_a_task_however_well_they_compress(table,
     assert_same_rows(stored(table), ROWS * 2)
     compact(table)
     assert files(table) == merged
+
+
+def test_a_bulk_append_bounds_the_rows_of_a_task_however_well_they_compress(spark, folder, monkeypatch):
+    frame(spark, ROWS, LOGS).coalesce(1).write.parquet((folder / "input").path)
+    monkeypatch.setattr(tables, "MAX_TASK_ROWS", 3)
+    table = Table(folder / "logs", LOG_LAYOUT)
+    table.append(spark.read.parquet((folder / "input").path))
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in files(table)) <= 2 * 3
+    assert_same_rows(stored(table), ROWS)
