@@ -43,6 +43,9 @@ _BUCKETS = WINDOW_SECONDS // BURST_SECONDS + 1
 _WARN, _OTHER, _HOST, _MESSAGE = range(_BUCKETS, _BUCKETS + 4)
 _KINDS = range(_MESSAGE + 1)
 
+# How many windows one mask can hold without reaching the sign bit.
+_MASK_BITS = 62
+
 # A sighting carries the two halves of its value's fingerprint.
 FACT = ("kind", "high", "low")
 IS_SIGHTING = f"kind >= {_HOST}"
@@ -146,24 +149,31 @@ def sliding_features(
     With the column ``arrived_at``, a log counts only in windows that end after it arrived, which
     replays what a live detector could have known.
 
-    Facts are not copied once per window. The windows that end within one clock minute form a block,
-    a fact reaches at most two blocks, and a bit mask says which windows of each it counts in.
+    Facts are not copied once per window. The windows that end within one clock minute form a block, and as
+    many blocks as fit into one bit mask form a span. A fact reaches at most two spans, mostly one, and its mask
+    says which windows of each it counts in. Masks are cut into blocks only after equal facts have been merged.
     """
     slots = windows_per_log(slide_seconds)
-    placed = _with_blocks(logs, slide_seconds, arrived_at)
+    blocks = _MASK_BITS // slots
+    placed = _with_spans(logs, slide_seconds, arrived_at, blocks * slots)
     if slots == 1:
         return window_features(placed.withColumn("window_end", period_end("timestamp", WINDOW_SECONDS)))
+    per_block = (f"span * {blocks} + {n}, shiftright(mask, {n * slots}) & {2**slots - 1}L" for n in range(blocks))
     # Sightings of one value pool their windows. Tallies add up only where their windows are the same.
     merged = (
-        facts(placed, "service", "block", "mask")
+        facts(placed, "service", "span", "mask")
         .withColumn("high", F.expr(f"if({IS_SIGHTING}, high, mask)"))
-        .groupBy("service", "block", *FACT)
+        .groupBy("service", "span", *FACT)
         .agg(F.bit_or("mask").alias("mask"), _weight())
+        .selectExpr("service", "kind", "n", f"stack({blocks}, {', '.join(per_block)}) AS (block, mask)")
+        .where("mask != 0")
     )
     per_slot = ", ".join(f"sum(n * getbit(mask, {slot}))" for slot in range(slots))
     sums = (
         merged.groupBy("service", "block", "kind")
         .agg(F.expr(f"array({per_slot}) AS per_slot"))
+        # A block's few rows lie in different tasks, so gathering them before the shuffle would only widen them.
+        .repartition("service", "block")
         .groupBy("service", "block")
         .agg(*(F.expr(f"first(per_slot) FILTER (WHERE kind = {kind}) AS kind_{kind}") for kind in _KINDS))
         .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
@@ -176,15 +186,15 @@ def sliding_features(
     return _from_sums(sums.where(f"kind_{_HOST} > 0")).select("service", "window_end", *FEATURES)
 
 
-def _with_blocks(logs: DataFrame, slide_seconds: int, arrived_at: str | None) -> DataFrame:
-    """Each log once per ``block`` that it counts in, with the ``mask`` of its windows there."""
+def _with_spans(logs: DataFrame, slide_seconds: int, arrived_at: str | None, width: int) -> DataFrame:
+    """Each log once per ``span`` of ``width`` windows that it counts in, with the ``mask`` of its windows there."""
     slots, own = windows_per_log(slide_seconds), period_number("timestamp", slide_seconds)
     first = F.greatest(own, period_number(arrived_at, slide_seconds)) if arrived_at else own
-    from_slot, until_slot = f"greatest(first - block * {slots}, 0)", f"least(beyond - block * {slots}, {slots})"
+    from_slot, until_slot = f"greatest(first - span * {width}, 0)", f"least(beyond - span * {width}, {width})"
     return (
         logs.withColumns({"first": first, "beyond": own + slots})
         .where("first < beyond")
-        .withColumn("block", F.expr(f"explode(sequence(floor(first / {slots}), floor((beyond - 1) / {slots})))"))
+        .withColumn("span", F.expr(f"explode(sequence(floor(first / {width}), floor((beyond - 1) / {width})))"))
         .withColumn("mask", F.expr(f"shiftleft(1L, int({until_slot})) - shiftleft(1L, int({from_slot}))"))
     )
 

@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Trim 1,440-vector histories before they are shuffled.
     "spark.sql.optimizer.windowGroupLimitThreshold": "2000",
+    # Stored logs unpack to many times their size, and a task that aggregates them holds its whole share.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # A batch on its way to Python is held several times over, outside the heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }

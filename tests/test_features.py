@@ -66,3 +66,19 @@ def test_sliding_windows_equal_copying_each_log_into_its_windows(spark, slide):
 def test_the_slide_must_divide_a_minute(logs):
     with pytest.raises(ValueError, match="divide"):
         features.sliding_features(logs, 7)
+
+
+@pytest.mark.parametrize("slide", [5, 30])
+def test_few_logs_are_copied_before_their_facts_merge_and_no_value_counts_twice(spark, slide, monkeypatch):
+    rows = [log(at(second), host=f"h{second % 3}", message=f"m{second % 11}") for second in range(0, 2100, 7)]
+    copies = [
+        row | {"window_end": at(end)}
+        for row in rows
+        for end in range(0, 2200, slide)
+        if at(end - 60) <= row["timestamp"] < at(end)
+    ]
+    expected = features.window_features(frame(spark, copies, StructType([*LOGS, StructField("window_end", TIMESTAMP)])))
+    placed, facts = [], features.facts
+    monkeypatch.setattr(features, "facts", lambda logs, *keep: placed.append(logs) or facts(logs, *keep))
+    assert_same_rows(features.sliding_features(frame(spark, rows, LOGS), slide), expected)
+    assert placed[0].count() < 1.25 * len(rows)
