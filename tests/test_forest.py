@@ -71,3 +71,14 @@ def test_trees_are_whole_for_any_numbers(rows):
     assert model.leaf_sizes.sum() == 5 * len(rows)
     assert forest.node_depths(model).max() <= np.ceil(np.log2(len(rows)))
     assert all(-1 <= value < 0 for value in forest.score(model, vectors))
+
+
+@pytest.mark.parametrize("size", [20, 60, 1440])
+def test_an_archived_forest_is_small_and_reads_back_as_the_same_trees(size):
+    points, place = forest.distinct_points(traffic(size))
+    model = grown(traffic(size), seed=2**63 + 5)
+    archived = model.to_archived_row(points, np.bincount(place), 2**63 + 5)
+    assert forest.Forest.from_row(archived).to_row() == model.to_row()
+    assert len(archived["recipe"]) < model.thresholds.nbytes / 2
+    with pytest.raises(ValueError, match="archived forest"):
+        forest.Forest.from_row(model.to_archived_row(points, np.bincount(place), 6))
