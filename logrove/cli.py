@@ -17,13 +17,13 @@ from logrove.jobs.alerting import rescore_backfill
 from logrove.jobs.dashboard import refresh_dashboard
 from logrove.jobs.detector import Detector
 from logrove.jobs.ingest import Collector, Processor
-from logrove.jobs.monitor import replay_monitor
+from logrove.jobs.monitor import replay_logs, replay_monitor
 from logrove.jobs.reports import publish_all, save_backtest, save_run_reports
 from logrove.jobs.viewer import View, refresh_viewer
 from logrove.operators.alerts import hourly_anomaly_stats
 from logrove.operators.entries import entries_to_logs
 from logrove.operators.explanations import explain_alerts
-from logrove.operators.features import finished_minute_features, sliding_features
+from logrove.operators.features import finished_minute_features
 from logrove.operators.rollups import hourly_level_counts, list_services
 from logrove.operators.search import recent_anomalies, search_logs
 from logrove.operators.submissions import DEFAULT_ENVIRONMENT, DEFAULT_HOST
@@ -295,7 +295,7 @@ def grade(incidents: Location, alerts: Location, output: Location) -> None:
 def backtest(incidents: Location, logs: Location, output: Location) -> None:
     """Replay a new detector every five seconds, and publish its detections and false alarms."""
     detector = Detector(output / "detector")
-    detector.detect(sliding_features(_read_table(logs, LOG_LAYOUT)))
+    replay_logs(_read_table(logs, LOG_LAYOUT), detector)
     save_backtest(_read(incidents, schemas.INCIDENTS), detector.verdicts.read(), output)
 
 
