@@ -2,17 +2,17 @@
 
 Successive fits share nearly all their vectors: each one is in two dozen global training sets. So the
 histories are packed into blocks once, and a *stretch* of successive fits fetches its blocks together.
-Each training set is sliced out of them only after the last shuffle and sort, on its way to being fitted.
+They stay compressed until after the last shuffle, and each training set is sliced out on its way to being fitted.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from logrove.execution import spread
 from logrove.operators.cycles import per_history, with_history_points
-from logrove.operators.history import contamination, feature_array, history_size, share_global_contamination
+from logrove.operators.history import contamination, history_size
+from logrove.operators.packing import pack, unpack
 from logrove.operators.scoring import MODEL_KEY
-from logrove.schemas import FEATURES, HISTORY
+from logrove.schemas import FEATURES, GLOBAL, HISTORY
 from logrove.session import compute_partitions
 from logrove.settings import DEFAULTS, DetectorSettings
 
@@ -20,7 +20,9 @@ _BLOCK_SIZE = 60
 _FITS_PER_STRETCH = 48
 _BLOCK_KEY = [*MODEL_KEY, "block"]
 _STRETCH_KEY = [*MODEL_KEY, "stretch"]
-_ARRAYS = ("places", "ends", "cycles", "history_points", "errors", "vectors")
+
+# Lines up all histories of a service in one sequence, the global one first.
+_SLOT = f"shiftleft(bigint(hour_of_day - {GLOBAL}), 48) + place"
 
 
 def due_training_sets(
@@ -34,22 +36,18 @@ def due_training_sets(
     history = earlier.join(refitted, "service", "left_semi").select(HISTORY.names).unionByName(cycles)
     stretches = (
         _wanted_blocks(cycles, settings)
-        .join(_blocks(history, settings, tasks).hint("merge"), _BLOCK_KEY)
+        .join(_blocks(history, settings).hint("merge"), _BLOCK_KEY)
         .repartition(max(tasks, compute_partitions(cycles.sparkSession)), "service", "stretch")
-        .groupBy(_STRETCH_KEY)
-        .agg(
-            F.flatten(F.collect_list("fits")).alias("fits"),
-            F.sort_array(F.collect_list(F.struct("block", *_ARRAYS))).alias("blocks"),
-        )
-        .select(*_STRETCH_KEY, "fits", *(F.flatten(f"blocks.{name}").alias(name) for name in _ARRAYS))
-        .withColumn("fits", _located_fits(settings))
-        .withColumn("contamination", _contamination_by_cycle(settings))
+        .groupBy("service", "stretch")
+        .agg(F.flatten(F.collect_set("fits")).alias("fits"), F.collect_list("pack").alias("packs"))
     )
     width = len(FEATURES)
     return (
-        share_global_contamination(stretches, "service", "stretch")
-        .withColumn("contamination", F.map_from_entries("contamination"))
-        .selectExpr("*", "inline(fits)")
+        unpack(stretches)
+        .withColumn("fits", _located_fits())
+        .withColumn("contamination", F.map_from_entries(_contamination_by_cycle(settings)))
+        # No stretch is without fits. The outer form saves the filter that would locate them a second time.
+        .selectExpr("*", "inline_outer(fits)")
         .selectExpr(
             "service",
             "fit_cycle",
@@ -70,24 +68,10 @@ def due_training_sets(
     )
 
 
-def _blocks(history: DataFrame, settings: DetectorSettings, tasks: int) -> DataFrame:
-    """Each history in runs of consecutive places, as parallel arrays."""
-    row = F.struct("place", "window_end", "cycle", "history_points", "error_count", feature_array().alias("vector"))
+def _blocks(history: DataFrame, settings: DetectorSettings) -> DataFrame:
+    """Each history in blocks of consecutive places, each of which comes in one or more packs."""
     placed = with_history_points(per_history(history), settings).withColumn("block", F.expr(f"place div {_BLOCK_SIZE}"))
-    return (
-        spread(placed, tasks, *_BLOCK_KEY)
-        .groupBy(_BLOCK_KEY)
-        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
-        .selectExpr(
-            *_BLOCK_KEY,
-            "rows.place AS places",
-            "rows.window_end AS ends",
-            "rows.cycle AS cycles",
-            "rows.history_points AS history_points",
-            "rows.error_count AS errors",
-            "flatten(rows.vector) AS vectors",
-        )
-    )
+    return pack(placed.withColumn("slot", F.expr(_SLOT)), _BLOCK_KEY)
 
 
 def _wanted_blocks(cycles: DataFrame, settings: DetectorSettings) -> DataFrame:
@@ -103,31 +87,34 @@ def _wanted_blocks(cycles: DataFrame, settings: DetectorSettings) -> DataFrame:
         .agg(F.min("place").alias("place"), F.count("*").cast("int").alias("n_served"))
         .withColumn("is_superseded", next_fit.isNotNull())
         .withColumn("stretch", F.expr(f"fit_cycle div {settings.refit_every * _FITS_PER_STRETCH}"))
+        .withColumns({"slot": F.expr(_SLOT), "max_points": history_size(settings)})
     )
+    fit = F.struct("fit_cycle", "hour_of_day", "slot", "max_points", "n_served", "is_superseded")
     return (
         fits.groupBy(_STRETCH_KEY)
         .agg(
             F.greatest(F.min(F.col("place") - history_size(settings) + 1), F.lit(1)).alias("first"),
             F.expr("max(place + n_served - 1) AS last"),
-            F.sort_array(F.collect_list(F.struct("fit_cycle", "place", "n_served", "is_superseded"))).alias("fits"),
+            F.sort_array(F.collect_list(fit)).alias("fits"),
         )
         .withColumn("block", F.expr(f"explode(sequence(first div {_BLOCK_SIZE}, last div {_BLOCK_SIZE}))"))
         .selectExpr(*_BLOCK_KEY, "stretch", f"if(block = last div {_BLOCK_SIZE}, fits, NULL) AS fits")
     )
 
 
-def _located_fits(settings: DetectorSettings) -> Column:
+def _located_fits() -> Column:
     """A stretch's fits, each with the index of its ``own`` vector in the arrays and the ``n_points`` that end there."""
 
     def located(fit: Column) -> Column:
-        own = F.array_position("places", fit["place"]).cast("int")
-        return fit.withField("own", own).withField("n_points", F.least(own, history_size(settings)))
+        own = F.array_position("slots", fit["slot"]).cast("int")
+        oldest = F.array_position("hours", fit["hour_of_day"]).cast("int")
+        return fit.withField("own", own).withField("n_points", F.least(own - oldest + 1, fit["max_points"]))
 
     return F.transform("fits", located)
 
 
 def _contamination_by_cycle(settings: DetectorSettings) -> Column:
-    """For each located fit of a stretch, its cycle and the contamination of its own training set."""
+    """For each located global fit of a stretch, its cycle and the contamination of all fits in that cycle."""
 
     def with_sums(fit: Column) -> Column:
         errors = F.slice("errors", fit["own"] - fit["n_points"] + 1, fit["n_points"])
@@ -139,4 +126,5 @@ def _contamination_by_cycle(settings: DetectorSettings) -> Column:
         n_points = fit["n_points"].cast("long")
         return F.struct(fit["fit_cycle"], contamination(n_points, fit["total"], fit["squares"], settings))
 
-    return F.transform(F.transform("fits", with_sums), entry)
+    global_fits = F.filter("fits", lambda fit: fit["hour_of_day"] == GLOBAL)
+    return F.transform(F.transform(global_fits, with_sums), entry)
