@@ -48,6 +48,7 @@ class Journal:
     fold: Callable[[DataFrame], DataFrame] | None = None
     epoch_length: int = EPOCH_LENGTH
     min_epoch_length: int = 1  # so many batches stay in one epoch whatever they weigh
+    counters: tuple[str, ...] = ()  # Parquet columns that rise evenly, and so are stored as differences
 
     @classmethod
     def keyed(cls, location: Location, schema: StructType, key: Sequence[str], **options) -> "Journal":
@@ -122,7 +123,12 @@ class Journal:
         return {attempt.name.partition("-")[0]: attempt for attempt in attempts if (attempt / "_SUCCESS").exists()}
 
     def _save(self, rows: DataFrame, epoch: int, name: str) -> None:
-        rows.write.options(**_WRITE_OPTIONS).parquet((self.location / f"epoch-{epoch}/{name}-{uuid4().hex}").path)
+        writer = rows.write.options(**_WRITE_OPTIONS)
+        if self.counters:
+            # Parquet's second format version stores whole numbers as differences wherever they get no dictionary.
+            writer.option("parquet.writer.version", "v2")
+            writer.options(**{f"parquet.enable.dictionary#{column}": "false" for column in self.counters})
+        writer.parquet((self.location / f"epoch-{epoch}/{name}-{uuid4().hex}").path)
 
     def _load(self, parts: Iterable[Location]) -> DataFrame:
         spark, schema = self.location.spark, StructType([*self.schema, StructField(BATCH, schemas.LONG)])

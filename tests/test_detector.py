@@ -4,6 +4,7 @@ import random
 from datetime import timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -307,3 +308,14 @@ def test_a_replay_cut_into_many_stretches_and_tasks_follows_the_loop(spark, fold
     detector = Detector(folder, settings=SMALL)
     assert len(detector.detect(frame(spark, vectors, VECTORS)).inputFiles()) > 4
     assert_follows_the_loop(detector, vectors)
+
+
+def test_evenly_rising_times_and_counters_take_under_a_byte_each_on_disk(spark, folder, tmp_path):
+    features = (f"id % 5 AS {name}" for name in schemas.FEATURES)
+    steady = spark.range(6000).selectExpr("'api' AS service", "timestamp_seconds(id * 5) AS window_end", *features)
+    Detector(folder, settings=DetectorSettings(global_trees=2, seasonal_trees=2)).detect(steady)
+    for journal, column in [("history", "window_end"), ("history", "cycle"), ("verdicts", "cycle")]:
+        files = [pq.read_metadata(file) for file in (tmp_path / journal).rglob("part-*.parquet")]
+        groups = [group for file in files for group in file.to_dict()["row_groups"]]
+        chunks = [chunk for group in groups for chunk in group["columns"] if chunk["path_in_schema"] == column]
+        assert 0 < sum(chunk["total_compressed_size"] for chunk in chunks) < 6000
