@@ -18,6 +18,9 @@ _NUMBER = rf"{_GAP}-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+{_GAP}"
 _VECTOR = rf"{_GAP}\[{_NUMBER}(?:,{_NUMBER}){{{len(FEATURES) - 1}}}+\]{_GAP}"
 _HISTORY = rf"\A{_GAP}\[(?:{_VECTOR}(?:,{_VECTOR})*+|{_GAP})\]{_GAP}\z"
 
+# The versions of so many models are broadcast at most, as one number each.
+_MAX_BROADCAST_VERSIONS = 1_000_000
+
 
 def _model_defect() -> Column:
     has_trees = F.coalesce(F.array_size("trees"), F.lit(0)) > 0
@@ -30,10 +33,13 @@ def unreadable_models(saved: DataFrame) -> DataFrame:
     return defects.where("reason IS NOT NULL")
 
 
+def _newest_models(models: DataFrame) -> DataFrame:
+    return first_per_group(models, ["service", "hour_of_day"], [F.desc("trained_at"), F.desc("model_id")])
+
+
 def current_saved_models(saved: DataFrame) -> DataFrame:
     """The newest readable model of each service and ``hour_of_day``."""
-    readable = saved.where(_model_defect().isNull())
-    return first_per_group(readable, ["service", "hour_of_day"], [F.desc("trained_at"), F.desc("model_id")])
+    return _newest_models(saved.where(_model_defect().isNull()))
 
 
 def describe_saved_models(saved: DataFrame) -> DataFrame:
@@ -53,16 +59,28 @@ def describe_saved_models(saved: DataFrame) -> DataFrame:
 def import_models(saved: DataFrame) -> DataFrame:
     """The current saved models in the form that scoring and the detector's store take, with their ``model_id``.
 
-    Trees in exchange form are bulky. They are shuffled only if a look at the keys finds versions to choose between.
+    Trees in exchange form are bulky. If there are versions to choose between, that is done on their keys,
+    and the chosen trees are packed before they are shuffled.
     """
-    has_versions = not saved.groupBy("service", "hour_of_day").count().where("count > 1").isEmpty()
-    current = current_saved_models(saved) if has_versions else saved.where(_model_defect().isNull())
+    n_models, n_saved = saved.groupBy("service", "hour_of_day").count().selectExpr("count(*)", "sum(count)").first()
+    readable = saved.where(_model_defect().isNull())
+    if n_models == (n_saved or 0):
+        return _in_working_form(readable)
+    if n_models > _MAX_BROADCAST_VERSIONS:
+        return _in_working_form(_newest_models(readable))
+    version = F.xxhash64("service", "hour_of_day", "trained_at", "model_id")
+    chosen = F.broadcast(_newest_models(readable).select(version.alias("chosen")))
+    # A version that was saved twice matches twice, so the choice is made once more among the matches.
+    return _newest_models(_in_working_form(readable.join(chosen, version == F.col("chosen"), "left_semi")))
+
+
+def _in_working_form(saved: DataFrame) -> DataFrame:
     working = {
         "fit_cycle": F.lit(0).cast("long"),
         "mean_score": F.lit(None).cast("double"),
         "forest": pack_trees("trees", "sample_size"),
     }
-    return current.withColumns(working).drop("trees", "sample_size")
+    return saved.withColumns(working).drop("trees", "sample_size")
 
 
 def export_models(models: DataFrame) -> DataFrame:

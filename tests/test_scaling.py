@@ -132,3 +132,13 @@ def test_models_saved_in_one_version_each_are_imported_without_a_shuffle(spark,
     imported = saved_state.import_models(spark.read.parquet(path))
     assert "Exchange" not in plan_of(imported)
     assert_same_rows(imported, saved_state.import_models(saved))
+
+
+def test_choosing_between_model_versions_shuffles_no_unpacked_trees(spark, small_data_dir, plan_of, monkeypatch):
+    once = load(spark, small_data_dir, "saved_models")
+    saved = once.union(once).union(once.withColumn("service", F.lit(None).cast("string")))
+    imported = saved_state.import_models(saved)
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(imported))
+    assert shuffled and "trees" not in " ".join(shuffled)
+    monkeypatch.setattr(saved_state, "_MAX_BROADCAST_VERSIONS", 0)
+    assert_same_rows(imported, saved_state.import_models(saved))
