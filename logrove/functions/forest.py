@@ -90,33 +90,44 @@ def distinct_points(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def grow(points: np.ndarray, copies: np.ndarray, n_trees: int, rng: np.random.Generator) -> Forest:
-    """Grow a forest on distinct ``points``, each of which stands for ``copies`` training vectors."""
+    """Grow a forest on distinct ``points``, each of which stands for ``copies`` training vectors.
+
+    The points of each open node lie side by side in one run. All left children come before all right ones,
+    which keeps the runs whole without a sort, and ``node`` says where each run belongs in level order.
+    """
     sample_size = min(MAX_SAMPLE_SIZE, int(copies.sum()))
     drawn = rng.multivariate_hypergeometric(copies, sample_size, size=n_trees, method="count")
-    node, point = np.divmod(np.flatnonzero(drawn > 0), len(points))
-    weight = drawn[node, point].astype(float)
-    ranks = _ranks(points)
-
-    features, thresholds, leaf_sizes = [], [np.empty(0)], []
-    for levels_left in range(math.ceil(math.log2(sample_size)), -1, -1):
-        is_split = (np.bincount(node) > 1) & (levels_left > 0)
-        splits, leaves = np.flatnonzero(is_split), np.flatnonzero(~is_split)
-        leaf_sizes.append(np.bincount(node, weight)[leaves].astype(np.int32))
-        features.append(np.full(len(is_split), LEAF, np.int8))
+    cells, node, tree = np.flatnonzero(drawn > 0), np.arange(n_trees), np.arange(n_trees)
+    size = np.diff(cells.searchsorted(np.arange(n_trees + 1) * len(points)))
+    point = cells - (tree * len(points)).repeat(size)
+    ranks, columns = _ranks(points), points.T.ravel()
+
+    features, weights = np.full(2 * len(point), LEAF, np.int8), np.zeros(2 * len(point), np.int32)
+    thresholds, n_splits = np.empty(len(point)), 0
+    for _ in range(math.ceil(math.log2(sample_size))):
+        lone, splits = np.flatnonzero(size == 1), np.flatnonzero(size > 1)
+        if len(splits) < len(size):
+            isolated = _starts(size)[lone]
+            weights[node[lone]] = drawn[tree[lone], point[isolated]]
+            point, size, node, tree = np.delete(point, isolated), size[splits], node[splits], tree[splits]
         if not len(splits):
             break
-        if len(leaves):
-            renumbered = np.empty(len(is_split), np.intp)
-            renumbered[splits] = np.arange(len(splits))
-            alive = np.flatnonzero(is_split[node])
-            node, point, weight = renumbered[node[alive]], point[alive], weight[alive]
-        feature = _draw_varying_features(ranks, node, point, len(splits), rng)
-        value = _gather(points, point * points.shape[1] + _gather(feature, node))
-        cut = _draw_cuts(value, node, len(splits), rng)
-        features[-1][splits] = feature
-        thresholds.append(cut)
-        node = node + node + (value > _gather(cut, node))
-    return Forest(n_trees, sample_size, *map(np.concatenate, (features, thresholds, leaf_sizes)))
+        start, turn = _starts(size), _sorted_places(node)
+        feature = _pick_varying_features(_gather(ranks, point, 0), start, rng.random(len(node))[turn])
+        value = _gather(columns, (feature * len(points)).repeat(size) + point)
+        cut = _pick_cuts(value, start, rng.random(len(node))[turn])
+        features[node], thresholds[n_splits + turn] = feature, cut
+
+        is_right = value > cut.repeat(size)
+        # At most 255 points go right, so a byte can count them.
+        n_right = np.add.reduceat(is_right.view(np.uint8), start, dtype=np.uint8)
+        left = n_trees + 2 * (n_splits + turn)
+        n_splits += len(node)
+        point = np.concatenate([_gather(point, side.nonzero()[0]) for side in (~is_right, is_right)])
+        size, node, tree = map(np.concatenate, ([size - n_right, n_right], [left, left + 1], [tree, tree]))
+    weights[node] = np.add.reduceat(_gather(drawn, (tree * len(points)).repeat(size) + point), _starts(size))
+    features = features[: n_trees + 2 * n_splits]
+    return Forest(n_trees, sample_size, features, thresholds[:n_splits], weights[np.flatnonzero(features == LEAF)])
 
 
 def _regrow(recipe: bytes, n_trees: int) -> Forest:
@@ -133,37 +144,40 @@ def _gather(values: np.ndarray, places: np.ndarray, axis: int | None = None) ->
     return values.take(places, axis, mode="wrap")
 
 
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
+
+
+def _sorted_places(numbers: np.ndarray) -> np.ndarray:
+    """Where each of some distinct, close numbers would stand if they were sorted."""
+    offsets = numbers - numbers.min()
+    is_taken = np.zeros(offsets.max() + 1, np.intp)
+    is_taken[offsets] = 1
+    return is_taken.cumsum()[offsets] - 1
+
+
 def _ranks(points: np.ndarray) -> np.ndarray:
     """Each value's rank within its feature, padded to eight columns: cheaper to compare than doubles."""
-    ranks = np.zeros((len(points), 8), np.min_scalar_type(len(points)))
+    ranks = np.zeros((len(points), 8), np.intp)
     for feature, values in enumerate(points.T):
-        ranks[:, feature] = np.searchsorted(np.sort(values), values)
-    return ranks
-
-
-def _draw_varying_features(
-    ranks: np.ndarray, node: np.ndarray, point: np.ndarray, n_nodes: int, rng: np.random.Generator
-) -> np.ndarray:
-    """For each node, one of the features in which its points differ, drawn uniformly."""
-    witness = np.empty(n_nodes, np.intp)
-    witness[node] = point
-    differs = _gather(ranks, point, 0) != _gather(_gather(ranks, witness, 0), node, 0)
-    # One 64-bit sum adds a point's eight flags at once. At most 255 points differ, so no byte overflows.
-    tally = np.zeros(n_nodes, np.uint64)
-    np.add.at(tally, node, differs.view(np.uint64).ravel())
-    varies = tally.view(np.uint8) > 0
+        ranks[:, feature] = np.unique(values).searchsorted(values)
+    return ranks.astype(np.min_scalar_type(ranks.max()))
+
+
+def _pick_varying_features(ranks: np.ndarray, start: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each run of points, one of the features in which they differ, picked by its uniform draw."""
+    words = ranks.view(np.uint64)
+    mixed_bits = np.bitwise_or.reduceat(words, start) ^ np.bitwise_and.reduceat(words, start)
+    varies = mixed_bits.ravel().view(ranks.dtype) > 0
     choices = np.bitwise_count(varies.view(np.uint64)).astype(np.intp)
-    drawn = np.cumsum(choices) - choices + (rng.random(n_nodes) * choices).astype(np.intp)
-    return np.flatnonzero(varies)[drawn] % 8
+    return varies.nonzero()[0][_starts(choices) + (draws * choices).astype(np.intp)] & 7
 
 
-def _draw_cuts(value: np.ndarray, node: np.ndarray, n_nodes: int, rng: np.random.Generator) -> np.ndarray:
-    """For each node, a uniform cut that leaves its least value on the left and its greatest on the right."""
-    low, high = np.full(n_nodes, np.inf), np.full(n_nodes, -np.inf)
-    np.minimum.at(low, node, value)
-    np.maximum.at(high, node, value)
+def _pick_cuts(value: np.ndarray, start: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """For each run of values, a uniform cut that leaves its least on the left and its greatest on the right."""
+    low, high = np.minimum.reduceat(value, start), np.maximum.reduceat(value, start)
     with np.errstate(over="ignore", invalid="ignore"):
-        cut = low + rng.random(n_nodes) * (high - low)
+        cut = low + draws * (high - low)
     return np.where(cut < high, cut, low)
 
 

@@ -82,3 +82,38 @@ def test_an_archived_forest_is_small_and_reads_back_as_the_same_trees(size):
     assert len(archived["recipe"]) < model.thresholds.nbytes / 2
     with pytest.raises(ValueError, match="archived forest"):
         forest.Forest.from_row(model.to_archived_row(points, np.bincount(place), 6))
+
+
+def grown_node_by_node(points, copies, n_trees, rng):
+    sample_size = min(forest.MAX_SAMPLE_SIZE, int(copies.sum()))
+    drawn = rng.multivariate_hypergeometric(copies, sample_size, size=n_trees, method="count")
+    level, features, thresholds, leaf_sizes = [points.repeat(counts, axis=0) for counts in drawn], [], [], []
+    for levels_left in range(int(np.ceil(np.log2(sample_size))), -1, -1):
+        varying = [np.flatnonzero(np.ptp(rows, axis=0)) if levels_left else [] for rows in level]
+        draws, children = iter(rng.random((2, sum(len(choices) > 0 for choices in varying))).T), []
+        for rows, choices in zip(level, varying):
+            if not len(choices):
+                features.append(forest.LEAF)
+                leaf_sizes.append(len(rows))
+                continue
+            which, where = next(draws)
+            features.append(choices[int(which * len(choices))])
+            column = rows[:, features[-1]]
+            thresholds.append(column.min() + where * np.ptp(column))
+            children += [rows[column <= thresholds[-1]], rows[column > thresholds[-1]]]
+        level = children
+    return forest.Forest(n_trees, sample_size, *map(np.array, (features, thresholds, leaf_sizes)))
+
+
+@pytest.mark.parametrize("size", [2, 20, 60, 1440])
+def test_trees_equal_those_grown_node_by_node_from_the_same_draws(size):
+    vectors = traffic(size)
+    vectors[: size // 3] = vectors[0]
+    points, place = forest.distinct_points(vectors)
+    expected = grown_node_by_node(points, np.bincount(place), 20, np.random.default_rng(1))
+    assert grown(vectors, 20).to_row() == expected.to_row()
+
+
+def test_many_points_with_few_values_per_feature_are_compared_in_one_word_each():
+    points, _ = forest.distinct_points(traffic(1440).round(2))
+    assert len(points) > 1000 and forest._ranks(points).nbytes == 8 * len(points)
